@@ -1,0 +1,47 @@
+"""A numbered, append-only list of small JSON notes in a folder."""
+
+from __future__ import annotations
+
+import json
+import threading
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+from saleroom.files import Location, OwnFolder
+
+_NOTE = "note.json"
+
+
+class Journal:
+    """Entries appear whole or not at all, and of two writers only one gets a given number.
+
+    Both follow from renaming a folder into place, so several writers need a file system where
+    that is atomic, such as HDFS or a POSIX one.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._folder = Location(spark, path)
+        self._known: list[dict] = []
+        self._lock = threading.Lock()
+
+    def entries(self) -> list[dict]:
+        """All entries, oldest first. They never change, so only new ones are read."""
+        with self._lock:
+            while (note := self._slot(len(self._known)) / _NOTE).exists():
+                self._known.append(json.loads(note.read_text())["entry"])
+            return list(self._known)
+
+    def append(self, number: int, entry: dict) -> bool:
+        """Add the entry under the number, counted from 0; False if another writer took it."""
+        slot, writer = self._slot(number), uuid4().hex
+        if slot.exists():
+            return False
+        draft = OwnFolder(self._folder.spark, self._folder.path, "_draft-")
+        (draft / _NOTE).write_text(json.dumps({"writer": writer, "entry": entry}))
+        # Renaming onto a taken slot may report success, having put the draft inside it.
+        draft.rename(slot)
+        return json.loads((slot / _NOTE).read_text())["writer"] == writer
+
+    def _slot(self, number: int) -> Location:
+        return self._folder / f"{number:010d}"

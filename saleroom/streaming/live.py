@@ -1,0 +1,55 @@
+"""Tables that a stream updates at a cost that follows the micro-batch, not the table.
+
+Late sales touch old days all over a rollup, so rewriting the touched partitions would rewrite
+nearly all of them every time. Instead each batch writes one row per key that it changes, and
+readers combine a key's rows. Now and then they are folded back into one.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+
+from saleroom.rollups.definitions import Rollup
+from saleroom.schemas import SALES, Table
+from saleroom.sources.store import Batch, Snapshot
+
+FOLD_AFTER_BATCHES = 64
+
+
+@dataclass(frozen=True)
+class LiveTable:
+    """A store table in which `combine` turns the rows written for a key into its current row."""
+
+    table: Table
+    combine: Callable[[DataFrame], DataFrame]
+    fold_after: int = FOLD_AFTER_BATCHES
+
+    def upsert(self, batch: Batch, rows: DataFrame) -> None:
+        if len(batch.before.parts(self.table)) >= self.fold_after:
+            batch.rewrite(self.table, self.read(batch.before))
+        batch.append(self.table, rows)
+
+    def read(self, snapshot: Snapshot) -> DataFrame:
+        return self.combine(snapshot.read(self.table))
+
+
+class LiveRollup:
+    """A rollup that takes in each sale once, in the same commit that accepts the sale."""
+
+    def __init__(self, rollup: Rollup, fold_after: int = FOLD_AFTER_BATCHES):
+        self.rollup = rollup
+        self._summaries = LiveTable(rollup.table, rollup.merge, fold_after)
+
+    def absorb(self, batch: Batch, sales: DataFrame | None = None) -> None:
+        """Take in the batch's sales, and any of the store's that the rollup has not seen yet."""
+        seen = batch.before.last_appended(self.rollup.table)
+        unseen = self.rollup.relevant(batch.before.sales if seen is None else batch.before.added(SALES, since=seen))
+        if sales is not None:
+            unseen = unseen.unionByName(self.rollup.relevant(sales))
+        self._summaries.upsert(batch, self.rollup.summarise(unseen))
+
+    def read(self, snapshot: Snapshot) -> DataFrame:
+        return self.rollup.finish(self._summaries.read(snapshot))
