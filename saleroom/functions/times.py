@@ -47,6 +47,10 @@ def months_before(moment: datetime, months: int) -> datetime:
     return moment.replace(year=year, month=month + 1, day=min(moment.day, last_day))
 
 
+def instant(moment: date | datetime) -> Column:
+    return F.lit(as_utc(moment))
+
+
 def time_bucket(width: timedelta, time: Column | str = "time") -> Column:
     """The start of the tumbling bucket that holds the time, as a column named `bucket`."""
     micros = F.unix_micros(time)
@@ -98,17 +102,17 @@ class Period:
     def holds(self, time: str) -> Column:
         inside = F.lit(True)
         if self.start:
-            inside &= F.col(time) >= F.lit(as_utc(self.start))
+            inside &= F.col(time) >= instant(self.start)
         if self.end:
-            inside &= F.col(time) < F.lit(as_utc(self.end))
+            inside &= F.col(time) < instant(self.end)
         return inside
 
     def touches(self, day: str) -> Column:
         touched = F.lit(True)
         if self.start:
-            touched &= F.col(day) >= F.lit(as_utc(self.start).date())
+            touched &= F.col(day) >= utc_day(instant(self.start))
         if self.end:
-            touched &= F.col(day) <= F.lit((as_utc(self.end) - TICK).date())
+            touched &= F.col(day) <= utc_day(shifted(instant(self.end), -TICK))
         return touched
 
 

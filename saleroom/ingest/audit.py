@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -29,36 +30,41 @@ def added_rows(snapshot: Snapshot, since: int = 0) -> DataFrame:
         )
         for table, (key, *others) in _LISTED.items()
     )
-    added = reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), listings)
-    named = join_dimensions(added, {"collection_id": snapshot.collection_columns("slug")}, ["row_key", "time"])
+    slugs = {"collection_id": snapshot.collection_columns("slug")}
+    named = join_dimensions(_stacked(listings), slugs, spread_by=["row_key", "time"])
     return named.select("table_name", "row_key", "time", "slug", "page_id")
 
 
 def key_violations(tables: Tables) -> DataFrame:
-    """Per unique key and foreign key of the four tables: the rows it applies to, and those that break it.
+    """Per unique key and foreign key in use: the rows it applies to, and those that break it.
 
     A key does not apply to rows that have a null in it. Of rows with the same unique key, all but
-    one count as breaking it.
+    one count as breaking it. All keys of a kind share one shuffle, in which values come counted.
     """
-    checks = []
+    unique_values, foreign_values, ids = [], [], []
     for table in STORED_TABLES:
-        rows = tables.read(table)
+        rows = tables.read(table).withColumn("table_name", F.lit(table.name))
+        ids.append(rows.select(F.col("table_name").alias("target"), "id", F.lit(True).alias("found")))
         for key in table.unique_keys:
-            uses = rows.dropna(subset=list(key)).groupBy(*key).count()
-            checks.append((table, "unique", ", ".join(key), uses.withColumn("broken", F.col("count") - 1)))
+            unique_values.append(
+                rows.dropna(subset=list(key)).select("table_name", F.lit(", ".join(key)).alias("key_columns"), *key)
+            )
         for column, target in table.foreign_keys.items():
-            uses = rows.dropna(subset=[column]).groupBy(column).count()
-            matched = uses.join(tables.read(target).select("id"), F.col(column) == F.col("id"), "left")
-            unmatched = F.when(F.col("id").isNull(), F.col("count"))
-            checks.append((table, "foreign", column, matched.withColumn("broken", unmatched)))
-    reports = (
-        counts.agg(
-            F.lit(table.name).alias("table_name"),
-            F.lit(kind).alias("key_kind"),
-            F.lit(columns).alias("key_columns"),
-            F.coalesce(F.sum("count"), F.lit(0)).alias("checked_rows"),
-            F.coalesce(F.sum("broken"), F.lit(0)).alias("violations"),
-        )
-        for table, kind, columns, counts in checks
+            labels = F.lit(column).alias("key_columns"), F.lit(target.name).alias("target")
+            foreign_values.append(rows.select("table_name", *labels, F.col(column).alias("id")).dropna())
+
+    repeats = _counted(_stacked(unique_values)).withColumn("broken", F.col("count") - 1)
+    dangling = _counted(_stacked(foreign_values)).join(_stacked(ids), ["target", "id"], "left")
+    dangling = dangling.withColumn("broken", F.when(F.col("found"), 0).otherwise(F.col("count")))
+    checks = _stacked([repeats.withColumn("key_kind", F.lit("unique")), dangling.withColumn("key_kind", F.lit("foreign"))])
+    return checks.groupBy("table_name", "key_kind", "key_columns").agg(
+        F.sum("count").alias("checked_rows"), F.sum("broken").alias("violations")
     )
-    return reduce(DataFrame.unionByName, reports)
+
+
+def _stacked(frames: Iterable[DataFrame]) -> DataFrame:
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), frames)
+
+
+def _counted(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*rows.columns).count()

@@ -11,7 +11,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from saleroom.functions.times import ALL_TIME, DAY, TICK, WEEK, Period, as_utc
+from saleroom.functions.times import ALL_TIME, DAY, TICK, WEEK, Period, instant
 from saleroom.operators.joins import join_dimensions
 from saleroom.schemas import SALE_KEY
 from saleroom.scratch import Scratch
@@ -134,4 +134,4 @@ def segment_traders(tables: Tables, segments: int = 5, seed: int = 0) -> DataFra
 
 
 def _days_since(moment: datetime) -> Column:
-    return (F.unix_micros("time") - F.unix_micros(F.lit(as_utc(moment)))) / (DAY // TICK)
+    return (F.unix_micros("time") - F.unix_micros(instant(moment))) / (DAY // TICK)

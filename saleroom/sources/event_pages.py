@@ -66,7 +66,7 @@ _ASSET_OBJECTS = dict.fromkeys(("collection", "owner"), _TEXT)
 
 def read_reply_files(spark: SparkSession, folder: str) -> DataFrame:
     """Pages saved one to a file, such as `reply-17.json`; the number in the name is the `page_id`."""
-    replies = spark.read.option("pathGlobFilter", "*[0-9].json").text(folder, wholetext=True)
+    replies = spark.read.text(f"{folder}/*[0-9].json", wholetext=True)
     number = F.regexp_extract("_metadata.file_name", r"([0-9]+)\.json$", 1)
     return replies.select(number.cast("bigint").alias("page_id"), F.col("value").alias("body"))
 
@@ -132,7 +132,8 @@ def staging_columns() -> dict[str, Column]:
     for role, path in ACCOUNT_PATHS.items():
         columns[f"account_{role}_user_name"] = _field(f"{path}.user.username")
         columns[f"account_{role}_address"] = _field(f"{path}.address")
-        columns[f"account_{role}_details"] = asset_objects[role] if role in _ASSET_OBJECTS else objects[path]
+        details = asset_objects[role] if role in _ASSET_OBJECTS else objects[path]
+        columns[f"account_{role}_details"] = F.when(_field(path).isNotNull(), details)
     return columns
 
 

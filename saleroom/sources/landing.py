@@ -36,10 +36,10 @@ class Landing:
     def deliveries(self) -> list[str]:
         return self._folder.names(f"{_PREFIX}*")
 
-    def read(self, delivery: str = f"{_PREFIX}*") -> DataFrame:
-        """One delivery, or all of them."""
+    def read(self, *deliveries: str) -> DataFrame:
+        """The named deliveries, or all of them."""
         reader = self.spark.read.format(self._format).schema(self._table.ddl).option("mode", "FAILFAST")
-        return reader.load(f"{self.path}/{delivery}")
+        return reader.load([f"{self.path}/{name}" for name in deliveries or self.deliveries()])
 
     def stream(self) -> DataFrame:
         """A stream whose micro-batches each hold the deliveries that came since the last one."""
