@@ -117,7 +117,15 @@ def compact(spark: SparkSession, args: Arguments) -> None:
     """Merge the small files that batches left, and divide their sales by day."""
     store = Store(spark, args.store)
     for table in STORED_TABLES:
-        store.compact(table)
+        store.compact(table, args.whole)
+
+
+def retired(spark: SparkSession, args: Arguments) -> None:
+    """List the folders that only earlier versions use. The library itself never deletes them."""
+    store = Store(spark, args.store)
+    for each in (store, *(StoredRollup(store, rollup).buckets for rollup in STORED_ROLLUPS)):
+        for path in each.snapshot().retired_paths():
+            print(path)
 
 
 def query(spark: SparkSession, args: Arguments) -> None:
@@ -158,7 +166,8 @@ def build_parser() -> argparse.ArgumentParser:
     command(adopt, "store", "data")
     command(merge_feed, "store", "feed")
     command(update_owners, "store")
-    command(compact, "store")
+    command(compact, "store").add_argument("--whole", action="store_true", help="rewrite all rows, adopted ones too")
+    command(retired, "store")
 
     refreshing = command(refresh, "store")
     refreshing.add_argument("rollup", choices=[rollup.name for rollup in STORED_ROLLUPS])
@@ -192,7 +201,8 @@ def _parameters(function: Callable, assignments: Sequence[str]) -> dict:
     kinds = {name: kind for name, kind in get_type_hints(function).items() if kind in readers and name != "data_dir"}
     given = dict(assignment.partition("=")[::2] for assignment in assignments)
     if unknown := given.keys() - kinds.keys():
-        raise SystemExit(f"{function.__name__} has no {', '.join(sorted(unknown))}; it takes: {', '.join(kinds) or 'nothing'}")
+        known = ", ".join(kinds) or "nothing"
+        raise SystemExit(f"{function.__name__} has no {', '.join(sorted(unknown))}; it takes: {known}")
     return {name: readers[kinds[name]](text) for name, text in given.items()}
 
 

@@ -9,12 +9,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DIGITS = "[0-9]++"
-DECIMAL = rf"{DIGITS}(?:\.{DIGITS})?"
-
 _DATE = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _CLOCK = r"[0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?"
 
+ID = "[0-9]{1,18}"
+DIGITS = "[0-9]++"
+DECIMAL = rf"{DIGITS}(?:\.{DIGITS})?"
+NUMBER = f"[+-]?{DECIMAL}(?:[eE][+-]?{DIGITS})?"
+SQL_TIME = f"{_DATE} {_CLOCK}[+-][0-9]{{2}}"
+
 
 def has_form(text: Column, pattern: str) -> Column:
     """Whether the whole text matches; unlike `$`, this lets no final line break through."""
@@ -22,17 +25,13 @@ def has_form(text: Column, pattern: str) -> Column:
 
 
 def to_id(text: Column) -> Column:
-    return _converted(text, "[0-9]{1,18}", "bigint")
+    return _converted(text, ID, "bigint")
 
 
 def to_whole_quantity(text: Column) -> Column:
     return _converted(text, "[0-9]{1,38}", "decimal(38,0)")
 
 
-def to_number(text: Column) -> Column:
-    return _converted(text, rf"[+-]?{DECIMAL}(?:[eE][+-]?{DIGITS})?", "double")
-
-
 def to_token_decimals(text: Column) -> Column:
     """A whole number from 0 to 255."""
     return _converted(text, "0*(?:1?[0-9]{1,2}|2[0-4][0-9]|25[0-5])", "int")
@@ -46,10 +45,5 @@ def to_iso_time(text: Column) -> Column:
     return F.when(has_form(text, local), without_zone).otherwise(with_zone)
 
 
-def to_sql_time(text: Column) -> Column:
-    """A real `YYYY-MM-DD HH:MM:SS[.ffffff]` with `+HH` or `-HH`."""
-    return _converted(text, f"{_DATE} {_CLOCK}[+-][0-9]{{2}}", "timestamp")
-
-
 def _converted(text: Column, pattern: str, kind: str) -> Column:
     return F.when(has_form(text, pattern), text.try_cast(kind))

@@ -99,6 +99,10 @@ class Period:
         """Both days whole."""
         return cls(as_utc(first), as_utc(last) + DAY if last < date.max else None)
 
+    def contains(self, moment: date | datetime) -> bool:
+        moment = as_utc(moment)
+        return (not self.start or as_utc(self.start) <= moment) and (not self.end or moment < as_utc(self.end))
+
     def holds(self, time: str) -> Column:
         inside = F.lit(True)
         if self.start:
@@ -137,6 +141,6 @@ def on_days(rows: DataFrame, days: Collection[date], time: str = "time") -> Data
     return rows.where(Period.days(min(days), max(days)).holds(time) & day.isin(sorted(days)))
 
 
-def rows_per_day(rows: DataFrame, time: str = "time") -> dict[date, int]:
-    """How many rows each UTC day holds. The calendar bounds the size of the answer."""
-    return dict(rows.groupBy(utc_day(time)).count().collect())
+def days_of(rows: DataFrame, time: str = "time") -> set[date]:
+    """The UTC days that hold any of the rows. The calendar bounds their number."""
+    return {day for (day,) in rows.select(utc_day(time)).distinct().collect()}

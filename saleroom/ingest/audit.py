@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from saleroom.operators.joins import join_dimensions
 from saleroom.schemas import ACCOUNTS, ASSETS, COLLECTIONS, SALES, STORED_TABLES
-from saleroom.sources.store import Snapshot
+from saleroom.sources.snapshot import Snapshot
 from saleroom.sources.tables import Tables
 
 # Per table: the column that names a row, and the further columns that a listing shows.
@@ -53,11 +53,11 @@ def key_violations(tables: Tables) -> DataFrame:
             labels = F.lit(column).alias("key_columns"), F.lit(target.name).alias("target")
             foreign_values.append(rows.select("table_name", *labels, F.col(column).alias("id")).dropna())
 
-    repeats = _counted(_stacked(unique_values)).withColumn("broken", F.col("count") - 1)
-    dangling = _counted(_stacked(foreign_values)).join(_stacked(ids), ["target", "id"], "left")
-    dangling = dangling.withColumn("broken", F.when(F.col("found"), 0).otherwise(F.col("count")))
-    checks = _stacked([repeats.withColumn("key_kind", F.lit("unique")), dangling.withColumn("key_kind", F.lit("foreign"))])
-    return checks.groupBy("table_name", "key_kind", "key_columns").agg(
+    uses = F.col("count")
+    repeats = _counted(_stacked(unique_values)).withColumns({"key_kind": F.lit("unique"), "broken": uses - 1})
+    dangling = _counted(_stacked(foreign_values)).join(_stacked(ids), ["id", "target"], "left")
+    dangling = dangling.withColumns({"key_kind": F.lit("foreign"), "broken": F.when(F.col("found"), 0).otherwise(uses)})
+    return _stacked([repeats, dangling]).groupBy("table_name", "key_kind", "key_columns").agg(
         F.sum("count").alias("checked_rows"), F.sum("broken").alias("violations")
     )
 

@@ -13,7 +13,8 @@ from saleroom.operators.joins import join_dimensions
 from saleroom.schemas import STORED_TABLES, Table
 from saleroom.session import side_by_side
 from saleroom.sources.csv_records import HEADER, MALFORMED, SAMPLE_FILES, WELL_FORMED, header_of, parse_records
-from saleroom.sources.store import Batch, Snapshot, Store
+from saleroom.sources.snapshot import Snapshot
+from saleroom.sources.store import Batch, Store
 
 DUPLICATE, ORPHAN, LOADED = "duplicate", "orphan", "loaded"
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from saleroom.functions.text_forms import to_whole_quantity
 from saleroom.ingest.sales import insert_sales
 from saleroom.operators.inserts import first_per_key, with_new_ids
-from saleroom.operators.joins import join_dimensions, narrowed
+from saleroom.operators.joins import fits_broadcast, join_dimensions, narrowed
 from saleroom.operators.two_keys import accept_in_order
 from saleroom.schemas import ACCOUNTS, ASSETS, COLLECTIONS, SALE_KEY, SALE_ROLES, Table
 from saleroom.session import side_by_side
@@ -93,8 +93,11 @@ def insert_collections(batch: Batch, events: DataFrame) -> DataFrame:
 
 def _insert_under_new_ids(batch: Batch, table: Table, key: str, mentions: DataFrame, order: Sequence[str]) -> DataFrame:
     stored = batch.before.read(table)
-    known = narrowed(stored.select(key, "id"), mentions.select(key), batch.scratch)
-    unseen = first_per_key(mentions, [key], order).join(known, key, "left_anti")
+    known, offered = stored.select(key, "id"), first_per_key(mentions, [key], order)
+    if not fits_broadcast(known):
+        offered = batch.scratch.keep(offered)
+        known = narrowed(known, offered.select(key), batch.scratch)
+    unseen = offered.join(known, key, "left_anti")
     added = batch.append(table, with_new_ids(unseen, key, stored).select(*table.columns, "page_id"))
     return known.unionByName(added.select(key, "id"))
 

@@ -39,4 +39,4 @@ def update_owners(store: Store) -> int:
             batch.rewrite(ASSETS, merged.select(*ASSETS.columns))
         return {"changed": changed}
 
-    return store.commit(work)["changed"]
+    return store.commit(work, checks_keys=False)["changed"]

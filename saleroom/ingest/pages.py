@@ -13,6 +13,7 @@ from saleroom.functions.amounts import loader_price, true_price
 from saleroom.functions.times import ALL_TIME, EPOCH, TICK, Period, as_utc
 from saleroom.ingest.loader import load_events
 from saleroom.schemas import Table
+from saleroom.scratch import Scratch
 from saleroom.session import side_by_side
 from saleroom.sources.event_pages import (
     BROKEN,
@@ -21,8 +22,8 @@ from saleroom.sources.event_pages import (
     SOUND,
     UNREADABLE_PAGE,
     event_time,
+    flatten,
     parse_pages,
-    staging_columns,
     token_decimals,
 )
 from saleroom.sources.landing import Landing
@@ -41,8 +42,7 @@ class FaultyPage(ValueError):
 
 def sound_events(pages: DataFrame, drop_copies: bool = False) -> DataFrame:
     """One wide staging row per sound event."""
-    columns = (column.alias(name) for name, column in staging_columns().items())
-    return parse_pages(pages, drop_copies).where(F.col("kind") == SOUND).select(*EVENT_ORDER, *columns)
+    return flatten(parse_pages(pages, drop_copies).where(F.col("kind") == SOUND)).drop("kind", "fault", "raw_text")
 
 
 def compare_prices(pages: DataFrame) -> DataFrame:
@@ -75,9 +75,9 @@ def page_progress(pages: DataFrame) -> DataFrame:
 
 def quarantine(batch: Batch, parsed: DataFrame, strict: bool = False) -> dict[str, int]:
     """Set aside the faulty rows of parsed pages, once each. In strict mode, fail on the first."""
+    if strict:
+        _fail_on_first_fault(parsed)
     faulty = parsed.where(F.col("fault").isNotNull()).select(*EVENT_QUARANTINE.columns)
-    if strict and (first := faulty.drop("raw_text").orderBy(*EVENT_ORDER).first()):
-        raise FaultyPage(f"page {first.page_id}, event {first.event_no}: bad {first.fault}")
     earlier = batch.before.read(EVENT_QUARANTINE).select(F.struct(*EVENT_ORDER).alias("position"))
     unseen = faulty.dropDuplicates(list(EVENT_ORDER)).join(earlier, F.struct(*EVENT_ORDER) == F.col("position"), "anti")
     return {"quarantined": batch.append(EVENT_QUARANTINE, unseen).count()}
@@ -86,25 +86,10 @@ def quarantine(batch: Batch, parsed: DataFrame, strict: bool = False) -> dict[st
 def ingest_pages(batch: Batch, pages: DataFrame, period: Period = ALL_TIME, strict: bool = False) -> dict:
     """Load the pages' sound events of a period, skip bundles and quarantine the rest.
 
-    The pages are parsed once into a staging table from which each load reads the columns it needs.
     The report gives the oldest event time `reached` and the numbers of `sales` added, events
     `dropped` for want of an asset, and rows `quarantined`.
     """
-    is_sound = F.col("kind") == SOUND
-    wanted = parse_pages(pages).withColumn("event_time", event_time())
-    wanted = wanted.where(F.col("fault").isNotNull() | (is_sound & period.holds("event_time")))
-    staged = batch.scratch.keep(
-        wanted.withColumns({**staging_columns(), "raw_text": F.when(~is_sound, F.col("raw_text"))}).drop("event")
-    )
-    faults, oldest = staged.agg(F.count("fault"), F.min(F.when(is_sound, F.unix_micros("event_time")))).first()
-
-    quarantined, loaded = side_by_side(
-        batch.spark,
-        lambda: quarantine(batch, staged, strict) if faults else {},
-        lambda: load_events(batch, staged.where(is_sound)) if oldest is not None and not (strict and faults) else {},
-    )
-    reached = None if oldest is None else (EPOCH + oldest * TICK).isoformat()
-    return {"reached": reached, "sales": 0, "dropped": 0, "quarantined": 0} | loaded | quarantined
+    return _load_staged(batch, _stage(pages, period, batch.scratch), strict)
 
 
 def backfill(store: Store, landing: Landing, start: datetime, end: datetime, strict: bool = False) -> list[dict]:
@@ -115,9 +100,39 @@ def backfill(store: Store, landing: Landing, start: datetime, end: datetime, str
     """
     reports = []
     for delivery in landing.deliveries():
-        work = partial(ingest_pages, pages=landing.read(delivery), period=Period.between(start, end), strict=strict)
         key = f"backfill {landing.path}/{delivery} {as_utc(start).isoformat()} {as_utc(end).isoformat()}"
-        report = {"delivery": delivery} | store.commit(work, key)
-        log.info("%(delivery)s: reached %(reached)s, added %(sales)d sales, dropped %(dropped)d", report)
-        reports.append(report)
+        report = store.snapshot().outcome(key)
+        if report is None:
+            with Scratch(store.spark) as scratch:
+                # Staged before the commit, so a batch that another writer overtakes is not parsed again.
+                staged = _stage(landing.read(delivery), Period.between(start, end), scratch)
+                report = store.commit(partial(_load_staged, staged=staged, strict=strict), key)
+        reports.append({"delivery": delivery} | report)
+        log.info("%(delivery)s: reached %(reached)s, added %(sales)d sales, dropped %(dropped)d", reports[-1])
     return reports
+
+
+def _stage(pages: DataFrame, period: Period, scratch: Scratch) -> DataFrame:
+    """Parse the pages once into a table from which each load reads just the columns it needs."""
+    is_faulty = F.col("fault").isNotNull()
+    wanted = flatten(parse_pages(pages)).where(is_faulty | ((F.col("kind") == SOUND) & period.holds("event_time")))
+    return scratch.keep(wanted.withColumn("raw_text", F.when(is_faulty, F.col("raw_text"))))
+
+
+def _load_staged(batch: Batch, staged: DataFrame, strict: bool) -> dict:
+    is_sound = F.col("kind") == SOUND
+    faults, oldest = staged.agg(F.count("fault"), F.min(F.when(is_sound, F.unix_micros("event_time")))).first()
+    if strict and faults:
+        _fail_on_first_fault(staged)
+    quarantined, loaded = side_by_side(
+        batch.spark,
+        lambda: quarantine(batch, staged) if faults else {},
+        lambda: load_events(batch, staged.where(is_sound)) if oldest is not None else {},
+    )
+    reached = None if oldest is None else (EPOCH + oldest * TICK).isoformat()
+    return {"reached": reached, "sales": 0, "dropped": 0, "quarantined": 0} | loaded | quarantined
+
+
+def _fail_on_first_fault(parsed: DataFrame) -> None:
+    if first := parsed.select(*EVENT_ORDER, "fault").where(F.col("fault").isNotNull()).orderBy(*EVENT_ORDER).first():
+        raise FaultyPage(f"page {first.page_id}, event {first.event_no}: bad {first.fault}")

@@ -34,8 +34,7 @@ from saleroom.session import side_by_side
 from saleroom.sources.csv_records import WELL_FORMED, parse_records
 from saleroom.sources.event_pages import parse_pages
 from saleroom.sources.landing import Landing, turns_in_order
-from saleroom.sources.parquet import read_by_day, write_by_day
-from saleroom.sources.store import SALES_CLUSTERING, Batch, Store
+from saleroom.sources.store import Batch, Store
 from saleroom.sources.tables import DataFolder
 
 
@@ -126,24 +125,22 @@ def backfill_event_pages(
 def concurrent_ingest_snapshots(
     spark: SparkSession, data_dir: str, start: datetime = BACKFILL_START, end: datetime = BACKFILL_END
 ) -> DataFrame:
-    """Backfill two overlapping ranges at once, and check every key in each version that readers see.
+    """Backfill two overlapping ranges at once, and check every key in each version that a reader sees.
 
-    One reader works on the first version while both backfills write; the others start as soon as a
-    backfill ends.
+    A reader starts as soon as either backfill ends, so the first one works while the other
+    backfill is still writing.
     """
     store = Store.temporary(spark, data_dir)
     landing, scratch = _land_pages(store, data_dir, batches=1), Scratch(spark)
 
-    def read() -> DataFrame:
-        snapshot = store.snapshot()
-        return scratch.keep(key_violations(snapshot).select(F.lit(snapshot.version).alias("version"), "*"))
-
     def write_then_read(first: datetime, last: datetime) -> DataFrame:
         pages.backfill(Store(spark, store.root), landing, first, last)
-        return read()
+        snapshot = store.snapshot()
+        return scratch.keep(key_violations(snapshot).select(F.lit(snapshot.version).alias("version"), "*"))
 
     third = (end - start) / 3
-    seen = side_by_side(spark, read, partial(write_then_read, start, end - third), partial(write_then_read, start + third, end))
+    ranges = (start, end - third), (start + third, end)
+    seen = side_by_side(spark, *(partial(write_then_read, *bounds) for bounds in ranges))
     return reduce(DataFrame.unionByName, seen).distinct()
 
 
@@ -169,9 +166,9 @@ def store_sales_by_day(
     spark: SparkSession, data_dir: str, start: datetime = BACKFILL_START, end: datetime = BACKFILL_END
 ) -> DataFrame:
     """Write all sales divided by UTC day, and read a closed time range from only its days."""
-    path = Scratch(spark).new_path(SALES.name)
-    write_by_day(DataFolder(spark, data_dir).sales, path, "time", SALES_CLUSTERING)
-    return during(read_by_day(spark, SALES, path), Period.between(start, end)).drop(DAY_COLUMN)
+    store = Store.temporary(spark, data_dir)
+    store.compact(SALES, whole=True)
+    return during(store.snapshot().sales, Period.between(start, end)).drop(DAY_COLUMN)
 
 
 def update_asset_owners(spark: SparkSession, data_dir: str) -> DataFrame:

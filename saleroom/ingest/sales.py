@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from saleroom.functions.times import on_days, rows_per_day
+from saleroom.functions.times import days_of, on_days
 from saleroom.operators.inserts import first_per_key
 from saleroom.operators.joins import fits_broadcast, join_dimensions, narrowed
 from saleroom.schemas import SALE_KEY, SALE_ROLES, SALES
@@ -32,7 +32,7 @@ def insert_sales(batch: Batch, offered: DataFrame) -> DataFrame:
     stored = batch.before.sales
     if not fits_broadcast(stored.select(*SALE_KEY)):
         offered = batch.scratch.keep(offered)
-        same_days = on_days(stored, rows_per_day(offered))
+        same_days = on_days(stored, days_of(offered))
         stored = narrowed(same_days.select(*SALE_KEY), offered.select(*SALE_KEY), batch.scratch)
     absent = offered.join(stored.select(*SALE_KEY), list(SALE_KEY), "left_anti")
     return batch.append(SALES, absent.sortWithinPartitions("time"))

@@ -12,7 +12,8 @@ from saleroom.scratch import Scratch
 
 # Spark prunes a ranked window before the shuffle only for limits up to this.
 MAX_PLACES = 1000
-SHORTLIST_ROWS = 10_000
+# Every task sends its own shortlist to the one that merges them, so it has to stay short.
+SHORTLIST_ROWS_PER_PLACE = 8
 
 Order = Sequence[Column | str]
 
@@ -46,7 +47,7 @@ def top_k_found(rows: DataFrame, k: int, order: Order, column: str, dimension: D
     if fits_broadcast(keys):
         found = rows.join(keys, column)
     else:
-        shortlist = rows.orderBy(*order).limit(SHORTLIST_ROWS)
+        shortlist = rows.dropna(subset=[column]).orderBy(*order).limit(SHORTLIST_ROWS_PER_PLACE * _checked(k))
         found = Scratch(rows.sparkSession).keep(F.broadcast(shortlist).join(keys, column))
         if found.count() < k:
             found = top_k_per_group(rows, [column], k, order).drop("place").join(keys, column)

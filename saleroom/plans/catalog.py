@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from saleroom.functions.json_text import text_fields
 from saleroom.operators.joins import join_dimensions
-from saleroom.schemas import ETH, SALE_KEY, SALE_ROLES
+from saleroom.schemas import ETH, SALE_KEY
 from saleroom.sources.tables import Tables
 
 # Each profile column and the key of a collection's details that it comes from.
@@ -46,13 +46,15 @@ def catalog_of_collections(tables: Tables) -> DataFrame:
 
 def readable_sales(tables: Tables) -> DataFrame:
     """Every sale with its asset, collection and four accounts spelled out; unknown ones are null."""
+    # What a join adds rides through all later shuffles, so the seldom filled roles go first.
     dimensions = {
-        "asset_id": tables.asset_columns(asset_name="name"),
+        "from_account": tables.account_columns("from_account", from_address="address"),
+        "to_account": tables.account_columns("to_account", to_address="address"),
         "collection_id": tables.collection_columns(collection_slug="slug"),
+        "asset_id": tables.asset_columns(asset_name="name"),
+        "seller_account": tables.account_columns("seller_account", seller_address="address", seller_name="user_name"),
+        "winner_account": tables.account_columns("winner_account", winner_address="address", winner_name="user_name"),
     }
-    for role in SALE_ROLES:
-        columns = {f"{role}_address": "address", f"{role}_name": "user_name"}
-        dimensions[f"{role}_account"] = tables.account_columns(f"{role}_account", **columns)
     return join_dimensions(tables.sales, dimensions, SALE_KEY).select(
         *SALE_KEY,
         "payment_symbol",

@@ -1,29 +1,22 @@
-"""Models over ETH sales with a finite price above zero: trends, fair prices and trader segments."""
+"""Price trends and trader segments, over the ETH sales with a finite price above zero."""
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import timedelta
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from saleroom.functions.times import ALL_TIME, DAY, TICK, WEEK, Period, instant
-from saleroom.operators.joins import join_dimensions
-from saleroom.schemas import SALE_KEY
+from saleroom.functions.times import ALL_TIME, DAY, TICK, WEEK, Period
 from saleroom.scratch import Scratch
 from saleroom.sources.tables import Tables
 
-# How many sales' worth of evidence pull an effect towards zero, and a trend towards the market's.
-COLLECTION_PRIOR = 0.25
-ASSET_PRIOR = 1.0
-# In squared days: the noise variance of a log price over the variance of daily trends.
-TREND_PRIOR = 30_000.0
-# Within this range the exponential of a log price is a finite double above zero.
-LOG_PRICE_LIMIT = 700.0
+# k-means can settle badly, say on one outlier. A fit that leaves more of the spread is tried again.
+UNEXPLAINED_SPREAD_GOAL = 0.28
+SEGMENTATION_ATTEMPTS = 5
 
 
 def priced_sales(tables: Tables, period: Period = ALL_TIME) -> DataFrame:
@@ -53,67 +46,7 @@ def price_trends(tables: Tables, min_sales: int = 10, min_span: timedelta = WEEK
     )
 
 
-@dataclass(frozen=True)
-class FairPrices:
-    """A model of log price: the collection's level and trend, plus the asset's premium.
-
-    Each term is shrunk by how little evidence it has, so thinly traded and unseen assets fall back
-    on their collection, and collections on the market. The terms are tables, fitted by aggregates
-    and applied by joins, so the model may be as large as the catalogue.
-    """
-
-    cutoff: datetime
-    market_level: float
-    market_trend: float
-    collections: DataFrame
-    assets: DataFrame
-
-    @classmethod
-    def fit(cls, tables: Tables, cutoff: datetime) -> FairPrices:
-        """Learn from the sales at or before the cutoff."""
-        scratch = Scratch(tables.sales.sparkSession)
-        x, y, n = F.col("x"), F.col("y"), F.col("n")
-        sales = priced_sales(tables, Period.through(cutoff)).withColumns(
-            {"x": _days_since(cutoff), "y": F.log("total_price")}
-        )
-        sums = {"n": F.lit(1), "x": x, "y": y, "xx": x * x, "xy": x * y}
-        pairs = scratch.keep(
-            sales.groupBy("collection_id", "asset_id").agg(*(F.sum(term).alias(name) for name, term in sums.items()))
-        )
-        totals = pairs.groupBy("collection_id").agg(*(F.sum(name).alias(name) for name in sums))
-        spread, covariation = F.col("xx") - x * x / n, F.col("xy") - x * y / n
-
-        pooled_trend = F.sum(covariation) / (F.sum(spread) + TREND_PRIOR)
-        market = totals.agg(pooled_trend, (F.sum(y) - pooled_trend * F.sum(x)) / F.sum(n)).first()
-        market_trend, market_level = (value or 0.0 for value in market)
-
-        trend = (covariation + TREND_PRIOR * market_trend) / (spread + TREND_PRIOR)
-        level = (y - trend * x + COLLECTION_PRIOR * market_level) / (n + COLLECTION_PRIOR)
-        collections = scratch.keep(totals.select("collection_id", level.alias("level"), trend.alias("trend")).dropna())
-
-        # A sale without a collection says little about its asset's premium within one.
-        placed = join_dimensions(pairs.dropna(), {"collection_id": collections}, ["asset_id"], "inner")
-        residual = y - n * F.col("level") - x * F.col("trend")
-        assets = placed.groupBy("asset_id").agg(
-            (F.sum(residual) / (F.sum(n) + ASSET_PRIOR)).alias("premium"),
-            (F.sum(n * F.col("level")) / F.sum(n)).alias("usual_level"),
-            (F.sum(n * F.col("trend")) / F.sum(n)).alias("usual_trend"),
-        )
-        return cls(cutoff, market_level, market_trend, collections, assets)
-
-    def predict(self, sales: DataFrame) -> DataFrame:
-        """Add `predicted_price`. A sale of an unseen collection is placed where its asset was before."""
-        terms = join_dimensions(sales, {"collection_id": self.collections, "asset_id": self.assets}, SALE_KEY)
-        log_price = (
-            F.coalesce("level", "usual_level", F.lit(self.market_level))
-            + F.coalesce("trend", "usual_trend", F.lit(self.market_trend)) * _days_since(self.cutoff)
-            + F.coalesce("premium", F.lit(0.0))
-        )
-        bounded = F.least(F.greatest(log_price, F.lit(-LOG_PRICE_LIMIT)), F.lit(LOG_PRICE_LIMIT))
-        return terms.select(*sales.columns, F.exp(bounded).alias("predicted_price"))
-
-
-def segment_traders(tables: Tables, segments: int = 5, seed: int = 0) -> DataFrame:
+def segment_traders(tables: Tables, segments: int = 5) -> DataFrame:
     """Each account's purchases and sales, and its k-means segment on the logarithms of those."""
     sides = priced_sales(tables).select(
         "total_price", F.posexplode(F.array("winner_account", "seller_account")).alias("side", "account_id")
@@ -126,12 +59,18 @@ def segment_traders(tables: Tables, segments: int = 5, seed: int = 0) -> DataFra
         F.sum(F.when(sells, F.col("total_price")).otherwise(0.0)).alias("earned_eth"),
     )
     totals = Scratch(totals.sparkSession).keep(totals)
-    if totals.isEmpty():
+    coordinates = [F.log1p(name) for name in totals.columns[1:]]
+    spread = totals.agg(F.count("*") * sum(map(F.var_pop, coordinates))).first()[0]
+    if not spread:
         return totals.withColumn("segment", F.lit(0))
-    points = totals.withColumn("point", array_to_vector(F.array(*map(F.log1p, totals.columns[1:]))))
-    model = KMeans(k=segments, seed=seed, tol=0.01, featuresCol="point", predictionCol="segment").fit(points)
-    return model.transform(points).drop("point")
+    points = totals.withColumn("point", array_to_vector(F.array(*coordinates)))
+    return _best_clustering(points, segments, UNEXPLAINED_SPREAD_GOAL * spread).transform(points).drop("point")
 
 
-def _days_since(moment: datetime) -> Column:
-    return (F.unix_micros("time") - F.unix_micros(instant(moment))) / (DAY // TICK)
+def _best_clustering(points: DataFrame, segments: int, good_cost: float) -> KMeansModel:
+    fits = []
+    for seed in range(SEGMENTATION_ATTEMPTS):
+        fits.append(KMeans(k=segments, seed=seed, tol=0.01, featuresCol="point", predictionCol="segment").fit(points))
+        if fits[-1].summary.trainingCost <= good_cost:
+            break
+    return min(fits, key=lambda fit: fit.summary.trainingCost)

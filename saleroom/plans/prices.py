@@ -73,13 +73,14 @@ def typical_prices_of_busiest_asset(tables: Tables, width: timedelta, period: Pe
 
 def candles(sales: DataFrame, width: timedelta) -> DataFrame:
     """Open, close, low, high and number of sales per bucket and asset."""
-    return sales.groupBy(time_bucket(width), "asset_id").agg(
+    buckets = sales.groupBy("asset_id", time_bucket(width)).agg(
         first_sale("total_price")["total_price"].alias("open_price"),
         last_sale("total_price")["total_price"].alias("close_price"),
         F.min("total_price").alias("low_price"),
         F.max("total_price").alias("high_price"),
         F.count("*").alias("volume"),
     )
+    return buckets.select("bucket", "asset_id", "open_price", "close_price", "low_price", "high_price", "volume")
 
 
 def heavy_weekly_candles(tables: Tables, more_than: int) -> DataFrame:
@@ -94,19 +95,22 @@ def widest_daily_ranges(tables: Tables, period: Period, limit: int) -> DataFrame
     )
     order = [F.desc_nulls_first("intraday_max_change"), "asset_id", "bucket"]
     widest = top_k_found(days, limit, order, "asset_id", tables.asset_columns("url", nft="name"))
-    return widest.select("place", "bucket", "asset_id", "nft", "url", "open_price", "close_price", "intraday_max_change")
+    return widest.select(
+        "place", "bucket", "asset_id", "nft", "url", "open_price", "close_price", "intraday_max_change"
+    )
 
 
 def exact_weekly_figures(tables: Tables) -> DataFrame:
     """Per week and collection, the exact median price and numbers of sellers and buyers."""
-    group = ["bucket", "collection_id"]
+    group = ["collection_id", "bucket"]
     sales = tables.eth_sales().select(time_bucket(WEEK), "*")
     traders = sales.groupBy(*group).agg(
         F.count_distinct("seller_account").alias("seller_count"),
         F.count_distinct("winner_account").alias("winner_count"),
     )
     return join_groups(traders, exact_median(sales, group, "total_price"), group, "left").select(
-        *group,
+        "bucket",
+        "collection_id",
         F.coalesce("value_count", F.lit(0)).alias("priced_count"),
         F.col("median").alias("median_price"),
         "seller_count",

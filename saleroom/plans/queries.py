@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from saleroom.defaults import FEATURED_ADDRESS, FEATURED_DAY, FEATURED_NAME, FEATURED_SLUG, NOW
 from saleroom.functions.times import HALF_HOUR, QUARTER_HOUR, WEEK, Period, as_utc, months_before
 from saleroom.plans import activity, catalog, models, prices, traders
+from saleroom.plans.fair_prices import FairPrices
 from saleroom.schemas import SALE_KEY
 from saleroom.scratch import Scratch
 from saleroom.sources.parquet import write_plain
@@ -68,7 +69,9 @@ def dearest_sale_images(spark: SparkSession, data_dir: str, now: datetime = NOW,
     return prices.dearest_sales_with_images(open_tables(spark, data_dir), Period.past_months(3, now), limit)
 
 
-def collection_dearest_sales(spark: SparkSession, data_dir: str, slug: str = FEATURED_SLUG, limit: int = 5) -> DataFrame:
+def collection_dearest_sales(
+    spark: SparkSession, data_dir: str, slug: str = FEATURED_SLUG, limit: int = 5
+) -> DataFrame:
     """The most expensive ETH sales ever made in one collection."""
     return prices.dearest_sales_of(open_tables(spark, data_dir), slug, limit)
 
@@ -144,7 +147,8 @@ def collection_price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def sale_price_model(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """A fair price for each ETH sale of the past month, learned from the sales before it."""
     tables, cutoff = open_tables(spark, data_dir), months_before(now, 1)
-    predicted = models.FairPrices.fit(tables, cutoff).predict(models.priced_sales(tables, Period.after(cutoff)))
+    model = FairPrices.fit(models.priced_sales(tables), cutoff)
+    predicted = model.predict(models.priced_sales(tables, Period.after(cutoff)))
     return predicted.select(*SALE_KEY, "total_price", "predicted_price")
 
 

@@ -39,7 +39,9 @@ def collection_chart(daily: DataFrame, tables: Tables) -> DataFrame:
 
 def asset_chart(daily: DataFrame, tables: Tables) -> DataFrame:
     """Daily asset candles with the names of asset and collection and a linked image."""
-    dimensions = {"asset_id": _pictured_assets(tables), "collection_id": tables.collection_columns(collection_slug="slug")}
+    dimensions = {
+        "asset_id": _pictured_assets(tables), "collection_id": tables.collection_columns(collection_slug="slug")
+    }
     return join_dimensions(daily, dimensions, ["bucket", "asset_id", "collection_id"], "inner").select(
         "bucket",
         "asset_id",
@@ -68,7 +70,7 @@ CHARTS = {
 def publish_chart(store: Store, view: str) -> DataFrame:
     """Publish one view over its stored rollup, which is built if need be, and return it.
 
-    A view lists its files when it is published, so publish it again after a refresh.
+    A view shows the rollup as it was when published, so publish it again after a refresh.
     """
     rollup, dress = CHARTS[view]
     stored = StoredRollup(store, rollup)
@@ -102,4 +104,5 @@ def rows_per_bucket(spark: SparkSession) -> DataFrame:
 def _pictured_assets(tables: Tables) -> DataFrame:
     # The HTML that chart tables render: a thumbnail that links to the asset. Null if a part is null.
     link = F.concat(F.lit('<a href="'), "url", F.lit('"><img src='), "img_url", F.lit(" height=150></a>"))
-    return tables.asset_columns("url", "img_url", asset_name="name").select("asset_id", "asset_name", link.alias("nft_image"))
+    assets = tables.asset_columns("url", "img_url", asset_name="name")
+    return assets.select("asset_id", "asset_name", link.alias("nft_image"))

@@ -35,11 +35,11 @@ class Page:
     dearest_items: DataFrame
 
 
-def popular_collections(store: Store, start: date, end: date, limit: int = 30) -> DataFrame:
+def popular_collections(daily: StoredRollup, start: date, end: date, limit: int = 30) -> DataFrame:
     """The collections with the most ETH sales on the days from `start` to `end`."""
-    days = StoredRollup(store, DASHBOARD_DAILY).summaries(Period.days(start, end))
+    days = daily.summaries(Period.days(start, end))
     totals = days.groupBy("collection_id").agg(F.sum("volume").alias("volume"))
-    named = store.snapshot().collection_columns("slug").join(totals, "collection_id")
+    named = daily.store.snapshot().collection_columns("slug").join(totals, "collection_id")
     return top_k(named, limit, [F.desc("volume"), "collection_id"])
 
 
@@ -69,10 +69,10 @@ def dearest_items(tables: Tables, collection_ids: DataFrame, end: date, limit: i
 
 def deliver_default_page(store: Store, start: date, end: date, folder: str) -> Page:
     """Write the opening page, on the two most popular collections, as one table per panel."""
-    tables = store.snapshot()
-    choices = write_plain(popular_collections(store, start, end), f"{folder}/choices")
+    tables, daily = store.snapshot(), StoredRollup(store, DASHBOARD_DAILY)
+    choices = write_plain(popular_collections(daily, start, end), f"{folder}/choices")
     picked = choices.orderBy("place").limit(2).select("place", "collection_id", "slug")
-    days = StoredRollup(store, DASHBOARD_DAILY).summaries(Period.days(start, end))
+    days = daily.summaries(Period.days(start, end))
     panels = {
         "profiles": _profiles(describe(picked, "collection_id", tables.collection_columns("name", "url", "details"))),
         "comparison": describe(picked, "collection_id", days).select(
@@ -84,7 +84,9 @@ def deliver_default_page(store: Store, start: date, end: date, folder: str) -> P
         store.spark, *(partial(write_plain, rows, f"{folder}/{name}") for name, rows in panels.items())
     )
     return Page(
-        choices.orderBy("place"), profiles.orderBy("place"), comparison.orderBy("bucket", "place"), items.orderBy("place")
+        choices.orderBy("place"), profiles.orderBy("place"), comparison.orderBy("bucket", "place"), items.orderBy(
+            "place"
+        )
     )
 
 

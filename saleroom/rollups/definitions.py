@@ -85,24 +85,34 @@ class Rollup:
     @property
     def table(self) -> Table:
         keys = {key: SALES.columns[key] for key in self.keys}
-        return Table(self.name, {"bucket": "timestamp", **keys, **{name: MEASURES[name].kind for name in self.measures}})
+        measures = {name: MEASURES[name].kind for name in self.measures}
+        return Table(self.name, {"bucket": "timestamp"} | keys | measures, time="bucket", cluster_by=self.keys)
+
+    @property
+    def sale_columns(self) -> list[str]:
+        measured = {column for name in self.measures for column in MEASURES[name].reads}
+        return [name for name in SALES.columns if name in {"time", "payment_symbol", *self.keys, *measured}]
+
+    def keeping(self, *measures: str) -> Rollup:
+        """The same groups with only some measures, for a copy that is built to answer one report."""
+        return replace(self, measures=measures, columns=("bucket", *self.keys, *measures))
 
     def relevant(self, sales: DataFrame) -> DataFrame:
         """Just the rows and columns of the sales that the rollup needs."""
-        read = dict.fromkeys(["time", *self.keys, *(name for one in self.measures for name in MEASURES[one].reads)])
         counted = sales if self.symbol is None else sales.where(F.col("payment_symbol") == self.symbol)
-        return counted.select("payment_symbol", *read)
+        return counted.select(*self.sale_columns)
 
     def aggregates(self) -> list[Column]:
         return [MEASURES[name].of_sales().alias(name) for name in self.measures]
 
     def summarise(self, sales: DataFrame) -> DataFrame:
         """One summary per bucket and keys. Groups below `min_volume` stay, since they may yet grow."""
-        return self.relevant(sales).groupBy(time_bucket(self.width), *self.keys).agg(*self.aggregates())
+        # Spark sorts to aggregate sketches, which is quickest when the most varied key leads.
+        return self.relevant(sales).groupBy(*self.keys, time_bucket(self.width)).agg(*self.aggregates())
 
     def merge(self, summaries: DataFrame, by: Sequence[Column | str] | None = None, *extra: Column) -> DataFrame:
         """Merge summaries to the rollup's own grain, or to any coarser grouping."""
-        grouping = [time_bucket(self.width, "bucket"), *self.keys] if by is None else by
+        grouping = [*self.keys, time_bucket(self.width, "bucket")] if by is None else by
         merged = (MEASURES[name].merged(name).alias(name) for name in self.measures)
         return summaries.groupBy(*grouping).agg(*merged, *extra)
 

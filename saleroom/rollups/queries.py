@@ -1,7 +1,8 @@
 """Named queries on rollups, charts and the dashboard.
 
 Each writes the rollups it needs into a temporary store over the data folder and answers from what
-was written. With a lasting store, build once and call the functions that these call.
+was written. A rollup built for a single report covers all groups and days, but leaves out the
+measures that the report does not read.
 """
 
 from __future__ import annotations
@@ -40,6 +41,8 @@ from saleroom.schemas import CSV_RECORDS, EVENT_PAGES, SALE_FEED, SALES
 from saleroom.sources.store import Store
 from saleroom.sources.tables import DataFolder
 
+_VOLUMES = ("volume", "volume_eth")
+
 
 def collections_daily_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily ETH figures per collection: volume, mean, median, top price and dearest asset."""
@@ -96,7 +99,7 @@ def ingest_then_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     stored.store.commit(partial(ingest_pages, pages=DataFolder(spark, data_dir).read(EVENT_PAGES)))
     days = stored.refresh()
     after = stored.store.snapshot()
-    gains = stored.rollup.summarise(after.added(SALES)).select("bucket", "collection_id", F.col("volume").alias("added"))
+    gains = stored.rollup.keeping("volume").summarise(after.added(SALES)).withColumnRenamed("volume", "added")
     refreshed = on_days(stored.summaries(), days, "bucket").join(gains, ["bucket", "collection_id"])
     named = refreshed.join(after.collection_columns("slug").dropna(), "collection_id")
     merged = stored.rollup.merge(named, ["slug", "bucket"], F.sum("added").alias("added_count"))
@@ -110,12 +113,12 @@ def stale_rollup_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def collections_by_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """All collections by their number of ETH sales."""
-    return readers.volume_ranking(_built(spark, data_dir, COLLECTIONS_DAILY))
+    return readers.volume_ranking(_built(spark, data_dir, COLLECTIONS_DAILY, *_VOLUMES))
 
 
 def collection_daily_series(spark: SparkSession, data_dir: str, slug: str = FEATURED_SLUG) -> DataFrame:
     """One collection's daily number and value of ETH sales, newest first."""
-    series = readers.series_by_slug(_built(spark, data_dir, COLLECTIONS_DAILY), [slug])
+    series = readers.series_by_slug(_built(spark, data_dir, COLLECTIONS_DAILY, *_VOLUMES), [slug])
     return series.select("bucket", "slug", "volume", "volume_eth").orderBy(F.desc("bucket"))
 
 
@@ -123,32 +126,36 @@ def two_collections_daily_series(
     spark: SparkSession, data_dir: str, slug: str = FEATURED_SLUG, other_slug: str = RIVAL_SLUG, now: datetime = NOW
 ) -> DataFrame:
     """Two collections' daily number and value of ETH sales over the past three months, newest first."""
-    daily = _built(spark, data_dir, COLLECTIONS_DAILY)
+    daily = _built(spark, data_dir, COLLECTIONS_DAILY, *_VOLUMES)
     series = readers.series_by_slug(daily, [slug, other_slug], Period.past_months(3, now))
     return series.select("bucket", "slug", "volume", "volume_eth").orderBy(F.desc("bucket"), "slug")
 
 
 def mean_vs_median_price(spark: SparkSession, data_dir: str, slug: str = FEATURED_SLUG) -> DataFrame:
     """One collection's daily mean price against its median, newest first."""
-    series = readers.series_by_slug(_built(spark, data_dir, COLLECTIONS_DAILY), [slug])
+    daily = _built(spark, data_dir, COLLECTIONS_DAILY, *_VOLUMES, "priced_count", "prices")
+    series = readers.series_by_slug(daily, [slug])
     return series.select(*figures("bucket", "slug", "mean_price", "median_price")).orderBy(F.desc("bucket"))
 
 
 def weekly_candles_from_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly candles for every asset, merged from its stored daily summaries."""
-    return readers.weekly_candles(_built(spark, data_dir, ASSETS_DAILY))
+    candle = ("priced_count", "min_price", "max_price", "first_sale", "last_sale")
+    return readers.weekly_candles(_built(spark, data_dir, ASSETS_DAILY, *_VOLUMES, *candle))
 
 
 def range_unique_traders(
     spark: SparkSession, data_dir: str, start: date = DASHBOARD_START, end: date = DASHBOARD_END
 ) -> DataFrame:
     """Each collection's estimated distinct sellers, buyers and traders over a range of days."""
-    return readers.unique_traders(_built(spark, data_dir, DASHBOARD_DAILY), Period.days(start, end))
+    daily = _built(spark, data_dir, DASHBOARD_DAILY, "volume", "sellers", "winners")
+    return readers.unique_traders(daily, Period.days(start, end))
 
 
 def collection_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each collection's estimated spread of ETH prices over all time."""
-    return readers.price_quantiles(_built(spark, data_dir, DASHBOARD_DAILY))
+    daily = _built(spark, data_dir, DASHBOARD_DAILY, "priced_count", "min_price", "max_price", "prices")
+    return readers.price_quantiles(daily)
 
 
 def collection_chart_view(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,7 +197,19 @@ def dashboard_popular_collections(
     spark: SparkSession, data_dir: str, start: date = DASHBOARD_START, end: date = DASHBOARD_END, limit: int = 30
 ) -> DataFrame:
     """The dashboard's choices: the collections with the most ETH sales in a range of days."""
-    return dashboard.popular_collections(_built(spark, data_dir, DASHBOARD_DAILY).store, start, end, limit)
+    return dashboard.popular_collections(_built(spark, data_dir, DASHBOARD_DAILY, "volume"), start, end, limit)
+
+
+def dashboard_compare_daily(
+    spark: SparkSession,
+    data_dir: str,
+    slug: str = FEATURED_SLUG,
+    other_slug: str = RIVAL_SLUG,
+    start: date = DASHBOARD_START,
+    end: date = DASHBOARD_END,
+) -> DataFrame:
+    """Two collections day by day: volume, prices and distinct sellers and buyers."""
+    return dashboard.compare(_built(spark, data_dir, DASHBOARD_DAILY).store, slug, other_slug, start, end, "daily")
 
 
 def dashboard_compare_weekly(
@@ -220,8 +239,9 @@ def dashboard_collection_info(
     return dashboard.collection_profiles(DataFolder(spark, data_dir), [slug, other_slug])
 
 
-def _built(spark: SparkSession, data_dir: str, rollup: Rollup) -> StoredRollup:
-    return StoredRollup(Store.temporary(spark, data_dir), rollup).build()
+def _built(spark: SparkSession, data_dir: str, rollup: Rollup, *measures: str) -> StoredRollup:
+    """The rollup in a new temporary store, with the named measures or else all of them."""
+    return StoredRollup(Store.temporary(spark, data_dir), rollup.keeping(*measures) if measures else rollup).build()
 
 
 def _built_weekly(spark: SparkSession, data_dir: str) -> StoredRollup:

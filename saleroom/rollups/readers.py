@@ -51,7 +51,7 @@ def weekly_candles(daily: StoredRollup) -> DataFrame:
     """Weekly candles of the assets sold more than once that week, from their daily summaries."""
     # One bit per weekday counts the distinct days in the same pass as the other measures.
     weekdays = F.bit_or(F.pow(F.lit(2), F.weekday(utc_day("bucket"))).cast("int"))
-    grouping = [time_bucket(WEEK, "bucket"), "asset_id"]
+    grouping = ["asset_id", time_bucket(WEEK, "bucket")]
     weeks = daily.rollup.merge(daily.summaries(), grouping, F.bit_count(weekdays).alias("active_days"))
     candle = ("open_price", "high_price", "low_price", "close_price")
     return weeks.where(F.col("volume") >= daily.rollup.min_volume).select(

@@ -1,4 +1,5 @@
-SELECT time_bucket(INTERVAL 1 DAY, s.time, 'UTC') AS bucket, c.slug, count(*) AS volume, sum(s.total_price) AS volume_eth
+SELECT time_bucket(INTERVAL 1 DAY, s.time, 'UTC') AS bucket, c.slug,
+       count(*) AS volume, sum(s.total_price) AS volume_eth
 FROM nft_sales s
 JOIN collections c ON s.collection_id = c.id
 WHERE s.payment_symbol = 'ETH' AND c.slug = 'moss-lanterns'

@@ -1,4 +1,4 @@
-"""A rollup kept as a Parquet table with one partition per bucket, and refreshed bucket by bucket."""
+"""A rollup kept as a Parquet table with one folder per bucket, and refreshed bucket by bucket."""
 
 from __future__ import annotations
 
@@ -8,23 +8,11 @@ from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 
-from saleroom.files import Location
-from saleroom.functions.times import (
-    ALL_TIME,
-    BUCKET_ORIGIN,
-    DAY,
-    DAY_COLUMN,
-    Period,
-    as_utc,
-    during,
-    on_days,
-    rows_per_day,
-)
+from saleroom.functions.times import ALL_TIME, BUCKET_ORIGIN, DAY, Period, as_utc, days_of, during, on_days
 from saleroom.rollups.definitions import Rollup
 from saleroom.schemas import SALES
-from saleroom.sources.journal import Journal
-from saleroom.sources.parquet import read_by_day, write_by_day
-from saleroom.sources.store import Store
+from saleroom.sources.snapshot import Part, Snapshot
+from saleroom.sources.store import Batch, Store
 
 # The nightly policy: each run looks at the day that ended one day earlier.
 NIGHTLY_START_OFFSET = 2 * DAY
@@ -41,7 +29,7 @@ class Progress:
 
     version: int
     complete_until: date
-    stale: frozenset[date]
+    stale: frozenset[date] = frozenset()
 
     def to_note(self) -> dict:
         stale = sorted(map(str, self.stale))
@@ -54,9 +42,10 @@ class Progress:
 
 
 class StoredRollup:
-    """A rollup of a store's sales whose buckets are whole days. One job at a time may change it.
+    """A rollup of a store's sales whose buckets are whole days.
 
-    Progress is noted after the buckets are written, so a job that fails is simply run again.
+    New buckets and the progress they stand for are committed together. Readers never see half a
+    refresh, and one that fails is simply run again.
     """
 
     def __init__(self, store: Store, rollup: Rollup):
@@ -64,40 +53,47 @@ class StoredRollup:
             raise ValueError(f"{rollup.name} has buckets that are not whole days")
         self.store = store
         self.rollup = rollup
-        self.path = f"{store.root}/rollups/{rollup.name}/buckets"
-        self._notes = Journal(store.spark, f"{store.root}/rollups/{rollup.name}/progress")
+        self.buckets = Store(store.spark, f"{store.root}/rollups/{rollup.name}")
 
     def is_built(self) -> bool:
-        return bool(self._notes.entries())
+        return self.buckets.snapshot().version > 0
 
     def progress(self) -> Progress:
-        if not self.is_built():
-            raise LookupError(f"{self.rollup.name} has not been built in {self.store.root}")
-        return Progress.from_note(self._notes.entries()[-1])
+        return self._progress(self.buckets.snapshot())
 
     def build(self, until: date | None = None) -> StoredRollup:
         """Write all buckets, or those that end by the start of the day `until`."""
-        snapshot = self.store.snapshot()
-        if until is None:
-            self._write(self.rollup.summarise(snapshot.sales))
-            self._note(Progress(snapshot.version, self._end_of_written(), frozenset()))
-        else:
-            edge = as_utc(self._bucket_of(until))
-            self._write(self.rollup.summarise(during(snapshot.sales, Period(end=edge))))
-            self._note(Progress(snapshot.version, edge.date(), self._buckets(during(snapshot.sales, Period(edge)))))
+
+        def work(batch: Batch) -> dict:
+            tables = self.store.snapshot()
+            edge = until and as_utc(self._bucket_of(until))
+            parts = batch.rewrite(self.rollup.table, self.rollup.summarise(during(tables.sales, Period(end=edge))))
+            if edge is None:
+                return Progress(tables.version, self._end_of(parts)).to_note()
+            return Progress(tables.version, edge.date(), self._buckets_of(during(tables.sales, Period(edge)))).to_note()
+
+        self.buckets.commit(work)
         return self
 
     def build_from(self, finer: StoredRollup) -> StoredRollup:
         """Write all buckets by merging those of a finer rollup. No sale is read."""
-        progress = finer.progress()
-        self._write(self.rollup.merge(finer.summaries()))
-        self._note(Progress(progress.version, self._end_of_written(), frozenset(map(self._bucket_of, progress.stale))))
+
+        def work(batch: Batch) -> dict:
+            source = finer.progress()
+            parts = batch.rewrite(self.rollup.table, self.rollup.merge(finer.summaries()))
+            stale = frozenset(map(self._bucket_of, source.stale))
+            return Progress(source.version, self._end_of(parts), stale).to_note()
+
+        self.buckets.commit(work)
         return self
 
     def refresh(
-        self, run_time: datetime | None = None, start_offset: timedelta | None = None, end_offset: timedelta | None = None
+        self,
+        run_time: datetime | None = None,
+        start_offset: timedelta | None = None,
+        end_offset: timedelta | None = None,
     ) -> list[date]:
-        """Recompute the buckets in a window that have gained sales, and return them.
+        """Replace the buckets in a window that have gained sales, and return them.
 
         The window runs from the bucket of `run_time - start_offset` up to, but not including, that
         of `run_time - end_offset`; without an offset it is open on that side. Which buckets gained
@@ -109,25 +105,21 @@ class StoredRollup:
         start = date.min if start_offset is None else self._bucket_of((as_utc(run_time) - start_offset).date())
         end = date.max if end_offset is None else self._bucket_of((as_utc(run_time) - end_offset).date())
 
-        before, snapshot = self.progress(), self.store.snapshot()
-        stale = before.stale
-        if snapshot.version > before.version:
-            stale |= self._buckets(snapshot.added(SALES, since=before.version))
-        due = sorted(bucket for bucket in stale if start <= bucket < end)
-        if due:
-            days = [bucket + offset * DAY for bucket in due for offset in range(self.rollup.width.days)]
-            self._write(self.rollup.summarise(on_days(snapshot.sales, days)))
-
-        reached = self._end_of(due) if end_offset is None else end
-        after = Progress(snapshot.version, max(before.complete_until, reached), stale.difference(due))
-        if after != before:
-            self._note(after)
-        return due
+        def work(batch: Batch) -> dict:
+            before, tables = self._progress(batch.before), self.store.snapshot()
+            stale = before.stale | self._buckets_of(tables.added(SALES, since=before.version))
+            due = {bucket for bucket in stale if start <= bucket < end}
+            parts = self._recompute(batch, due, tables.sales) if due else []
+            reached = max(before.complete_until, self._end_of(parts) if end_offset is None else end)
+            return Progress(tables.version, reached, stale - due).to_note() | {"refreshed": sorted(map(str, due))}
+
+        return [date.fromisoformat(bucket) for bucket in self.buckets.commit(work)["refreshed"]]
 
     def summaries(self, period: Period = ALL_TIME) -> DataFrame:
-        """The stored, mergeable rows whose bucket starts in the period."""
-        stored = read_by_day(self.store.spark, self.rollup.table, self.path)
-        return during(stored, period, "bucket").drop(DAY_COLUMN)
+        """The stored, mergeable rows whose bucket starts in the period. No other folder is listed."""
+        stored, table = self._built(self.buckets.snapshot()), self.rollup.table
+        parts = [part for part in stored.parts(table) if period.contains(_day(part))]
+        return stored.read_parts(table, parts).select(*table.columns)
 
     def read(self, period: Period = ALL_TIME) -> DataFrame:
         """The figures as of the last build or refresh."""
@@ -139,22 +131,29 @@ class StoredRollup:
         tail = self.rollup.summarise(during(self.store.snapshot().sales, Period(start=edge)))
         return self.rollup.finish(self.summaries(Period(end=edge)).unionByName(tail))
 
-    def _write(self, summaries: DataFrame) -> None:
-        write_by_day(summaries, self.path, "bucket", self.rollup.keys)
+    def _recompute(self, batch: Batch, buckets: set[date], sales: DataFrame) -> list[Part]:
+        days = [bucket + offset * DAY for bucket in buckets for offset in range(self.rollup.width.days)]
+        outdated = [part for part in batch.before.parts(self.rollup.table) if _day(part) in buckets]
+        return batch.rewrite(self.rollup.table, self.rollup.summarise(on_days(sales, days)), outdated)
+
+    def _built(self, stored: Snapshot) -> Snapshot:
+        if not stored.version:
+            raise LookupError(f"{self.rollup.name} has not been built in {self.store.root}")
+        return stored
 
-    def _note(self, progress: Progress) -> None:
-        if not self._notes.append(len(self._notes.entries()), progress.to_note()):
-            raise RuntimeError(f"another job is changing {self.rollup.name}")
+    def _progress(self, stored: Snapshot) -> Progress:
+        return Progress.from_note(self._built(stored).commits[-1].outcome)
 
     def _bucket_of(self, day: date) -> date:
         return day - (day - BUCKET_ORIGIN.date()) % self.rollup.width
 
-    def _buckets(self, sales: DataFrame) -> frozenset[date]:
-        return frozenset(map(self._bucket_of, rows_per_day(sales)))
+    def _buckets_of(self, sales: DataFrame) -> frozenset[date]:
+        return frozenset(map(self._bucket_of, days_of(sales)))
+
+    def _end_of(self, parts: Iterable[Part]) -> date:
+        width = self.rollup.width
+        return max((min(_day(part), date.max - width) + width for part in parts), default=date.min)
 
-    def _end_of(self, buckets: Iterable[date]) -> date:
-        return max((min(bucket, date.max - self.rollup.width) + self.rollup.width for bucket in buckets), default=date.min)
 
-    def _end_of_written(self) -> date:
-        folders = Location(self.store.spark, self.path).names(f"{DAY_COLUMN}=*")
-        return self._end_of(date.fromisoformat(name.partition("=")[2]) for name in folders)
+def _day(part: Part) -> date:
+    return date.fromisoformat(part.day)

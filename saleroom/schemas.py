@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 ETH = "ETH"
 AUCTION_TYPES = ("dutch", "english", "min_price")
@@ -14,13 +14,18 @@ SALE_ROLES = ("seller", "from", "to", "winner")
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A table's name, its columns with their SQL types, and the rules its rows obey."""
+    """A table's name, its columns with their SQL types, and the rules its rows obey.
+
+    One with a `time` column is stored by the UTC day of that column, sorted by `cluster_by`.
+    """
 
     name: str
     columns: Mapping[str, str]
     required: tuple[str, ...] = ()
     unique_keys: tuple[tuple[str, ...], ...] = ()
     foreign_keys: Mapping[str, Table] = field(default_factory=dict)
+    time: str | None = None
+    cluster_by: tuple[str, ...] = ()
 
     @property
     def ddl(self) -> str:
@@ -28,7 +33,11 @@ class Table:
 
     def plus(self, **columns: str) -> Table:
         """The same table read with further columns."""
-        return Table(self.name, {**self.columns, **columns})
+        return replace(self, columns={**self.columns, **columns})
+
+    def only(self, *names: str) -> Table:
+        """The same table read with fewer columns."""
+        return Table(self.name, {name: self.columns[name] for name in names})
 
 
 ACCOUNTS = Table(
@@ -87,6 +96,9 @@ SALES = Table(
         "collection_id": COLLECTIONS,
         **{f"{role}_account": ACCOUNTS for role in SALE_ROLES},
     },
+    time="time",
+    # Most reports pick a currency, and many a collection.
+    cluster_by=("payment_symbol", "collection_id", "asset_id"),
 )
 
 # In load order: a table refers only to those before it.

@@ -52,9 +52,11 @@ def _with_record_starts(lines: DataFrame) -> DataFrame:
     splits = lines.groupBy(*_SPLIT).agg(F.sum("quotes").alias("quotes"), F.count("*").alias("lines"))
     through_split = Window.partitionBy("file_name").orderBy("split")
     earlier = splits.select(
-        *_SPLIT, *((F.sum(name).over(through_split) - F.col(name)).alias(f"earlier_{name}") for name in ("quotes", "lines"))
+        *_SPLIT,
+        (F.sum("quotes").over(through_split) - F.col("quotes")).alias("earlier_quotes"),
+        (F.sum("lines").over(through_split) - F.col("lines")).alias("earlier_lines"),
     )
-    through_line = Window.partitionBy(*_SPLIT).orderBy("place").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    through_line = Window.partitionBy(*_SPLIT).orderBy("place")
     quotes_before = F.col("earlier_quotes") + F.sum("quotes").over(through_line) - F.col("quotes")
     numbered = lines.join(earlier, _SPLIT).withColumns(
         {"line_no": F.col("earlier_lines") + F.row_number().over(through_line), "opens": quotes_before % 2 == 0}

@@ -25,10 +25,18 @@ SAMPLE_FILES = {
 
 HEADER, MALFORMED, WELL_FORMED = "header", "malformed", "well-formed"
 
-# A field and its comma. Possessive quantifiers keep the match linear and off the stack at any length.
-_NEXT_FIELD = r'\G("[^"]*+(?:""[^"]*+)*+"|[^",\r\n]*+),'
-
-_CONVERSIONS = {"bigint": forms.to_id, "timestamp": forms.to_sql_time, "double": forms.to_number}
+# Possessive quantifiers keep these matches linear and off the stack for fields of any length.
+_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
+_BARE = r'[^",\r\n]++'
+
+# What a field must look like, by its column's name or else its type. Any other field is free text.
+_FORMS = {
+    "auction_type": "|".join(AUCTION_TYPES),
+    "quantity": forms.DECIMAL,
+    "bigint": forms.ID,
+    "double": forms.NUMBER,
+    "timestamp": forms.SQL_TIME,
+}
 
 
 def header_of(table: Table) -> str:
@@ -41,40 +49,32 @@ def parse_records(records: DataFrame, table: Table) -> DataFrame:
     A malformed record keeps its `record_text`.
     """
     text = F.col("record_text")
-    ended = F.concat(text, F.lit(","))
-    cut = records.where(F.col("file_name") == SAMPLE_FILES[table]).select(
-        "record_id", text, F.explode(F.array(F.regexp_extract_all(ended, F.lit(_NEXT_FIELD)))).alias("_fields")
-    )
-    is_whole = (F.size("_fields") == len(table.columns)) & (F.array_join("_fields", ",") == text)
-    fields = cut.select(
-        "record_id",
-        text,
-        is_whole.alias("_is_whole"),
-        *(_unquoted(F.get("_fields", index)).alias(name) for index, name in enumerate(table.columns)),
-    )
-
-    in_form, values = F.col("_is_whole"), []
-    for name, kind in table.columns.items():
-        value, is_valid = _typed(F.col(name), name, kind)
-        in_form &= F.when(F.col(name).isNull(), name not in table.required).otherwise(is_valid)
-        values.append(value.alias(name))
-    status = F.when(text == header_of(table), HEADER).when(in_form, WELL_FORMED).otherwise(MALFORMED)
-    judged = fields.select("record_id", text, status.alias("status"), *values)
-    return judged.withColumn("record_text", F.when(F.col("status") == MALFORMED, text))
+    in_form = forms.has_form(text, ",".join(_field_pattern(table, name) for name in table.columns))
+    fields = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(rf"\G({_QUOTED}|{_BARE}|),"))
+    cut = records.where(F.col("file_name") == SAMPLE_FILES[table]).withColumn("fields", F.when(in_form, fields))
+
+    values, is_well_formed = {}, F.col("fields").isNotNull()
+    for index, (name, kind) in enumerate(table.columns.items()):
+        field = F.get("fields", index)
+        content = _unquoted(field)
+        values[name] = forms.to_whole_quantity(content) if name == "quantity" else content.try_cast(kind)
+        # A pattern cannot tell whether a date is real or a text is JSON.
+        if kind == "timestamp":
+            is_well_formed &= (field == "") | F.col(name).isNotNull()
+        elif name == "details":
+            is_well_formed &= (field == "") | is_json(F.col(name))
+
+    status = F.when(text == header_of(table), HEADER).when(is_well_formed, WELL_FORMED).otherwise(MALFORMED)
+    kept_text = F.when(F.col("status") == MALFORMED, text).alias("record_text")
+    return cut.withColumns(values).withColumn("status", status).select("record_id", "status", kept_text, *values)
+
+
+def _field_pattern(table: Table, name: str) -> str:
+    form = _FORMS.get(name) or _FORMS.get(table.columns[name])
+    given = f'(?:{form})|"(?:{form})"' if form else f"{_QUOTED}|{_BARE}"
+    return f"(?:{given})" if name in table.required else f"(?:{given})?"
 
 
 def _unquoted(field: Column) -> Column:
     inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.startswith('"'), inner).when(field != "", field)
-
-
-def _typed(text: Column, name: str, kind: str) -> tuple[Column, Column]:
-    """A non-null field's value, and whether the field is in form."""
-    if name == "quantity":
-        return forms.to_whole_quantity(text), forms.has_form(text, forms.DECIMAL)
-    if name == "auction_type":
-        return text, text.isin(*AUCTION_TYPES)
-    if name == "details":
-        return text, is_json(text)
-    value = _CONVERSIONS[kind](text) if kind in _CONVERSIONS else text
-    return value, value.isNotNull()

@@ -32,7 +32,7 @@ ACCOUNT_PATHS = {
     "owner": "asset.owner",
 }
 
-# The declared shape of an event. Every leaf is read as text, so that a bad value is ours to judge.
+# The declared shape of an event. Every leaf is read as text, so that a bad value can be reported.
 _TEXT = None
 _ACCOUNT = {"address": _TEXT, "user": {"username": _TEXT}}
 _EVENT = {
@@ -104,11 +104,9 @@ def parse_pages(pages: DataFrame, drop_copies: bool = False) -> DataFrame:
     return parsed.select(*EVENT_ORDER, F.inline(F.array(verdict.otherwise(_verdict(SOUND)))), "event", "raw_text")
 
 
-def staging_columns() -> dict[str, Column]:
-    """The flat, typed columns of a sound event, over the rows of `parse_pages`."""
-    # Without an option, Catalyst would split each of these into one parse per field used.
-    objects = F.from_json("raw_text", _ddl(_EVENT_OBJECTS), {"mode": "PERMISSIVE"})
-    asset_objects = F.from_json(objects["asset"], _ddl(_ASSET_OBJECTS), {"mode": "PERMISSIVE"})
+def flatten(parsed: DataFrame) -> DataFrame:
+    """Replace the nested `event` of parsed rows by the flat, typed columns of a staging row."""
+    objects, asset_objects = F.col("objects"), F.col("asset_objects")
     columns = {
         "event_id": forms.to_id(_field("id")),
         "event_time": event_time(),
@@ -134,7 +132,12 @@ def staging_columns() -> dict[str, Column]:
         columns[f"account_{role}_address"] = _field(f"{path}.address")
         details = asset_objects[role] if role in _ASSET_OBJECTS else objects[path]
         columns[f"account_{role}_details"] = F.when(_field(path).isNotNull(), details)
-    return columns
+    return (
+        parsed.withColumn("objects", F.from_json("raw_text", _ddl(_EVENT_OBJECTS)))
+        .withColumn("asset_objects", F.from_json("objects.asset", _ddl(_ASSET_OBJECTS)))
+        .withColumns(columns)
+        .drop("event", "objects", "asset_objects")
+    )
 
 
 def event_time() -> Column:

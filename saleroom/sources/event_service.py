@@ -116,7 +116,9 @@ class PacedClient:
         raise ServiceUnavailable(f"no page for {parameters}: {problem}")
 
 
-def _fetch_windows(batches: Iterator[pa.RecordBatch], service: Service, policy: FetchPolicy) -> Iterator[pa.RecordBatch]:
+def _fetch_windows(batches: Iterator[pa.RecordBatch], service: Service, policy: FetchPolicy) -> Iterator[
+    pa.RecordBatch
+]:
     client = PacedClient(service, policy)
     for batch in batches:
         for window in batch.to_pylist():

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 import threading
+from collections.abc import Callable
+from typing import Generic, TypeVar
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -12,24 +14,27 @@ from saleroom.files import Location, OwnFolder
 
 _NOTE = "note.json"
 
+Entry = TypeVar("Entry")
 
-class Journal:
+
+class Journal(Generic[Entry]):
     """Entries appear whole or not at all, and of two writers only one gets a given number.
 
     Both follow from renaming a folder into place, so several writers need a file system where
     that is atomic, such as HDFS or a POSIX one.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, parse: Callable[[dict], Entry] = dict):
         self._folder = Location(spark, path)
-        self._known: list[dict] = []
+        self._parse = parse
+        self._known: list[Entry] = []
         self._lock = threading.Lock()
 
-    def entries(self) -> list[dict]:
+    def entries(self) -> list[Entry]:
         """All entries, oldest first. They never change, so only new ones are read."""
         with self._lock:
             while (note := self._slot(len(self._known)) / _NOTE).exists():
-                self._known.append(json.loads(note.read_text())["entry"])
+                self._known.append(self._parse(json.loads(note.read_text())["entry"]))
             return list(self._known)
 
     def append(self, number: int, entry: dict) -> bool:

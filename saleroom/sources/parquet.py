@@ -1,8 +1,9 @@
-"""Parquet tables, plain or divided by UTC day. Schemas are always declared, never inferred."""
+"""Parquet tables, plain or divided by UTC day. Schemas are declared, and no write replaces a file."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,13 +18,30 @@ _PRUNABLE_TIMES = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 # A day costs a file however few rows it has, so small days are not all handed to one task.
 _PARALLEL_DAYS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
+_DAY_FOLDERS = f"{DAY_COLUMN}=*"
+
 
 def no_rows(spark: SparkSession, table: Table) -> DataFrame:
-    return spark.range(0).select(*(F.lit(None).cast(kind).alias(name) for name, kind in table.columns.items())).limit(0)
+    nulls = (F.lit(None).cast(kind).alias(name) for name, kind in table.columns.items())
+    return spark.range(0).select(*nulls).limit(0)
+
+
+def read_table(spark: SparkSession, table: Table, path: str) -> DataFrame:
+    """Read a file or folder in whichever of the two layouts it has."""
+    reader = read_by_day if Location(spark, path).holds(_DAY_FOLDERS) else read_plain
+    return reader(spark, table, path)
 
 
 def read_plain(spark: SparkSession, table: Table, *paths: str) -> DataFrame:
-    return spark.read.schema(table.ddl).parquet(*paths) if paths else no_rows(spark, table)
+    return spark.read.schema(table.ddl).parquet(*paths)
+
+
+def read_by_day(spark: SparkSession, table: Table, path: str, *day_folders: str) -> DataFrame:
+    """Read all or some of the day folders below a path, with the `day` by which filters skip them."""
+    reader = spark.read.schema(table.plus(**{DAY_COLUMN: "date"}).ddl).option("basePath", path)
+    listers = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism}
+    with settings(spark, listers):
+        return reader.parquet(*day_folders or [path]).select(*table.columns, DAY_COLUMN)
 
 
 def write_plain(rows: DataFrame, path: str) -> DataFrame:
@@ -33,22 +51,8 @@ def write_plain(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def is_by_day(spark: SparkSession, path: str) -> bool:
-    return Location(spark, path).holds(f"{DAY_COLUMN}=*")
-
-
-def read_by_day(spark: SparkSession, table: Table, *paths: str) -> DataFrame:
-    """Read day-partitioned sibling folders, with the `day` column by which filters skip days."""
-    reader = spark.read.schema(table.plus(**{DAY_COLUMN: "date"}).ddl)
-    if len(paths) > 1:
-        reader = reader.option("basePath", paths[0].rpartition("/")[0])
-    listers = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism}
-    with settings(spark, listers):
-        return reader.parquet(*paths).select(*table.columns, DAY_COLUMN)
-
-
-def write_by_day(rows: DataFrame, path: str, time: str, cluster_by: Sequence[str]) -> None:
-    """Replace the days that the rows cover and leave all other days alone.
+def write_by_day(rows: DataFrame, path: str, time: str, cluster_by: Sequence[str]) -> dict[date, str]:
+    """Write a new table with a folder for each UTC day, and return the names of those folders.
 
     Rebalancing splits a heavy day over many tasks and gives a light one a single file. Within a
     file the rows are sorted by `cluster_by`, so its statistics serve as an index on those columns.
@@ -59,4 +63,6 @@ def write_by_day(rows: DataFrame, path: str, time: str, cluster_by: Sequence[str
         .sortWithinPartitions(DAY_COLUMN, *cluster_by)
     )
     with settings(rows.sparkSession, _PRUNABLE_TIMES | _PARALLEL_DAYS):
-        laid_out.write.partitionBy(DAY_COLUMN).option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite")
+        laid_out.write.partitionBy(DAY_COLUMN).parquet(path)
+    names = Location(rows.sparkSession, path).names(_DAY_FOLDERS)
+    return {date.fromisoformat(name.partition("=")[2]): name for name in names}

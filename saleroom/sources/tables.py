@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from saleroom.functions.times import ALL_TIME, Period, during
 from saleroom.schemas import ACCOUNTS, ASSETS, COLLECTIONS, ETH, SALES, Table
-from saleroom.sources.parquet import is_by_day, read_by_day, read_plain
+from saleroom.sources.parquet import read_table
 
 
 class Tables(ABC):
@@ -66,9 +66,7 @@ class DataFolder(Tables):
         return f"{self.path}/{table.name}.parquet"
 
     def read(self, table: Table) -> DataFrame:
-        path = self.path_of(table)
-        reader = read_by_day if is_by_day(self.spark, path) else read_plain
-        return reader(self.spark, table, path)
+        return read_table(self.spark, table, self.path_of(table))
 
 
 def _keyed(dimension: DataFrame, key: str, names: tuple[str, ...], renamed: dict[str, str]) -> DataFrame:

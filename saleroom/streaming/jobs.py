@@ -20,7 +20,8 @@ from saleroom.ingest.sales import first_arrivals, insert_sales
 from saleroom.rollups.definitions import Rollup
 from saleroom.rollups.lateness import arrived_late
 from saleroom.schemas import ETH, SALE_FEED, Table
-from saleroom.sources.store import Batch, Snapshot
+from saleroom.sources.snapshot import Snapshot
+from saleroom.sources.store import Batch
 from saleroom.streaming.live import LiveRollup, LiveTable
 from saleroom.streaming.runner import StreamJob
 
@@ -40,13 +41,22 @@ LATE_SALES = Table("late_sales", SALE_FEED.columns)
 ON_TIME_TOTALS = LiveTable(
     Table(
         "on_time_totals",
-        {"bucket": "timestamp", "collection_id": "bigint", "volume": "bigint", "volume_eth": "double", "late_count": "bigint"},
+        {
+            "bucket": "timestamp",
+            "collection_id": "bigint",
+            "volume": "bigint",
+            "volume_eth": "double",
+            "late_count": "bigint",
+        },
     ),
     _add_up_days,
 )
 
 LATEST_PRICES = LiveTable(
-    Table("latest_prices", {"asset_id": "bigint", "last_time": "timestamp", "last_price": "double", "sale_count": "bigint"}),
+    Table(
+        "latest_prices",
+        {"asset_id": "bigint", "last_time": "timestamp", "last_price": "double", "sale_count": "bigint"},
+    ),
     _newest_prices,
 )
 
@@ -98,7 +108,9 @@ def latest_price_tracking() -> StreamJob:
     def plan(sales: DataFrame) -> DataFrame:
         assets = sales.where((F.col("payment_symbol") == ETH) & F.col("asset_id").isNotNull()).groupBy("asset_id")
         return assets.agg(last_sale("total_price").alias("sale"), F.count("*").alias("sale_count")).select(
-            "asset_id", F.col("sale.time").alias("last_time"), F.col("sale.total_price").alias("last_price"), "sale_count"
+            "asset_id", F.col("sale.time").alias("last_time"), F.col("sale.total_price").alias(
+                "last_price"
+            ), "sale_count"
         )
 
     return StreamJob("latest-prices", LATEST_PRICES.upsert, plan, output_mode="update", stateful=True)

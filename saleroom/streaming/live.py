@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 
 from saleroom.rollups.definitions import Rollup
 from saleroom.schemas import SALES, Table
-from saleroom.sources.store import Batch, Snapshot
+from saleroom.sources.snapshot import Snapshot
+from saleroom.sources.store import Batch
 
 FOLD_AFTER_BATCHES = 64
 

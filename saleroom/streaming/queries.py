@@ -6,6 +6,8 @@ resuming the job between them, and returns what the job has written by the end.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from saleroom.ingest.audit import added_rows
@@ -64,26 +66,27 @@ def stream_weekly_traders(spark: SparkSession, data_dir: str, batches: int = BAT
 def stream_latest_asset_price(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """Each asset's latest ETH price, from sales that come out of time order."""
     store = Store.temporary(spark, data_dir)
-    _replay_shuffled_sales(jobs.latest_price_tracking(), store, data_dir, batches)
+    columns = (*SALE_KEY, "asset_id", "payment_symbol", "total_price")
+    _replay_shuffled_sales(jobs.latest_price_tracking(), store, data_dir, columns, batches)
     return jobs.latest_prices(store.snapshot())
 
 
 def stream_closed_days(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """The collection days that a one-day watermark has closed, from sales in time order."""
     store, sales = Store.temporary(spark), DataFolder(spark, data_dir).sales
-    landing = Landing(spark, f"{store.root}/landing", SALES)
+    landing = Landing(spark, f"{store.root}/landing", SALES.only(*COLLECTIONS_DAILY.sale_columns))
     jobs.bucket_closing(COLLECTIONS_DAILY).replay(store, landing, sales, turns_in_order(sales, "time", batches))
     return COLLECTIONS_DAILY.finish(store.snapshot().read(jobs.closed_buckets_table(COLLECTIONS_DAILY)))
 
 
 def _rollup_of_shuffled_sales(spark: SparkSession, data_dir: str, rollup: Rollup, batches: int) -> DataFrame:
     store, live = Store.temporary(spark), LiveRollup(rollup)
-    _replay_shuffled_sales(jobs.rollup_of_sales(live), store, data_dir, batches)
+    _replay_shuffled_sales(jobs.rollup_of_sales(live), store, data_dir, rollup.sale_columns, batches)
     return live.read(store.snapshot())
 
 
-def _replay_shuffled_sales(job: StreamJob, store: Store, data_dir: str, batches: int) -> None:
-    landing = Landing(store.spark, f"{store.root}/landing", SALES)
+def _replay_shuffled_sales(job: StreamJob, store: Store, data_dir: str, columns: Sequence[str], batches: int) -> None:
+    landing = Landing(store.spark, f"{store.root}/landing", SALES.only(*columns))
     job.replay(store, landing, DataFolder(store.spark, data_dir).sales, turns_at_random(batches, *SALE_KEY))
 
 

@@ -26,7 +26,9 @@ ARROW_TYPES = {
 EDGES = [utc(2021, month, day) for month, day in ((4, 13), (7, 13), (7, 14), (9, 1), (9, 6), (9, 13), (9, 29))]
 EDGES += [utc(2021, 10, 1), utc(2021, 10, 6), utc(2021, 10, 6, 23, 59, 59), utc(2021, 10, 12), utc(2021, 10, 13)]
 
-TEXTS = [None, "", " padded ", 'say "hi", twice', "two\nlines", "carriage\r\nreturn", "back\\slash\\", "naïve 🐚", "plain"]
+TEXTS = [
+    None, "", " padded ", 'say "hi", twice', "two\nlines", "carriage\r\nreturn", "back\\slash\\", "naïve 🐚", "plain"
+]
 
 
 def arrow_table(table, rows):
@@ -59,7 +61,9 @@ def event(number, asset_id=1, url=None, slug="shells", owner="0xowner", **others
         "collection": {"slug": slug, "name": "Shells"},
         "owner": {"address": owner, "user": None},
     }
-    return {"id": number, "created_date": "2021-10-02T12:00:00", "total_price": "1" + "0" * 18, "asset": asset, **others}
+    return {
+        "id": number, "created_date": "2021-10-02T12:00:00", "total_price": "1" + "0" * 18, "asset": asset, **others
+    }
 
 
 def page(page_id, *events):
@@ -83,12 +87,19 @@ def awkward_tables(seed=7):
     draw = random.Random(seed)
     pick = draw.choice
     details = [None, "[1]", "not json", '{"image_url": "a"} trailing', "{'image_url': 'a'}", '{"image_url": null}']
-    details += ['{"image_url": ""}', '{"deep": {"image_url": "no"}}', json.dumps({"image_url": 'é"\n', "external_url": "w"})]
+    details += ['{"image_url": ""}', '{"deep": {"image_url": "no"}}']
+    details += [json.dumps({"image_url": 'é"\n', "external_url": "w"})]
 
     slugs = ["moss-lanterns", "tin-herons", None, None, "Moss-Lanterns", *(f"slug-{number}" for number in range(35))]
     names = ["Moss Lanterns", "moss lanterns", "Moss Lanterns ", None, "Éclat", "Zinc"]
     collections = [
-        {"id": 2 * number + 1, "slug": slug, "name": names[number % 6], "url": pick([None, "u"]), "details": pick(details)}
+        {
+            "id": 2 * number + 1,
+            "slug": slug,
+            "name": names[number % 6],
+            "url": pick([None, "u"]),
+            "details": pick(details),
+        }
         for number, slug in enumerate(slugs)
     ]
     addresses = [FEATURED_ADDRESS, FEATURED_ADDRESS.upper(), *(f"0x{number}" for number in range(148))]
@@ -134,7 +145,8 @@ def awkward_tables(seed=7):
             "winner_account": link(accounts),
         }
 
-    drawn = [some_sale(utc(2021, 10, 4), 4) for _ in range(12_000)] + [some_sale(utc(2021, 9, 28), 16) for _ in range(2000)]
+    drawn = [some_sale(utc(2021, 10, 4), 4) for _ in range(12_000)]
+    drawn += [some_sale(utc(2021, 9, 28), 16) for _ in range(2000)]
     sales = list({(row["id"], row["time"]): row for row in drawn}.values())
 
     offered = [some_sale(utc(2021, 10, 10), 10) for _ in range(900)]
@@ -157,7 +169,9 @@ def _awkward_pages(draw, stored):
     pick = draw.choice
 
     def account():
-        address = pick([None, pick(stored[ACCOUNTS])["address"], "0xNEW", *(f"0xnew{draw.randrange(90)}" for _ in range(5))])
+        address = pick(
+            [None, pick(stored[ACCOUNTS])["address"], "0xNEW", *(f"0xnew{draw.randrange(90)}" for _ in range(5))]
+        )
         user = pick([None, {}, {"username": pick(TEXTS)}])
         return pick([None, "nobody", *[{"address": address, "user": user, "more": [1, 2.5, {"a": None}]}] * 8])
 
@@ -183,7 +197,9 @@ def _awkward_pages(draw, stored):
                 "image_url": pick(TEXTS),
                 "traits": [{"quantity": 0.25, "id": "x"}],
                 "asset_contract": pick([None, {"created_date": None}, {"created_date": "2020-02-29T01:02:03.4-08:00"}]),
-                "collection": {"slug": pick(["moss-lanterns", "", "New", f"new-{draw.randrange(20)}"]), "name": pick(TEXTS)},
+                "collection": {
+                    "slug": pick(["moss-lanterns", "", "New", f"new-{draw.randrange(20)}"]), "name": pick(TEXTS)
+                },
                 "owner": account(),
             },
         }
@@ -197,16 +213,22 @@ def _awkward_pages(draw, stored):
     flaws += [{"total_price": value} for value in ("", "1.5", "-1", 1e18)]
     flaws += [{"payment_token": {"decimals": value}} for value in (256, -1, "", "six", 1.5)]
     flaws += [{"asset": value} for value in (None, "gone", [], {}, {"id": 1}, {"id": 1, "collection": {"slug": None}})]
-    flaws += [{"asset": {"id": 1, "asset_contract": {"created_date": "soon"}}}, {"id": "x", "quantity": "y", "asset": {}}]
+    flaws += [{"asset": {"id": 1, "asset_contract": {"created_date": "soon"}}}]
+    flaws += [{"id": "x", "quantity": "y", "asset": {}}]
     events = [some_event() for _ in range(600)] + [some_event() | flaw for flaw in flaws] + [None, 5, {}, []]
     draw.shuffle(events)
 
     bodies = [
-        json.dumps({"asset_events": events[start : start + 12]}, indent=pick([None, 1]), ensure_ascii=pick([True, False]))
+        json.dumps(
+            {"asset_events": events[start : start + 12]}, indent=pick([None, 1]), ensure_ascii=pick([True, False])
+        )
         for start in range(0, len(events), 12)
     ]
-    bodies += [None, "", "null", "<html>", "{}", '{"asset_events": []}', '{"asset_events": {}}', '{"asset_events": null}']
-    bodies += [bodies[0], bodies[1][:-9], bodies[2] + "x", f"[{bodies[3]}]", "{'asset_events': []}", '{"asset_events": [NaN]}']
+    bodies += [
+        None, "", "null", "<html>", "{}", '{"asset_events": []}', '{"asset_events": {}}', '{"asset_events": null}'
+    ]
+    bodies += [bodies[0], bodies[1][:-9], bodies[2] + "x", f"[{bodies[3]}]"]
+    bodies += ["{'asset_events': []}", '{"asset_events": [NaN]}']
     draw.shuffle(bodies)
     pages = [{"page_id": 2**33 + 10 * number, "body": body} for number, body in enumerate(bodies)]
     pages += draw.choices(pages, k=10) + [pages[5]] * 30
@@ -217,7 +239,9 @@ def _awkward_pages(draw, stored):
 def _awkward_records(draw, stored):
     out_of_form = {
         "bigint": ['""', "-1", " 1", "1.0", "1" * 19, '"7"'],
-        "timestamp": ["2021-10-02 00:00:00", "2021-02-30 00:00:00+00", "2021-10-02T00:00:00+00", "2021-10-02 00:00:00-11"],
+        "timestamp": [
+            "2021-10-02 00:00:00", "2021-02-30 00:00:00+00", "2021-10-02T00:00:00+00", "2021-10-02 00:00:00-11"
+        ],
         "double": ["NaN", "1.", '"1,5"', "1d", "-2.5E-3", "+1e2"],
         "decimal(38,0)": ["1.5", "1" * 39, "-1", "1e3"],
         "string": ["", '""', "Dutch", 'a"b', '"a"b', '"open', "a\nb", "5", "null", '"{} {}"', '"{""a"": 1, ""a"": 2}"'],
@@ -232,7 +256,9 @@ def _awkward_records(draw, stored):
             for field in ["", *out_of_form[kind]]:
                 fresh = {"id": 10**16 + len(lines), "time": utc(2021, 10, 5), "address": f"0xfresh{len(lines)}"}
                 lines.append(csv_record(table, fresh | {name: "@"}).replace("@", field))
-        lines.append(csv_record(table, {"id": 10**17, "time": utc(2021, 10, 5), "address": "", "name": '"",\n' * 20_000}))
+        lines.append(
+            csv_record(table, {"id": 10**17, "time": utc(2021, 10, 5), "address": "", "name": '"",\n' * 20_000})
+        )
         texts += [(file_name, line) for line in [",".join(table.columns), *lines]]
     texts.append(("notes.csv", "1,2"))
     records = [{"record_id": 3 * at, "file_name": name, "record_text": text} for at, (name, text) in enumerate(texts)]

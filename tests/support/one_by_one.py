@@ -8,8 +8,15 @@ from decimal import Decimal
 from saleroom.schemas import ACCOUNTS, ASSETS, COLLECTIONS, SALES
 
 LABELS = ("dutch", "english", "min_price")
-ROLES = {"seller": "seller", "winner": "winner_account", "from": "from_account", "to": "to_account", "owner": "asset.owner"}
-FILES = {"001_accounts.csv": ACCOUNTS, "002_collections.csv": COLLECTIONS, "003_assets.csv": ASSETS, "004_nft_sales.csv": SALES}
+ROLES = {
+    "seller": "seller", "winner": "winner_account", "from": "from_account", "to": "to_account", "owner": "asset.owner"
+}
+FILES = {
+    "001_accounts.csv": ACCOUNTS,
+    "002_collections.csv": COLLECTIONS,
+    "003_assets.csv": ASSETS,
+    "004_nft_sales.csv": SALES,
+}
 
 
 def matches(pattern, text):
@@ -198,7 +205,9 @@ class Loader:
 
     def _add(self, table, row, event, key, time=None, slug=None):
         self.added[table].append(row)
-        self.listing.append({"table_name": table, "row_key": str(key), "time": time, "slug": slug, "page_id": event.page_id})
+        self.listing.append(
+            {"table_name": table, "row_key": str(key), "time": time, "slug": slug, "page_id": event.page_id}
+        )
 
 
 def split_record(text):
@@ -244,10 +253,11 @@ def typed_field(name, kind, text):
 
 def import_records(records):
     """Each record of the four files with its `status` and, if it is well-formed, its typed `row`."""
-    judged, loaded_ids = [], {table: set() for table in FILES.values()}
+    checked, loaded_ids = [], {table: set() for table in FILES.values()}
     for file_name, table in FILES.items():
         seen = set()
-        for record in sorted((row for row in records if row["file_name"] == file_name), key=lambda row: row["record_id"]):
+        own_records = (row for row in records if row["file_name"] == file_name)
+        for record in sorted(own_records, key=lambda row: row["record_id"]):
             row = _typed_record(record["record_text"], table)
             if record["record_text"] == ",".join(table.columns):
                 status = "header"
@@ -264,8 +274,8 @@ def import_records(records):
                     status = "loaded"
                     loaded_ids[table].add(row["id"])
                 seen |= keys
-            judged.append({**record, "status": status, "row": row})
-    return judged
+            checked.append({**record, "status": status, "row": row})
+    return checked
 
 
 def _typed_record(text, table):

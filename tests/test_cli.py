@@ -32,7 +32,8 @@ def test_from_a_csv_sample_to_sql_on_the_charts(spark, tmp_path, capsys):
     run("bootstrap", store, str(tmp_path), "--strict")
     run("land", str(tmp_path), landing)
     run("backfill", store, landing, "2021-10-01", "2021-10-06T23:59:59")
-    assert json.loads(run("merge-feed", store, write_folder(tmp_path / "feed", feed) + "/sale_feed.parquet")) == {"sales": 1}
+    feed_path = write_folder(tmp_path / "feed", feed) + "/sale_feed.parquet"
+    assert json.loads(run("merge-feed", store, feed_path)) == {"sales": 1}
     assert json.loads(run("update-owners", store)) == {"changed": 1}
     run("compact", store)
     nightly = ("--run-time", "2021-10-04", "--start-offset", "2", "--end-offset", "1")
@@ -43,7 +44,9 @@ def test_from_a_csv_sample_to_sql_on_the_charts(spark, tmp_path, capsys):
 
     statement = "SELECT time_bucket(INTERVAL '7 days', bucket) AS week, slug, volume FROM chart_collections_daily"
     run("sql", store, statement, "--output", str(tmp_path / "weeks"))
-    assert rows_of(spark.read.parquet(str(tmp_path / "weeks"))) == [{"week": utc(2021, 9, 27), "slug": "shells", "volume": 2}]
+    assert rows_of(spark.read.parquet(str(tmp_path / "weeks"))) == [
+        {"week": utc(2021, 9, 27), "slug": "shells", "volume": 2}
+    ]
     run("query", store, "most_sold_assets", "--set", "now=2021-10-16T06:00", "--output", str(tmp_path / "top"))
     assert spark.read.parquet(str(tmp_path / "top")).first().volume == 2
 

@@ -32,17 +32,23 @@ def test_records_come_back_whole_from_files_read_in_many_splits(spark, scratch,
 
 def test_import_writes_the_loaded_rows_and_quarantines_the_refused_ones(spark, store, tables):
     import_sample(store, made_up.frame(spark, CSV_RECORDS, tables[CSV_RECORDS]))
-    judged, imported = one_by_one.import_records(tables[CSV_RECORDS]), store.snapshot()
+    checked, imported = one_by_one.import_records(tables[CSV_RECORDS]), store.snapshot()
     for table, file_name in SAMPLE_FILES.items():
-        loaded = [record["row"] for record in judged if (record["file_name"], record["status"]) == (file_name, "loaded")]
+        loaded = [
+            record["row"] for record in checked if (record["file_name"], record["status"]) == (file_name, "loaded")
+        ]
         assert_same(imported.read(table), loaded)
-    refused = [record for record in judged if record["status"] not in ("loaded", "header")]
+    refused = [record for record in checked if record["status"] not in ("loaded", "header")]
     assert {record["status"] for record in refused} == {"malformed", "duplicate", "orphan"}
-    assert_same(imported.read(CSV_QUARANTINE), [{name: row[name] for name in CSV_QUARANTINE.columns} for row in refused])
+    assert_same(
+        imported.read(CSV_QUARANTINE), [{name: row[name] for name in CSV_QUARANTINE.columns} for row in refused]
+    )
 
 
 def account_records(spark, *texts):
-    rows = [{"record_id": at, "file_name": SAMPLE_FILES[ACCOUNTS], "record_text": text} for at, text in enumerate(texts)]
+    rows = [
+        {"record_id": at, "file_name": SAMPLE_FILES[ACCOUNTS], "record_text": text} for at, text in enumerate(texts)
+    ]
     return made_up.frame(spark, CSV_RECORDS, rows)
 
 

@@ -59,7 +59,9 @@ def test_a_page_that_never_comes_fails_the_fetch():
 
 def test_http_requests_carry_the_parameters_and_the_key(monkeypatch):
     requests = []
-    monkeypatch.setattr(event_service, "urlopen", lambda request, timeout: requests.append(request) or io.BytesIO(b"{}"))
+    monkeypatch.setattr(
+        event_service, "urlopen", lambda request, timeout: requests.append(request) or io.BytesIO(b"{}")
+    )
     # The key is made up for this test.
     service = HttpService("https://market.example/events", api_key="not-a-real-key")
     assert service({"cursor": "a&b"}) == "{}"

@@ -6,7 +6,18 @@ from pyspark.sql import functions as F
 from saleroom.functions import aggregates, text_forms
 from saleroom.functions.amounts import loader_price, true_price
 from saleroom.functions.json_text import is_json, text_fields
-from saleroom.functions.times import DAY, QUARTER_HOUR, TICK, WEEK, Period, as_utc, months_before, time_bucket, utc, utc_day
+from saleroom.functions.times import (
+    DAY,
+    QUARTER_HOUR,
+    TICK,
+    WEEK,
+    Period,
+    as_utc,
+    months_before,
+    time_bucket,
+    utc,
+    utc_day,
+)
 from saleroom.schemas import SALES
 from tests.support.compare import is_percentile, rows_of
 from tests.support.made_up import frame, sale
@@ -96,13 +107,17 @@ def test_json_must_be_one_whole_value(spark):
 
 
 def test_text_fields_reads_top_level_keys_of_objects_only(spark):
-    texts = ['{"k": "a\\"\\u00e9"}', '{"k": ""}', '{"k": null}', '{"in": {"k": "x"}}', '[{"k": "x"}]', '{"k": "x"} y', None]
+    texts = [
+        '{"k": "a\\"\\u00e9"}', '{"k": ""}', '{"k": null}', '{"in": {"k": "x"}}', '[{"k": "x"}]', '{"k": "x"} y', None
+    ]
     assert values(spark, texts, "string", lambda text: text_fields(text, "k")["k"]) == ['a"é', ""] + [None] * 5
 
 
 def test_picked_sales_break_ties_by_id_and_keep_null_values(spark):
     noon = utc(2021, 10, 2, 12)
-    sales = [sale(1, noon, None), sale(2, noon, 5.0, asset_id=20), sale(3, noon, 5.0, asset_id=None), sale(4, noon, 1.0)]
+    sales = [
+        sale(1, noon, None), sale(2, noon, 5.0, asset_id=20), sale(3, noon, 5.0, asset_id=None), sale(4, noon, 1.0)
+    ]
     picked = frame(spark, SALES, sales).agg(
         aggregates.first_sale("total_price")["total_price"],
         aggregates.last_sale("total_price")["total_price"],
@@ -112,7 +127,9 @@ def test_picked_sales_break_ties_by_id_and_keep_null_values(spark):
 
 
 def test_sketches_of_nothing(spark):
-    nothing = spark.range(3).select(F.lit(None).cast("double").alias("price"), F.lit(None).cast("long").alias("account"))
+    nothing = spark.range(3).select(
+        F.lit(None).cast("double").alias("price"), F.lit(None).cast("long").alias("account")
+    )
     estimates = nothing.agg(
         aggregates.sketch_quantile(aggregates.quantile_sketch("price"), 0.5),
         F.hll_sketch_estimate(aggregates.distinct_sketch("account")),

@@ -72,7 +72,9 @@ def test_strict_mode_fails_on_a_broken_event_and_loads_nothing(store):
 def test_a_stopped_backfill_resumes_with_the_delivery_that_failed(spark, store, tmp_path, monkeypatch):
     landing = Landing.of_pages(spark, str(tmp_path / "landing"))
     landing.deliver(frame(spark, EVENT_PAGES, [page(1, event(1), event(7, created_date="2021-11-01T00:00:00"))]))
-    landing.deliver(frame(spark, EVENT_PAGES, [page(2, event(2, 2, owner="0xother", created_date="2021-10-01T00:00:00"))]))
+    landing.deliver(
+        frame(spark, EVENT_PAGES, [page(2, event(2, 2, owner="0xother", created_date="2021-10-01T00:00:00"))])
+    )
     insert_sales = loader.insert_sales
 
     def fail_in_the_second_batch(batch, offered):
@@ -105,7 +107,9 @@ def test_merging_a_feed_twice_adds_its_first_arrivals_once(spark, store):
     noon, later = utc(2021, 10, 2, 12), utc(2021, 10, 2, 13)
     store.append(SALES, frame(spark, SALES, [sale(1, noon, 1.0)]))
     offers = [sale(1, noon, 9.0), sale(1, later, None), sale(1, later, 9.0)]
-    feed = frame(spark, SALE_FEED, [{"arrival_id": number, "arrived_at": later, **row} for number, row in enumerate(offers)])
+    feed = frame(
+        spark, SALE_FEED, [{"arrival_id": number, "arrived_at": later, **row} for number, row in enumerate(offers)]
+    )
     assert [merge_feed(store, feed), merge_feed(store, feed)] == [1, 0]
     expected = [{"time": noon, "total_price": 1.0}, {"time": later, "total_price": None}]
     assert_same(store.snapshot().sales.select("time", "total_price"), expected)

@@ -27,7 +27,10 @@ def skewed_rows():
     """(number, key, value): key 1 and null are hot, and half of the values tie."""
     draw = random.Random(1)
     keys = draw.choices([1, None, *range(2, 502)], [500, 500, *[1] * 500], k=15_000)
-    return [(number, key, draw.choice([None, 2.0, 2.0, draw.random() * 9, draw.random() * 9])) for number, key in enumerate(keys)]
+    return [
+        (number, key, draw.choice([None, 2.0, 2.0, draw.random() * 9, draw.random() * 9]))
+        for number, key in enumerate(keys)
+    ]
 
 
 @pytest.fixture(scope="module")
@@ -74,13 +77,15 @@ def test_exact_median(skewed, where):
     groups = defaultdict(list)
     for row in skewed.where(where).dropna(subset=["value"]).collect():
         groups[row.key].append(row.value)
-    expected = [{"key": key, "value_count": len(group), "median": statistics.median(group)} for key, group in groups.items()]
+    expected = [
+        {"key": key, "value_count": len(group), "median": statistics.median(group)} for key, group in groups.items()
+    ]
     assert_same(exact_median(skewed.where(where), ["key"], "value"), expected)
 
 
-@pytest.mark.parametrize("first_found", [0, ranking.SHORTLIST_ROWS - 1, ranking.SHORTLIST_ROWS + 7])
+@pytest.mark.parametrize("first_found", [0, 3 * ranking.SHORTLIST_ROWS_PER_PLACE - 1, 10_007])
 def test_top_k_found_looks_beyond_its_shortlist(spark, no_broadcasts, first_found):
-    rows = spark.range(2 * ranking.SHORTLIST_ROWS)
+    rows = spark.range(20_000)
     top = ranking.top_k_found(rows, 3, ["id"], "id", spark.range(first_found, first_found + 50))
     assert [(row.place, row.id) for row in top.collect()] == [(place + 1, first_found + place) for place in range(3)]
 
@@ -129,7 +134,9 @@ def two_key_cases():
     tangle = [(draw.randrange(1000, 1150), draw.choice([None, *[f"t{draw.randrange(150)}"] * 9])) for _ in range(400)]
     hub = [(number, "hub") for number in range(2000, 2300)] + [(2001, f"h{number}") for number in range(50)]
     return [
-        pytest.param([(1, "u"), (2, "u"), (2, "v"), (3, None), (4, None), (3, None)], 1000, id="refused rows block nothing"),
+        pytest.param(
+            [(1, "u"), (2, "u"), (2, "v"), (3, None), (4, None), (3, None)], 1000, id="refused rows block nothing"
+        ),
         pytest.param([], 1000, id="no rows"),
         pytest.param(chain + tangle + hub, 1000, id="one walk"),
         pytest.param(chain + tangle + hub, 150, id="chains longer than a walk"),

@@ -1,12 +1,17 @@
 """What keeps the queries fast on large tables, read off their physical plans."""
 
 import re
+from datetime import date
 
 import pytest
 
+from saleroom.functions.times import Period
 from saleroom.ingest import queries as ingest
 from saleroom.plans import queries as reports
-from saleroom.rollups import queries as rollups
+from saleroom.rollups.definitions import DASHBOARD_DAILY
+from saleroom.rollups.readers import unique_traders
+from saleroom.rollups.stored import StoredRollup
+from saleroom.sources.store import Store
 from tests.support import made_up
 from tests.support.plans import plan_of
 
@@ -31,9 +36,10 @@ def test_a_range_of_sales_reads_only_its_days(spark, folder):
 
 
 def test_a_rollup_report_reads_its_days_and_measures_but_no_sales(spark, folder):
-    plan = plan_of(rollups.range_unique_traders(spark, folder))
-    assert "(day >= 2021-09-01), (day <= 2021-10-12)]" in plan
-    assert "nft_sales" not in plan and "prices" not in plan
+    daily = StoredRollup(Store.temporary(spark, folder), DASHBOARD_DAILY).build()
+    report = unique_traders(daily, Period.days(date(2021, 10, 5), date(2021, 10, 6)))
+    assert {path.split("/")[-2] for path in report.inputFiles()} == {"day=2021-10-05", "day=2021-10-06"}
+    assert "nft_sales" not in plan_of(report) and "prices" not in plan_of(report)
 
 
 def test_top_k_per_group_is_pruned_before_the_shuffle(spark, folder, no_broadcasts):
@@ -50,7 +56,12 @@ def test_an_event_is_parsed_once_however_many_fields_are_checked(spark, folder):
 
 @pytest.mark.parametrize(
     "query",
-    [reports.all_account_profiles, reports.collection_catalog, reports.dearest_asset_per_week, ingest.feed_constraint_audit],
+    [
+        reports.all_account_profiles,
+        reports.collection_catalog,
+        reports.dearest_asset_per_week,
+        ingest.feed_constraint_audit,
+    ],
 )
 def test_growing_tables_are_not_broadcast_by_force(spark, folder, no_broadcasts, query):
     assert not re.search("Broadcast|Cartesian|Python", plan_of(query(spark, folder)))
