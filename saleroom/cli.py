@@ -67,7 +67,10 @@ def land(spark: SparkSession, args: Arguments) -> None:
 
 def backfill(spark: SparkSession, args: Arguments) -> None:
     """Ingest a time range of the landed event pages. Safe to stop and run again."""
-    pages.backfill(Store(spark, args.store), Landing.of_pages(spark, args.landing), args.start, args.end, args.strict)
+    landing = Landing.of_pages(spark, args.landing)
+    if not landing.deliveries():
+        raise SystemExit(f"{args.landing} holds no deliveries; fetch or land some first")
+    pages.backfill(Store(spark, args.store), landing, args.start, args.end, args.strict)
 
 
 def ingest(spark: SparkSession, args: Arguments) -> None:
@@ -100,13 +103,13 @@ def merge_feed(spark: SparkSession, args: Arguments) -> None:
 
 def update_owners(spark: SparkSession, args: Arguments) -> None:
     """Make each asset's last buyer its owner."""
-    _report(changed=owners.update_owners(Store(spark, args.store)))
+    _report(changed=owners.update_owners(_existing_store(spark, args)))
 
 
 def refresh(spark: SparkSession, args: Arguments) -> None:
     """Recompute the buckets of a rollup that gained sales; the first run builds it."""
     rollup = next(rollup for rollup in STORED_ROLLUPS if rollup.name == args.rollup)
-    stored = StoredRollup(Store(spark, args.store), rollup)
+    stored = StoredRollup(_existing_store(spark, args), rollup)
     if not stored.is_built():
         stored.build()
     offsets = (None if days is None else days * DAY for days in (args.start_offset, args.end_offset))
@@ -115,14 +118,14 @@ def refresh(spark: SparkSession, args: Arguments) -> None:
 
 def compact(spark: SparkSession, args: Arguments) -> None:
     """Merge the small files that batches left, and divide their sales by day."""
-    store = Store(spark, args.store)
+    store = _existing_store(spark, args)
     for table in STORED_TABLES:
         store.compact(table, args.whole)
 
 
 def retired(spark: SparkSession, args: Arguments) -> None:
     """List the folders that only earlier versions use. The library itself never deletes them."""
-    store = Store(spark, args.store)
+    store = _existing_store(spark, args)
     for each in (store, *(StoredRollup(store, rollup).buckets for rollup in STORED_ROLLUPS)):
         for path in each.snapshot().retired_paths():
             print(path)
@@ -185,12 +188,22 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    args = build_parser().parse_args(argv)
+    parser = build_parser()
+    args = parser.parse_args(argv)
+    if "end" in args and args.end < args.start:
+        parser.error("the range ends before it starts")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("saleroom").setLevel(logging.INFO)
     args.job(SparkSession.getActiveSession() or build_session(), args)
 
 
+def _existing_store(spark: SparkSession, args: Arguments) -> Store:
+    store = Store(spark, args.store)
+    if not store.exists():
+        raise SystemExit(f"there is no store at {args.store}")
+    return store
+
+
 def _moment(text: str) -> datetime:
     return as_utc(datetime.fromisoformat(text))
 

@@ -92,6 +92,8 @@ class Period:
     @classmethod
     def between(cls, first: datetime, last: datetime) -> Period:
         """Both instants included."""
+        if as_utc(last) < as_utc(first):
+            raise ValueError(f"the range ends at {last}, before its start at {first}")
         return cls(as_utc(first), as_utc(last) + TICK)
 
     @classmethod

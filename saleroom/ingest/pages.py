@@ -98,14 +98,14 @@ def backfill(store: Store, landing: Landing, start: datetime, end: datetime, str
     Each delivery is one batch, committed to all tables or to none. A run that was stopped can be
     started again: the deliveries it had committed for this range are not read a second time.
     """
-    reports = []
+    period, reports = Period.between(start, end), []
     for delivery in landing.deliveries():
         key = f"backfill {landing.path}/{delivery} {as_utc(start).isoformat()} {as_utc(end).isoformat()}"
         report = store.snapshot().outcome(key)
         if report is None:
             with Scratch(store.spark) as scratch:
                 # Staged before the commit, so a batch that another writer overtakes is not parsed again.
-                staged = _stage(landing.read(delivery), Period.between(start, end), scratch)
+                staged = _stage(landing.read(delivery), period, scratch)
                 report = store.commit(partial(_load_staged, staged=staged, strict=strict), key)
         reports.append({"delivery": delivery} | report)
         log.info("%(delivery)s: reached %(reached)s, added %(sales)d sales, dropped %(dropped)d", reports[-1])

@@ -34,7 +34,7 @@ from saleroom.session import side_by_side
 from saleroom.sources.csv_records import WELL_FORMED, parse_records
 from saleroom.sources.event_pages import parse_pages
 from saleroom.sources.landing import Landing, turns_in_order
-from saleroom.sources.store import Batch, Store
+from saleroom.sources.store import Batch, Store, open_tables
 from saleroom.sources.tables import DataFolder
 
 
@@ -146,7 +146,7 @@ def concurrent_ingest_snapshots(
 
 def store_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each unique key and foreign key of the stored tables, how many rows break it."""
-    return key_violations(DataFolder(spark, data_dir))
+    return key_violations(open_tables(spark, data_dir))
 
 
 def append_new_sales(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,7 +26,9 @@ def join_dimensions(
     and only the dimension rows of those keys are copied.
     """
     shuffled = [column for column, dimension in dimensions.items() if not fits_broadcast(dimension)]
-    hot = dict(zip(shuffled, find_hot_keys(facts, [[column] for column in shuffled]))) if shuffled else {}
+    hot = {}
+    if shuffled and not fits_broadcast(facts):
+        hot = dict(zip(shuffled, find_hot_keys(facts, [[column] for column in shuffled])))
     for column, dimension in dimensions.items():
         if hot.get(column):
             facts = _salted_join(facts, dimension, column, hot[column], spread_by, how)

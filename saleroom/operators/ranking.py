@@ -21,10 +21,10 @@ Order = Sequence[Column | str]
 def top_k(rows: DataFrame, k: int, order: Order) -> DataFrame:
     """The first k rows, numbered from 1 in a leading column `place`.
 
-    Each task keeps only its own first k, so the window sees k rows at most.
+    Each task keeps only its own first k. In the one partition of the k winners, row ids count from 0.
     """
-    leaders = rows.orderBy(*order).limit(_checked(k))
-    return leaders.select(F.row_number().over(Window.orderBy(*order)).alias("place"), "*")
+    leaders = rows.orderBy(*order).limit(_checked(k)).coalesce(1).sortWithinPartitions(*order)
+    return leaders.select((F.monotonically_increasing_id() + 1).cast("int").alias("place"), "*")
 
 
 def top_k_per_group(rows: DataFrame, group: Sequence[str], k: int, order: Order) -> DataFrame:

@@ -1,8 +1,10 @@
 """Named queries on rollups, charts and the dashboard.
 
-Each writes the rollups it needs into a temporary store over the data folder and answers from what
-was written. A rollup built for a single report covers all groups and days, but leaves out the
-measures that the report does not read.
+Given a store, they answer from its rollups as last refreshed, and build only those that it lacks.
+
+Given a data folder, they first write the rollups into a temporary store. One that is built for a
+single report covers all groups and days, but leaves out the measures that the report does not
+read. The queries that also load raw input need a data folder.
 """
 
 from __future__ import annotations
@@ -38,7 +40,7 @@ from saleroom.rollups.definitions import (
 )
 from saleroom.rollups.stored import NIGHTLY_END_OFFSET, StoredRollup
 from saleroom.schemas import CSV_RECORDS, EVENT_PAGES, SALE_FEED, SALES
-from saleroom.sources.store import Store
+from saleroom.sources.store import Store, open_store, open_tables
 from saleroom.sources.tables import DataFolder
 
 _VOLUMES = ("volume", "volume_eth")
@@ -46,41 +48,41 @@ _VOLUMES = ("volume", "volume_eth")
 
 def collections_daily_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily ETH figures per collection: volume, mean, median, top price and dearest asset."""
-    return _built(spark, data_dir, COLLECTIONS_DAILY).read()
+    return _stored(spark, data_dir, COLLECTIONS_DAILY).read()
 
 
 def collections_daily_all_currencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily collection figures over sales in every currency, unconverted."""
-    return _built(spark, data_dir, COLLECTIONS_DAILY_ALL_CURRENCIES).read()
+    return _stored(spark, data_dir, COLLECTIONS_DAILY_ALL_CURRENCIES).read()
 
 
 def assets_daily_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily ETH candles of the assets sold more than once that day."""
-    return _built(spark, data_dir, ASSETS_DAILY).read()
+    return _stored(spark, data_dir, ASSETS_DAILY).read()
 
 
 def dashboard_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's daily figures, with estimated medians and distinct sellers and buyers."""
-    return _built(spark, data_dir, DASHBOARD_DAILY).read()
+    return _stored(spark, data_dir, DASHBOARD_DAILY).read()
 
 
 def dashboard_weekly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's weekly figures, merged from the stored daily summaries."""
-    return _built_weekly(spark, data_dir).read()
+    return _stored_weekly(spark, data_dir).read()
 
 
 def collections_daily_refresh(
     spark: SparkSession, data_dir: str, first_run: datetime = FIRST_NIGHTLY_RUN, last_run: datetime = LAST_NIGHTLY_RUN
 ) -> DataFrame:
     """The collection rollup after a series of nightly refreshes while the feed arrives."""
-    stored = _built(spark, data_dir, COLLECTIONS_DAILY)
+    stored = _temporary(spark, data_dir, COLLECTIONS_DAILY)
     lateness.replay_nights(stored, _feed(spark, data_dir), first_run, last_run)
     return stored.read()
 
 
 def assets_daily_refresh(spark: SparkSession, data_dir: str, run_time: datetime = LAST_NIGHTLY_RUN) -> DataFrame:
     """The asset candles after the feed and one refresh of all days but the most recent."""
-    stored = _built(spark, data_dir, ASSETS_DAILY)
+    stored = _temporary(spark, data_dir, ASSETS_DAILY)
     merge_feed(stored.store, _feed(spark, data_dir))
     stored.refresh(run_time, end_offset=NIGHTLY_END_OFFSET)
     return stored.read()
@@ -95,7 +97,7 @@ def collections_daily_realtime(spark: SparkSession, data_dir: str, until: date =
 
 def ingest_then_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the event pages and refresh the rollup; one row per collection day that gained sales."""
-    stored = _built(spark, data_dir, COLLECTIONS_DAILY)
+    stored = _temporary(spark, data_dir, COLLECTIONS_DAILY)
     stored.store.commit(partial(ingest_pages, pages=DataFolder(spark, data_dir).read(EVENT_PAGES)))
     days = stored.refresh()
     after = stored.store.snapshot()
@@ -113,12 +115,12 @@ def stale_rollup_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def collections_by_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """All collections by their number of ETH sales."""
-    return readers.volume_ranking(_built(spark, data_dir, COLLECTIONS_DAILY, *_VOLUMES))
+    return readers.volume_ranking(_stored(spark, data_dir, COLLECTIONS_DAILY, *_VOLUMES))
 
 
 def collection_daily_series(spark: SparkSession, data_dir: str, slug: str = FEATURED_SLUG) -> DataFrame:
     """One collection's daily number and value of ETH sales, newest first."""
-    series = readers.series_by_slug(_built(spark, data_dir, COLLECTIONS_DAILY, *_VOLUMES), [slug])
+    series = readers.series_by_slug(_stored(spark, data_dir, COLLECTIONS_DAILY, *_VOLUMES), [slug])
     return series.select("bucket", "slug", "volume", "volume_eth").orderBy(F.desc("bucket"))
 
 
@@ -126,14 +128,14 @@ def two_collections_daily_series(
     spark: SparkSession, data_dir: str, slug: str = FEATURED_SLUG, other_slug: str = RIVAL_SLUG, now: datetime = NOW
 ) -> DataFrame:
     """Two collections' daily number and value of ETH sales over the past three months, newest first."""
-    daily = _built(spark, data_dir, COLLECTIONS_DAILY, *_VOLUMES)
+    daily = _stored(spark, data_dir, COLLECTIONS_DAILY, *_VOLUMES)
     series = readers.series_by_slug(daily, [slug, other_slug], Period.past_months(3, now))
     return series.select("bucket", "slug", "volume", "volume_eth").orderBy(F.desc("bucket"), "slug")
 
 
 def mean_vs_median_price(spark: SparkSession, data_dir: str, slug: str = FEATURED_SLUG) -> DataFrame:
     """One collection's daily mean price against its median, newest first."""
-    daily = _built(spark, data_dir, COLLECTIONS_DAILY, *_VOLUMES, "priced_count", "prices")
+    daily = _stored(spark, data_dir, COLLECTIONS_DAILY, *_VOLUMES, "priced_count", "prices")
     series = readers.series_by_slug(daily, [slug])
     return series.select(*figures("bucket", "slug", "mean_price", "median_price")).orderBy(F.desc("bucket"))
 
@@ -141,36 +143,36 @@ def mean_vs_median_price(spark: SparkSession, data_dir: str, slug: str = FEATURE
 def weekly_candles_from_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly candles for every asset, merged from its stored daily summaries."""
     candle = ("priced_count", "min_price", "max_price", "first_sale", "last_sale")
-    return readers.weekly_candles(_built(spark, data_dir, ASSETS_DAILY, *_VOLUMES, *candle))
+    return readers.weekly_candles(_stored(spark, data_dir, ASSETS_DAILY, *_VOLUMES, *candle))
 
 
 def range_unique_traders(
     spark: SparkSession, data_dir: str, start: date = DASHBOARD_START, end: date = DASHBOARD_END
 ) -> DataFrame:
     """Each collection's estimated distinct sellers, buyers and traders over a range of days."""
-    daily = _built(spark, data_dir, DASHBOARD_DAILY, "volume", "sellers", "winners")
+    daily = _stored(spark, data_dir, DASHBOARD_DAILY, "volume", "sellers", "winners")
     return readers.unique_traders(daily, Period.days(start, end))
 
 
 def collection_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each collection's estimated spread of ETH prices over all time."""
-    daily = _built(spark, data_dir, DASHBOARD_DAILY, "priced_count", "min_price", "max_price", "prices")
+    daily = _stored(spark, data_dir, DASHBOARD_DAILY, "priced_count", "min_price", "max_price", "prices")
     return readers.price_quantiles(daily)
 
 
 def collection_chart_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published daily collection chart dataset."""
-    return charts.publish_chart(Store.temporary(spark, data_dir), charts.COLLECTION_CHART)
+    return charts.publish_chart(open_store(spark, data_dir), charts.COLLECTION_CHART)
 
 
 def asset_chart_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published daily asset chart dataset."""
-    return charts.publish_chart(Store.temporary(spark, data_dir), charts.ASSET_CHART)
+    return charts.publish_chart(open_store(spark, data_dir), charts.ASSET_CHART)
 
 
 def chart_dataset_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of rows per day in both published chart datasets."""
-    charts.publish_charts(Store.temporary(spark, data_dir))
+    charts.publish_charts(open_store(spark, data_dir))
     return charts.rows_per_bucket(spark)
 
 
@@ -189,7 +191,7 @@ def dashboard_default_page(
     spark: SparkSession, data_dir: str, start: date = DASHBOARD_START, end: date = DASHBOARD_END
 ) -> DataFrame:
     """Deliver all panels of the opening page; the daily figures of its two collections."""
-    store = _built(spark, data_dir, DASHBOARD_DAILY).store
+    store = _stored(spark, data_dir, DASHBOARD_DAILY).store
     return dashboard.deliver_default_page(store, start, end, f"{store.root}/default_page").comparison
 
 
@@ -197,7 +199,7 @@ def dashboard_popular_collections(
     spark: SparkSession, data_dir: str, start: date = DASHBOARD_START, end: date = DASHBOARD_END, limit: int = 30
 ) -> DataFrame:
     """The dashboard's choices: the collections with the most ETH sales in a range of days."""
-    return dashboard.popular_collections(_built(spark, data_dir, DASHBOARD_DAILY, "volume"), start, end, limit)
+    return dashboard.popular_collections(_stored(spark, data_dir, DASHBOARD_DAILY, "volume"), start, end, limit)
 
 
 def dashboard_compare_daily(
@@ -209,7 +211,7 @@ def dashboard_compare_daily(
     end: date = DASHBOARD_END,
 ) -> DataFrame:
     """Two collections day by day: volume, prices and distinct sellers and buyers."""
-    return dashboard.compare(_built(spark, data_dir, DASHBOARD_DAILY).store, slug, other_slug, start, end, "daily")
+    return dashboard.compare(_stored(spark, data_dir, DASHBOARD_DAILY).store, slug, other_slug, start, end, "daily")
 
 
 def dashboard_compare_weekly(
@@ -221,32 +223,41 @@ def dashboard_compare_weekly(
     end: date = DASHBOARD_END,
 ) -> DataFrame:
     """Two collections week by week: volume, prices and distinct sellers and buyers."""
-    return dashboard.compare(_built_weekly(spark, data_dir).store, slug, other_slug, start, end, "weekly")
+    return dashboard.compare(_stored_weekly(spark, data_dir).store, slug, other_slug, start, end, "weekly")
 
 
 def dashboard_dearest_items(
     spark: SparkSession, data_dir: str, slug: str = FEATURED_SLUG, end: date = DASHBOARD_END, limit: int = 5
 ) -> DataFrame:
     """A collection's dearest items sold up to the dashboard's end date."""
-    folder = DataFolder(spark, data_dir)
-    return dashboard.dearest_items(folder, folder.collection_ids(slug), end, limit)
+    tables = open_tables(spark, data_dir)
+    return dashboard.dearest_items(tables, tables.collection_ids(slug), end, limit)
 
 
 def dashboard_collection_info(
     spark: SparkSession, data_dir: str, slug: str = RIVAL_SLUG, other_slug: str = FEATURED_SLUG
 ) -> DataFrame:
     """The profiles of two collections, in the order asked for."""
-    return dashboard.collection_profiles(DataFolder(spark, data_dir), [slug, other_slug])
+    return dashboard.collection_profiles(open_tables(spark, data_dir), [slug, other_slug])
+
+
+def _stored(spark: SparkSession, path: str, rollup: Rollup, *measures: str) -> StoredRollup:
+    """A store's rollup, built if it is missing; or a temporary one, with just the named measures if any."""
+    store = Store(spark, path)
+    if not store.exists():
+        return _temporary(spark, path, rollup.keeping(*measures) if measures else rollup)
+    stored = StoredRollup(store, rollup)
+    return stored if stored.is_built() else stored.build()
 
 
-def _built(spark: SparkSession, data_dir: str, rollup: Rollup, *measures: str) -> StoredRollup:
-    """The rollup in a new temporary store, with the named measures or else all of them."""
-    return StoredRollup(Store.temporary(spark, data_dir), rollup.keeping(*measures) if measures else rollup).build()
+def _stored_weekly(spark: SparkSession, path: str) -> StoredRollup:
+    daily = _stored(spark, path, DASHBOARD_DAILY)
+    weekly = StoredRollup(daily.store, DASHBOARD_WEEKLY)
+    return weekly if weekly.is_built() else weekly.build_from(daily)
 
 
-def _built_weekly(spark: SparkSession, data_dir: str) -> StoredRollup:
-    daily = _built(spark, data_dir, DASHBOARD_DAILY)
-    return StoredRollup(daily.store, DASHBOARD_WEEKLY).build_from(daily)
+def _temporary(spark: SparkSession, data_dir: str, rollup: Rollup) -> StoredRollup:
+    return StoredRollup(Store.temporary(spark, data_dir), rollup).build()
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,7 +56,7 @@ class StoredRollup:
         self.buckets = Store(store.spark, f"{store.root}/rollups/{rollup.name}")
 
     def is_built(self) -> bool:
-        return self.buckets.snapshot().version > 0
+        return self.buckets.exists()
 
     def progress(self) -> Progress:
         return self._progress(self.buckets.snapshot())

@@ -66,7 +66,7 @@ _ASSET_OBJECTS = dict.fromkeys(("collection", "owner"), _TEXT)
 
 def read_reply_files(spark: SparkSession, folder: str) -> DataFrame:
     """Pages saved one to a file, such as `reply-17.json`; the number in the name is the `page_id`."""
-    replies = spark.read.text(f"{folder}/*[0-9].json", wholetext=True)
+    replies = spark.read.text(folder, wholetext=True, pathGlobFilter="*[0-9].json", recursiveFileLookup=True)
     number = F.regexp_extract("_metadata.file_name", r"([0-9]+)\.json$", 1)
     return replies.select(number.cast("bigint").alias("page_id"), F.col("value").alias("body"))
 

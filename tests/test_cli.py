@@ -49,6 +49,28 @@ def test_from_a_csv_sample_to_sql_on_the_charts(spark, tmp_path, capsys):
     ]
     run("query", store, "most_sold_assets", "--set", "now=2021-10-16T06:00", "--output", str(tmp_path / "top"))
     assert spark.read.parquet(str(tmp_path / "top")).first().volume == 2
+    run("query", store, "collections_daily_all_currencies", "--output", str(tmp_path / "days"))
+    assert [row.volume for row in spark.read.parquet(str(tmp_path / "days")).collect()] == [2]
+    run("query", store, "store_key_violations", "--output", str(tmp_path / "keys"))
+    assert spark.read.parquet(str(tmp_path / "keys")).where("violations > 0").isEmpty()
+
+    for path in run("retired", store).splitlines():
+        assert path.startswith(f"file:{store}/")
+
+
+@pytest.mark.parametrize(
+    "arguments",
+    [
+        ["refresh", "{missing}", "collections_daily"],
+        ["compact", "{missing}"],
+        ["backfill", "{missing}", "{missing}", "2021-10-01", "2021-10-02"],
+        ["fetch", "https://market.example/events", "{missing}", "2021-10-02", "2021-10-01"],
+    ],
+)
+def test_a_mistyped_path_or_range_fails_and_creates_nothing(spark, tmp_path, arguments):
+    with pytest.raises(SystemExit) as stop:
+        main([argument.format(missing=tmp_path / "missing") for argument in arguments])
+    assert stop.value.code and not list(tmp_path.iterdir())
 
 
 def test_an_unknown_parameter_names_the_known_ones(spark, tmp_path):
