@@ -55,10 +55,12 @@ def audit_feed(feed: DataFrame, tables: Tables) -> DataFrame:
     def unknown(column: str) -> Column:
         return F.col(column).isNotNull() & F.col(f"found_{column}").isNull()
 
-    arrivals = rows.groupBy("sale").agg(F.min("arrival_id").alias("first"), F.max("arrival_id").alias("last"))
-    stored = rows.select("sale").distinct().join(tables.sales.select(sale), "sale", "left_semi")
-    suspects = arrivals.join(marked(stored, "sale"), "sale", "left").where(
-        F.col("found_sale") | (F.col("first") < F.col("last"))
+    suspects = (
+        feed.groupBy(*SALE_KEY)
+        .agg(F.min("arrival_id").alias("first"), F.max("arrival_id").alias("last"))
+        .join(marked(tables.sales.select(*SALE_KEY), "sale"), list(SALE_KEY), "left")
+        .where(F.col("found_sale") | (F.col("first") < F.col("last")))
+        .select(sale, "first", "found_sale")
     )
     dimensions = {
         "sale": suspects,

@@ -102,10 +102,11 @@ def ingest_then_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     days = stored.refresh()
     after = stored.store.snapshot()
     gains = stored.rollup.keeping("volume").summarise(after.added(SALES)).withColumnRenamed("volume", "added")
-    refreshed = on_days(stored.summaries(), days, "bucket").join(gains, ["bucket", "collection_id"])
+    refreshed = on_days(stored.summaries(), days, "bucket").unionByName(gains, allowMissingColumns=True)
     named = refreshed.join(after.collection_columns("slug").dropna(), "collection_id")
     merged = stored.rollup.merge(named, ["slug", "bucket"], F.sum("added").alias("added_count"))
-    return merged.select("slug", "bucket", "added_count", "volume", "volume_eth", "max_price")
+    gained = merged.where(F.col("added_count") > 0)
+    return gained.select("slug", "bucket", "added_count", "volume", "volume_eth", "max_price")
 
 
 def stale_rollup_days(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ sound otherwise.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -93,19 +94,29 @@ def parse_pages(pages: DataFrame, drop_copies: bool = False) -> DataFrame:
         F.coalesce("item.texts", "body").alias("raw_text"),
         _computed_once(F.from_json("item.exact", _ddl(_EVENT))).alias("event"),
     )
-    has_asset = F.col("event.asset").isNotNull() | F.get_json_object("raw_text", "$.asset").isNotNull()
-    verdict = (
-        F.when(F.col("unreadable"), _verdict(UNREADABLE_PAGE, "page"))
-        .when(F.col("event_no").isNull(), _verdict(EMPTY_PAGE))
-        .when(~has_asset, _verdict(BUNDLE))
-    )
-    for fault, applies in _faults().items():
-        verdict = verdict.when(applies, _verdict(BROKEN, fault))
-    return parsed.select(*EVENT_ORDER, F.inline(F.array(verdict.otherwise(_verdict(SOUND)))), "event", "raw_text")
+    return parsed.select(*EVENT_ORDER, F.inline(F.array(_kind_and_fault())), "event", "raw_text")
 
 
 def flatten(parsed: DataFrame) -> DataFrame:
     """Replace the nested `event` of parsed rows by the flat, typed columns of a staging row."""
+    return (
+        parsed.withColumn("objects", F.from_json("raw_text", _ddl(_EVENT_OBJECTS)))
+        .withColumn("asset_objects", F.from_json("objects.asset", _ddl(_ASSET_OBJECTS)))
+        .withColumns(_staging_columns())
+        .drop("event", "objects", "asset_objects")
+    )
+
+
+def event_time() -> Column:
+    return forms.to_iso_time(_field("created_date"))
+
+
+def token_decimals() -> Column:
+    return F.coalesce(forms.to_token_decimals(_field("payment_token.decimals")), F.lit(DEFAULT_DECIMALS))
+
+
+@cache
+def _staging_columns() -> dict[str, Column]:
     objects, asset_objects = F.col("objects"), F.col("asset_objects")
     columns = {
         "event_id": forms.to_id(_field("id")),
@@ -132,20 +143,20 @@ def flatten(parsed: DataFrame) -> DataFrame:
         columns[f"account_{role}_address"] = _field(f"{path}.address")
         details = asset_objects[role] if role in _ASSET_OBJECTS else objects[path]
         columns[f"account_{role}_details"] = F.when(_field(path).isNotNull(), details)
-    return (
-        parsed.withColumn("objects", F.from_json("raw_text", _ddl(_EVENT_OBJECTS)))
-        .withColumn("asset_objects", F.from_json("objects.asset", _ddl(_ASSET_OBJECTS)))
-        .withColumns(columns)
-        .drop("event", "objects", "asset_objects")
-    )
-
-
-def event_time() -> Column:
-    return forms.to_iso_time(_field("created_date"))
+    return columns
 
 
-def token_decimals() -> Column:
-    return F.coalesce(forms.to_token_decimals(_field("payment_token.decimals")), F.lit(DEFAULT_DECIMALS))
+@cache
+def _kind_and_fault() -> Column:
+    has_asset = F.col("event.asset").isNotNull() | F.get_json_object("raw_text", "$.asset").isNotNull()
+    verdict = (
+        F.when(F.col("unreadable"), _verdict(UNREADABLE_PAGE, "page"))
+        .when(F.col("event_no").isNull(), _verdict(EMPTY_PAGE))
+        .when(~has_asset, _verdict(BUNDLE))
+    )
+    for fault, applies in _faults().items():
+        verdict = verdict.when(applies, _verdict(BROKEN, fault))
+    return verdict.otherwise(_verdict(SOUND))
 
 
 def _faults() -> dict[str, Column]:
