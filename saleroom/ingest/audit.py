@@ -55,7 +55,7 @@ def key_violations(tables: Tables) -> DataFrame:
 
     uses = F.col("count")
     repeats = _counted(_stacked(unique_values)).withColumns({"key_kind": F.lit("unique"), "broken": uses - 1})
-    dangling = _counted(_stacked(foreign_values)).join(_stacked(ids), ["id", "target"], "left")
+    dangling = _counted(_stacked(foreign_values)).join(_stacked(ids).distinct(), ["id", "target"], "left")
     dangling = dangling.withColumns({"key_kind": F.lit("foreign"), "broken": F.when(F.col("found"), 0).otherwise(uses)})
     return _stacked([repeats, dangling]).groupBy("table_name", "key_kind", "key_columns").agg(
         F.sum("count").alias("checked_rows"), F.sum("broken").alias("violations")

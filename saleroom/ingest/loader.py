@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from saleroom.functions.text_forms import to_whole_quantity
 from saleroom.ingest.sales import insert_sales
 from saleroom.operators.inserts import first_per_key, with_new_ids
-from saleroom.operators.joins import fits_broadcast, join_dimensions, narrowed
+from saleroom.operators.joins import fits_broadcast, join_dimensions, join_groups, narrowed
 from saleroom.operators.two_keys import accept_in_order
 from saleroom.schemas import ACCOUNTS, ASSETS, COLLECTIONS, SALE_KEY, SALE_ROLES, Table
 from saleroom.session import side_by_side
@@ -104,12 +104,12 @@ def _insert_under_new_ids(batch: Batch, table: Table, key: str, mentions: DataFr
 
 def _events_with_new_assets(batch: Batch, events: DataFrame) -> DataFrame:
     """The events whose asset has an owner and gets in under both its id and its url."""
-    candidates = events.where(F.col("account_owner_address").isNotNull()).select(*_ASSET_KEYS, *EVENT_ORDER)
+    candidates = events.where(F.col("account_owner_address").isNotNull())
     stored = batch.before.asset_columns(asset_url="url")
     taken = {key: narrowed(stored.select(key), candidates.select(key), batch.scratch) for key in _ASSET_KEYS}
     free = join_dimensions(candidates, taken, EVENT_ORDER, "left_anti")
     accepted = accept_in_order(free, _ASSET_KEYS, EVENT_ORDER, batch.scratch)
-    return events.join(accepted.select(*EVENT_ORDER), list(EVENT_ORDER), "left_semi")
+    return join_groups(candidates, accepted, [*EVENT_ORDER, *_ASSET_KEYS], "left_semi")
 
 
 def _asset_is_stored_by_then() -> Column:

@@ -78,8 +78,7 @@ def quarantine(batch: Batch, parsed: DataFrame, strict: bool = False) -> dict[st
     if strict:
         _fail_on_first_fault(parsed)
     faulty = parsed.where(F.col("fault").isNotNull()).select(*EVENT_QUARANTINE.columns)
-    earlier = batch.before.read(EVENT_QUARANTINE).select(F.struct(*EVENT_ORDER).alias("position"))
-    unseen = faulty.dropDuplicates(list(EVENT_ORDER)).join(earlier, F.struct(*EVENT_ORDER) == F.col("position"), "anti")
+    unseen = faulty.subtract(batch.before.read(EVENT_QUARANTINE))
     return {"quarantined": batch.append(EVENT_QUARANTINE, unseen).count()}
 
 

@@ -29,6 +29,8 @@ def insert_sales(batch: Batch, offered: DataFrame) -> DataFrame:
     A large sales table is searched only on the days of the offer. Unless the offer is large too,
     its keys go to the stored rows, which are then never shuffled.
     """
+    has_key = F.col("id").isNotNull() & F.col("time").isNotNull()
+    offered = offered.where(F.assert_true(has_key, "a sale needs an id and a time").isNull())
     stored = batch.before.sales
     if not fits_broadcast(stored.select(*SALE_KEY)):
         offered = batch.scratch.keep(offered)
@@ -78,4 +80,4 @@ def audit_feed(feed: DataFrame, tables: Tables) -> DataFrame:
     }
     broken = F.array_compact(F.array(*(F.when(applies, rule) for rule, applies in rules.items())))
     checked = join_dimensions(rows.distinct(), dimensions, spread_by=["arrival_id"])
-    return checked.select("arrival_id", F.explode(broken).alias("rule"), "sale.*")
+    return checked.select("arrival_id", F.explode(broken).alias("rule"), "sale.*").distinct()

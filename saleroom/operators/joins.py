@@ -66,7 +66,7 @@ def restrict(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
 
 
 def join_groups(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner or left join on a grouping key, in which null matches null."""
+    """An inner, left or semi join on a grouping key, in which null matches null."""
     twins = {name: f"_right_{name}" for name in key}
     same = reduce(and_, (F.col(name).eqNullSafe(F.col(twin)) for name, twin in twins.items()))
     return left.join(right.withColumnsRenamed(twins), same, how).drop(*twins.values())

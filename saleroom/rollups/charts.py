@@ -103,6 +103,7 @@ def rows_per_bucket(spark: SparkSession) -> DataFrame:
 
 def _pictured_assets(tables: Tables) -> DataFrame:
     # The HTML that chart tables render: a thumbnail that links to the asset. Null if a part is null.
+    # The urls go in unescaped, so the tool that shows it has to sanitise it.
     link = F.concat(F.lit('<a href="'), "url", F.lit('"><img src='), "img_url", F.lit(" height=150></a>"))
     assets = tables.asset_columns("url", "img_url", asset_name="name")
     return assets.select("asset_id", "asset_name", link.alias("nft_image"))

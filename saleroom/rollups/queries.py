@@ -40,6 +40,7 @@ from saleroom.rollups.definitions import (
 )
 from saleroom.rollups.stored import NIGHTLY_END_OFFSET, StoredRollup
 from saleroom.schemas import CSV_RECORDS, EVENT_PAGES, SALE_FEED, SALES
+from saleroom.scratch import Scratch
 from saleroom.sources.store import Store, open_store, open_tables
 from saleroom.sources.tables import DataFolder
 
@@ -193,7 +194,7 @@ def dashboard_default_page(
 ) -> DataFrame:
     """Deliver all panels of the opening page; the daily figures of its two collections."""
     store = _stored(spark, data_dir, DASHBOARD_DAILY).store
-    return dashboard.deliver_default_page(store, start, end, f"{store.root}/default_page").comparison
+    return dashboard.deliver_default_page(store, start, end, Scratch(spark).new_path("page")).comparison
 
 
 def dashboard_popular_collections(

@@ -117,24 +117,33 @@ class StoredRollup:
 
     def summaries(self, period: Period = ALL_TIME) -> DataFrame:
         """The stored, mergeable rows whose bucket starts in the period. No other folder is listed."""
-        stored, table = self._built(self.buckets.snapshot()), self.rollup.table
-        parts = [part for part in stored.parts(table) if period.contains(_day(part))]
-        return stored.read_parts(table, parts).select(*table.columns)
+        return self._summaries(self.buckets.snapshot(), period)
 
     def read(self, period: Period = ALL_TIME) -> DataFrame:
         """The figures as of the last build or refresh."""
         return self.rollup.finish(self.summaries(period))
 
     def read_realtime(self) -> DataFrame:
-        """The stored buckets, followed by fresh ones worked out from the sales after them."""
-        edge = as_utc(self.progress().complete_until)
-        tail = self.rollup.summarise(during(self.store.snapshot().sales, Period(start=edge)))
-        return self.rollup.finish(self.summaries(Period(end=edge)).unionByName(tail))
+        """The stored buckets, and fresh ones from the sales that come after them or that no run reached."""
+        stored, sales = self.buckets.snapshot(), self.store.snapshot().sales
+        progress = self._progress(stored)
+        never_stored = progress.stale.difference(map(_day, stored.parts(self.rollup.table)))
+        skipped = self._sales_in(sales, {bucket for bucket in never_stored if bucket < progress.complete_until})
+        tail = during(sales, Period(start=as_utc(progress.complete_until)))
+        fresh = self.rollup.summarise(tail.unionByName(skipped))
+        return self.rollup.finish(self._summaries(stored).unionByName(fresh))
+
+    def _summaries(self, stored: Snapshot, period: Period = ALL_TIME) -> DataFrame:
+        table = self.rollup.table
+        parts = [part for part in self._built(stored).parts(table) if period.contains(_day(part))]
+        return stored.read_parts(table, parts).select(*table.columns)
 
     def _recompute(self, batch: Batch, buckets: set[date], sales: DataFrame) -> list[Part]:
-        days = [bucket + offset * DAY for bucket in buckets for offset in range(self.rollup.width.days)]
         outdated = [part for part in batch.before.parts(self.rollup.table) if _day(part) in buckets]
-        return batch.rewrite(self.rollup.table, self.rollup.summarise(on_days(sales, days)), outdated)
+        return batch.rewrite(self.rollup.table, self.rollup.summarise(self._sales_in(sales, buckets)), outdated)
+
+    def _sales_in(self, sales: DataFrame, buckets: set[date]) -> DataFrame:
+        return on_days(sales, [bucket + day * DAY for bucket in buckets for day in range(self.rollup.width.days)])
 
     def _built(self, stored: Snapshot) -> Snapshot:
         if not stored.version:

@@ -17,6 +17,7 @@ class Table:
     """A table's name, its columns with their SQL types, and the rules its rows obey.
 
     One with a `time` column is stored by the UTC day of that column, sorted by `cluster_by`.
+    `side_columns` are stored too, but read only on request, through `plus`.
     """
 
     name: str
@@ -26,6 +27,7 @@ class Table:
     foreign_keys: Mapping[str, Table] = field(default_factory=dict)
     time: str | None = None
     cluster_by: tuple[str, ...] = ()
+    side_columns: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def ddl(self) -> str:
@@ -99,6 +101,8 @@ SALES = Table(
     time="time",
     # Most reports pick a currency, and many a collection.
     cluster_by=("payment_symbol", "collection_id", "asset_id"),
+    # An event's quantity as it was given, since a fractional or huge one has no typed value.
+    side_columns={"quantity_text": "string"},
 )
 
 # In load order: a table refers only to those before it.

@@ -7,9 +7,10 @@ import pytest
 
 from saleroom.functions.times import utc
 from saleroom.ingest import loader
+from saleroom.ingest.audit import key_violations
 from saleroom.ingest.owners import update_owners
 from saleroom.ingest.pages import EVENT_QUARANTINE, FaultyPage, backfill, ingest_pages
-from saleroom.ingest.sales import merge_feed
+from saleroom.ingest.sales import audit_feed, merge_feed
 from saleroom.schemas import ASSETS, EVENT_PAGES, SALE_FEED, SALES, STORED_TABLES
 from saleroom.sources.event_pages import read_reply_files
 from saleroom.sources.landing import Landing
@@ -54,6 +55,19 @@ def test_loading_the_same_pages_again_changes_nothing(store):
     assert contents(store) == before
 
 
+def test_different_pages_under_one_number_break_no_key_and_lose_no_fault(store):
+    ingest(store, page(1, event(1, asset_id=5), event("first bad id")))
+    report = ingest(store, page(1, event(2, asset_id=10), event("second bad id")), page(1, event(3, asset_id=5)))
+    assert (report["sales"], report["quarantined"]) == (2, 1)
+    assert sorted(row.id for row in store.snapshot().assets.collect()) == [5, 10]
+
+
+def test_a_fractional_quantity_keeps_its_text_through_compaction(store):
+    ingest(store, page(1, event(1, quantity=0.00025)))
+    store.compact(SALES)
+    assert store.snapshot().read(SALES.plus(quantity_text="string")).first().quantity_text == "0.00025"
+
+
 def test_pages_without_usable_events_touch_only_the_quarantine(store):
     broken = event(2, auction_type="sealed")
     ingest(store, page(1), page(2, event(1, asset=None), broken), {"page_id": 3, "body": "cut of"})
@@ -115,6 +129,26 @@ def test_merging_a_feed_twice_adds_its_first_arrivals_once(spark, store):
     assert_same(store.snapshot().sales.select("time", "total_price"), expected)
 
 
+@pytest.mark.parametrize("keyless", [sale(None, utc(2021, 10, 2)), sale(1, None)])
+def test_a_feed_with_a_sale_that_has_no_key_is_refused(spark, store, keyless):
+    with pytest.raises(Exception, match="a sale needs an id and a time"):
+        merge_feed(store, frame(spark, SALE_FEED, [{"arrival_id": 1} | keyless]))
+    assert not store.exists()
+
+
+def test_audits_count_once_even_if_stored_keys_repeat(spark, store):
+    twice = sale(1, utc(2021, 10, 2), collection_id=None)
+    store.append(SALES, frame(spark, SALES, [twice] * 2))
+    store.append(ASSETS, frame(spark, ASSETS, [{"id": 1}] * 2))
+    broken = audit_feed(frame(spark, SALE_FEED, [{"arrival_id": 1} | twice]), store.snapshot())
+    assert [row.rule for row in broken.collect()] == ["already_stored"]
+    assert sorted(map(tuple, key_violations(store.snapshot()).collect())) == [
+        ("assets", "unique", "id", 2, 1),
+        ("nft_sales", "foreign", "asset_id", 2, 0),
+        ("nft_sales", "unique", "id, time", 2, 1),
+    ]
+
+
 def test_updating_owners_changes_only_owners_and_only_once(spark, store):
     assets = [{"id": number, "name": f"Shell {number}", "owner_id": 5} for number in (1, 2, 3)]
     store.append(ASSETS, frame(spark, ASSETS, assets))
