@@ -1,54 +1,55 @@
-"""Connected components by alternating large-star and small-star steps.
+"""Connected components by randomised contraction.
 
-The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The
-number of passes grows with the logarithm of a component's size, not with its diameter, and the
-number of edges never grows.
+The method follows Bögeholz et al., "In-database connected component analysis" (2020). In each
+pass the nodes are ranked at random, and every node takes the name of the first-ranked node that
+any task can link it to. Edges inside a name vanish, so the graph shrinks geometrically whatever
+its shape, and the passes together cost little more than the first.
 """
 
 from __future__ import annotations
 
+import math
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from saleroom.operators.in_task import contract_edges
+from saleroom.operators.in_task import propose_names
 from saleroom.operators.joins import join_dimensions
 from saleroom.scratch import Scratch
 
+EDGES_PER_TASK = 500_000
+
 
-def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
-    """Label each `node` of a two-column bigint edge list with its `component`, the lowest node in it.
+def connected_components(links: DataFrame, scratch: Scratch, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+    """Label each `node` of a two-column bigint edge list with its `component`, named after a member.
 
     Edges with a null end or from a node to itself are ignored.
     """
+    edges, renamings = scratch.keep(_proper_edges(links)), []
+    while True:
+        tasks = math.ceil(edges.count() / edges_per_task)
+        names = scratch.keep(_new_names(edges, max(tasks, 1), seed=len(renamings)))
+        if tasks <= 1:
+            break
+        renamings.append(names)
+        ends = {end: names.toDF(end, f"{end}_name") for end in edges.columns}
+        edges = scratch.keep(_proper_edges(join_dimensions(edges, ends, edges.columns).select("low_name", "high_name")))
+
+    for earlier in reversed(renamings):
+        traced = join_dimensions(earlier, {"component": names.toDF("component", "final")}, spread_by=["node"])
+        names = scratch.keep(traced.select("node", F.coalesce("final", "component").alias("component")))
+    return names
+
+
+def _proper_edges(links: DataFrame) -> DataFrame:
     one, other = map(F.col, links.columns)
-    edges = links.where(one != other).select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
-    edges = scratch.keep(edges.mapInArrow(contract_edges, "high bigint, low bigint"))
-    while not _are_stars(edges):
-        edges = scratch.keep(_small_star(scratch.keep(_large_star(edges))))
-    leaves = edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
-    roots = leaves.select(F.col("component").alias("node"), "component").distinct()
-    return leaves.unionByName(roots)
-
-
-def _with_lowest_neighbour(edges: DataFrame, end: str) -> DataFrame:
-    """Add `lowest`: the lowest neighbour of that end of the edge, if it has one below itself."""
-    lowest = edges.groupBy(F.col("high").alias(end)).agg(F.min("low").alias("lowest"))
-    return join_dimensions(edges, {end: lowest}, spread_by=["high", "low"])
-
-
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Each node hands its higher neighbours to its lowest one."""
-    return _with_lowest_neighbour(edges, "low").select("high", F.coalesce("lowest", "low").alias("low"))
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Each node attaches itself and its lower neighbours to its lowest one."""
-    moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    return _with_lowest_neighbour(edges, "high").select(moved.alias("high"), F.col("lowest").alias("low")).distinct()
+    ends = F.least(one, other).alias("low"), F.greatest(one, other).alias("high")
+    return links.where(one != other).select(*ends).distinct()
 
 
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether every node that has a lower neighbour has no other edge."""
-    ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
-    nodes = ends.groupBy("node").agg(F.max("is_high").alias("is_high"), F.count("*").alias("degree"))
-    return nodes.where((F.col("is_high") == 1) & (F.col("degree") > 1)).isEmpty()
+def _new_names(edges: DataFrame, tasks: int, seed: int) -> DataFrame:
+    """Edges are dealt out by both ends, so even those of a hub are spread evenly."""
+    dealt = edges.repartition(tasks, "low", "high")
+    proposals = dealt.mapInArrow(partial(propose_names, seed=seed), "node bigint, name bigint, rank bigint")
+    return proposals.groupBy("node").agg(F.min_by("name", "rank").alias("component"))

@@ -7,7 +7,6 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterator, Sequence
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -15,24 +14,30 @@ from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# About two million edges at Spark's default batch size.
-BATCHES_IN_MEMORY = 200
-
-
-def contract_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace the (high, low) edges at hand by stars that connect the same nodes."""
-    while held := list(islice(batches, BATCHES_IN_MEMORY)):
-        edges = pa.Table.from_batches(held)
-        nodes, ends = np.unique(np.concatenate([edges["high"], edges["low"]]), return_inverse=True)
-        ends = ends.reshape(2, -1)
-        root = np.arange(len(nodes))
-        while (apart := root[ends[0]] != root[ends[1]]).any():
-            ends = root[ends[:, apart]]
-            np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
-            while (root != root[root]).any():
-                root = root[root]
-        is_leaf = nodes != nodes[root]
-        yield pa.record_batch({"high": nodes[is_leaf], "low": nodes[root][is_leaf]})
+
+def propose_names(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.RecordBatch]:
+    """For each node of the (low, high) edges at hand, the first-ranked node that they link it to."""
+    if not (held := list(batches)):
+        return
+    edges = pa.Table.from_batches(held)
+    mentioned = np.concatenate([edges["low"], edges["high"]])
+    ranks, first_mention, ends = np.unique(_random_ranks(mentioned, seed), return_index=True, return_inverse=True)
+    nodes, ends = mentioned[first_mention], ends.reshape(2, -1)
+    root = np.arange(len(nodes))
+    while (apart := root[ends[0]] != root[ends[1]]).any():
+        ends = root[ends[:, apart]]
+        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+        while (root != root[root]).any():
+            root = root[root]
+    yield pa.record_batch({"node": nodes, "name": nodes[root], "rank": ranks[root]})
+
+
+def _random_ranks(nodes: np.ndarray, seed: int) -> np.ndarray:
+    """A shuffle of the 64-bit integers that is the same in every task. Each step can be undone, so none tie."""
+    ranks = nodes.view(np.uint64)
+    for factor in np.random.default_rng(seed).integers(2**64, size=3, dtype=np.uint64) | np.uint64(1):
+        ranks = (ranks ^ (ranks >> np.uint64(32))) * factor
+    return ranks.view(np.int64)
 
 
 def claim_in_order(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:

@@ -43,11 +43,11 @@ def mutual_groups(tables: Tables) -> DataFrame:
     """Each linked account with its number of links and the whole group it is connected to."""
     scratch = Scratch(tables.sales.sparkSession)
     links = scratch.keep(mutual_links(tables.sales))
-    members = connected_components(links, scratch).toDF("account_id", "group_id")
-    sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size"))
+    members = connected_components(links, scratch).withColumnRenamed("node", "account_id")
+    groups = members.groupBy("component").agg(F.min("account_id").alias("group_id"), F.count("*").alias("group_size"))
     ends = links.select(F.explode(F.array("low", "high")).alias("account_id"))
     link_counts = ends.groupBy("account_id").agg(F.count("*").alias("link_count"))
-    sized = join_dimensions(members, {"group_id": sizes}, spread_by=["account_id"])
+    sized = join_dimensions(members, {"component": groups}, spread_by=["account_id"])
     return sized.join(link_counts, "account_id").select("account_id", "group_id", "group_size", "link_count")
 
 

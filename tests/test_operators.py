@@ -110,12 +110,17 @@ def test_new_ids_are_distinct_dense_and_independent_of_partitioning(spark, store
     assert dict(with_new_ids(names.repartition(3), "name", stored).collect()) == ids
 
 
-def test_components_of_a_long_scattered_path_a_hub_and_odd_edges(spark, scratch):
+@pytest.mark.parametrize("edges_per_task", [10_000, 60])
+def test_components_of_a_long_scattered_path_a_hub_and_odd_edges(spark, scratch, edges_per_task):
     path = random.Random(2).sample(range(1000, 1400), 400)
     edges = [*zip(path, path[1:]), *((9000, spoke) for spoke in range(5000, 5300)), (-1, 7), (7, -1), (8, 8), (9, None)]
     links = frame_of(spark, edges, one="int64", other="int64").repartition(8)
     expected = dict.fromkeys(path, 1000) | dict.fromkeys([9000, *range(5000, 5300)], 5000) | {-1: -1, 7: -1}
-    assert sorted(map(tuple, connected_components(links, scratch).collect())) == sorted(expected.items())
+    members = defaultdict(list)
+    for node, component in connected_components(links, scratch, edges_per_task).collect():
+        members[component].append(node)
+    assert all(component in nodes for component, nodes in members.items())
+    assert sorted((node, min(nodes)) for nodes in members.values() for node in nodes) == sorted(expected.items())
 
 
 def inserted_one_by_one(rows):
