@@ -20,7 +20,7 @@ from saleroom.ingest import queries as ingest_queries
 from saleroom.plans import queries as report_queries
 from saleroom.rollups import charts
 from saleroom.rollups import queries as rollup_queries
-from saleroom.rollups.definitions import STORED_ROLLUPS
+from saleroom.rollups.definitions import ROLLUPS, STORED_ROLLUPS
 from saleroom.rollups.stored import StoredRollup
 from saleroom.schemas import SALE_FEED, STORED_TABLES
 from saleroom.scratch import Scratch
@@ -79,6 +79,17 @@ def ingest(spark: SparkSession, args: Arguments) -> None:
     jobs.page_ingest(args.strict).start(Store(spark, args.store), source, args.every).awaitTermination()
 
 
+def land_feed(spark: SparkSession, args: Arguments) -> None:
+    """Land a Parquet feed of sales as a delivery."""
+    _report(deliveries=Landing(spark, args.landing, SALE_FEED).deliver(read_plain(spark, SALE_FEED, args.feed)))
+
+
+def ingest_feed(spark: SparkSession, args: Arguments) -> None:
+    """Insert landed feeds as a stream and keep live rollups current, from where the last run stopped."""
+    job = jobs.feed_ingest(*(LiveRollup(ROLLUPS[name]) for name in sorted(set(args.rollup))))
+    job.start(Store(spark, args.store), Landing(spark, args.landing, SALE_FEED).stream(), args.every).awaitTermination()
+
+
 def adopt(spark: SparkSession, args: Arguments) -> None:
     """Start a store from the Parquet tables of a data folder, without copying them."""
     Store(spark, args.store).adopt(DataFolder(spark, args.data))
@@ -108,8 +119,7 @@ def update_owners(spark: SparkSession, args: Arguments) -> None:
 
 def refresh(spark: SparkSession, args: Arguments) -> None:
     """Recompute the buckets of a rollup that gained sales; the first run builds it."""
-    rollup = next(rollup for rollup in STORED_ROLLUPS if rollup.name == args.rollup)
-    stored = StoredRollup(_existing_store(spark, args), rollup)
+    stored = StoredRollup(_existing_store(spark, args), ROLLUPS[args.rollup])
     if not stored.is_built():
         stored.build()
     offsets = (None if days is None else days * DAY for days in (args.start_offset, args.end_offset))
@@ -157,10 +167,14 @@ def build_parser() -> argparse.ArgumentParser:
     fetching = command(fetch, "url", "landing", "start", "end")
     fetching.add_argument("--calls-per-second", type=float, default=FetchPolicy.calls_per_second)
     command(land, "replies", "landing")
-    streaming = command(ingest, "store", "landing")
-    streaming.add_argument("--every", help="keep polling at this interval, such as '1 minute'")
+    command(land_feed, "feed", "landing")
+
+    page_stream, feed_stream = command(ingest, "store", "landing"), command(ingest_feed, "store", "landing")
+    feed_stream.add_argument("--rollup", action="append", default=[], choices=ROLLUPS, help="a rollup to keep live")
+    for streaming in (page_stream, feed_stream):
+        streaming.add_argument("--every", help="keep polling at this interval, such as '1 minute'")
     for loading in (
-        streaming,
+        page_stream,
         command(backfill, "store", "landing", "start", "end"),
         command(import_csv, "store", "sample"),
         command(bootstrap, "store", "sample"),

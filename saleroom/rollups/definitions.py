@@ -184,3 +184,5 @@ QUARTER_HOUR_VOLUME = Rollup(
 
 # The rollups that are stored by day and refreshed on a schedule.
 STORED_ROLLUPS = (COLLECTIONS_DAILY, COLLECTIONS_DAILY_ALL_CURRENCIES, ASSETS_DAILY, DASHBOARD_DAILY, DASHBOARD_WEEKLY)
+
+ROLLUPS = {rollup.name: rollup for rollup in (*STORED_ROLLUPS, WEEKLY_TRADERS, QUARTER_HOUR_VOLUME)}

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
@@ -13,6 +14,8 @@ from saleroom.schemas import Table
 from saleroom.sources.parquet import no_rows, read_by_day, read_plain, read_table
 from saleroom.sources.tables import Tables
 
+MAX_MERGED_PARTS = 16
+
 
 @dataclass(frozen=True)
 class Part:
@@ -65,6 +68,18 @@ class Snapshot(Tables):
         parts = (part for commit in self.commits for part in commit.appended + commit.rewritten)
         return [part for part in parts if part.table == table.name and part not in retired]
 
+    def unmerged_parts(self, table: Table) -> list[Part]:
+        """The table's parts that are still as a batch appended them."""
+        appended = {part for commit in self.commits for part in commit.appended}
+        return [part for part in self.parts(table) if part in appended]
+
+    def worth_merging(self, table: Table) -> list[Part]:
+        """The unmerged parts, and merged ones where they have piled up on a day or in a table."""
+        unmerged = self.unmerged_parts(table)
+        merged = [part for part in set(self.parts(table)).difference(unmerged) if not part.adopted]
+        piles = Counter(part.day for part in merged)
+        return unmerged + [part for part in merged if piles[part.day] > MAX_MERGED_PARTS]
+
     def read_parts(self, table: Table, parts: Sequence[Part]) -> DataFrame:
         """One scan for each layout, however many parts there are."""
         scans = [read_table(self.spark, table, part.path) for part in parts if part.adopted]

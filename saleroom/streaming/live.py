@@ -2,7 +2,7 @@
 
 Late sales touch old days all over a rollup, so rewriting the touched partitions would rewrite
 nearly all of them every time. Instead each batch writes one row per key that it changes, and
-readers combine a key's rows. Now and then they are folded back into one.
+readers combine a key's rows. Now and then the rows of the recent batches are folded together.
 """
 
 from __future__ import annotations
@@ -29,11 +29,14 @@ class LiveTable:
     fold_after: int = FOLD_AFTER_BATCHES
 
     def upsert(self, batch: Batch, rows: DataFrame) -> None:
-        if len(batch.before.parts(self.table)) >= self.fold_after:
-            batch.rewrite(self.table, self.read(batch.before))
+        """Write one row for each key that the batch adds or changes."""
+        if len(batch.before.unmerged_parts(self.table)) >= self.fold_after:
+            parts = batch.before.worth_merging(self.table)
+            batch.rewrite(self.table, self.combine(batch.before.read_parts(self.table, parts)), parts)
         batch.append(self.table, rows)
 
     def read(self, snapshot: Snapshot) -> DataFrame:
+        """One row per key."""
         return self.combine(snapshot.read(self.table))
 
 

@@ -58,6 +58,16 @@ def test_from_a_csv_sample_to_sql_on_the_charts(spark, tmp_path, capsys):
         assert path.startswith(f"file:{store}/")
 
 
+def test_a_landed_feed_reaches_a_live_rollup(spark, tmp_path):
+    store, landing, result = (str(tmp_path / name) for name in ("store", "landing", "result"))
+    feed = [{"arrival_id": at, "arrived_at": utc(2021, 10, 5), **sale(at % 2, utc(2021, 10, 4))} for at in range(3)]
+    main(["land-feed", write_folder(tmp_path, {SALE_FEED: feed}) + "/sale_feed.parquet", landing])
+    main(["ingest-feed", store, landing, "--rollup", "quarter_hour_volume", "--rollup", "quarter_hour_volume"])
+    main(["sql", store, "SELECT * FROM live_quarter_hour_volume", "--output", result])
+    assert rows_of(spark.read.parquet(result)) == [{"bucket": utc(2021, 10, 4), "volume": 2}]
+    assert spark.table("event_quarantine").isEmpty()
+
+
 @pytest.mark.parametrize(
     "arguments",
     [
