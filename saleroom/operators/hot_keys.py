@@ -46,20 +46,17 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[Sequence[str]]) -> list[HotKey
     costs balance and never changes a result.
     """
     tasks = min(shuffle_width(rows.sparkSession), MAX_HOT_KEYS)
-    hashes = F.array(*(F.xxhash64(*key) for key in keys))
-    counts = rows.sample(SAMPLE_RATE, seed=0).select(F.posexplode(hashes)).groupBy("pos", "col").count()
+    hashes = F.posexplode(F.array(*(F.xxhash64(*key) for key in keys))).alias("key_no", "key_hash")
+    counts = rows.sample(SAMPLE_RATE, seed=0).select(hashes).groupBy("key_no", "key_hash").count()
     sampled = counts.agg(F.sum("count") / len(keys)).scalar()
     heavy = (
         counts.withColumn("fair_share", sampled / tasks)
         .where(F.col("count") > F.greatest("fair_share", F.lit(MIN_SAMPLED_ROWS)))
         .collect()
     )
-    piece = heavy[0]["fair_share"] / PIECES_PER_TASK if heavy else 1.0
-    piece = max(piece, SAMPLE_RATE)
-    return [
-        HotKeys(
-            {row["col"]: math.ceil(row["count"] / piece) for row in heavy if row["pos"] == position},
-            rows_per_piece=piece / SAMPLE_RATE,
-        )
-        for position in range(len(keys))
-    ]
+    rows_per_task = heavy[0]["fair_share"] / SAMPLE_RATE if heavy else 0.0
+    rows_per_piece = max(rows_per_task / PIECES_PER_TASK, 1.0)
+    pieces: list[dict[int, int]] = [{} for _ in keys]
+    for key_no, key_hash, sampled_rows, _ in heavy:
+        pieces[key_no][key_hash] = math.ceil(sampled_rows / SAMPLE_RATE / rows_per_piece)
+    return [HotKeys(of_key, rows_per_piece) for of_key in pieces]

@@ -2,7 +2,8 @@
 
 A window over a group sorts the whole group in one task. Here a hot group is first cut into
 consecutive slices. Windows run per slice, and one small row per slice carries across the cuts
-whatever a slice needs to know about those before it.
+whatever a slice needs to know about those before it. Those rows and the cuts are broadcast: their
+number follows the shuffle width, not the data.
 """
 
 from __future__ import annotations
@@ -93,7 +94,7 @@ def _middle(ranked: DataFrame, group: Sequence[str], value: str) -> DataFrame:
 
 
 def _max_cuts(hot: HotKeys) -> int:
-    """Twice the expected number of cuts. It follows the shuffle width, not the data."""
+    """Twice the expected number of cuts."""
     return 2 * sum(hot.pieces.values())
 
 
@@ -102,7 +103,7 @@ def _cuts(rows: DataFrame, group: Sequence[str], order: Sequence[str], hot: HotK
 
     Any cuts give the same result, but all readers must see the same ones, so they are written.
     """
-    drawn = rows.where(hot.holds(*group)).sample(min(1.0, 1 / hot.rows_per_piece), seed=1)
+    drawn = rows.where(hot.holds(*group)).sample(1 / hot.rows_per_piece, seed=1)
     points = drawn.select(F.xxhash64(*group).alias("_hash"), F.struct(*order).alias("_cut")).limit(_max_cuts(hot))
     cuts = points.groupBy("_hash").agg(F.sort_array(F.collect_set("_cut")).alias("_cuts"))
     return Scratch(rows.sparkSession).keep(cuts)

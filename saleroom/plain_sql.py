@@ -1,7 +1,7 @@
 """The queries stated once more in plain SQL, in DuckDB's dialect.
 
 Each statement lies in the `sql` folder of the package that holds its query. They document what
-the queries return with their default parameters, and the tests compare the two.
+the queries return with their default parameters, times as on a UTC clock, and the tests compare the two.
 """
 
 from importlib.resources import files

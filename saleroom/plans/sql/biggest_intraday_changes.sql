@@ -1,5 +1,5 @@
 WITH days AS (
-    SELECT time_bucket(INTERVAL 1 DAY, time, 'UTC') AS bucket, asset_id,
+    SELECT time_bucket(INTERVAL 1 DAY, time AT TIME ZONE 'UTC') AS bucket, asset_id,
            first(total_price ORDER BY time, id) AS open_price, last(total_price ORDER BY time, id) AS close_price,
            max(total_price) - min(total_price) AS intraday_max_change
     FROM nft_sales

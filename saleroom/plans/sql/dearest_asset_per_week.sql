@@ -1,4 +1,4 @@
-SELECT time_bucket(INTERVAL 7 DAY, s.time, 'UTC') AS bucket, s.total_price AS price_paid,
+SELECT time_bucket(INTERVAL 7 DAY, s.time AT TIME ZONE 'UTC') AS bucket, s.total_price AS price_paid,
        CASE WHEN s.total_price IS NOT NULL THEN a.id END AS asset_id,
        CASE WHEN s.total_price IS NOT NULL THEN a.url END AS url
 FROM nft_sales s

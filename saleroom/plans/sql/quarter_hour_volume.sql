@@ -1,4 +1,4 @@
-SELECT time_bucket(INTERVAL 15 MINUTE, time, 'UTC') AS bucket, count(*) AS volume
+SELECT time_bucket(INTERVAL 15 MINUTE, time AT TIME ZONE 'UTC') AS bucket, count(*) AS volume
 FROM nft_sales
 WHERE time > TIMESTAMPTZ '2021-09-13 00:00:00+00'
 GROUP BY bucket

@@ -1,4 +1,5 @@
-SELECT s.id, s.time, s.payment_symbol, s.total_price, a.name AS asset_name, c.slug AS collection_slug,
+SELECT s.id, s.time AT TIME ZONE 'UTC' AS time, s.payment_symbol, s.total_price,
+       a.name AS asset_name, c.slug AS collection_slug,
        seller.address AS seller_address, seller.user_name AS seller_name,
        sender.address AS from_address, receiver.address AS to_address,
        winner.address AS winner_address, winner.user_name AS winner_name

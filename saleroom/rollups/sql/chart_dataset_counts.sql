@@ -1,4 +1,4 @@
-WITH sales AS (SELECT *, time_bucket(INTERVAL 1 DAY, time, 'UTC') AS bucket FROM nft_sales),
+WITH sales AS (SELECT *, time_bucket(INTERVAL 1 DAY, time AT TIME ZONE 'UTC') AS bucket FROM nft_sales),
 charted AS (
     SELECT 'assets' AS dataset, bucket, asset_id, collection_id FROM sales
     WHERE payment_symbol = 'ETH'

@@ -4,7 +4,8 @@ WITH new_sales AS (
     ) ANTI JOIN nft_sales USING (id, time)
 ),
 sales AS (
-    SELECT *, time_bucket(INTERVAL 1 DAY, time, 'UTC') AS bucket, arrived_at >= bucket + INTERVAL 48 HOUR AS missed
+    SELECT *, time_bucket(INTERVAL 1 DAY, time AT TIME ZONE 'UTC') AS bucket,
+           arrived_at AT TIME ZONE 'UTC' >= bucket + INTERVAL 48 HOUR AS missed
     FROM (SELECT * FROM nft_sales UNION ALL BY NAME SELECT * FROM new_sales)
     WHERE payment_symbol = 'ETH'
 )

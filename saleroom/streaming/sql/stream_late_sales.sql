@@ -1,5 +1,6 @@
 WITH first_arrivals AS (
-    SELECT *, time_bucket(INTERVAL 1 DAY, time, 'UTC') AS bucket, arrived_at >= bucket + INTERVAL 48 HOUR AS late
+    SELECT *, time_bucket(INTERVAL 1 DAY, time AT TIME ZONE 'UTC') AS bucket,
+           arrived_at AT TIME ZONE 'UTC' >= bucket + INTERVAL 48 HOUR AS late
     FROM sale_feed
     QUALIFY row_number() OVER (PARTITION BY id, time ORDER BY arrival_id) = 1
 )

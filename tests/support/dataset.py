@@ -4,6 +4,7 @@ from functools import cached_property
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 
 from saleroom.schemas import CSV_RECORDS, EVENT_PAGES, SALE_FEED, STORED_TABLES
 from tests.support import one_by_one
@@ -23,7 +24,10 @@ class Dataset:
         self._database.execute(f"CREATE OR REPLACE VIEW {name} AS {sql}")
 
     def sql(self, sql, **parameters):
-        return self._database.sql(sql, params=parameters or None).to_arrow_table()
+        """The result as an Arrow table, in which times without a zone are marked as UTC."""
+        result = self._database.sql(sql, params=parameters or None).to_arrow_table()
+        kinds = (pa.timestamp("us", "UTC") if pa.types.is_timestamp(kind) else kind for kind in result.schema.types)
+        return result.cast(pa.schema(zip(result.column_names, kinds)))
 
     def rows(self, table):
         return self.sql(f"SELECT * FROM {table}").to_pylist()
