@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from saleroom.functions.barrier import computed_once
 from saleroom.operators.hot_keys import HotKeys, find_hot_keys
 from saleroom.operators.joins import join_groups
 from saleroom.scratch import Scratch
@@ -114,7 +115,6 @@ def _sliced(rows: DataFrame, cuts: DataFrame, group: Sequence[str], order: Seque
     searching = rows.withColumns({"_hash": F.xxhash64(*group), "_slice": F.lit(0)})
     searching = searching.join(F.broadcast(cuts), "_hash", "left")
     for bit in reversed(range(_max_cuts(hot).bit_length())):
-        further = F.col("_slice") + 2**bit
-        passed = F.get("_cuts", further - 1) <= F.struct(*order)
-        searching = searching.withColumn("_slice", F.when(passed, further).otherwise(F.col("_slice")))
-    return searching.drop("_hash", "_cuts")
+        passed = F.get("_cuts", F.col("_slice") + (2**bit - 1)) <= F.struct(*order)
+        searching = searching.withColumn("_slice", F.col("_slice") + F.when(passed, 2**bit).otherwise(0))
+    return searching.select(*rows.columns, computed_once(F.col("_slice")).alias("_slice"))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from saleroom.functions import text_forms as forms
 from saleroom.functions.amounts import DEFAULT_DECIMALS, loader_price
+from saleroom.functions.barrier import computed_once
 from saleroom.functions.json_text import parse_document
 from saleroom.schemas import AUCTION_TYPES
 
@@ -80,7 +81,7 @@ def parse_pages(pages: DataFrame, drop_copies: bool = False) -> DataFrame:
     unless asked otherwise, as they are cheaper to drop from narrow results than from the bodies.
     """
     pages = _spread(pages).dropDuplicates(["page_id"]) if drop_copies else _spread(pages)
-    listed = pages.select("page_id", "body", _computed_once(_event_texts(F.col("body"))).alias("texts"))
+    listed = pages.select("page_id", "body", computed_once(_event_texts(F.col("body"))).alias("texts"))
     unreadable = F.col("texts").isNull()
     exploded = listed.select(
         "page_id",
@@ -92,7 +93,7 @@ def parse_pages(pages: DataFrame, drop_copies: bool = False) -> DataFrame:
         *EVENT_ORDER,
         "unreadable",
         F.coalesce("item.texts", "body").alias("raw_text"),
-        _computed_once(F.from_json("item.exact", _ddl(_EVENT))).alias("event"),
+        computed_once(F.from_json("item.exact", _ddl(_EVENT))).alias("event"),
     )
     return parsed.select(*EVENT_ORDER, F.inline(F.array(_kind_and_fault())), "event", "raw_text")
 
@@ -201,11 +202,6 @@ def _with_fractions_as_text(body: Column, texts: Column) -> Column:
     return F.when(body.rlike(r'"\s*+:\s*+-?[0-9]++[.eE]'), _event_texts(quoted)).otherwise(texts)
 
 
-def _computed_once(value: Column) -> Column:
-    """The value behind a generator, which keeps Catalyst from inlining it into each later use."""
-    return F.explode(F.array(value))
-
-
 def _spread(pages: DataFrame) -> DataFrame:
     """Parsing is all CPU, so an input with fewer splits than there are cores is dealt out first."""
     cores = pages.sparkSession.sparkContext.defaultParallelism

@@ -64,12 +64,14 @@ def test_restrict_to_any_number_of_values(spark, skewed, skewed_rows, wanted):
     assert joins.restrict(skewed, "key", spark.range(wanted)).count() == expected
 
 
-def test_with_previous_carries_rows_across_the_slices_of_hot_groups(skewed, skewed_rows):
+@pytest.mark.parametrize("tasks", [8, 20_000])
+def test_with_previous_carries_rows_across_the_slices_of_hot_groups(spark, skewed, skewed_rows, tasks):
     expected, last_of = [], {}
     for number, key, value in skewed_rows:
         expected.append({"number": number, "key": key, "value": value, "previous": last_of.get(key)})
         last_of[key] = {"number": number, "value": value}
-    assert_same(with_previous(skewed, ["key"], ["number"], ["value"]), expected, key=["number"])
+    with settings(spark, {"spark.sql.shuffle.partitions": tasks}):
+        assert_same(with_previous(skewed, ["key"], ["number"], ["value"]), expected, key=["number"])
 
 
 @pytest.mark.parametrize("where", ["true", "value <> 2.0", "key > 1"])
