@@ -22,8 +22,9 @@ _DAY_FOLDERS = f"{DAY_COLUMN}=*"
 
 
 def no_rows(spark: SparkSession, table: Table) -> DataFrame:
+    """An empty table that the optimizer knows to be empty, so joins and unions with it fall away."""
     nulls = (F.lit(None).cast(kind).alias(name) for name, kind in table.columns.items())
-    return spark.range(0).select(*nulls).limit(0)
+    return spark.range(1).select(*nulls).where(F.lit(False))
 
 
 def read_table(spark: SparkSession, table: Table, path: str) -> DataFrame:

@@ -11,7 +11,7 @@ from saleroom.plans import queries as reports
 from saleroom.rollups.definitions import DASHBOARD_DAILY
 from saleroom.rollups.readers import unique_traders
 from saleroom.rollups.stored import StoredRollup
-from saleroom.sources.store import Store
+from saleroom.sources.store import Store, open_tables
 from tests.support import made_up
 from tests.support.plans import plan_of
 
@@ -50,6 +50,10 @@ def test_a_top_k_list_shuffles_neither_sales_nor_assets(spark, folder, no_broadc
     assert "hashpartitioning" not in plan_of(reports.dearest_sale_images(spark, folder))
 
 
+def test_a_table_without_parts_falls_out_of_the_plan(spark, folder, store):
+    assert "Join" not in plan_of(open_tables(spark, folder).accounts.subtract(store.snapshot().accounts))
+
+
 def test_an_event_is_parsed_once_however_many_fields_are_checked(spark, folder):
     assert plan_of(ingest.token_amount_prices(spark, folder)).count("from_json(StructField(id,") == 1
 
