@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from saleroom.operators.joins import fits_broadcast
+from saleroom.operators.joins import fits_broadcast, join_dimensions
 from saleroom.scratch import Scratch
 
 # Spark prunes a ranked window before the shuffle only for limits up to this.
@@ -51,12 +51,28 @@ def top_k_found(rows: DataFrame, k: int, order: Order, column: str, dimension: D
         found = Scratch(rows.sparkSession).keep(F.broadcast(shortlist).join(keys, column))
         if found.count() < k:
             found = top_k_per_group(rows, [column], k, order).drop("place").join(keys, column)
-    return describe(top_k(found, k, order), column, dimension).orderBy("place").limit(k)
+    return join_leaders(top_k(found, k, order), column, dimension).orderBy("place").limit(k)
 
 
-def describe(leaders: DataFrame, column: str, dimension: DataFrame) -> DataFrame:
+def contenders_found(rows: DataFrame, group: str, order: Order, column: str, dimension: DataFrame) -> DataFrame:
+    """Rows joined to the dimension, among them the first of each group that has a match.
+
+    For few groups. As in `top_k_found`, shortlists are tried first, and all rows are joined only if
+    some group has no match on its shortlist.
+    """
+    if not fits_broadcast(dimension):
+        scratch = Scratch(rows.sparkSession)
+        leading = top_k_per_group(rows.dropna(subset=[column]), [group], SHORTLIST_ROWS_PER_PLACE, order)
+        shortlists = scratch.keep(leading.drop("place"))
+        found = scratch.keep(shortlists.join(dimension, column))
+        if shortlists.select(group).subtract(found.select(group)).isEmpty():
+            return found
+    return join_dimensions(rows, {column: dimension}, rows.columns, "inner")
+
+
+def join_leaders(leaders: DataFrame, on: str | list[str], table: DataFrame) -> DataFrame:
     """Join a top-k list, which `MAX_PLACES` bounds, to a table without shuffling that table."""
-    return F.broadcast(leaders).join(dimension, column)
+    return F.broadcast(leaders).join(table, on)
 
 
 def most_frequent(rows: DataFrame, column: str, k: int) -> DataFrame:

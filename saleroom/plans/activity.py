@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from saleroom.functions.times import DAY, Period, during, time_bucket
 from saleroom.operators.joins import join_dimensions, restrict
-from saleroom.operators.ranking import describe, most_frequent, top_k, top_k_found
+from saleroom.operators.ranking import join_leaders, most_frequent, top_k, top_k_found
 from saleroom.schemas import SALES, STORED_TABLES
 from saleroom.sources.tables import Tables
 
@@ -62,7 +62,7 @@ def busiest_collections(tables: Tables, period: Period, limit: int) -> DataFrame
     counts = sales.groupBy("collection_id").agg(F.count("*").alias("sale_count"))
     named = tables.collection_columns(collection_name="name").join(counts, "collection_id")
     winners = top_k(named, limit, [F.desc("sale_count"), "collection_id"])
-    their_sales = describe(winners, "collection_id", sales.select("collection_id", "asset_id"))
+    their_sales = join_leaders(winners, "collection_id", sales.select("collection_id", "asset_id"))
     counted = their_sales.groupBy(*winners.columns).agg(F.count_distinct("asset_id").alias("nft_count"))
     return counted.orderBy("place").limit(limit)
 
@@ -85,8 +85,8 @@ def daily_volume_of_leaders(tables: Tables, period: Period, limit: int) -> DataF
     """
     leaders = most_frequent(tables.sales, "collection_id", limit)
     names = tables.collection_columns(collection_name="name", collection_url="url")
-    named = describe(leaders, "collection_id", names).limit(limit)
-    days = describe(named, "collection_id", during(tables.sales, period)).groupBy(
+    named = join_leaders(leaders, "collection_id", names).limit(limit)
+    days = join_leaders(named, "collection_id", during(tables.sales, period)).groupBy(
         time_bucket(DAY), "collection_name", "collection_url"
     )
     return days.agg(

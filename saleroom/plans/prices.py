@@ -16,7 +16,7 @@ from saleroom.functions.json_text import text_fields
 from saleroom.functions.times import DAY, WEEK, Period, during, time_bucket
 from saleroom.operators.joins import join_dimensions, join_groups, restrict
 from saleroom.operators.ordered import exact_median, with_previous
-from saleroom.operators.ranking import describe, most_frequent, top_k_found, top_k_per_group
+from saleroom.operators.ranking import contenders_found, join_leaders, most_frequent, top_k_found, top_k_per_group
 from saleroom.schemas import ETH, SALE_KEY, SALE_ORDER
 from saleroom.sources.tables import Tables
 
@@ -47,9 +47,10 @@ def dearest_sales_of_each(tables: Tables, limit: int) -> DataFrame:
 
 def weekly_records(tables: Tables, period: Period) -> DataFrame:
     """Each week's dearest sale of a known asset, newest first."""
-    sales = tables.eth_sales(period).select(*SALE_KEY, "asset_id", "total_price")
-    found = join_dimensions(sales, {"asset_id": tables.asset_columns("url")}, SALE_KEY, "inner")
-    weeks = found.groupBy(time_bucket(WEEK)).agg(dearest_sale("asset_id", "url").alias("sale"))
+    sales = tables.eth_sales(period).select(time_bucket(WEEK), *SALE_KEY, "asset_id", "total_price")
+    order = [F.desc_nulls_last(name) for name in ("total_price", *SALE_KEY)]
+    found = contenders_found(sales, "bucket", order, "asset_id", tables.asset_columns("url"))
+    weeks = found.groupBy("bucket").agg(dearest_sale("asset_id", "url").alias("sale"))
     records = weeks.select("bucket", F.col("sale.total_price").alias("price_paid"), "sale.asset_id", "sale.url")
     return records.orderBy(F.desc("bucket"))
 
@@ -57,7 +58,7 @@ def weekly_records(tables: Tables, period: Period) -> DataFrame:
 def daily_close_of_busiest_asset(tables: Tables, period: Period) -> DataFrame:
     """The daily closing price of the asset with the most sales in any currency, newest first."""
     asset = _busiest_asset(during(tables.sales, period), tables.asset_columns(nft="name", nft_url="url"))
-    days = describe(asset, "asset_id", tables.eth_sales(period)).groupBy("nft", "nft_url", time_bucket(DAY))
+    days = join_leaders(asset, "asset_id", tables.eth_sales(period)).groupBy("nft", "nft_url", time_bucket(DAY))
     return days.agg(last_sale("total_price")["total_price"].alias("price")).orderBy(F.desc("bucket"))
 
 
@@ -65,7 +66,7 @@ def typical_prices_of_busiest_asset(tables: Tables, width: timedelta, period: Pe
     """Mean and approximate median price per bucket of the asset with the most ETH sales."""
     sales = tables.eth_sales(period)
     asset = _busiest_asset(sales, tables.asset_columns(nft="name"))
-    buckets = describe(asset, "asset_id", sales).groupBy(time_bucket(width), "nft")
+    buckets = join_leaders(asset, "asset_id", sales).groupBy(time_bucket(width), "nft")
     return buckets.agg(
         F.avg("total_price").alias("mean_price"), F.percentile_approx("total_price", 0.5).alias("median_price")
     ).orderBy(F.desc("bucket"))
@@ -74,8 +75,7 @@ def typical_prices_of_busiest_asset(tables: Tables, width: timedelta, period: Pe
 def candles(sales: DataFrame, width: timedelta) -> DataFrame:
     """Open, close, low, high and number of sales per bucket and asset."""
     buckets = sales.groupBy("asset_id", time_bucket(width)).agg(
-        first_sale("total_price")["total_price"].alias("open_price"),
-        last_sale("total_price")["total_price"].alias("close_price"),
+        *_open_and_close(),
         F.min("total_price").alias("low_price"),
         F.max("total_price").alias("high_price"),
         F.count("*").alias("volume"),
@@ -90,14 +90,15 @@ def heavy_weekly_candles(tables: Tables, more_than: int) -> DataFrame:
 
 def widest_daily_ranges(tables: Tables, period: Period, limit: int) -> DataFrame:
     """The asset days with the widest gap between their highest and lowest price."""
-    days = candles(tables.eth_sales(period), DAY).withColumn(
-        "intraday_max_change", F.col("high_price") - F.col("low_price")
-    )
+    sales = tables.eth_sales(period).select(time_bucket(DAY), *SALE_KEY, "asset_id", "total_price")
+    gap = F.max("total_price") - F.min("total_price")
+    days = sales.groupBy("asset_id", "bucket").agg(gap.alias("intraday_max_change"))
     order = [F.desc_nulls_first("intraday_max_change"), "asset_id", "bucket"]
     widest = top_k_found(days, limit, order, "asset_id", tables.asset_columns("url", nft="name"))
-    return widest.select(
-        "place", "bucket", "asset_id", "nft", "url", "open_price", "close_price", "intraday_max_change"
-    )
+    # Picking sales takes a sort, so it is left until only the winners' sales remain.
+    priced = join_leaders(widest, ["asset_id", "bucket"], sales).groupBy(*widest.columns).agg(*_open_and_close())
+    columns = ("place", "bucket", "asset_id", "nft", "url", "open_price", "close_price", "intraday_max_change")
+    return priced.select(*columns).orderBy("place").limit(limit)
 
 
 def exact_weekly_figures(tables: Tables) -> DataFrame:
@@ -137,6 +138,13 @@ def resales(tables: Tables) -> DataFrame:
     return resold.where(F.col("gain").isNotNull())
 
 
+def _open_and_close() -> list[Column]:
+    return [
+        first_sale("total_price")["total_price"].alias("open_price"),
+        last_sale("total_price")["total_price"].alias("close_price"),
+    ]
+
+
 def _dearest_first() -> list[Column | str]:
     return [F.desc_nulls_first("total_price"), *SALE_KEY]
 
@@ -147,4 +155,4 @@ def _dearest_sales(sales: DataFrame, limit: int, assets: DataFrame) -> DataFrame
 
 def _busiest_asset(sales: DataFrame, assets: DataFrame) -> DataFrame:
     """The asset with the most sales; no row if a null or unknown id has the most."""
-    return describe(most_frequent(sales, "asset_id", 1), "asset_id", assets).limit(1)
+    return join_leaders(most_frequent(sales, "asset_id", 1), "asset_id", assets).limit(1)

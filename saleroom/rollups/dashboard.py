@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from saleroom.functions.times import Period
 from saleroom.operators.joins import restrict
-from saleroom.operators.ranking import describe, top_k, top_k_found
+from saleroom.operators.ranking import join_leaders, top_k, top_k_found
 from saleroom.plans.catalog import with_profile
 from saleroom.rollups.definitions import DASHBOARD_DAILY, DASHBOARD_FIGURES, DASHBOARD_WEEKLY, figures
 from saleroom.rollups.readers import series_by_slug
@@ -74,8 +74,10 @@ def deliver_default_page(store: Store, start: date, end: date, folder: str) -> P
     picked = choices.orderBy("place").limit(2).select("place", "collection_id", "slug")
     days = daily.summaries(Period.days(start, end))
     panels = {
-        "profiles": _profiles(describe(picked, "collection_id", tables.collection_columns("name", "url", "details"))),
-        "comparison": describe(picked, "collection_id", days).select(
+        "profiles": _profiles(
+            join_leaders(picked, "collection_id", tables.collection_columns("name", "url", "details"))
+        ),
+        "comparison": join_leaders(picked, "collection_id", days).select(
             *figures("bucket", "place", "slug", *DASHBOARD_FIGURES)
         ),
         "dearest_items": dearest_items(tables, choices.where(F.col("place") == 1).select("collection_id"), end),

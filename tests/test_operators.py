@@ -92,6 +92,14 @@ def test_top_k_found_looks_beyond_its_shortlist(spark, no_broadcasts, first_foun
     assert [(row.place, row.id) for row in top.collect()] == [(place + 1, first_found + place) for place in range(3)]
 
 
+@pytest.mark.parametrize("first_found", [0, 4, 900])
+def test_contenders_include_each_groups_first_match(spark, no_broadcasts, first_found):
+    rows = spark.range(1000).withColumn("group", F.col("id") % 3)
+    found = ranking.contenders_found(rows, "group", ["id"], "id", spark.range(first_found, 2000))
+    firsts = found.groupBy("group").agg(F.min("id").alias("id"))
+    assert sorted(row.id for row in firsts.collect()) == [first_found, first_found + 1, first_found + 2]
+
+
 def test_top_k_refuses_a_list_too_long_to_broadcast(skewed):
     with pytest.raises(ValueError):
         ranking.top_k(skewed, ranking.MAX_PLACES + 1, ["number"])
