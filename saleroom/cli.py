@@ -42,6 +42,7 @@ Arguments = argparse.Namespace
 
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:
+    """Every public function of the four query modules, by name."""
     return {
         name: query
         for module in (report_queries, rollup_queries, ingest_queries, streaming_queries)

@@ -68,5 +68,6 @@ class OwnFolder(Location):
         self._files.delete(self._path, True)
 
     def remove_at_exit(self) -> None:
+        """Create the folder now, and have it removed when the application ends."""
         self.make_folder()
         self._files.deleteOnExit(self._path)

@@ -35,6 +35,7 @@ def dearest_sale(*carried: str) -> Column:
 
 
 def quantile_sketch(value: str) -> Column:
+    """A mergeable KLL sketch of the non-null values, a few kilobytes at most."""
     return F.kll_sketch_agg_double(value, QUANTILE_SKETCH_SIZE)
 
 
@@ -49,6 +50,7 @@ def sketch_quantile(sketch: Column | str, rank: float | Sequence[float]) -> Colu
 
 
 def distinct_sketch(value: str) -> Column:
+    """A mergeable HyperLogLog sketch of the distinct non-null values."""
     return F.hll_sketch_agg(value, DISTINCT_SKETCH_BITS)
 
 

@@ -14,6 +14,7 @@ def parse_document(text: Column, kind: str) -> Column:
 
 
 def is_json(text: Column) -> Column:
+    """Whether the text is exactly one JSON value, of any kind."""
     return F.size(_whole_documents(text, "string")) == 1
 
 

@@ -25,10 +25,12 @@ def has_form(text: Column, pattern: str) -> Column:
 
 
 def to_id(text: Column) -> Column:
+    """1 to 18 digits, as a bigint."""
     return _converted(text, ID, "bigint")
 
 
 def to_whole_quantity(text: Column) -> Column:
+    """1 to 38 digits, as a decimal. A fraction gives null rather than a whole number near it."""
     return _converted(text, "[0-9]{1,38}", "decimal(38,0)")
 
 

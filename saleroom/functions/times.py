@@ -59,6 +59,7 @@ def time_bucket(width: timedelta, time: Column | str = "time") -> Column:
 
 
 def utc_day(time: Column | str = "time") -> Column:
+    """The UTC date of the time, as a column named `day`."""
     days = F.floor(F.unix_seconds(time) / DAY.total_seconds())
     return F.date_from_unix_date(days.cast("int")).alias(DAY_COLUMN)
 
@@ -79,14 +80,17 @@ class Period:
 
     @classmethod
     def after(cls, moment: datetime) -> Period:
+        """Strictly after the moment, with no upper bound."""
         return cls(start=as_utc(moment) + TICK)
 
     @classmethod
     def past_months(cls, months: int, now: datetime) -> Period:
+        """Strictly after so many months before `now`, with no upper bound."""
         return cls.after(months_before(now, months))
 
     @classmethod
     def through(cls, moment: date | datetime) -> Period:
+        """Up to and including the moment."""
         return cls(end=as_utc(moment) + TICK)
 
     @classmethod
@@ -106,6 +110,7 @@ class Period:
         return (not self.start or as_utc(self.start) <= moment) and (not self.end or moment < as_utc(self.end))
 
     def holds(self, time: str) -> Column:
+        """Whether a time column lies in the period."""
         inside = F.lit(True)
         if self.start:
             inside &= F.col(time) >= instant(self.start)
@@ -114,6 +119,7 @@ class Period:
         return inside
 
     def touches(self, day: str) -> Column:
+        """Whether any instant of a date column lies in the period."""
         touched = F.lit(True)
         if self.start:
             touched &= F.col(day) >= utc_day(instant(self.start))

@@ -8,4 +8,5 @@ from importlib.resources import files
 
 
 def plain_sql(package: str, name: str) -> str:
+    """The text of the statement with this name in one of the packages."""
     return files(f"saleroom.{package}").joinpath("sql", f"{name}.sql").read_text()

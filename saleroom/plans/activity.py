@@ -36,6 +36,7 @@ def table_sizes(tables: Tables) -> DataFrame:
 
 
 def sales_per_symbol(tables: Tables) -> DataFrame:
+    """The number of sales in each currency, null included, most frequent first."""
     counts = tables.sales.groupBy("payment_symbol").agg(F.count("*").alias("sale_count"))
     return counts.orderBy(F.desc("sale_count"), F.asc_nulls_last("payment_symbol"))
 

@@ -40,6 +40,8 @@ class Market:
 
 @dataclass(frozen=True)
 class FairPrices:
+    """A fitted model: the market's line, and one row of terms per collection and per asset."""
+
     cutoff: datetime
     market: Market
     collections: DataFrame

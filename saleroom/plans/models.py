@@ -20,6 +20,7 @@ SEGMENTATION_ATTEMPTS = 5
 
 
 def priced_sales(tables: Tables, period: Period = ALL_TIME) -> DataFrame:
+    """The ETH sales whose price has a logarithm."""
     return tables.eth_sales(period).where((F.col("total_price") > 0) & (F.col("total_price") < math.inf))
 
 

@@ -84,12 +84,14 @@ class Rollup:
 
     @property
     def table(self) -> Table:
+        """The layout of the stored summaries."""
         keys = {key: SALES.columns[key] for key in self.keys}
         measures = {name: MEASURES[name].kind for name in self.measures}
         return Table(self.name, {"bucket": "timestamp"} | keys | measures, time="bucket", cluster_by=self.keys)
 
     @property
     def sale_columns(self) -> list[str]:
+        """The columns of the sales that the rollup reads."""
         measured = {column for name in self.measures for column in MEASURES[name].reads}
         return [name for name in SALES.columns if name in {"time", "payment_symbol", *self.keys, *measured}]
 
@@ -103,6 +105,7 @@ class Rollup:
         return counted.select(*self.sale_columns)
 
     def aggregates(self) -> list[Column]:
+        """The measures as aggregates over sale rows."""
         return [MEASURES[name].of_sales().alias(name) for name in self.measures]
 
     def summarise(self, sales: DataFrame) -> DataFrame:

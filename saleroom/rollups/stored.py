@@ -59,6 +59,7 @@ class StoredRollup:
         return self.buckets.exists()
 
     def progress(self) -> Progress:
+        """How far the last build or refresh got."""
         return self._progress(self.buckets.snapshot())
 
     def build(self, until: date | None = None) -> StoredRollup:

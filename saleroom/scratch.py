@@ -30,6 +30,7 @@ class Scratch:
         self._folder.remove()
 
     def new_path(self, label: str) -> str:
+        """A path inside the folder that has not been used yet."""
         return f"{self._folder.path}/{label}-{next(self._numbers)}"
 
     def keep(self, rows: DataFrame) -> DataFrame:

@@ -109,10 +109,12 @@ def flatten(parsed: DataFrame) -> DataFrame:
 
 
 def event_time() -> Column:
+    """A parsed event's time; null if it has no real one."""
     return forms.to_iso_time(_field("created_date"))
 
 
 def token_decimals() -> Column:
+    """The decimals of a parsed event's token, or the default if it names none."""
     return F.coalesce(forms.to_token_decimals(_field("payment_token.decimals")), F.lit(DEFAULT_DECIMALS))
 
 

@@ -43,6 +43,8 @@ class ServiceUnavailable(RuntimeError):
 
 @dataclass(frozen=True)
 class HttpService:
+    """The event service at a URL, called with the parameters as a query string."""
+
     url: str
     api_key: str | None = field(default=None, repr=False)
     timeout_seconds: float = 60.0

@@ -34,6 +34,7 @@ class Landing:
         return cls(spark, path, EVENT_PAGES, "json")
 
     def deliveries(self) -> list[str]:
+        """The names of the deliveries, oldest first."""
         return self._folder.names(f"{_PREFIX}*")
 
     def read(self, *deliveries: str) -> DataFrame:

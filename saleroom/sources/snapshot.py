@@ -64,6 +64,7 @@ class Snapshot(Tables):
         return self.read_parts(table, [part for part in parts if part.table == table.name])
 
     def parts(self, table: Table) -> list[Part]:
+        """The parts that make up the table in this version."""
         retired = self._retired()
         parts = (part for commit in self.commits for part in commit.appended + commit.rewritten)
         return [part for part in parts if part.table == table.name and part not in retired]

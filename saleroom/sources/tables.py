@@ -37,6 +37,7 @@ class Tables(ABC):
         return self.read(SALES)
 
     def eth_sales(self, period: Period = ALL_TIME) -> DataFrame:
+        """The period's sales whose symbol is exactly 'ETH'."""
         return during(self.sales, period).where(F.col("payment_symbol") == ETH)
 
     def asset_columns(self, *names: str, **renamed: str) -> DataFrame:
@@ -52,6 +53,7 @@ class Tables(ABC):
         return _keyed(self.accounts, key, (), renamed)
 
     def collection_ids(self, *slugs: str) -> DataFrame:
+        """The ids of the collections with these slugs."""
         return self.collections.where(F.col("slug").isin(*slugs)).select("id")
 
 

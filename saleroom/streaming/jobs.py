@@ -123,6 +123,7 @@ def latest_prices(snapshot: Snapshot) -> DataFrame:
 
 
 def closed_buckets_table(rollup: Rollup) -> Table:
+    """The table that `bucket_closing` writes."""
     return Table(f"closed_{rollup.name}", rollup.table.columns)
 
 

@@ -56,4 +56,5 @@ class LiveRollup:
         self._summaries.upsert(batch, self.rollup.summarise(unseen))
 
     def read(self, snapshot: Snapshot) -> DataFrame:
+        """The figures over all the sales taken in so far."""
         return self.rollup.finish(self._summaries.read(snapshot))
