@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from saleroom import sql_access
 from saleroom.functions.times import DAY, TICK, as_utc
+from saleroom.housekeeping import retired_folders
 from saleroom.ingest import csv_import, owners, pages, sales
 from saleroom.ingest import queries as ingest_queries
 from saleroom.plans import queries as report_queries
@@ -137,10 +138,8 @@ def compact(spark: SparkSession, args: Arguments) -> None:
 
 def retired(spark: SparkSession, args: Arguments) -> None:
     """List the folders that only earlier versions use. The library itself never deletes them."""
-    store = _existing_store(spark, args)
-    for each in (store, *(StoredRollup(store, rollup).buckets for rollup in STORED_ROLLUPS)):
-        for path in each.snapshot().retired_paths():
-            print(path)
+    for path in retired_folders(_existing_store(spark, args)):
+        print(path)
 
 
 def query(spark: SparkSession, args: Arguments) -> None:

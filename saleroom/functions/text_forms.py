@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from saleroom.functions.times import on_calendar
+
 _DATE = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _CLOCK = r"[0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?"
 
@@ -44,7 +46,7 @@ def to_iso_time(text: Column) -> Column:
     local = f"{_DATE}T{_CLOCK}"
     without_zone = F.concat(text, F.lit("Z")).try_cast("timestamp")
     with_zone = _converted(text, local + "(?:Z|[+-][0-9]{2}:[0-9]{2})", "timestamp")
-    return F.when(has_form(text, local), without_zone).otherwise(with_zone)
+    return F.when(has_form(text, local), without_zone).when(on_calendar(with_zone), with_zone)
 
 
 def _converted(text: Column, pattern: str, kind: str) -> Column:

@@ -64,6 +64,11 @@ def utc_day(time: Column | str = "time") -> Column:
     return F.date_from_unix_date(days.cast("int")).alias(DAY_COLUMN)
 
 
+def on_calendar(time: Column) -> Column:
+    """Whether a time lies in the UTC years 1 to 9999, the only ones whose days can be named."""
+    return time.between(instant(datetime.min), instant(datetime.max))
+
+
 def shifted(time: Column | str, by: timedelta) -> Column:
     return F.timestamp_micros(F.unix_micros(time) + by // TICK)
 

@@ -1,0 +1,21 @@
+"""Finding the folders of a store that are no longer needed. Deleting them is left to its owner."""
+
+from __future__ import annotations
+
+from saleroom.rollups.definitions import ROLLUPS, STORED_ROLLUPS
+from saleroom.rollups.stored import StoredRollup
+from saleroom.sources.store import Store
+
+
+def retired_folders(store: Store) -> list[str]:
+    """The folders that only readers of earlier versions use.
+
+    Rollups learn of new sales from the folders that brought them, so those are held back until
+    every stored and live rollup has passed them.
+    """
+    snapshot = store.snapshot()
+    built = [stored for rollup in STORED_ROLLUPS if (stored := StoredRollup(store, rollup)).is_built()]
+    positions = [stored.progress().version for stored in built]
+    positions += filter(None, (snapshot.last_appended(rollup.table) for rollup in ROLLUPS.values()))
+    folders = snapshot.retired_paths(unless_added_since=min(positions, default=snapshot.version))
+    return folders + [path for stored in built for path in stored.buckets.snapshot().retired_paths()]

@@ -76,7 +76,7 @@ def _import(batch: Batch, records: DataFrame, strict: bool) -> None:
     side_by_side(
         batch.spark,
         partial(batch.append, CSV_QUARANTINE, refused_records.select(*CSV_QUARANTINE.columns)),
-        *(partial(batch.append, table, rows.select(*table.columns, "record_id")) for table, rows in sound.items()),
+        *(partial(batch.append, table, rows.drop("status", "record_text")) for table, rows in sound.items()),
     )
 
 

@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from saleroom.functions.times import days_of, on_days
-from saleroom.operators.inserts import first_per_key
+from saleroom.operators.inserts import first_per_key, requiring
 from saleroom.operators.joins import fits_broadcast, join_dimensions, narrowed
-from saleroom.schemas import SALE_KEY, SALE_ROLES, SALES
+from saleroom.schemas import SALE_KEY, SALE_ROLES, SALES, Table
 from saleroom.sources.store import Batch, Store
 from saleroom.sources.tables import Tables
 
@@ -23,21 +23,19 @@ def new_sales(feed: DataFrame, stored: DataFrame) -> DataFrame:
     return first_arrivals(feed).join(stored.select(*SALE_KEY), list(SALE_KEY), "left_anti")
 
 
-def insert_sales(batch: Batch, offered: DataFrame) -> DataFrame:
+def insert_sales(batch: Batch, offered: DataFrame, table: Table = SALES) -> DataFrame:
     """Append those of the offered sales, one per (id, time), that are not stored; return them.
 
     A large sales table is searched only on the days of the offer. Unless the offer is large too,
     its keys go to the stored rows, which are then never shuffled.
     """
-    has_key = F.col("id").isNotNull() & F.col("time").isNotNull()
-    offered = offered.where(F.assert_true(has_key, "a sale needs an id and a time").isNull())
-    stored = batch.before.sales
+    offered, stored = requiring(offered, SALE_KEY), batch.before.read(table)
     if not fits_broadcast(stored.select(*SALE_KEY)):
         offered = batch.scratch.keep(offered)
         same_days = on_days(stored, days_of(offered))
         stored = narrowed(same_days.select(*SALE_KEY), offered.select(*SALE_KEY), batch.scratch)
     absent = offered.join(stored.select(*SALE_KEY), list(SALE_KEY), "left_anti")
-    return batch.append(SALES, absent.sortWithinPartitions("time"))
+    return batch.append(table, absent.sortWithinPartitions("time"))
 
 
 def merge_feed(store: Store, feed: DataFrame) -> int:

@@ -31,11 +31,11 @@ class HotKeys:
     def __bool__(self) -> bool:
         return bool(self.pieces)
 
-    def holds(self, *key: str) -> Column:
+    def holds(self, *key: Column | str) -> Column:
         """Whether a row's key is hot."""
         return F.xxhash64(*key).isin(list(self.pieces))
 
-    def piece_count(self, *key: str) -> Column:
+    def piece_count(self, *key: Column | str) -> Column:
         """The number of pieces for a row's key; 1 unless it is hot."""
         by_hash = F.create_map(*map(F.lit, chain.from_iterable(self.pieces.items())))
         return F.when(self.holds(*key), by_hash[F.xxhash64(*key)]).otherwise(1)

@@ -17,6 +17,13 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
     return rows.groupBy(*key).agg(first).select(*key, "_first.*").select(*rows.columns)
 
 
+def requiring(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The same rows, but computing them fails on a null in one of the columns."""
+    for name in columns:
+        rows = rows.where(F.assert_true(F.col(name).isNotNull(), f"a row has no {name}").isNull())
+    return rows
+
+
 def with_new_ids(rows: DataFrame, key: str, stored: DataFrame) -> DataFrame:
     """Add `id`: distinct for each value of the unique key, and above every stored id.
 

@@ -75,7 +75,8 @@ def join_groups(left: DataFrame, right: DataFrame, key: Sequence[str], how: str
 def _salted_join(
     facts: DataFrame, dimension: DataFrame, column: str, hot: HotKeys, spread_by: Sequence[str], how: str
 ) -> DataFrame:
-    pieces = hot.piece_count(column)
-    salted = facts.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), pieces).cast("int"))
+    salted = facts.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), hot.piece_count(column)).cast("int"))
+    # Hashes depend on the type, so the dimension's key is looked up under that of the facts.
+    pieces = hot.piece_count(F.col(column).try_cast(dict(facts.dtypes)[column]))
     copied = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
     return salted.join(copied, [column, "_salt"], how).drop("_salt")

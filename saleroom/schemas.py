@@ -108,6 +108,10 @@ SALES = Table(
 # In load order: a table refers only to those before it.
 STORED_TABLES = (ACCOUNTS, COLLECTIONS, ASSETS, SALES)
 
-SALE_FEED = Table("sale_feed", {"arrival_id": "bigint", "arrived_at": "timestamp", **SALES.columns})
-EVENT_PAGES = Table("event_pages", {"page_id": "bigint", "body": "string"})
+SALE_FEED = Table(
+    "sale_feed",
+    {"arrival_id": "bigint", "arrived_at": "timestamp", **SALES.columns},
+    required=("arrival_id", "arrived_at", *SALE_KEY),
+)
+EVENT_PAGES = Table("event_pages", {"page_id": "bigint", "body": "string"}, required=("page_id",))
 CSV_RECORDS = Table("csv_records", {"record_id": "bigint", "file_name": "string", "record_text": "string"})

@@ -1,16 +1,23 @@
 """Cutting CSV files into records in parallel, although fields may hold line breaks.
 
-A line continues the record before it if an odd number of quotes precedes it in its file. That
-number is a running sum within each file split, plus the totals of the earlier splits.
+A line continues the record before it if it starts inside a quoted field. Each line is tried both
+ways. Most end up the same either way and so settle the matter; the others keep the state or flip
+it. The state at any line therefore follows from the last settling line and the flips since, which
+are running totals within a file split plus one row for each earlier split. A wrongly quoted line
+ends its record, so it spoils no later one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from saleroom.functions.text_forms import has_form
 from saleroom.scratch import Scratch
-from saleroom.sources.csv_records import SAMPLE_FILES
+from saleroom.sources.csv_records import ANY_FIELD, INSIDE_QUOTES, SAMPLE_FILES
+
+# A quote that is never closed would make the rest of a file one record. That fails the read.
+MAX_RECORD_LINES = 1_000_000
 
 _SPLIT = ["file_name", "split"]
 
@@ -18,13 +25,14 @@ _SPLIT = ["file_name", "split"]
 def read_sample_files(folder: str, scratch: Scratch) -> DataFrame:
     """The records of the sample files in a folder. Within a file, `record_id` grows with position."""
     lines = scratch.keep(_with_record_starts(scratch.keep(_lines(folder, scratch))))
-
     last_starts = lines.groupBy(*_SPLIT).agg(F.max("start").alias("start"))
-    earlier_splits = Window.partitionBy("file_name").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
-    left_open = last_starts.select(*_SPLIT, F.max("start").over(earlier_splits).alias("open_start"))
+    left_open = last_starts.select(*_SPLIT, F.max("start").over(_earlier_splits()).alias("open_start"))
+    placed = lines.join(left_open, _SPLIT).withColumn("first_line", F.coalesce("start", "open_start"))
+
+    complaint = F.format_string("%s: the quote in line %d is not closed", "file_name", "first_line")
     records = (
-        lines.join(left_open, _SPLIT)
-        .groupBy("file_name", F.coalesce("start", "open_start").alias("first_line"))
+        placed.where(F.assert_true(F.col("line_no") - F.col("first_line") < MAX_RECORD_LINES, complaint).isNull())
+        .groupBy("file_name", "first_line")
         .agg(F.sort_array(F.collect_list(F.struct("line_no", "value"))).alias("lines"))
     )
     file_no = F.array_position(F.lit(list(SAMPLE_FILES.values())), F.col("file_name"))
@@ -36,30 +44,51 @@ def read_sample_files(folder: str, scratch: Scratch) -> DataFrame:
 
 
 def _lines(folder: str, scratch: Scratch) -> DataFrame:
-    """Each line with its split, its place in the split and its number of quotes."""
+    """Each line with its `place` in its split, and the split's running `flips` and `base`.
+
+    A line ends inside quotes if flips + base is odd. `base` is null until some line settles it.
+    """
+    left_open = f'(?:{ANY_FIELD},)*+"{INSIDE_QUOTES}'
     paths = [f"{folder}/{name}" for name in SAMPLE_FILES.values()]
-    return scratch.spark.read.text(paths, lineSep="\n").select(
+    tried = scratch.spark.read.text(paths, lineSep="\n").select(
         F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("place"),
-        (F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))).alias("quotes"),
+        has_form(F.col("value"), left_open).alias("opens"),
+        has_form(F.col("value"), f'{INSIDE_QUOTES}(?:",{left_open})?').alias("stays_open"),
         "value",
     )
+    opens, stays_open, so_far = F.col("opens"), F.col("stays_open"), _lines_so_far()
+    counted = tried.withColumn("flips", F.count_if(opens & ~stays_open).over(so_far))
+    base = F.last(F.when(opens == stays_open, opens.cast("int") + F.col("flips")), ignorenulls=True).over(so_far)
+    return counted.select(*_SPLIT, F.row_number().over(so_far).alias("place"), "flips", base.alias("base"), "value")
 
 
 def _with_record_starts(lines: DataFrame) -> DataFrame:
     """Add `line_no`, and as `start` that of the record's first line if it lies in the same split."""
-    splits = lines.groupBy(*_SPLIT).agg(F.sum("quotes").alias("quotes"), F.count("*").alias("lines"))
-    through_split = Window.partitionBy("file_name").orderBy("split")
-    earlier = splits.select(
-        *_SPLIT,
-        (F.sum("quotes").over(through_split) - F.col("quotes")).alias("earlier_quotes"),
-        (F.sum("lines").over(through_split) - F.col("lines")).alias("earlier_lines"),
+    splits = lines.groupBy(*_SPLIT).agg(
+        F.count("*").alias("lines"), F.max("flips").alias("flips"), F.max_by("base", "place").alias("base")
+    )
+    splits = splits.withColumns(
+        {f"earlier_{name}": F.zeroifnull(F.sum(name).over(_earlier_splits())) for name in ("lines", "flips")}
     )
-    through_line = Window.partitionBy(*_SPLIT).orderBy("place")
-    quotes_before = F.col("earlier_quotes") + F.sum("quotes").over(through_line) - F.col("quotes")
-    numbered = lines.join(earlier, _SPLIT).withColumns(
-        {"line_no": F.col("earlier_lines") + F.row_number().over(through_line), "opens": quotes_before % 2 == 0}
+    last_base = F.last(F.col("base") + F.col("earlier_flips"), ignorenulls=True).over(_earlier_splits())
+    entries = splits.select(*_SPLIT, "earlier_lines", (F.zeroifnull(last_base) + F.col("earlier_flips")).alias("entry"))
+
+    state_after = F.col("flips") + F.coalesce("base", "entry")
+    numbered = lines.join(entries, _SPLIT).withColumns(
+        {
+            "line_no": F.col("earlier_lines") + F.col("place"),
+            "is_first": F.coalesce(F.lag(state_after).over(_lines_so_far()), "entry") % 2 == 0,
+        }
     )
-    start = F.max(F.when(F.col("opens"), F.col("line_no"))).over(through_line)
+    start = F.max(F.when(F.col("is_first"), F.col("line_no"))).over(_lines_so_far())
     return numbered.select(*_SPLIT, "line_no", start.alias("start"), "value")
+
+
+def _lines_so_far() -> WindowSpec:
+    return Window.partitionBy(*_SPLIT).orderBy("place")
+
+
+def _earlier_splits() -> WindowSpec:
+    return Window.partitionBy("file_name").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)

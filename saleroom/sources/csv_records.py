@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from saleroom.functions import text_forms as forms
 from saleroom.functions.json_text import is_json
+from saleroom.functions.times import on_calendar
 from saleroom.schemas import ACCOUNTS, ASSETS, AUCTION_TYPES, COLLECTIONS, SALES, Table
 
 # The file of a sample that holds each table.
@@ -26,8 +27,9 @@ SAMPLE_FILES = {
 HEADER, MALFORMED, WELL_FORMED = "header", "malformed", "well-formed"
 
 # Possessive quantifiers keep these matches linear and off the stack for fields of any length.
-_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
-_BARE = r'[^",\r\n]++'
+INSIDE_QUOTES = '[^"]*+(?:""[^"]*+)*+'
+_GIVEN_FIELD = rf'"{INSIDE_QUOTES}"|[^",\r\n]++'
+ANY_FIELD = f"(?:{_GIVEN_FIELD}|)"
 
 # What a field must look like, by its column's name or else its type. Any other field is free text.
 _FORMS = {
@@ -50,17 +52,19 @@ def parse_records(records: DataFrame, table: Table) -> DataFrame:
     """
     text = F.col("record_text")
     in_form = forms.has_form(text, ",".join(_field_pattern(table, name) for name in table.columns))
-    fields = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(rf"\G({_QUOTED}|{_BARE}|),"))
+    fields = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(rf"\G({ANY_FIELD}),"))
     cut = records.where(F.col("file_name") == SAMPLE_FILES[table]).withColumn("fields", F.when(in_form, fields))
 
     values, is_well_formed = {}, F.col("fields").isNotNull()
     for index, (name, kind) in enumerate(table.columns.items()):
         field = F.get("fields", index)
         content = _unquoted(field)
-        values[name] = forms.to_whole_quantity(content) if name == "quantity" else content.try_cast(kind)
+        values[name] = content.try_cast(kind)
+        if name == "quantity":
+            values |= {name: forms.to_whole_quantity(content), "quantity_text": content}
         # A pattern cannot tell whether a date is real or a text is JSON.
-        if kind == "timestamp":
-            is_well_formed &= (field == "") | F.col(name).isNotNull()
+        elif kind == "timestamp":
+            is_well_formed &= (field == "") | on_calendar(F.col(name))
         elif name == "details":
             is_well_formed &= (field == "") | is_json(F.col(name))
 
@@ -71,7 +75,7 @@ def parse_records(records: DataFrame, table: Table) -> DataFrame:
 
 def _field_pattern(table: Table, name: str) -> str:
     form = _FORMS.get(name) or _FORMS.get(table.columns[name])
-    given = f'(?:{form})|"(?:{form})"' if form else f"{_QUOTED}|{_BARE}"
+    given = f'(?:{form})|"(?:{form})"' if form else _GIVEN_FIELD
     return f"(?:{given})" if name in table.required else f"(?:{given})?"
 
 

@@ -68,9 +68,12 @@ _ASSET_OBJECTS = dict.fromkeys(("collection", "owner"), _TEXT)
 
 def read_reply_files(spark: SparkSession, folder: str) -> DataFrame:
     """Pages saved one to a file, such as `reply-17.json`; the number in the name is the `page_id`."""
-    replies = spark.read.text(folder, wholetext=True, pathGlobFilter="*[0-9].json", recursiveFileLookup=True)
-    number = F.regexp_extract("_metadata.file_name", r"([0-9]+)\.json$", 1)
-    return replies.select(number.cast("bigint").alias("page_id"), F.col("value").alias("body"))
+    numbered = {"pathGlobFilter": "*[0-9].json", "recursiveFileLookup": True}
+    page_id = F.regexp_extract("_metadata.file_name", r"([0-9]+)\.json$", 1).cast("bigint").alias("page_id")
+    uses = spark.read.load(folder, "binaryFile", **numbered).groupBy(page_id).count()
+    if clash := uses.where(F.col("count") > 1).first():
+        raise ValueError(f"several files in {folder} have the page number {clash.page_id}")
+    return spark.read.text(folder, wholetext=True, **numbered).select(page_id, F.col("value").alias("body"))
 
 
 def parse_pages(pages: DataFrame, drop_copies: bool = False) -> DataFrame:

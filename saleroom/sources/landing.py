@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saleroom.files import Location, OwnFolder
+from saleroom.operators.inserts import requiring
 from saleroom.schemas import EVENT_PAGES, Table
 
 _PREFIX = "delivery-"
@@ -53,10 +54,13 @@ class Landing:
         return list(self.deliver_in_turns(rows, F.lit(0) if turn is None else turn))
 
     def deliver_in_turns(self, rows: DataFrame, turn: Column) -> Iterator[str]:
-        """Write the rows once, then land them by ascending integer `turn`, one delivery per step."""
+        """Write the rows once, then land them by ascending integer `turn`, one delivery per step.
+
+        Rows that lack a required column are refused here, before they can block a stream.
+        """
         incoming = OwnFolder(self.spark, self.path, "_incoming-")
         try:
-            numbered = rows.select(*self._table.columns, turn.alias("turn"))
+            numbered = requiring(rows, self._table.required).select(*self._table.columns, turn.alias("turn"))
             numbered.write.partitionBy("turn").format(self._format).save(incoming.path)
             for part in sorted(incoming.names("turn=*"), key=lambda name: int(name.partition("=")[2])):
                 name = self._next_name()

@@ -103,9 +103,10 @@ class Snapshot(Tables):
         """What the batch with this key reported, or None if it has not been committed."""
         return next((commit.outcome for commit in self.commits if commit.key == key), None)
 
-    def retired_paths(self) -> list[str]:
-        """The store's own folders that only earlier versions use."""
-        return sorted(self._own_paths(self._retired()))
+    def retired_paths(self, unless_added_since: int | None = None) -> list[str]:
+        """The store's own folders that only earlier versions use, less those that `added` still needs."""
+        recent = [] if unless_added_since is None else self.commits[unless_added_since:]
+        return sorted(self._own_paths(self._retired() - {part for commit in recent for part in commit.appended}))
 
     def _retired(self) -> set[Part]:
         return {part for commit in self.commits for part in commit.retired}

@@ -7,6 +7,7 @@ bounded: by the number of assets, or by the days that are still open.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import timedelta
 from functools import partial
 
@@ -19,7 +20,7 @@ from saleroom.ingest.pages import ingest_pages
 from saleroom.ingest.sales import first_arrivals, insert_sales
 from saleroom.rollups.definitions import Rollup
 from saleroom.rollups.lateness import arrived_late
-from saleroom.schemas import ETH, SALE_FEED, Table
+from saleroom.schemas import ETH, SALE_FEED, SALES, Table
 from saleroom.sources.snapshot import Snapshot
 from saleroom.sources.store import Batch
 from saleroom.streaming.live import LiveRollup, LiveTable
@@ -37,6 +38,8 @@ def _newest_prices(rows: DataFrame) -> DataFrame:
 
 
 LATE_SALES = Table("late_sales", SALE_FEED.columns)
+# The late-sale job's own memory of the feed, so that other writers of sales do not affect it.
+TOTALLED_SALES = replace(SALES, name="totalled_sales")
 
 ON_TIME_TOTALS = LiveTable(
     Table(
@@ -63,7 +66,7 @@ LATEST_PRICES = LiveTable(
 
 def page_ingest(strict: bool = False) -> StreamJob:
     """Load a stream of event pages into the four tables."""
-    return StreamJob("page-ingest", partial(ingest_pages, strict=strict))
+    return StreamJob("page-ingest", partial(ingest_pages, strict=strict), skips_known_rows=True)
 
 
 def feed_ingest(*rollups: LiveRollup) -> StreamJob:
@@ -72,9 +75,9 @@ def feed_ingest(*rollups: LiveRollup) -> StreamJob:
     def step(batch: Batch, feed: DataFrame) -> None:
         inserted = insert_sales(batch, first_arrivals(feed))
         for live in rollups:
-            live.absorb(batch, inserted)
+            live.follow_store(batch, inserted)
 
-    return StreamJob("feed-ingest", step)
+    return StreamJob("feed-ingest", step, skips_known_rows=True)
 
 
 def rollup_of_sales(live: LiveRollup) -> StreamJob:
@@ -85,11 +88,11 @@ def rollup_of_sales(live: LiveRollup) -> StreamJob:
 def late_sale_diversion(closes_after: timedelta = DAY) -> StreamJob:
     """Total each collection day's ETH sales until `closes_after` its end, and divert later arrivals.
 
-    Lateness is judged by a row's own `arrived_at`, so it does not depend on how batches fall.
+    Lateness goes by a row's own `arrived_at`, so it does not depend on how batches fall.
     """
 
     def step(batch: Batch, feed: DataFrame) -> None:
-        sales = insert_sales(batch, first_arrivals(feed)).where(F.col("payment_symbol") == ETH)
+        sales = insert_sales(batch, first_arrivals(feed), TOTALLED_SALES).where(F.col("payment_symbol") == ETH)
         late = arrived_late(DAY + closes_after)
         batch.append(LATE_SALES, sales.where(late))
         totals = sales.groupBy(time_bucket(DAY), "collection_id").agg(
@@ -99,7 +102,7 @@ def late_sale_diversion(closes_after: timedelta = DAY) -> StreamJob:
         )
         ON_TIME_TOTALS.upsert(batch, totals)
 
-    return StreamJob("late-sales", step)
+    return StreamJob("late-sales", step, skips_known_rows=True)
 
 
 def latest_price_tracking() -> StreamJob:

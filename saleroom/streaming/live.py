@@ -41,19 +41,24 @@ class LiveTable:
 
 
 class LiveRollup:
-    """A rollup that takes in each sale once, in the same commit that accepts the sale."""
+    """A rollup that takes in each sale once, in the same commit that accepts the sale.
+
+    It either absorbs a stream of its own or follows the store's sales table, never both.
+    """
 
     def __init__(self, rollup: Rollup, fold_after: int = FOLD_AFTER_BATCHES):
         self.rollup = rollup
         self._summaries = LiveTable(rollup.table, rollup.merge, fold_after)
 
-    def absorb(self, batch: Batch, sales: DataFrame | None = None) -> None:
-        """Take in the batch's sales, and any of the store's that the rollup has not seen yet."""
+    def absorb(self, batch: Batch, sales: DataFrame) -> None:
+        """Take in sales that the rollup has not seen."""
+        self._summaries.upsert(batch, self.rollup.summarise(sales))
+
+    def follow_store(self, batch: Batch, inserted: DataFrame | None = None) -> None:
+        """Take in the sales that the batch inserted, and any that other writers stored before it."""
         seen = batch.before.last_appended(self.rollup.table)
         unseen = self.rollup.relevant(batch.before.sales if seen is None else batch.before.added(SALES, since=seen))
-        if sales is not None:
-            unseen = unseen.unionByName(self.rollup.relevant(sales))
-        self._summaries.upsert(batch, self.rollup.summarise(unseen))
+        self.absorb(batch, unseen if inserted is None else unseen.unionByName(self.rollup.relevant(inserted)))
 
     def read(self, snapshot: Snapshot) -> DataFrame:
         """The figures over all the sales taken in so far."""

@@ -34,7 +34,7 @@ def stream_ingest_restart(spark: SparkSession, data_dir: str, batches: int = BAT
 def stream_collections_daily(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """The daily collection rollup of the stored sales, kept current under the feed."""
     store, live = Store.temporary(spark, data_dir), LiveRollup(COLLECTIONS_DAILY)
-    store.commit(live.absorb)
+    store.commit(live.follow_store)
     _replay_feed(jobs.feed_ingest(live), store, data_dir, batches)
     return live.read(store.snapshot())
 

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from saleroom.files import Location
 from saleroom.session import settings
 from saleroom.sources.landing import Landing
 from saleroom.sources.store import Batch, Store
@@ -27,8 +28,8 @@ class StreamJob:
     """A streaming `plan`, and the `step` that applies each of its micro-batches to a store.
 
     Spark repeats a micro-batch that failed before its success was noted. Each is committed under
-    the job's name and its number, so the store recognises a repeat. The stream's checkpoint lies
-    inside the store, so the two cannot drift apart.
+    the id of its checkpoint and its number, so the store recognises a repeat. If the checkpoint is
+    lost, the whole source is read again, which only a job that `skips_known_rows` is allowed.
     """
 
     name: str
@@ -36,12 +37,17 @@ class StreamJob:
     plan: Callable[[DataFrame], DataFrame] = lambda source: source
     output_mode: str = "append"
     stateful: bool = False
+    skips_known_rows: bool = False
 
     def start(self, store: Store, source: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume. With `every`, such as "1 minute", keep polling; else stop when caught up."""
+        checkpoint, prefix = Location(store.spark, f"{store.root}/streams/{self.name}"), f"stream {self.name} "
+        has_run = any((commit.key or "").startswith(prefix) for commit in store.snapshot().commits)
+        if has_run and not self.skips_known_rows and not (checkpoint / "metadata").exists():
+            raise FileNotFoundError(f"without its checkpoint {checkpoint.path}, the job would count rows twice")
 
         def commit(rows: DataFrame, batch_id: int) -> None:
-            key = f"stream {self.name} {batch_id}"
+            key = f"{prefix}{store.spark.sparkContext.getLocalProperty('sql.streaming.queryId')} {batch_id}"
             if self.stateful and store.snapshot().outcome(key) is not None:
                 # The store has this batch already, but Spark's state only advances if it is computed.
                 rows.write.format("noop").mode("append").save()
@@ -51,7 +57,7 @@ class StreamJob:
             self.plan(source)
             .writeStream.outputMode(self.output_mode)
             .foreachBatch(commit)
-            .option("checkpointLocation", f"{store.root}/streams/{self.name}")
+            .option("checkpointLocation", checkpoint.path)
         )
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         one_store_per_core = {"spark.sql.shuffle.partitions": store.spark.sparkContext.defaultParallelism}

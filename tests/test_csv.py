@@ -1,15 +1,20 @@
 """CSV files and their import. The records are made up, some corrupted on purpose."""
 
+import random
+
 import pytest
 
 from saleroom.ingest.csv_import import CSV_QUARANTINE, RefusedFile, import_sample
-from saleroom.schemas import ACCOUNTS, CSV_RECORDS
+from saleroom.schemas import ACCOUNTS, CSV_RECORDS, SALES
 from saleroom.session import settings
 from saleroom.sources.csv_files import read_sample_files
 from saleroom.sources.csv_records import SAMPLE_FILES, header_of
 from tests.support import made_up, one_by_one
 from tests.support.compare import assert_same
 
+# Wrongly quoted records, and right ones with lines that read differently inside and outside quotes.
+TRICKY_RECORDS = ['2,12" fan', '3,"a"b,4', "", "5,plain", '"\n"', '6,"a\n,"', '7,"a\n""\nb","\n\nc",8', '"",""']
+
 
 @pytest.fixture(scope="module")
 def tables():
@@ -18,10 +23,11 @@ def tables():
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_records_come_back_whole_from_files_read_in_many_splits(spark, scratch, tables, tmp_path, line_end):
-    expected = []
+    draw, expected = random.Random(4), []
     for table, file_name in SAMPLE_FILES.items():
         rows = [*tables[table][:60], {"id": 1, "name": 'a "field"\n\nover several splits' * 400}, {"id": 2}]
         texts = [header_of(table), *(made_up.csv_record(table, row) for row in rows)]
+        texts += draw.choices(TRICKY_RECORDS, k=1500)
         (tmp_path / file_name).write_bytes("".join(text + line_end for text in texts).encode())
         expected += [(file_name, text) for text in texts]
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 3000}):
@@ -30,6 +36,14 @@ def test_records_come_back_whole_from_files_read_in_many_splits(spark, scratch,
     assert len({record.record_id for record in records}) == len(records)
 
 
+def test_a_quote_that_is_never_closed_fails_the_read(scratch, tmp_path, monkeypatch):
+    monkeypatch.setattr("saleroom.sources.csv_files.MAX_RECORD_LINES", 10)
+    for file_name in SAMPLE_FILES.values():
+        (tmp_path / file_name).write_text('1,a\n2,"b\n' + "3,c\n" * 20)
+    with pytest.raises(Exception, match="the quote in line 2 is not closed"):
+        read_sample_files(str(tmp_path), scratch).collect()
+
+
 def test_import_writes_the_loaded_rows_and_quarantines_the_refused_ones(spark, store, tables):
     import_sample(store, made_up.frame(spark, CSV_RECORDS, tables[CSV_RECORDS]))
     checked, imported = one_by_one.import_records(tables[CSV_RECORDS]), store.snapshot()
@@ -38,6 +52,7 @@ def test_import_writes_the_loaded_rows_and_quarantines_the_refused_ones(spark, s
             record["row"] for record in checked if (record["file_name"], record["status"]) == (file_name, "loaded")
         ]
         assert_same(imported.read(table), loaded)
+    assert imported.read(SALES.plus(quantity_text="string")).where("quantity_text = '1.5'").count() == 1
     refused = [record for record in checked if record["status"] not in ("loaded", "header")]
     assert {record["status"] for record in refused} == {"malformed", "duplicate", "orphan"}
     assert_same(

@@ -97,7 +97,8 @@ def test_ids_are_plain_digits(spark):
 def test_iso_times_must_be_real(spark):
     good = ["2021-10-02T03:00:00", "2021-10-02T03:00:00.000Z", "2021-10-01T23:30:00-03:30"]
     bad = ["2021-02-29T00:00:00", "2021-10-02T24:00:00", "2021-10-02 03:00:00", "2021-10-02", "2021-10-02T03:00:00 "]
-    assert values(spark, good + bad, "string", text_forms.to_iso_time) == [utc(2021, 10, 2, 3)] * 3 + [None] * 5
+    bad += ["9999-12-31T23:00:00-05:00", "0001-01-01T00:00:00+01:00"]
+    assert values(spark, good + bad, "string", text_forms.to_iso_time) == [utc(2021, 10, 2, 3)] * 3 + [None] * 7
 
 
 def test_json_must_be_one_whole_value(spark):

@@ -115,6 +115,9 @@ def test_saved_replies_are_read_whole_under_their_number(spark, tmp_path):
     (tmp_path / "reply-0017.json").write_text(body)
     (tmp_path / "notes.txt").write_text("not a page")
     assert rows_of(read_reply_files(spark, str(tmp_path))) == [{"page_id": 17, "body": body}]
+    (tmp_path / "other-17.json").write_text("{}")
+    with pytest.raises(ValueError, match="page number 17"):
+        read_reply_files(spark, str(tmp_path))
 
 
 def test_merging_a_feed_twice_adds_its_first_arrivals_once(spark, store):
@@ -131,7 +134,7 @@ def test_merging_a_feed_twice_adds_its_first_arrivals_once(spark, store):
 
 @pytest.mark.parametrize("keyless", [sale(None, utc(2021, 10, 2)), sale(1, None)])
 def test_a_feed_with_a_sale_that_has_no_key_is_refused(spark, store, keyless):
-    with pytest.raises(Exception, match="a sale needs an id and a time"):
+    with pytest.raises(Exception, match="a row has no (id|time)"):
         merge_feed(store, frame(spark, SALE_FEED, [{"arrival_id": 1} | keyless]))
     assert not store.exists()
 

@@ -50,6 +50,11 @@ def test_salted_join_equals_plain_join(spark, skewed, no_broadcasts, how):
     assert_same(joins.join_dimensions(skewed, {"key": names}, ["number"], how), rows_of(skewed.join(names, "key", how)))
 
 
+def test_salted_join_matches_keys_of_different_widths(spark, no_broadcasts):
+    facts = spark.range(20_000).withColumn("key", (F.col("id") % 2).cast("int"))
+    assert joins.join_dimensions(facts, {"key": spark.range(2).toDF("key")}, ["id"], "inner").count() == 20_000
+
+
 def test_salted_join_gives_no_task_a_whole_hot_key(spark, skewed, no_broadcasts):
     names = spark.range(500).select(F.col("id").alias("key"), F.hex("id").alias("name"))
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
