@@ -36,11 +36,9 @@ def read_sample_files(folder: str, scratch: Scratch) -> DataFrame:
         .agg(F.sort_array(F.collect_list(F.struct("line_no", "value"))).alias("lines"))
     )
     file_no = F.array_position(F.lit(list(SAMPLE_FILES.values())), F.col("file_name"))
-    return records.select(
-        ((F.col("first_line") - 1) * len(SAMPLE_FILES) + file_no).alias("record_id"),
-        "file_name",
-        F.regexp_replace(F.array_join("lines.value", "\n"), r"\r\z", "").alias("record_text"),
-    )
+    record_id = (F.col("first_line") - 1) * len(SAMPLE_FILES) + file_no
+    text = F.regexp_replace(F.array_join("lines.value", "\n"), r"\r\z", "")
+    return scratch.keep(records.select(record_id.alias("record_id"), "file_name", text.alias("record_text")))
 
 
 def _lines(folder: str, scratch: Scratch) -> DataFrame:

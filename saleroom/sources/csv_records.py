@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from saleroom.functions import text_forms as forms
 from saleroom.functions.json_text import is_json
 from saleroom.functions.times import on_calendar
+from saleroom.operators.spread import spread_over_cores
 from saleroom.schemas import ACCOUNTS, ASSETS, AUCTION_TYPES, COLLECTIONS, SALES, Table
 
 # The file of a sample that holds each table.
@@ -53,7 +54,8 @@ def parse_records(records: DataFrame, table: Table) -> DataFrame:
     text = F.col("record_text")
     in_form = forms.has_form(text, ",".join(_field_pattern(table, name) for name in table.columns))
     fields = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(rf"\G({ANY_FIELD}),"))
-    cut = records.where(F.col("file_name") == SAMPLE_FILES[table]).withColumn("fields", F.when(in_form, fields))
+    own_records = spread_over_cores(records.where(F.col("file_name") == SAMPLE_FILES[table]), "record_id")
+    cut = own_records.withColumn("fields", F.when(in_form, fields))
 
     values, is_well_formed = {}, F.col("fields").isNotNull()
     for index, (name, kind) in enumerate(table.columns.items()):

@@ -17,6 +17,7 @@ from saleroom.functions import text_forms as forms
 from saleroom.functions.amounts import DEFAULT_DECIMALS, loader_price
 from saleroom.functions.barrier import computed_once
 from saleroom.functions.json_text import parse_document
+from saleroom.operators.spread import spread_over_cores
 from saleroom.schemas import AUCTION_TYPES
 
 COLLECTION_URL_PREFIX = "https://market.example/collection/"
@@ -83,7 +84,9 @@ def parse_pages(pages: DataFrame, drop_copies: bool = False) -> DataFrame:
     fields and `raw_text` the JSON of the event or of the unreadable page. Copies of a page stay
     unless asked otherwise, as they are cheaper to drop from narrow results than from the bodies.
     """
-    pages = _spread(pages).dropDuplicates(["page_id"]) if drop_copies else _spread(pages)
+    pages = spread_over_cores(pages, "page_id")
+    if drop_copies:
+        pages = pages.dropDuplicates(["page_id"])
     listed = pages.select("page_id", "body", computed_once(_event_texts(F.col("body"))).alias("texts"))
     unreadable = F.col("texts").isNull()
     exploded = listed.select(
@@ -207,12 +210,6 @@ def _with_fractions_as_text(body: Column, texts: Column) -> Column:
     return F.when(body.rlike(r'"\s*+:\s*+-?[0-9]++[.eE]'), _event_texts(quoted)).otherwise(texts)
 
 
-def _spread(pages: DataFrame) -> DataFrame:
-    """Parsing is all CPU, so an input with fewer splits than there are cores is dealt out first."""
-    cores = pages.sparkSession.sparkContext.defaultParallelism
-    return pages.repartition(cores, "page_id") if pages.rdd.getNumPartitions() < cores else pages
-
-
 def _ddl(shape: Mapping) -> str:
     fields = (f"`{name}`: {'string' if inner is _TEXT else _ddl(inner)}" for name, inner in shape.items())
     return f"struct<{', '.join(fields)}>"
