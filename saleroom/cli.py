@@ -101,7 +101,9 @@ def adopt(spark: SparkSession, args: Arguments) -> None:
 def import_csv(spark: SparkSession, args: Arguments) -> None:
     """Import a four-file CSV sample into an empty store."""
     with Scratch(spark) as scratch:
-        csv_import.import_sample(Store(spark, args.store), read_sample_files(args.sample, scratch), args.strict)
+        records = read_sample_files(args.sample, scratch)
+        if refused := csv_import.import_sample(Store(spark, args.store), records, args.strict):
+            raise SystemExit(f"refused {', '.join(refused)}; see the table {csv_import.CSV_QUARANTINE.name}")
 
 
 def bootstrap(spark: SparkSession, args: Arguments) -> None:
@@ -180,7 +182,7 @@ def build_parser() -> argparse.ArgumentParser:
         command(import_csv, "store", "sample"),
         command(bootstrap, "store", "sample"),
     ):
-        loading.add_argument("--strict", action="store_true", help="fail on bad input instead of quarantining it")
+        loading.add_argument("--strict", action="store_true", help="refuse a whole batch or file for one bad record")
     command(adopt, "store", "data")
     command(merge_feed, "store", "feed")
     command(update_owners, "store")

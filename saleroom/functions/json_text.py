@@ -10,7 +10,7 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 def parse_document(text: Column, kind: str) -> Column:
     """The text as a value of the SQL type; null unless the text is exactly one JSON value."""
-    return F.get(_whole_documents(text, kind), 0)["value"]
+    return F.get(_whole_documents(text, kind), 0)["values"][0]
 
 
 def is_json(text: Column) -> Column:
@@ -29,6 +29,6 @@ def _whole_documents(text: Column, kind: str) -> Column:
     Spark stops reading after the first value and would accept anything behind it. Inside an
     envelope, the parser has to get past the text to reach the closing mark.
     """
-    envelope = F.concat(F.lit('{"value":'), text, F.lit(',"read_to_the_end":true}'))
-    parsed = F.from_json(envelope, f"value {kind}, read_to_the_end boolean", _STRICT)
-    return F.filter(F.array(parsed), lambda document: document["read_to_the_end"])
+    envelope = F.concat(F.lit('{"values":['), text, F.lit('],"read_to_the_end":true}'))
+    parsed = F.from_json(envelope, f"values array<{kind}>, read_to_the_end boolean", _STRICT)
+    return F.filter(F.array(parsed), lambda document: document["read_to_the_end"] & (F.size(document["values"]) == 1))

@@ -16,25 +16,21 @@ from saleroom.sources.csv_records import HEADER, MALFORMED, SAMPLE_FILES, WELL_F
 from saleroom.sources.snapshot import Snapshot
 from saleroom.sources.store import Batch, Store
 
-DUPLICATE, ORPHAN, LOADED = "duplicate", "orphan", "loaded"
+DUPLICATE, ORPHAN, FILE_REFUSED, LOADED = "duplicate", "orphan", "file refused", "loaded"
 
 CSV_QUARANTINE = Table(
     "csv_quarantine", {"record_id": "bigint", "file_name": "string", "status": "string", "record_text": "string"}
 )
 
 
-class RefusedFile(ValueError):
-    """Strict mode met a record that cannot be loaded."""
-
-
-def import_sample(store: Store, records: DataFrame, strict: bool = False) -> None:
+def import_sample(store: Store, records: DataFrame, strict: bool = False) -> list[str]:
     """Load the sound records under their own ids and quarantine the others, in one batch.
 
     A record is refused as malformed; as a duplicate, if an earlier well-formed record of its file
     has one of its keys; or as an orphan, if it refers to a row that is not loaded. In strict mode
-    one such record refuses its whole file, and nothing is imported.
+    one such record refuses its whole file. Returns the names of the refused files.
     """
-    store.commit(partial(_import, records=records, strict=strict))
+    return store.commit(partial(_import, records=records, strict=strict))["refused_files"]
 
 
 def record_statuses(imported: Snapshot, records: DataFrame) -> DataFrame:
@@ -55,7 +51,7 @@ def quarantine_malformed(store: Store, parsed: DataFrame, table: Table) -> None:
     store.append(CSV_QUARANTINE, malformed.select(*CSV_QUARANTINE.columns))
 
 
-def _import(batch: Batch, records: DataFrame, strict: bool) -> None:
+def _import(batch: Batch, records: DataFrame, strict: bool) -> dict:
     if any(batch.before.parts(table) for table in STORED_TABLES):
         raise ValueError("a CSV sample brings its own ids and can only be imported into an empty store")
 
@@ -64,13 +60,15 @@ def _import(batch: Batch, records: DataFrame, strict: bool) -> None:
 
     parsed = dict(zip(STORED_TABLES, side_by_side(batch.spark, *(partial(parse, table) for table in STORED_TABLES))))
     sound: dict[Table, DataFrame] = {}
-    refusals = []
+    refusals, refused_files = [], []
     for table, rows in parsed.items():
         refused = batch.scratch.keep(_refused(rows, table, sound))
-        if strict and (first := refused.orderBy("record_id").first()):
-            raise RefusedFile(f"{SAMPLE_FILES[table]}: record {first.record_id} is {first.status}")
         refusals.append(refused)
         sound[table] = rows.where(F.col("status") == WELL_FORMED).join(refused, "record_id", "left_anti")
+        if strict and not refused.isEmpty():
+            refused_files.append(SAMPLE_FILES[table])
+            refusals.append(sound[table].select("record_id", F.lit(FILE_REFUSED).alias("status")))
+            sound[table] = sound[table].limit(0)
 
     refused_records = records.join(reduce(DataFrame.unionByName, refusals), "record_id")
     side_by_side(
@@ -78,6 +76,7 @@ def _import(batch: Batch, records: DataFrame, strict: bool) -> None:
         partial(batch.append, CSV_QUARANTINE, refused_records.select(*CSV_QUARANTINE.columns)),
         *(partial(batch.append, table, rows.drop("status", "record_text")) for table, rows in sound.items()),
     )
+    return {"refused_files": refused_files}
 
 
 def _refused(rows: DataFrame, table: Table, sound: Mapping[Table, DataFrame]) -> DataFrame:

@@ -26,6 +26,9 @@ from saleroom.sources.store import Batch
 
 _ASSET_KEYS = ("asset_id", "asset_url")
 
+# Adopted tables may refer to ids just beyond those they hold. New ids start well clear of them.
+NEW_ID_FLOOR = 2**48
+
 
 @dataclass(frozen=True)
 class Dimensions:
@@ -36,7 +39,7 @@ class Dimensions:
 
 
 def load_events(batch: Batch, events: DataFrame) -> dict[str, int]:
-    """Load all four tables. Counts the sales added and the events dropped for want of an asset."""
+    """Load all four tables. Counts the sales added and those dropped for want of an asset."""
     dimensions = load_dimensions(batch, events)
     stored_assets = narrowed(batch.before.asset_columns("collection_id"), events.select("asset_id"), batch.scratch)
     new_assets = dimensions.new_assets.select(
@@ -46,7 +49,8 @@ def load_events(batch: Batch, events: DataFrame) -> dict[str, int]:
 
     def count_dropped() -> int:
         located = join_dimensions(events, {"asset_id": assets}, EVENT_ORDER)
-        return located.where(~_asset_is_stored_by_then()).select(*EVENT_ORDER).distinct().count()
+        sales = located.groupBy("event_id", "event_time").agg(F.bool_or(_asset_is_stored_by_then()).alias("placed"))
+        return sales.where(~F.col("placed")).count()
 
     def count_added() -> int:
         return insert_sales(batch, _offered_sales(events, assets, dimensions.account_ids)).count()
@@ -71,6 +75,7 @@ def load_dimensions(batch: Batch, events: DataFrame) -> Dimensions:
         *(name if name in ASSETS.foreign_keys else F.col(f"asset_{name}").alias(name) for name in ASSETS.columns),
         "page_id",
     )
+    # Copies of a page bring the same asset more than once.
     return Dimensions(account_ids, batch.append(ASSETS, first_per_key(assets, ["id"], ["collection_id", "owner_id"])))
 
 
@@ -98,7 +103,7 @@ def _insert_under_new_ids(batch: Batch, table: Table, key: str, mentions: DataFr
         offered = batch.scratch.keep(offered)
         known = narrowed(known, offered.select(key), batch.scratch)
     unseen = offered.join(known, key, "left_anti")
-    added = batch.append(table, with_new_ids(unseen, key, stored).select(*table.columns, "page_id"))
+    added = batch.append(table, with_new_ids(unseen, key, stored, NEW_ID_FLOOR).select(*table.columns, "page_id"))
     return known.unionByName(added.select(key, "id"))
 
 

@@ -85,7 +85,7 @@ def quarantine(batch: Batch, parsed: DataFrame, strict: bool = False) -> dict[st
 def ingest_pages(batch: Batch, pages: DataFrame, period: Period = ALL_TIME, strict: bool = False) -> dict:
     """Load the pages' sound events of a period, skip bundles and quarantine the rest.
 
-    The report gives the oldest event time `reached` and the numbers of `sales` added, events
+    The report gives the oldest event time `reached` and the numbers of `sales` added, sales
     `dropped` for want of an asset, and rows `quarantined`.
     """
     return _load_staged(batch, _stage(pages, period, batch.scratch), strict)

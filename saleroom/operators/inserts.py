@@ -24,8 +24,8 @@ def requiring(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows
 
 
-def with_new_ids(rows: DataFrame, key: str, stored: DataFrame) -> DataFrame:
-    """Add `id`: distinct for each value of the unique key, and above every stored id.
+def with_new_ids(rows: DataFrame, key: str, stored: DataFrame, floor: int = 0) -> DataFrame:
+    """Add `id`: distinct for each value of the unique key, and above both `floor` and every stored id.
 
     Keys are hashed into lanes that hand out interleaved ids. That takes no global sort and no
     counting pass, leaves only small gaps, and gives the same ids when a lost task runs again.
@@ -33,5 +33,5 @@ def with_new_ids(rows: DataFrame, key: str, stored: DataFrame) -> DataFrame:
     lanes = shuffle_width(rows.sparkSession)
     lane = F.pmod(F.xxhash64(key), F.lit(lanes))
     turn = F.row_number().over(Window.partitionBy(lane).orderBy(key)).cast("bigint") - 1
-    highest = stored.agg(F.greatest(F.max("id"), F.lit(0))).scalar()
+    highest = stored.agg(F.greatest(F.max("id"), F.lit(floor))).scalar()
     return rows.withColumn("id", turn * lanes + lane + 1).withColumn("id", F.col("id") + highest)

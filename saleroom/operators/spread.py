@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 
-def spread_over_cores(rows: DataFrame, key: str) -> DataFrame:
-    """Deal the rows out by a key if they have fewer splits than there are cores. Large inputs pass as they are."""
+def spread_over_cores(rows: DataFrame) -> DataFrame:
+    """Deal the rows out evenly if they have fewer splits than there are cores. Large inputs pass as they are."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, key) if rows.rdd.getNumPartitions() < cores else rows
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows

@@ -90,7 +90,8 @@ def publish_charts(store: Store) -> list[DataFrame]:
 
 def bootstrap(store: Store, records: DataFrame, strict: bool = False) -> list[DataFrame]:
     """Set up a store for charts from nothing: import a CSV sample, roll it up, publish both views."""
-    import_sample(store, records, strict)
+    if refused := import_sample(store, records, strict):
+        raise ValueError(f"refused {', '.join(refused)}; the records are in the CSV quarantine")
     return publish_charts(store)
 
 

@@ -54,7 +54,7 @@ def parse_records(records: DataFrame, table: Table) -> DataFrame:
     text = F.col("record_text")
     in_form = forms.has_form(text, ",".join(_field_pattern(table, name) for name in table.columns))
     fields = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(rf"\G({ANY_FIELD}),"))
-    own_records = spread_over_cores(records.where(F.col("file_name") == SAMPLE_FILES[table]), "record_id")
+    own_records = spread_over_cores(records.where(F.col("file_name") == SAMPLE_FILES[table]))
     cut = own_records.withColumn("fields", F.when(in_form, fields))
 
     values, is_well_formed = {}, F.col("fields").isNotNull()

@@ -84,9 +84,7 @@ def parse_pages(pages: DataFrame, drop_copies: bool = False) -> DataFrame:
     fields and `raw_text` the JSON of the event or of the unreadable page. Copies of a page stay
     unless asked otherwise, as they are cheaper to drop from narrow results than from the bodies.
     """
-    pages = spread_over_cores(pages, "page_id")
-    if drop_copies:
-        pages = pages.dropDuplicates(["page_id"])
+    pages = pages.dropDuplicates(["page_id"]) if drop_copies else spread_over_cores(pages)
     listed = pages.select("page_id", "body", computed_once(_event_texts(F.col("body"))).alias("texts"))
     unreadable = F.col("texts").isNull()
     exploded = listed.select(

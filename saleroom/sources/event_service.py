@@ -20,7 +20,7 @@ from urllib.parse import urlencode
 from urllib.request import Request, urlopen
 
 import pyarrow as pa
-from pyspark import cloudpickle
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -83,12 +83,12 @@ def fetch_pages(
 
 
 class PacedClient:
-    """One fetcher's access to the service. It waits twice as long after each failure."""
+    """One fetcher's access to the service. Fetchers take turns, and wait twice as long after each failure."""
 
-    def __init__(self, service: Service, policy: FetchPolicy):
+    def __init__(self, service: Service, policy: FetchPolicy, turn: int = 0):
         self._service = service
         self._policy = policy
-        self._next_call = 0.0
+        self._next_call = time.monotonic() + turn / policy.calls_per_second
 
     def pages(self, window: dict) -> Iterator[str]:
         """The bodies of the window's pages that hold events, newest first."""
@@ -121,7 +121,7 @@ class PacedClient:
 def _fetch_windows(batches: Iterator[pa.RecordBatch], service: Service, policy: FetchPolicy) -> Iterator[
     pa.RecordBatch
 ]:
-    client = PacedClient(service, policy)
+    client = PacedClient(service, policy, turn=TaskContext.get().partitionId())
     for batch in batches:
         for window in batch.to_pylist():
             first_id = (_NEWEST_SECOND - window["occurred_before"]) * _PAGES_PER_WINDOW

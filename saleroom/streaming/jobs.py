@@ -100,7 +100,7 @@ def late_sale_diversion(closes_after: timedelta = DAY) -> StreamJob:
             F.sum(F.when(~late, F.col("total_price"))).alias("volume_eth"),
             F.count_if(late).alias("late_count"),
         )
-        ON_TIME_TOTALS.upsert(batch, totals)
+        ON_TIME_TOTALS.add(batch, totals)
 
     return StreamJob("late-sales", step, skips_known_rows=True)
 

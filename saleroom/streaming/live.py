@@ -18,6 +18,7 @@ from saleroom.sources.snapshot import Snapshot
 from saleroom.sources.store import Batch
 
 FOLD_AFTER_BATCHES = 64
+MAX_ROWS_REWRITTEN_PER_CHANGE = 10
 
 
 @dataclass(frozen=True)
@@ -29,7 +30,15 @@ class LiveTable:
     fold_after: int = FOLD_AFTER_BATCHES
 
     def upsert(self, batch: Batch, rows: DataFrame) -> None:
-        """Write one row for each key that the batch adds or changes."""
+        """Merge the rows in, leaving one written row per key. A table far larger than they are gets `add`."""
+        changes, stored = batch.scratch.keep(rows), batch.before.read(self.table).select(*self.table.columns)
+        if stored.count() <= MAX_ROWS_REWRITTEN_PER_CHANGE * changes.count():
+            batch.rewrite(self.table, self.combine(stored.unionByName(changes)))
+        else:
+            self.add(batch, changes)
+
+    def add(self, batch: Batch, rows: DataFrame) -> None:
+        """Write one more row for each key that the batch changes, and leave the merging to readers."""
         if len(batch.before.unmerged_parts(self.table)) >= self.fold_after:
             parts = batch.before.worth_merging(self.table)
             batch.rewrite(self.table, self.combine(batch.before.read_parts(self.table, parts)), parts)
@@ -52,7 +61,7 @@ class LiveRollup:
 
     def absorb(self, batch: Batch, sales: DataFrame) -> None:
         """Take in sales that the rollup has not seen."""
-        self._summaries.upsert(batch, self.rollup.summarise(sales))
+        self._summaries.add(batch, self.rollup.summarise(sales))
 
     def follow_store(self, batch: Batch, inserted: DataFrame | None = None) -> None:
         """Take in the sales that the batch inserted, and any that other writers stored before it."""

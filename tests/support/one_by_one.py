@@ -169,7 +169,6 @@ class Loader:
         self._sales = {(row["id"], row["time"]) for row in sales}
         self.added = {"accounts": [], "collections": [], "assets": [], "nft_sales": []}
         self.listing = []
-        self.dropped = 0
 
     def load(self, pages, first=None, last=None):
         for page in pages.values():
@@ -197,9 +196,7 @@ class Loader:
 
     def _load_sale(self, event):
         sale = event.sale(self._asset_slugs.get(int(event["asset.id"])))
-        if sale["asset_id"] not in self._asset_slugs:
-            self.dropped += 1
-        elif (sale["id"], sale["time"]) not in self._sales:
+        if sale["asset_id"] in self._asset_slugs and (sale["id"], sale["time"]) not in self._sales:
             self._sales.add((sale["id"], sale["time"]))
             self._add("nft_sales", sale, event, sale["id"], sale["time"], sale["collection_slug"])
 

@@ -4,8 +4,8 @@ import random
 
 import pytest
 
-from saleroom.ingest.csv_import import CSV_QUARANTINE, RefusedFile, import_sample
-from saleroom.schemas import ACCOUNTS, CSV_RECORDS, SALES
+from saleroom.ingest.csv_import import CSV_QUARANTINE, import_sample
+from saleroom.schemas import ACCOUNTS, COLLECTIONS, CSV_RECORDS, SALES
 from saleroom.session import settings
 from saleroom.sources.csv_files import read_sample_files
 from saleroom.sources.csv_records import SAMPLE_FILES, header_of
@@ -67,10 +67,15 @@ def account_records(spark, *texts):
     return made_up.frame(spark, CSV_RECORDS, rows)
 
 
-def test_strict_mode_refuses_a_file_for_one_bad_record(spark, store):
-    with pytest.raises(RefusedFile, match="001_accounts.csv: record 2 is duplicate"):
-        import_sample(store, account_records(spark, header_of(ACCOUNTS), "1,,0x1,", "2,,0x1,"), strict=True)
-    assert store.snapshot().version == 0
+def test_strict_mode_refuses_a_whole_file_for_one_bad_record(spark, store):
+    clean_file = [{"record_id": 9, "file_name": SAMPLE_FILES[COLLECTIONS], "record_text": "1,shells,,,"}]
+    records = account_records(spark, header_of(ACCOUNTS), "1,,0x1,", "2,,0x1,")
+    records = records.unionByName(made_up.frame(spark, CSV_RECORDS, clean_file))
+    assert import_sample(store, records, strict=True) == ["001_accounts.csv"]
+    imported = store.snapshot()
+    assert (imported.accounts.count(), imported.collections.count()) == (0, 1)
+    statuses = imported.read(CSV_QUARANTINE).select("record_id", "status")
+    assert dict(statuses.collect()) == {1: "file refused", 2: "duplicate"}
 
 
 def test_a_sample_needs_an_empty_store(spark, store):

@@ -103,7 +103,7 @@ def test_iso_times_must_be_real(spark):
 
 def test_json_must_be_one_whole_value(spark):
     good = ["{}", " [1, 2] ", "3", "null", '"text"', '{"a": 1, "a": 2}']
-    bad = ["", "{} {}", "{}]", "{'a': 1}", '{"a": NaN}', '{"a": ', "1, 2", "text"]
+    bad = ["", "{} {}", "{}]", "{'a': 1}", '{"a": NaN}', '{"a": ', "1, 2", '{"a": 1}, "b": 2', "text"]
     assert values(spark, good + bad, "string", is_json) == [True] * len(good) + [False] * len(bad)
 
 

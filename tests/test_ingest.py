@@ -32,7 +32,7 @@ def contents(store):
 def test_a_sale_needs_its_asset_by_the_end_of_its_page(store):
     report = ingest(
         store,
-        page(1, event(10, owner=None)),
+        page(1, event(10, owner=None), event(10, owner=None), event(11, owner=None)),
         page(2, event(11, owner=None), event(12, slug="first"), event(13, slug="second", quantity="1.5")),
     )
     assert (report["sales"], report["dropped"]) == (3, 1)
