@@ -42,6 +42,13 @@ def connected_components(links: DataFrame, scratch: Scratch, edges_per_task: int
     return names
 
 
+def least_in_component(values: DataFrame, links: DataFrame, scratch: Scratch) -> DataFrame:
+    """For each linked `node` of a (node, value) table, the `least` value among all nodes that it can reach."""
+    linked = scratch.keep(values.toDF("node", "value").join(connected_components(links, scratch), "node"))
+    least = linked.groupBy("component").agg(F.min("value").alias("least"))
+    return join_dimensions(linked, {"component": least}, spread_by=["node"]).select("node", "least")
+
+
 def _proper_edges(links: DataFrame) -> DataFrame:
     one, other = map(F.col, links.columns)
     ends = F.least(one, other).alias("low"), F.greatest(one, other).alias("high")
@@ -50,6 +57,6 @@ def _proper_edges(links: DataFrame) -> DataFrame:
 
 def _new_names(edges: DataFrame, tasks: int, seed: int) -> DataFrame:
     """Edges are dealt out by both ends, so even those of a hub are spread evenly."""
-    dealt = edges.repartition(tasks, "low", "high")
+    dealt = edges.repartition(tasks, "low", "high") if tasks > 1 else edges.coalesce(1)
     proposals = dealt.mapInArrow(partial(propose_names, seed=seed), "node bigint, name bigint, rank bigint")
     return proposals.groupBy("node").agg(F.min_by("name", "rank").alias("component"))

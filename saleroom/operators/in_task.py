@@ -1,4 +1,4 @@
-"""The two steps that run in Python inside tasks, on Arrow batches that Spark has partitioned.
+"""The few steps that run in Python inside tasks, on Arrow batches that Spark has partitioned.
 
 The module is shipped with each task, so executors need not have the library installed.
 """
@@ -22,14 +22,19 @@ def propose_names(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.R
     edges = pa.Table.from_batches(held)
     mentioned = np.concatenate([edges["low"], edges["high"]])
     ranks, first_mention, ends = np.unique(_random_ranks(mentioned, seed), return_index=True, return_inverse=True)
-    nodes, ends = mentioned[first_mention], ends.reshape(2, -1)
-    root = np.arange(len(nodes))
+    nodes = mentioned[first_mention]
+    root = merge_roots(np.arange(len(nodes)), ends.reshape(2, -1))
+    yield pa.record_batch({"node": nodes, "name": nodes[root], "rank": ranks[root]})
+
+
+def merge_roots(root: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Each position's lowest linked position, given those known so far and further links as two rows of ends."""
     while (apart := root[ends[0]] != root[ends[1]]).any():
         ends = root[ends[:, apart]]
         np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
         while (root != root[root]).any():
             root = root[root]
-    yield pa.record_batch({"node": nodes, "name": nodes[root], "rank": ranks[root]})
+    return root
 
 
 def _random_ranks(nodes: np.ndarray, seed: int) -> np.ndarray:
