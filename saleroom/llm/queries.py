@@ -8,15 +8,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saleroom.llm.bpe import ID_BYTES, encode_documents
+from saleroom.llm.embeddings import embedding_groups
 from saleroom.llm.exact_dedup import exact_groups
 from saleroom.llm.language import fit_language_model, identify_languages
 from saleroom.llm.mixing import schedule_mix, tempered_shares
+from saleroom.llm.quality import fit_text_classifier, score_quality
+from saleroom.llm.sharding import assign_shards
 from saleroom.llm.simhash import simhash_groups
+from saleroom.llm.urls import ALLOW, BLOCK, Rule, filter_urls
 from saleroom.operators.spread import spread_over_cores
 from saleroom.scratch import Scratch
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 FOLDS = 5
+SHARDS = 40
+URL_RULES = (
+    Rule(BLOCK, "net", "/"),
+    Rule(ALLOW, "example.net", "/en/"),
+    Rule(BLOCK, "example.com", "/de/"),
+    Rule(ALLOW, "org", "/fr/"),
+)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -39,6 +50,13 @@ def with_token_digests(encoded: DataFrame) -> DataFrame:
     return encoded.withColumns(digests).drop("decoded")
 
 
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality. Documents have no url: the source is the host, and each language a section of it."""
+    docs = read_table(spark, data_dir, "documents")
+    classifier = fit_text_classifier(docs, read_table(spark, data_dir, "labels"))
+    return score_quality(spread_over_cores(docs), classifier, F.col("source"), F.col("lang"), Scratch(spark))
+
+
 def simhash_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint and its group of near copies."""
     docs = spread_over_cores(read_table(spark, data_dir, "documents"))
@@ -66,6 +84,23 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_groups(read_table(spark, data_dir, "documents"), Scratch(spark)).drop("key")
 
 
+def embedding_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's number of near copies under its label, and its group of them."""
+    return embedding_groups(read_table(spark, data_dir, "embeddings"), Scratch(spark))
+
+
+def balanced_shards(spark: SparkSession, data_dir: str, shards: int = SHARDS) -> DataFrame:
+    """Each document's shard and slot. The `law` is equal bytes, so no `grown_shard` is promised for one more shard."""
+    assignment = assign_shards(read_table(spark, data_dir, "documents"), shards, Scratch(spark))
+    law, grown_shard = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
+    return assignment.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard, "tokens")
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's url is allowed or blocked, and by which rule if any."""
+    return filter_urls(read_table(spark, data_dir, "pages"), URL_RULES, Scratch(spark))
+
+
 def token_digests(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text decoded from them."""
     docs = spread_over_cores(read_table(spark, data_dir, "documents"))
