@@ -4,10 +4,11 @@ from pathlib import Path
 import pytest
 
 from saleroom.scratch import Scratch
-from saleroom.session import build_session, settings
+from saleroom.session import build_session
 from saleroom.sources.store import Store
 from tests.support import made_up
 from tests.support.dataset import Dataset
+from tests.support.settings import settings
 
 # What a large cluster looks like to the library: no table is small enough to broadcast.
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": -1}
@@ -39,6 +40,13 @@ def spark():
     return session
 
 
+@pytest.fixture(scope="session")
+def test_data_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
 @pytest.fixture(scope="session")
 def datasets():
     return {}
@@ -52,16 +60,16 @@ def data(request, spark, datasets, tmp_path_factory):
         if name in made_up.FOLDERS:
             path = made_up.write_folder(tmp_path_factory.mktemp(name), made_up.FOLDERS[name]())
         else:
-            path = Path(os.environ["TEST_DATA_DIR"]) / name
+            path = request.getfixturevalue("test_data_dir") / name
         datasets[name] = Dataset(path)
     with settings(spark, NO_BROADCASTS if name == "awkward" else {}):
         yield datasets[name]
 
 
 @pytest.fixture
-def market(request):
+def market(request, test_data_dir):
     """One particular folder under TEST_DATA_DIR."""
-    return Dataset(Path(os.environ["TEST_DATA_DIR"]) / request.param)
+    return Dataset(test_data_dir / request.param)
 
 
 @pytest.fixture
