@@ -28,7 +28,9 @@ UNDETERMINED = "und"
 LETTER = r"\p{L}"
 # Turns regression outputs, which aim at 0 and 1, into shares. A lead of 1 gives odds of about 3,000 to 1.
 SHARPNESS = 8.0
-MIN_SCORE = 0.4
+# The output of "none of the languages". A text that resembles no landmark then scores below MIN_SCORE.
+NO_LANGUAGE_OUTPUT = 0.125
+MIN_SCORE = 0.3
 GRAM_MULTIPLIER = np.uint32(0x9E3779B1)
 WINDOW_CHARS = 1 << 20
 PORTION_GRAMS = 1 << 20
@@ -50,7 +52,7 @@ class LanguageModel:
         """A struct of `lang_pred` and its `score` from 0 to 1, from the whole text and nothing else.
 
         It is (`und`, 0) for a text that is null or has no letter, and for any text if nothing was learned.
-        A tie goes to the language that sorts first. A script never seen scores about 1 / languages.
+        A tie goes to the language that sorts first. A script never seen scores below `MIN_SCORE`.
         """
 
         @F.arrow_udf("lang_pred string, score double")
@@ -69,7 +71,8 @@ class LanguageModel:
         if not self.languages:
             return [UNDETERMINED] * len(spectra), [0.0] * len(spectra)
         outputs = _presence_product(spectra, self.grams, self.weights)
-        shares = 1 / np.exp(SHARPNESS * (outputs - outputs.max(axis=1, keepdims=True))).sum(axis=1)
+        odds = np.exp(SHARPNESS * (outputs - NO_LANGUAGE_OUTPUT))
+        shares = odds.max(axis=1) / (1 + odds.sum(axis=1))
         has_letters = np.array([len(spectrum) > 0 for spectrum in spectra])
         best = np.array(self.languages)[outputs.argmax(axis=1)]
         return np.where(has_letters, best, UNDETERMINED).tolist(), (shares * has_letters).tolist()
