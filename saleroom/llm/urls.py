@@ -30,6 +30,8 @@ UNKNOWN_WORD, UNKNOWN_LETTER = math.log(1e-7), math.log(0.1)
 # Seed words count as at least this frequent: enough to be found in a name, too little to be carved out of a word.
 SEED_WORD = math.log(1e-4)
 SMOOTHING = 0.5
+# In training, the words of a longer url share the weight of this many, so that no single url sways the model.
+URL_WEIGHT = 32
 # Words that mark a host as one for gambling, adult content, pills, advertising, spam or piracy.
 SEED_WORDS = (
     *("bets", "betting", "bingo", "casino", "gambling", "jackpot", "poker", "roulette", "slots"),
@@ -187,13 +189,18 @@ def _with_log_odds(urls: DataFrame, scratch: Scratch) -> DataFrame:
     Each class is smoothed in proportion to its number of words. With equal smoothing, every rare word would
     speak for the smaller class. This way the class totals cancel, and a word never seen weighs nothing.
     """
-    is_bad, length = F.col("is_bad"), F.size("words")
-    sums = [F.sum(F.when(label, amount).otherwise(0)) for amount in (F.lit(1), length) for label in (is_bad, ~is_bad)]
-    bad_urls, good_urls, bad_words, good_words = ((total or 0) + 1 for total in urls.agg(*sums).first())
+
+    def by_class(amount: Column) -> list[Column]:
+        return [F.sum(F.when(label, amount).otherwise(0)) for label in (F.col("is_bad"), ~F.col("is_bad"))]
+
+    length = F.least(F.size("words"), F.lit(URL_WEIGHT))
+    totals = urls.agg(*by_class(F.lit(1)), *by_class(length)).first()
+    bad_urls, good_urls, bad_words, good_words = ((total or 0) + 1 for total in totals)
+    in_bad, in_good = by_class(F.col("share"))
     per_word = SMOOTHING / (bad_words + good_words)
-    for_bad, for_good = F.count_if(is_bad) / (per_word * bad_words), F.count_if(~is_bad) / (per_word * good_words)
-    weight = F.log1p(for_bad) - F.log1p(for_good)
-    uses = urls.select("row", "is_bad", F.explode("words").alias("word"))
+    weight = F.log1p(in_bad / (per_word * bad_words)) - F.log1p(in_good / (per_word * good_words))
+    share = F.try_divide(length, F.size("words")).alias("share")
+    uses = urls.select("row", "is_bad", share, F.explode("words").alias("word"))
     weights = scratch.keep(uses.groupBy("word").agg(weight.alias("weight")))
     weighed = join_dimensions(uses, {"word": weights}, spread_by=["row"], how="inner")
     evidence = weighed.groupBy("row").agg(F.sum("weight").alias("evidence"))
