@@ -1,34 +1,72 @@
-"""Reading JSON text strictly."""
+"""Reading JSON text strictly, and without rewriting its numbers.
+
+Spark's parser stops after the first value, passes fractions through a double and refuses very long numbers. Both
+remedies here use a mark that no input can contain, because it is drawn when the program starts. One of its limits
+cannot be lifted: text nested about 1,000 levels deep or more counts as no JSON.
+"""
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_MARK = f"mark{uuid4().hex}"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
+
+# From the end of the last match: skip strings, short integers and all else, up to a number that Spark would rewrite.
+# Possessive quantifiers keep the match linear and off the stack for texts of any length.
+_HARMLESS = r'[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+"|(?:0|-?[1-9][0-9]{0,17}+)(?![0-9.eE])'
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
+_NEXT_FRAGILE_NUMBER = rf"\G((?:{_HARMLESS})*+)({_NUMBER})(?=\s*+(?:[,\]}}]|\z))"
 
 
-def parse_document(text: Column, kind: str) -> Column:
-    """The text as a value of the SQL type; null unless the text is exactly one JSON value."""
-    return F.get(_whole_documents(text, kind), 0)["values"][0]
+def parse_object(text: Column, fields: str) -> Column:
+    """Some top-level keys, given as `name: type, ...`; null unless the text is exactly one JSON object that fits.
+
+    Fractions and long numbers in the result are guarded: pass it through `numbers_as_text` or `numbers_restored`.
+    """
+    return F.get(_whole_values(text, f"struct<{fields}, {_MARK}: boolean>"), 0)
 
 
 def is_json(text: Column) -> Column:
     """Whether the text is exactly one JSON value, of any kind."""
-    return F.size(_whole_documents(text, "string")) == 1
+    return F.size(_whole_values(text, "string")) == 1
 
 
 def text_fields(text: Column, *keys: str) -> Column:
     """A struct of the texts of some top-level keys; null if the text is no JSON object."""
-    return parse_document(text, "struct<" + ", ".join(f"`{key}`: string" for key in keys) + ">")
+    fields = ", ".join(f"`{key}`: string" for key in keys)
+    parsed = _whole_values(text, f"struct<{fields}, {_MARK}: boolean>")
+    exact = F.transform(parsed, lambda found: F.struct(*(numbers_restored(found[key]).alias(key) for key in keys)))
+    return F.get(exact, 0)
+
 
+def numbers_as_text(guarded: Column) -> Column:
+    """JSON from `parse_object` in which each guarded number is a string of its own digits."""
+    return F.regexp_replace(guarded, _MARK, "")
 
-def _whole_documents(text: Column, kind: str) -> Column:
-    """An array that holds the parsed text if it is whole, and nothing otherwise.
 
-    Spark stops reading after the first value and would accept anything behind it. Inside an
-    envelope, the parser has to get past the text to reach the closing mark.
+def numbers_restored(guarded: Column) -> Column:
+    """Text from `parse_object` with each guarded number exactly as it was written."""
+    return F.when(guarded.rlike(_MARK), F.regexp_replace(guarded, f'"?{_MARK}"?', "")).otherwise(guarded)
+
+
+def _whole_values(text: Column, kind: str) -> Column:
+    """An array that holds the parsed text if it is one whole value, and nothing otherwise.
+
+    The text is put between two marked objects in a list. Only one whole value can leave the parser with a list of
+    three that starts and ends with them.
     """
-    envelope = F.concat(F.lit('{"values":['), text, F.lit('],"read_to_the_end":true}'))
-    parsed = F.from_json(envelope, f"values array<{kind}>, read_to_the_end boolean", _STRICT)
-    return F.filter(F.array(parsed), lambda document: document["read_to_the_end"] & (F.size(document["values"]) == 1))
+    guarded = F.regexp_replace(text, _NEXT_FRAGILE_NUMBER, f'$1"{_MARK}$2{_MARK}"')
+    post = f'{{"{_MARK}":true}}'
+    envelope = F.concat(F.lit(f'{{"values":[{post},'), guarded, F.lit(f",{post}]}}"))
+
+    def is_whole(document: Column) -> Column:
+        posts = (F.get(document["values"], place) for place in (0, 2))
+        first, last = (value == post if kind == "string" else value[_MARK] for value in posts)
+        return document["corrupt"].isNull() & (F.size(document["values"]) == 3) & first & last
+
+    parsed = F.from_json(envelope, f"values array<{kind}>, corrupt string", _STRICT)
+    return F.transform(F.filter(F.array(parsed), is_whole), lambda document: document["values"][1])

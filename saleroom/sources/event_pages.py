@@ -7,7 +7,7 @@ sound otherwise.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Mapping
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from saleroom.functions import text_forms as forms
 from saleroom.functions.amounts import DEFAULT_DECIMALS, loader_price
 from saleroom.functions.barrier import computed_once
-from saleroom.functions.json_text import parse_document
+from saleroom.functions.json_text import numbers_as_text, numbers_restored, parse_object
 from saleroom.operators.spread import spread_over_cores
 from saleroom.schemas import AUCTION_TYPES
 
@@ -81,8 +81,9 @@ def parse_pages(pages: DataFrame, drop_copies: bool = False) -> DataFrame:
     """One row per event, and one with a null `event_no` for each page that has none.
 
     `kind` says what the row is and `fault` why it cannot be loaded. `event` holds the declared
-    fields and `raw_text` the JSON of the event or of the unreadable page. Copies of a page stay
-    unless asked otherwise, as they are cheaper to drop from narrow results than from the bodies.
+    fields, `guarded` the event for further parsing, and `raw_text` the JSON of the event or of the
+    unreadable page. Copies of a page stay unless asked otherwise, as they are cheaper to drop from
+    narrow results than from the bodies.
     """
     pages = pages.dropDuplicates(["page_id"]) if drop_copies else spread_over_cores(pages)
     listed = pages.select("page_id", "body", computed_once(_event_texts(F.col("body"))).alias("texts"))
@@ -91,24 +92,25 @@ def parse_pages(pages: DataFrame, drop_copies: bool = False) -> DataFrame:
         "page_id",
         unreadable.alias("unreadable"),
         F.when(unreadable, F.col("body")).alias("body"),
-        F.arrays_zip("texts", _with_fractions_as_text(F.col("body"), F.col("texts")).alias("exact")).alias("events"),
-    ).select("page_id", "unreadable", "body", F.posexplode_outer("events").alias("event_no", "item"))
+        "texts",
+    ).select("page_id", "unreadable", "body", F.posexplode_outer("texts").alias("event_no", "guarded"))
     parsed = exploded.select(
         *EVENT_ORDER,
         "unreadable",
-        F.coalesce("item.texts", "body").alias("raw_text"),
-        computed_once(F.from_json("item.exact", _ddl(_EVENT))).alias("event"),
+        "guarded",
+        F.coalesce(numbers_restored(F.col("guarded")), "body").alias("raw_text"),
+        computed_once(F.from_json(numbers_as_text(F.col("guarded")), _ddl(_EVENT))).alias("event"),
     )
-    return parsed.select(*EVENT_ORDER, F.inline(F.array(_kind_and_fault())), "event", "raw_text")
+    return parsed.select(*EVENT_ORDER, F.inline(F.array(_kind_and_fault())), "event", "guarded", "raw_text")
 
 
 def flatten(parsed: DataFrame) -> DataFrame:
     """Replace the nested `event` of parsed rows by the flat, typed columns of a staging row."""
     return (
-        parsed.withColumn("objects", F.from_json("raw_text", _ddl(_EVENT_OBJECTS)))
+        parsed.withColumn("objects", F.from_json("guarded", _ddl(_EVENT_OBJECTS)))
         .withColumn("asset_objects", F.from_json("objects.asset", _ddl(_ASSET_OBJECTS)))
         .withColumns(_staging_columns())
-        .drop("event", "objects", "asset_objects")
+        .drop("event", "guarded", "objects", "asset_objects")
     )
 
 
@@ -139,23 +141,23 @@ def _staging_columns() -> dict[str, Column]:
         "asset_contract_date": forms.to_iso_time(_field("asset.asset_contract.created_date")),
         "asset_url": _field("asset.permalink"),
         "asset_img_url": _field("asset.image_url"),
-        "asset_details": objects["asset"],
+        "asset_details": numbers_restored(objects["asset"]),
         "collection_slug": _field("asset.collection.slug"),
         "collection_name": _field("asset.collection.name"),
         "collection_url": F.concat(F.lit(COLLECTION_URL_PREFIX), _field("asset.collection.slug")),
-        "collection_details": asset_objects["collection"],
+        "collection_details": numbers_restored(asset_objects["collection"]),
     }
     for role, path in ACCOUNT_PATHS.items():
         columns[f"account_{role}_user_name"] = _field(f"{path}.user.username")
         columns[f"account_{role}_address"] = _field(f"{path}.address")
         details = asset_objects[role] if role in _ASSET_OBJECTS else objects[path]
-        columns[f"account_{role}_details"] = F.when(_field(path).isNotNull(), details)
+        columns[f"account_{role}_details"] = F.when(_field(path).isNotNull(), numbers_restored(details))
     return columns
 
 
 @cache
 def _kind_and_fault() -> Column:
-    has_asset = F.col("event.asset").isNotNull() | F.get_json_object("raw_text", "$.asset").isNotNull()
+    has_asset = F.col("event.asset").isNotNull() | F.get_json_object("guarded", "$.asset").isNotNull()
     verdict = (
         F.when(F.col("unreadable"), _verdict(UNREADABLE_PAGE, "page"))
         .when(F.col("event_no").isNull(), _verdict(EMPTY_PAGE))
@@ -194,25 +196,9 @@ def _verdict(kind: str, fault: str | None = None) -> Column:
 
 
 def _event_texts(body: Column) -> Column:
-    return parse_document(body, "struct<asset_events: array<string>>")["asset_events"]
-
-
-def _with_fractions_as_text(body: Column, texts: Column) -> Column:
-    """The event texts with quotes around bare fractional numbers in declared fields.
-
-    Spark passes such numbers through a double, which would turn a quantity of 0.00001 into the
-    faulty '1.0E-5'. They are rare, and only pages that have one are parsed again.
-    """
-    names = "|".join(sorted(set(_leaves(_EVENT))))
-    quoted = F.regexp_replace(body, rf'("(?:{names})"\s*+:\s*+)(-?[0-9]++[.eE][0-9eE+-]*+)', '$1"$2"')
-    return F.when(body.rlike(r'"\s*+:\s*+-?[0-9]++[.eE]'), _event_texts(quoted)).otherwise(texts)
+    return parse_object(body, "asset_events: array<string>")["asset_events"]
 
 
 def _ddl(shape: Mapping) -> str:
     fields = (f"`{name}`: {'string' if inner is _TEXT else _ddl(inner)}" for name, inner in shape.items())
     return f"struct<{', '.join(fields)}>"
-
-
-def _leaves(shape: Mapping) -> Iterator[str]:
-    for name, inner in shape.items():
-        yield from [name] if inner is _TEXT else _leaves(inner)

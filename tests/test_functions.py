@@ -1,3 +1,4 @@
+import random
 from datetime import date, datetime, timedelta, timezone
 
 import pytest
@@ -21,6 +22,7 @@ from saleroom.functions.times import (
 from saleroom.schemas import SALES
 from tests.support.compare import is_percentile, rows_of
 from tests.support.made_up import frame, sale
+from tests.support.one_by_one import strict_json
 
 
 def values(spark, inputs, kind, expression):
@@ -107,6 +109,34 @@ def test_json_must_be_one_whole_value(spark):
     assert values(spark, good + bad, "string", is_json) == [True] * len(good) + [False] * len(bad)
 
 
+def test_json_check_agrees_with_a_strict_parser_on_cut_spliced_and_tailed_texts(spark):
+    # Texts corrupted on purpose, made up for the test.
+    whole = ['{"a": [1, -0.5e3, {"b": "x\\"1.5,"}], "k": null}', "[true, 1e400, []]", "-0", "7" * 1001, '"\\u00e9"']
+    tails = ['],"x":[0', '],"values":[2', ",1", "]}", ',"k":1}', " ", "\x0c", ".", "e", "01", '"', "{1.5: 2}", "tru"]
+    draw, texts = random.Random(5), whole + ["[" * 900 + "]" * 900]
+    texts += [text[:end] for text in whole for end in range(min(len(text), 50))]
+    texts += [text + tail for text in whole for tail in tails]
+    for _ in range(1500):
+        text, cut = draw.choice(whole[:2]), draw.randrange(45)
+        texts.append(text[:cut] + draw.choice(whole + tails) + text[cut + draw.randrange(5) :])
+
+    def parsed(text):
+        try:
+            return [strict_json(text, parse_int=str)]
+        except ValueError:
+            return []
+
+    assert values(spark, texts, "string", is_json) == [bool(parsed(text)) for text in texts]
+    are_objects = values(spark, texts, "string", lambda text: text_fields(text, "k").isNotNull())
+    assert are_objects == [any(isinstance(value, dict) for value in parsed(text)) for text in texts]
+
+
+def test_numbers_keep_their_own_text(spark):
+    numbers = ["0.00001", "1e400", "-0", "1.10", "0.1234567890123456789012", "9" * 2000, "12", '[1.50,{"n":"2.50"}]']
+    texts = [f'{{"before": "1.5, \\" 2.5]", "k": {number} }}' for number in numbers]
+    assert values(spark, texts, "string", lambda text: text_fields(text, "k")["k"]) == numbers
+
+
 def test_text_fields_reads_top_level_keys_of_objects_only(spark):
     texts = [
         '{"k": "a\\"\\u00e9"}', '{"k": ""}', '{"k": null}', '{"in": {"k": "x"}}', '[{"k": "x"}]', '{"k": "x"} y', None
