@@ -8,20 +8,20 @@ import json
 import logging
 import os
 from collections.abc import Callable, Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timezone
 from typing import get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
 
 from saleroom import sql_access
 from saleroom.functions.times import DAY, TICK, as_utc
-from saleroom.housekeeping import retired_folders
-from saleroom.ingest import csv_import, owners, pages, sales
+from saleroom.ingest import csv_export, csv_import, owners, pages, repairs, sales
 from saleroom.ingest import queries as ingest_queries
 from saleroom.plans import queries as report_queries
-from saleroom.rollups import charts
+from saleroom.plans.leaderboards import publish_leaderboards
+from saleroom.rollups import charts, dashboard
 from saleroom.rollups import queries as rollup_queries
-from saleroom.rollups.definitions import ROLLUPS, STORED_ROLLUPS
+from saleroom.rollups.definitions import ROLLUPS
 from saleroom.rollups.stored import StoredRollup
 from saleroom.schemas import SALE_FEED, STORED_TABLES
 from saleroom.scratch import Scratch
@@ -35,7 +35,6 @@ from saleroom.sources.store import Store
 from saleroom.sources.tables import DataFolder
 from saleroom.streaming import jobs
 from saleroom.streaming import queries as streaming_queries
-from saleroom.streaming.live import LiveRollup
 
 API_KEY_VARIABLE = "SALEROOM_API_KEY"
 
@@ -70,10 +69,7 @@ def land(spark: SparkSession, args: Arguments) -> None:
 
 def backfill(spark: SparkSession, args: Arguments) -> None:
     """Ingest a time range of the landed event pages. Safe to stop and run again."""
-    landing = Landing.of_pages(spark, args.landing)
-    if not landing.deliveries():
-        raise SystemExit(f"{args.landing} holds no deliveries; fetch or land some first")
-    pages.backfill(Store(spark, args.store), landing, args.start, args.end, args.strict)
+    pages.backfill(Store(spark, args.store), _landed_pages(spark, args), args.start, args.end, args.strict)
 
 
 def ingest(spark: SparkSession, args: Arguments) -> None:
@@ -88,13 +84,13 @@ def land_feed(spark: SparkSession, args: Arguments) -> None:
 
 
 def ingest_feed(spark: SparkSession, args: Arguments) -> None:
-    """Insert landed feeds as a stream and keep live rollups current, from where the last run stopped."""
-    job = jobs.feed_ingest(*(LiveRollup(ROLLUPS[name]) for name in sorted(set(args.rollup))))
+    """Insert landed feeds as a stream and keep rollups current, from where the last run stopped."""
+    job = jobs.feed_ingest(*(ROLLUPS[name] for name in args.rollup))
     job.start(Store(spark, args.store), Landing(spark, args.landing, SALE_FEED).stream(), args.every).awaitTermination()
 
 
 def adopt(spark: SparkSession, args: Arguments) -> None:
-    """Start a store from the Parquet tables of a data folder, without copying them."""
+    """Start a store from the Parquet tables of a data folder. Only the sales are copied, to divide them by day."""
     Store(spark, args.store).adopt(DataFolder(spark, args.data))
 
 
@@ -106,6 +102,16 @@ def import_csv(spark: SparkSession, args: Arguments) -> None:
             raise SystemExit(f"refused {', '.join(refused)}; see the table {csv_import.CSV_QUARANTINE.name}")
 
 
+def export_csv(spark: SparkSession, args: Arguments) -> None:
+    """Write the four tables as a CSV sample."""
+    _report(export=csv_export.export_sample(_existing_store(spark, args), args.sample))
+
+
+def restore_csv(spark: SparkSession, args: Arguments) -> None:
+    """Fill an empty store from an exported sample, refusing no row."""
+    csv_export.restore_sample(Store(spark, args.store), args.sample)
+
+
 def bootstrap(spark: SparkSession, args: Arguments) -> None:
     """Import a CSV sample and build the rollups behind both chart views."""
     with Scratch(spark) as scratch:
@@ -122,11 +128,25 @@ def update_owners(spark: SparkSession, args: Arguments) -> None:
     _report(changed=owners.update_owners(_existing_store(spark, args)))
 
 
+def repair_prices(spark: SparkSession, args: Arguments) -> None:
+    """Correct, from the landed event pages, the prices that were scaled by the wrong decimals."""
+    _report(corrected=repairs.repair_prices(_existing_store(spark, args), _landed_pages(spark, args).read()))
+
+
+def leaderboards(spark: SparkSession, args: Arguments) -> None:
+    """Publish the most traded assets and collections as of now."""
+    _report(run_time=publish_leaderboards(_existing_store(spark, args), args.run_time))
+
+
+def page(spark: SparkSession, args: Arguments) -> None:
+    """Write the dashboard's four panels to a new folder."""
+    store, days = _existing_store(spark, args), (args.start.date(), args.end.date())
+    dashboard.deliver_page(store, args.folder, *days, args.slugs, args.grain, args.realtime)
+
+
 def refresh(spark: SparkSession, args: Arguments) -> None:
     """Recompute the buckets of a rollup that gained sales; the first run builds it."""
-    stored = StoredRollup(_existing_store(spark, args), ROLLUPS[args.rollup])
-    if not stored.is_built():
-        stored.build()
+    stored = StoredRollup(_existing_store(spark, args), ROLLUPS[args.rollup]).built()
     offsets = (None if days is None else days * DAY for days in (args.start_offset, args.end_offset))
     _report(refreshed=stored.refresh(args.run_time, *offsets), still_stale=sorted(stored.progress().stale))
 
@@ -139,8 +159,8 @@ def compact(spark: SparkSession, args: Arguments) -> None:
 
 
 def retired(spark: SparkSession, args: Arguments) -> None:
-    """List the folders that only earlier versions use. The library itself never deletes them."""
-    for path in retired_folders(_existing_store(spark, args)):
+    """List the folders that the store no longer uses. The library itself never deletes them."""
+    for path in _existing_store(spark, args).unused_folders():
         print(path)
 
 
@@ -173,7 +193,7 @@ def build_parser() -> argparse.ArgumentParser:
     command(land_feed, "feed", "landing")
 
     page_stream, feed_stream = command(ingest, "store", "landing"), command(ingest_feed, "store", "landing")
-    feed_stream.add_argument("--rollup", action="append", default=[], choices=ROLLUPS, help="a rollup to keep live")
+    feed_stream.add_argument("--rollup", action="append", default=[], choices=ROLLUPS, help="a rollup to keep current")
     for streaming in (page_stream, feed_stream):
         streaming.add_argument("--every", help="keep polling at this interval, such as '1 minute'")
     for loading in (
@@ -186,12 +206,20 @@ def build_parser() -> argparse.ArgumentParser:
     command(adopt, "store", "data")
     command(merge_feed, "store", "feed")
     command(update_owners, "store")
-    command(compact, "store").add_argument("--whole", action="store_true", help="rewrite all rows, adopted ones too")
+    command(repair_prices, "store", "landing")
+    command(export_csv, "store", "sample")
+    command(restore_csv, "store", "sample")
+    command(leaderboards, "store").add_argument("--run-time", type=_moment)
+    paging = command(page, "store", "folder", "start", "end")
+    paging.add_argument("--slugs", nargs=2, help="by default, the two most popular collections")
+    paging.add_argument("--grain", choices=dashboard.GRAINS, default="daily")
+    paging.add_argument("--realtime", action="store_true", help="also count the sales not rolled up yet")
+    command(compact, "store").add_argument("--whole", action="store_true", help="rewrite all rows")
     command(retired, "store")
 
     refreshing = command(refresh, "store")
-    refreshing.add_argument("rollup", choices=[rollup.name for rollup in STORED_ROLLUPS])
-    refreshing.add_argument("--run-time", type=_moment, default=datetime.now().astimezone())
+    refreshing.add_argument("rollup", choices=ROLLUPS)
+    refreshing.add_argument("--run-time", type=_moment, default=datetime.now(timezone.utc))
     refreshing.add_argument("--start-offset", type=int, metavar="DAYS", help="look no further back than this")
     refreshing.add_argument("--end-offset", type=int, metavar="DAYS", help="leave this many recent days alone")
 
@@ -221,19 +249,27 @@ def _existing_store(spark: SparkSession, args: Arguments) -> Store:
     return store
 
 
+def _landed_pages(spark: SparkSession, args: Arguments) -> Landing:
+    landing = Landing.of_pages(spark, args.landing)
+    if not landing.deliveries():
+        raise SystemExit(f"{args.landing} holds no deliveries; fetch or land some first")
+    return landing
+
+
 def _moment(text: str) -> datetime:
     return as_utc(datetime.fromisoformat(text))
 
 
 def _parameters(function: Callable, assignments: Sequence[str]) -> dict:
-    """Turn NAME=VALUE texts into the types that the query declares."""
+    """Turn NAME=VALUE texts into the types that the query declares. Unless it is given, `now` is the clock."""
     readers = {datetime: _moment, date: date.fromisoformat, bool: json.loads, int: int, str: str}
     kinds = {name: kind for name, kind in get_type_hints(function).items() if kind in readers and name != "data_dir"}
     given = dict(assignment.partition("=")[::2] for assignment in assignments)
     if unknown := given.keys() - kinds.keys():
         known = ", ".join(kinds) or "nothing"
         raise SystemExit(f"{function.__name__} has no {', '.join(sorted(unknown))}; it takes: {known}")
-    return {name: readers[kinds[name]](text) for name, text in given.items()}
+    clock = {"now": datetime.now(timezone.utc)} if "now" in kinds else {}
+    return clock | {name: readers[kinds[name]](text) for name, text in given.items()}
 
 
 def _output(result: DataFrame, args: Arguments) -> None:

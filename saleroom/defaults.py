@@ -1,4 +1,7 @@
-"""The parameters that the named queries take unless they are given others."""
+"""The parameters that the named queries take unless they are given others.
+
+The command line does not use NOW: it takes the time from the clock.
+"""
 
 from datetime import date
 
@@ -11,13 +14,17 @@ BACKFILL_END = utc(2021, 10, 6, 23, 59, 59)
 
 DASHBOARD_START = date(2021, 9, 1)
 DASHBOARD_END = date(2021, 10, 12)
+CHOSEN_PAGE_START = date(2021, 1, 1)
+CHOSEN_PAGE_END = date(2021, 9, 30)
 
 FIRST_NIGHTLY_RUN = utc(2021, 10, 14)
 LAST_NIGHTLY_RUN = utc(2021, 10, 20)
 ROLLED_UP_UNTIL = date(2021, 10, 12)
+STREAMED_UNTIL = date(2021, 10, 17)
 
 FEATURED_DAY = date(2021, 10, 6)
 FEATURED_NAME = "Moss Lanterns"
 FEATURED_SLUG = "moss-lanterns"
 RIVAL_SLUG = "tin-herons"
+CHOSEN_SLUG = "paper-tides"
 FEATURED_ADDRESS = "0xabababababababababababababababababab0001"

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+from datetime import timedelta
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -26,6 +28,10 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def age(self) -> timedelta:
+        """How long ago it was last written to."""
+        return timedelta(seconds=time.time() - self._files.getFileStatus(self._path).getModificationTime() / 1000)
+
     def holds(self, pattern: str) -> bool:
         """Whether this is a folder with a child that matches the glob pattern."""
         return bool(self._files.globStatus((self / pattern)._path))

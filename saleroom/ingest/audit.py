@@ -22,10 +22,10 @@ _LISTED = {
 }
 
 
-def added_rows(snapshot: Snapshot, since: int = 0) -> DataFrame:
+def added_rows(snapshot: Snapshot) -> DataFrame:
     """One row for each row inserted into the four tables, with the page that brought it."""
     listings = (
-        snapshot.added(table.plus(page_id="bigint"), since).select(
+        snapshot.added(table.plus(page_id="bigint")).select(
             F.lit(table.name).alias("table_name"), F.col(key).cast("string").alias("row_key"), "page_id", *others
         )
         for table, (key, *others) in _LISTED.items()

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from saleroom.operators.joins import join_dimensions
 from saleroom.schemas import STORED_TABLES, Table
 from saleroom.session import side_by_side
+from saleroom.sources.batch import Batch
 from saleroom.sources.csv_records import HEADER, MALFORMED, SAMPLE_FILES, WELL_FORMED, header_of, parse_records
 from saleroom.sources.snapshot import Snapshot
-from saleroom.sources.store import Batch, Store
+from saleroom.sources.store import Store
 
 DUPLICATE, ORPHAN, FILE_REFUSED, LOADED = "duplicate", "orphan", "file refused", "loaded"
 

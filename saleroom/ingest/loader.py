@@ -8,126 +8,142 @@ that brought its asset. Added rows remember the `page_id` that brought them.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from saleroom.functions.text_forms import to_whole_quantity
 from saleroom.ingest.sales import insert_sales
+from saleroom.operators.hot_keys import HotKeys
 from saleroom.operators.inserts import first_per_key, with_new_ids
-from saleroom.operators.joins import fits_broadcast, join_dimensions, join_groups, narrowed
+from saleroom.operators.joins import fits_broadcast, hot_keys_of, join_dimensions, join_roles
 from saleroom.operators.two_keys import accept_in_order
-from saleroom.schemas import ACCOUNTS, ASSETS, COLLECTIONS, SALE_KEY, SALE_ROLES, Table
+from saleroom.schemas import ACCOUNTS, ASSETS, COLLECTIONS, SALE_KEY, SALE_ROLES, SALES, Table
 from saleroom.session import side_by_side
+from saleroom.sources.batch import Batch
 from saleroom.sources.event_pages import ACCOUNT_PATHS, EVENT_ORDER
-from saleroom.sources.store import Batch
+from saleroom.sources.snapshot import Footprint
 
 _ASSET_KEYS = ("asset_id", "asset_url")
+_LOOKED_UP = (*_ASSET_KEYS, "collection_slug", *(f"account_{role}_address" for role in ACCOUNT_PATHS))
 
 # Adopted tables may refer to ids just beyond those they hold. New ids start well clear of them.
 NEW_ID_FLOOR = 2**48
 
 
 @dataclass(frozen=True)
-class Dimensions:
-    """What the sales of a batch can refer to once its accounts, collections and assets are in."""
+class Events:
+    """A batch's sound events, already written, with what is decided once for all of their joins.
 
-    account_ids: DataFrame
-    new_assets: DataFrame
+    The keys of a small batch go to the stored tables, which are then never shuffled. A large batch is shuffled
+    with them, and its `hot` keys are salted.
+    """
 
+    rows: DataFrame
+    is_small: bool
+    hot: Mapping[str, HotKeys]
 
-def load_events(batch: Batch, events: DataFrame) -> dict[str, int]:
-    """Load all four tables. Counts the sales added and those dropped for want of an asset."""
-    dimensions = load_dimensions(batch, events)
-    stored_assets = narrowed(batch.before.asset_columns("collection_id"), events.select("asset_id"), batch.scratch)
-    new_assets = dimensions.new_assets.select(
-        F.col("id").alias("asset_id"), "collection_id", F.col("page_id").alias("asset_page")
-    )
-    assets = stored_assets.unionByName(new_assets, allowMissingColumns=True).withColumn("asset_found", F.lit(True))
+    @classmethod
+    def of(cls, rows: DataFrame, row_count: int) -> Events:
+        is_small = fits_broadcast(rows.select(*_LOOKED_UP))
+        return cls(rows, is_small, {} if is_small else hot_keys_of(rows, _LOOKED_UP, row_count))
+
+
+@dataclass(frozen=True)
+class Dimensions:
+    """What the sales of a batch can refer to: (address, id), and (asset_id, collection_id, asset_page)."""
 
-    def count_dropped() -> int:
-        located = join_dimensions(events, {"asset_id": assets}, EVENT_ORDER)
-        sales = located.groupBy("event_id", "event_time").agg(F.bool_or(_asset_is_stored_by_then()).alias("placed"))
-        return sales.where(~F.col("placed")).count()
+    account_ids: DataFrame
+    assets: DataFrame
 
-    def count_added() -> int:
-        return insert_sales(batch, _offered_sales(events, assets, dimensions.account_ids)).count()
 
-    added, dropped = side_by_side(batch.spark, count_added, count_dropped)
-    return {"sales": added, "dropped": dropped}
+def load_events(batch: Batch, events: Events) -> dict[str, int]:
+    """Load all four tables. Counts the sales added and those dropped for want of an asset."""
+    dimensions, seen = load_dimensions(batch, events), Observation()
+    located = _located_sales(events, dimensions.assets).observe(seen, F.count_if("is_dropped").alias("dropped"))
+    placed = batch.scratch.keep(located).where(~F.col("is_dropped")).drop("is_dropped", "event_no")
+    roles = {f"account_{role}_address": f"{role}_account" for role in SALE_ROLES}
+    offered = join_roles(placed, roles, dimensions.account_ids, SALE_KEY, events.hot)
+    insert_sales(batch, offered, footprint=Footprint.of(placed, SALES))
+    return {"sales": batch.appended[SALES], "dropped": seen.get["dropped"]}
 
 
-def load_dimensions(batch: Batch, events: DataFrame) -> Dimensions:
+def load_dimensions(batch: Batch, events: Events) -> Dimensions:
     """Insert the unseen accounts and collections, then the assets that refer to them."""
-    account_ids, collection_ids, accepted = side_by_side(
+    account_ids, collection_ids, (stored_assets, accepted) = side_by_side(
         batch.spark,
         lambda: insert_accounts(batch, events),
         lambda: insert_collections(batch, events),
-        lambda: _events_with_new_assets(batch, events),
+        lambda: _stored_and_new_assets(batch, events),
     )
     ids = {
         "collection_slug": collection_ids.toDF("collection_slug", "collection_id"),
         "account_owner_address": account_ids.toDF("account_owner_address", "owner_id"),
     }
-    assets = join_dimensions(accepted, ids, EVENT_ORDER).select(
+    assets = join_dimensions(accepted, ids, EVENT_ORDER, hot=events.hot).select(
         *(name if name in ASSETS.foreign_keys else F.col(f"asset_{name}").alias(name) for name in ASSETS.columns),
         "page_id",
     )
-    # Copies of a page bring the same asset more than once.
-    return Dimensions(account_ids, batch.append(ASSETS, first_per_key(assets, ["id"], ["collection_id", "owner_id"])))
+    added = batch.append(ASSETS, assets).select("id", "collection_id", "page_id")
+    known = stored_assets.unionByName(added.toDF("asset_id", "collection_id", "asset_page"), allowMissingColumns=True)
+    return Dimensions(account_ids, known)
 
 
-def insert_accounts(batch: Batch, events: DataFrame) -> DataFrame:
+def insert_accounts(batch: Batch, events: Events) -> DataFrame:
     """Insert each unseen address as first mentioned; return (address, id) for all that are mentioned."""
     fields = ("user_name", "address", "details")
     roles = (
         F.struct(F.lit(role_no).alias("role_no"), *(F.col(f"account_{role}_{name}").alias(name) for name in fields))
         for role_no, role in enumerate(ACCOUNT_PATHS)
     )
-    mentions = events.select(*EVENT_ORDER, F.inline(F.array(*roles))).where(F.col("address").isNotNull())
-    return _insert_under_new_ids(batch, ACCOUNTS, "address", mentions, [*EVENT_ORDER, "role_no"])
+    mentions = events.rows.select(*EVENT_ORDER, F.inline(F.array(*roles))).where(F.col("address").isNotNull())
+    return _insert_under_new_ids(batch, ACCOUNTS, "address", mentions, [*EVENT_ORDER, "role_no"], events.is_small)
 
 
-def insert_collections(batch: Batch, events: DataFrame) -> DataFrame:
+def insert_collections(batch: Batch, events: Events) -> DataFrame:
     """Insert each unseen slug as first mentioned; return (slug, id) for all that are mentioned."""
     fields = (F.col(f"collection_{name}").alias(name) for name in ("slug", "name", "url", "details"))
-    return _insert_under_new_ids(batch, COLLECTIONS, "slug", events.select(*EVENT_ORDER, *fields), EVENT_ORDER)
+    mentions = events.rows.select(*EVENT_ORDER, *fields)
+    return _insert_under_new_ids(batch, COLLECTIONS, "slug", mentions, EVENT_ORDER, events.is_small)
 
 
-def _insert_under_new_ids(batch: Batch, table: Table, key: str, mentions: DataFrame, order: Sequence[str]) -> DataFrame:
+def _insert_under_new_ids(
+    batch: Batch, table: Table, key: str, mentions: DataFrame, order: Sequence[str], are_few: bool
+) -> DataFrame:
     stored = batch.before.read(table)
-    known, offered = stored.select(key, "id"), first_per_key(mentions, [key], order)
-    if not fits_broadcast(known):
-        offered = batch.scratch.keep(offered)
-        known = narrowed(known, offered.select(key), batch.scratch)
-    unseen = offered.join(known, key, "left_anti")
+    known = stored.join(F.broadcast(mentions.select(key)), key, "left_semi") if are_few else stored
+    matched = batch.scratch.keep(first_per_key(mentions, [key], order).join(known.select(key, "id"), key, "left"))
+    unseen = matched.where(F.col("id").isNull())
     added = batch.append(table, with_new_ids(unseen, key, stored, NEW_ID_FLOOR).select(*table.columns, "page_id"))
-    return known.unionByName(added.select(key, "id"))
+    return matched.select(key, "id").dropna().unionByName(added.select(key, "id"))
 
 
-def _events_with_new_assets(batch: Batch, events: DataFrame) -> DataFrame:
-    """The events whose asset has an owner and gets in under both its id and its url."""
-    candidates = events.where(F.col("account_owner_address").isNotNull())
-    stored = batch.before.asset_columns(asset_url="url")
-    taken = {key: narrowed(stored.select(key), candidates.select(key), batch.scratch) for key in _ASSET_KEYS}
-    free = join_dimensions(candidates, taken, EVENT_ORDER, "left_anti")
-    accepted = accept_in_order(free, _ASSET_KEYS, EVENT_ORDER, batch.scratch)
-    return join_groups(candidates, accepted, [*EVENT_ORDER, *_ASSET_KEYS], "left_semi")
+def _stored_and_new_assets(batch: Batch, events: Events) -> tuple[DataFrame, DataFrame]:
+    """The stored assets that the events name, and the events whose asset gets in under both its id and its url.
 
+    One scan finds the stored assets under either key, by its hash. A collision only brings along a row too many.
+    """
+    hashes = (F.when(F.col(key).isNotNull(), F.xxhash64(F.lit(key), key)) for key in _ASSET_KEYS)
+    probes = F.posexplode(F.array(*hashes)).alias("key_no", "probe")
+    stored = batch.before.asset_columns("collection_id", asset_url="url").select("*", probes)
+    wanted = events.rows.select(probes).select("probe")
+    wanted = F.broadcast(wanted) if events.is_small else wanted.distinct()
+    related = batch.scratch.keep(stored.join(wanted, "probe", "left_semi"))
 
-def _asset_is_stored_by_then() -> Column:
-    return F.col("asset_found").isNotNull() & (F.coalesce("asset_page", "page_id") <= F.col("page_id"))
+    candidates = events.rows.where(F.col("account_owner_address").isNotNull())
+    accepted = accept_in_order(candidates, _ASSET_KEYS, EVENT_ORDER, batch.scratch, taken=related, hot=events.hot)
+    return related.where(F.col("key_no") == 0).select("asset_id", "collection_id"), accepted
 
 
-def _offered_sales(events: DataFrame, assets: DataFrame, account_ids: DataFrame) -> DataFrame:
-    """Per (id, time), the first event with a stored asset, filed under that asset's collection."""
-    accounts = {
-        f"account_{role}_address": account_ids.toDF(f"account_{role}_address", f"{role}_account") for role in SALE_ROLES
-    }
-    resolved = join_dimensions(events, {"asset_id": assets, **accounts}, EVENT_ORDER)
-    sales = resolved.where(_asset_is_stored_by_then()).select(
+def _located_sales(events: Events, assets: DataFrame) -> DataFrame:
+    """Per (id, time), the first event whose asset is stored by then, filed under that asset's collection.
+
+    A sale without such an event `is_dropped`.
+    """
+    dimension = {"asset_id": assets.withColumn("asset_found", F.lit(True))}
+    sales = join_dimensions(events.rows, dimension, EVENT_ORDER, hot=events.hot).select(
         F.col("event_id").alias("id"),
         F.col("event_time").alias("time"),
         "asset_id",
@@ -137,8 +153,9 @@ def _offered_sales(events: DataFrame, assets: DataFrame, account_ids: DataFrame)
         to_whole_quantity(F.col("event_quantity")).alias("quantity"),
         F.col("event_payment_symbol").alias("payment_symbol"),
         F.col("event_total_price").alias("total_price"),
-        *(f"{role}_account" for role in SALE_ROLES),
+        *(f"account_{role}_address" for role in SALE_ROLES),
         F.col("event_quantity").alias("quantity_text"),
+        (F.col("asset_found").isNull() | (F.coalesce("asset_page", "page_id") > F.col("page_id"))).alias("is_dropped"),
         *EVENT_ORDER,
     )
-    return first_per_key(sales, SALE_KEY, EVENT_ORDER).drop("event_no")
+    return first_per_key(sales, SALE_KEY, ["is_dropped", *EVENT_ORDER])

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from saleroom.functions.aggregates import last_sale
 from saleroom.schemas import ASSETS, Table
-from saleroom.sources.store import Batch, Store
+from saleroom.sources.batch import Batch
+from saleroom.sources.store import Store
 from saleroom.sources.tables import Tables
 
 OWNER_CHANGES = Table(
@@ -28,15 +29,15 @@ def outdated_owners(tables: Tables) -> DataFrame:
 
 
 def update_owners(store: Store) -> int:
-    """Merge the last buyers into the assets table, log the changes, and say how many there were."""
+    """Merge the last buyers into the assets table, log the changes, and say how many there were.
+
+    The first run divides the assets into lanes by id. Later ones rewrite only the lanes with a changed owner.
+    """
 
     def work(batch: Batch) -> dict:
         changes = batch.append(OWNER_CHANGES, outdated_owners(batch.before))
-        changed = changes.count()
-        if changed:
-            merged = batch.before.assets.join(changes.withColumnRenamed("asset_id", "id"), "id", "left")
-            merged = merged.withColumn("owner_id", F.coalesce("new_owner_id", "owner_id"))
-            batch.rewrite(ASSETS, merged.select(*ASSETS.columns))
-        return {"changed": changed}
-
-    return store.commit(work, checks_keys=False)["changed"]
+        if batch.appended[OWNER_CHANGES]:
+            batch.update(ASSETS, changes.select("asset_id", "new_owner_id").toDF("id", "owner_id"), "owner_id")
+        return {"changed": batch.appended[OWNER_CHANGES]}
+
+    return store.commit(work)["changed"]

@@ -6,15 +6,15 @@ import logging
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from saleroom.functions.amounts import loader_price, true_price
 from saleroom.functions.times import ALL_TIME, EPOCH, TICK, Period, as_utc
-from saleroom.ingest.loader import load_events
+from saleroom.ingest.loader import Events, load_events
 from saleroom.schemas import Table
-from saleroom.scratch import Scratch
 from saleroom.session import side_by_side
+from saleroom.sources.batch import Batch
 from saleroom.sources.event_pages import (
     BROKEN,
     BUNDLE,
@@ -27,7 +27,7 @@ from saleroom.sources.event_pages import (
     token_decimals,
 )
 from saleroom.sources.landing import Landing
-from saleroom.sources.store import Batch, Store
+from saleroom.sources.store import Store
 
 log = logging.getLogger(__name__)
 
@@ -78,8 +78,8 @@ def quarantine(batch: Batch, parsed: DataFrame, strict: bool = False) -> dict[st
     if strict:
         _fail_on_first_fault(parsed)
     faulty = parsed.where(F.col("fault").isNotNull()).select(*EVENT_QUARANTINE.columns)
-    unseen = faulty.subtract(batch.before.read(EVENT_QUARANTINE))
-    return {"quarantined": batch.append(EVENT_QUARANTINE, unseen).count()}
+    batch.append(EVENT_QUARANTINE, faulty.subtract(batch.before.read(EVENT_QUARANTINE)))
+    return {"quarantined": batch.appended[EVENT_QUARANTINE]}
 
 
 def ingest_pages(batch: Batch, pages: DataFrame, period: Period = ALL_TIME, strict: bool = False) -> dict:
@@ -88,50 +88,40 @@ def ingest_pages(batch: Batch, pages: DataFrame, period: Period = ALL_TIME, stri
     The report gives the oldest event time `reached` and the numbers of `sales` added, sales
     `dropped` for want of an asset, and rows `quarantined`.
     """
-    return _load_staged(batch, _stage(pages, period, batch.scratch), strict)
+    is_faulty, is_sound, seen = F.col("fault").isNotNull(), F.col("kind") == SOUND, Observation()
+    wanted = flatten(parse_pages(pages)).where(is_faulty | (is_sound & period.holds("event_time")))
+    oldest_micros = F.min(F.when(is_sound, F.unix_micros("event_time"))).alias("oldest")
+    watched = wanted.observe(seen, F.count("fault").alias("faults"), F.count_if(is_sound).alias("sound"), oldest_micros)
+    # The pages are parsed once, into a table from which each load reads just the columns it needs.
+    staged = batch.scratch.keep(watched.withColumn("raw_text", F.when(is_faulty, F.col("raw_text"))))
+    faults, sound, oldest = (seen.get[name] for name in ("faults", "sound", "oldest"))
+    if strict and faults:
+        _fail_on_first_fault(staged)
+    quarantined, loaded = side_by_side(
+        batch.spark,
+        lambda: quarantine(batch, staged) if faults else {},
+        lambda: load_events(batch, Events.of(staged.where(is_sound), sound)) if sound else {},
+    )
+    reached = None if oldest is None else (EPOCH + oldest * TICK).isoformat()
+    return {"reached": reached, "sales": 0, "dropped": 0, "quarantined": 0} | loaded | quarantined
 
 
 def backfill(store: Store, landing: Landing, start: datetime, end: datetime, strict: bool = False) -> list[dict]:
-    """Ingest the landed events from `start` to `end`, both included, and report on each batch.
+    """Ingest the landed events from `start` to `end`, both included, and report on each new batch.
 
     Each delivery is one batch, committed to all tables or to none. A run that was stopped can be
     started again: the deliveries it had committed for this range are not read a second time.
     """
     period, reports = Period.between(start, end), []
+    job = f"backfill {landing.path} {as_utc(start).isoformat()} {as_utc(end).isoformat()}"
     for delivery in landing.deliveries():
-        key = f"backfill {landing.path}/{delivery} {as_utc(start).isoformat()} {as_utc(end).isoformat()}"
-        report = store.snapshot().outcome(key)
-        if report is None:
-            with Scratch(store.spark) as scratch:
-                # Staged before the commit, so a batch that another writer overtakes is not parsed again.
-                staged = _stage(landing.read(delivery), period, scratch)
-                report = store.commit(partial(_load_staged, staged=staged, strict=strict), key)
-        reports.append({"delivery": delivery} | report)
-        log.info("%(delivery)s: reached %(reached)s, added %(sales)d sales, dropped %(dropped)d", reports[-1])
+        work = partial(ingest_pages, pages=landing.read(delivery), period=period, strict=strict)
+        if report := store.commit(work, job, landing.number_of(delivery)):
+            reports.append({"delivery": delivery} | report)
+            log.info("%(delivery)s: reached %(reached)s, added %(sales)d sales, dropped %(dropped)d", reports[-1])
     return reports
 
 
-def _stage(pages: DataFrame, period: Period, scratch: Scratch) -> DataFrame:
-    """Parse the pages once into a table from which each load reads just the columns it needs."""
-    is_faulty = F.col("fault").isNotNull()
-    wanted = flatten(parse_pages(pages)).where(is_faulty | ((F.col("kind") == SOUND) & period.holds("event_time")))
-    return scratch.keep(wanted.withColumn("raw_text", F.when(is_faulty, F.col("raw_text"))))
-
-
-def _load_staged(batch: Batch, staged: DataFrame, strict: bool) -> dict:
-    is_sound = F.col("kind") == SOUND
-    faults, oldest = staged.agg(F.count("fault"), F.min(F.when(is_sound, F.unix_micros("event_time")))).first()
-    if strict and faults:
-        _fail_on_first_fault(staged)
-    quarantined, loaded = side_by_side(
-        batch.spark,
-        lambda: quarantine(batch, staged) if faults else {},
-        lambda: load_events(batch, staged.where(is_sound)) if oldest is not None else {},
-    )
-    reached = None if oldest is None else (EPOCH + oldest * TICK).isoformat()
-    return {"reached": reached, "sales": 0, "dropped": 0, "quarantined": 0} | loaded | quarantined
-
-
 def _fail_on_first_fault(parsed: DataFrame) -> None:
     if first := parsed.select(*EVENT_ORDER, "fault").where(F.col("fault").isNotNull()).orderBy(*EVENT_ORDER).first():
         raise FaultyPage(f"page {first.page_id}, event {first.event_no}: bad {first.fault}")

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from saleroom.defaults import BACKFILL_END, BACKFILL_START
 from saleroom.functions.times import DAY_COLUMN, Period, during
-from saleroom.ingest import csv_import, loader, owners, pages, sales
+from saleroom.ingest import csv_export, csv_import, loader, owners, pages, sales
 from saleroom.ingest.audit import added_rows, key_violations
-from saleroom.operators.joins import join_dimensions
+from saleroom.operators.joins import hot_keys_of, join_dimensions, join_roles
 from saleroom.schemas import (
     ACCOUNTS,
     ASSETS,
@@ -27,14 +27,15 @@ from saleroom.schemas import (
     SALE_KEY,
     SALE_ROLES,
     SALES,
+    STORED_TABLES,
     Table,
 )
 from saleroom.scratch import Scratch
-from saleroom.session import side_by_side
+from saleroom.sources.batch import Batch
 from saleroom.sources.csv_records import WELL_FORMED, parse_records
 from saleroom.sources.event_pages import parse_pages
 from saleroom.sources.landing import Landing, turns_in_order
-from saleroom.sources.store import Batch, Store, open_tables
+from saleroom.sources.store import Store, open_tables
 from saleroom.sources.tables import DataFolder
 
 
@@ -66,7 +67,7 @@ def load_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = store.snapshot().accounts.withColumn("is_new", F.lit(False))
 
     def work(batch: Batch) -> None:
-        loader.insert_accounts(batch, pages.sound_events(_pages(spark, data_dir)))
+        loader.insert_accounts(batch, _staged_events(batch, data_dir))
 
     store.commit(work)
     return stored.unionByName(store.snapshot().added(ACCOUNTS).withColumn("is_new", F.lit(True)))
@@ -77,7 +78,7 @@ def load_collections(spark: SparkSession, data_dir: str) -> DataFrame:
     store = Store.temporary(spark, data_dir)
 
     def work(batch: Batch) -> None:
-        loader.insert_collections(batch, pages.sound_events(_pages(spark, data_dir)))
+        loader.insert_collections(batch, _staged_events(batch, data_dir))
 
     store.commit(work)
     return store.snapshot().added(COLLECTIONS)
@@ -88,7 +89,7 @@ def load_assets(spark: SparkSession, data_dir: str) -> DataFrame:
     store = Store.temporary(spark, data_dir)
 
     def work(batch: Batch) -> None:
-        loader.load_dimensions(batch, batch.scratch.keep(pages.sound_events(_pages(spark, data_dir))))
+        loader.load_dimensions(batch, _staged_events(batch, data_dir))
 
     store.commit(work)
     after = store.snapshot()
@@ -104,46 +105,28 @@ def load_assets(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that the events add to the sales table, with collection and accounts spelled out."""
     store = Store.temporary(spark, data_dir)
-    store.commit(partial(pages.ingest_pages, pages=_pages(spark, data_dir)))
+    report = store.commit(partial(pages.ingest_pages, pages=_pages(spark, data_dir)))
     after = store.snapshot()
-    names = {"collection_id": after.collection_columns(collection_slug="slug")}
-    for role in SALE_ROLES:
-        names[f"{role}_account"] = after.account_columns(f"{role}_account", **{f"{role}_address": "address"})
-    spelled_out = (names[column].columns[1] if column in names else column for column in SALES.columns)
-    return join_dimensions(after.added(SALES), names, SALE_KEY).select(*spelled_out)
+    roles = {f"{role}_account": f"{role}_address" for role in SALE_ROLES}
+    spelled_out, added = roles | {"collection_id": "collection_slug"}, after.added(SALES)
+    slugs = {"collection_id": after.collection_columns(collection_slug="slug")}
+    hot = hot_keys_of(added, spelled_out, report["sales"])
+    addressed = join_roles(added, roles, after.accounts.select("id", "address"), SALE_KEY, hot)
+    named = join_dimensions(addressed, slugs, SALE_KEY, hot=hot)
+    return named.select(*(spelled_out.get(column, column) for column in SALES.columns))
 
 
 def backfill_event_pages(
     spark: SparkSession, data_dir: str, start: datetime = BACKFILL_START, end: datetime = BACKFILL_END, batches: int = 2
 ) -> DataFrame:
     """Land the event pages as JSON files and backfill a time range from them; one row per row added."""
-    store = Store.temporary(spark, data_dir)
-    pages.backfill(store, _land_pages(store, data_dir, batches), start, end)
+    store, recorded = Store.temporary(spark, data_dir, by_day=True), _pages(spark, data_dir)
+    landing = Landing.of_pages(spark, f"{store.root}/landing")
+    landing.deliver(recorded, turns_in_order(recorded, "page_id", batches))
+    pages.backfill(store, landing, start, end)
     return added_rows(store.snapshot())
 
 
-def concurrent_ingest_snapshots(
-    spark: SparkSession, data_dir: str, start: datetime = BACKFILL_START, end: datetime = BACKFILL_END
-) -> DataFrame:
-    """Backfill two overlapping ranges at once, and check every key in each version that a reader sees.
-
-    A reader starts as soon as either backfill ends, so the first one works while the other
-    backfill is still writing.
-    """
-    store = Store.temporary(spark, data_dir)
-    landing, scratch = _land_pages(store, data_dir, batches=1), Scratch(spark)
-
-    def write_then_read(first: datetime, last: datetime) -> DataFrame:
-        pages.backfill(Store(spark, store.root), landing, first, last)
-        snapshot = store.snapshot()
-        return scratch.keep(key_violations(snapshot).select(F.lit(snapshot.version).alias("version"), "*"))
-
-    third = (end - start) / 3
-    ranges = (start, end - third), (start + third, end)
-    seen = side_by_side(spark, *(partial(write_then_read, *bounds) for bounds in ranges))
-    return reduce(DataFrame.unionByName, seen).distinct()
-
-
 def store_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each unique key and foreign key of the stored tables, how many rows break it."""
     return key_violations(open_tables(spark, data_dir))
@@ -153,7 +136,7 @@ def append_new_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that merging the sale feed adds to the sales table."""
     store = Store.temporary(spark, data_dir)
     sales.merge_feed(store, DataFolder(spark, data_dir).read(SALE_FEED))
-    return store.snapshot().added(SALES.plus(arrival_id="bigint"))
+    return store.snapshot().added(SALES.plus(arrival_id="bigint")).drop(DAY_COLUMN)
 
 
 def feed_constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,8 +149,7 @@ def store_sales_by_day(
     spark: SparkSession, data_dir: str, start: datetime = BACKFILL_START, end: datetime = BACKFILL_END
 ) -> DataFrame:
     """Write all sales divided by UTC day, and read a closed time range from only its days."""
-    store = Store.temporary(spark, data_dir)
-    store.compact(SALES, whole=True)
+    store = Store.temporary(spark, data_dir, by_day=True)
     return during(store.snapshot().sales, Period.between(start, end)).drop(DAY_COLUMN)
 
 
@@ -185,6 +167,17 @@ def import_csv_sample(spark: SparkSession, data_dir: str, strict: bool = False)
     return csv_import.record_statuses(store.snapshot(), records)
 
 
+def export_restore_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the four tables as CSV files and restore them into an empty store; every restored row."""
+    folder, restored = Scratch(spark).new_path("sample"), Store.temporary(spark)
+    csv_export.export_sample(Store.temporary(spark, data_dir), folder)
+    csv_export.restore_sample(restored, folder)
+    tables = (restored.snapshot().read(table).withColumn("table_name", F.lit(table.name)) for table in STORED_TABLES)
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
+    described = ("user_name", "address", "slug", "name", "url", "description", "contract_date", "img_url", "owner_id")
+    return stacked.select("table_name", *dict.fromkeys([*SALE_KEY, *described, "details", *SALES.columns]))
+
+
 def parse_csv_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The well-formed records of the CSV sales file as typed rows."""
     return _parse_csv(spark, data_dir, SALES)
@@ -205,7 +198,5 @@ def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return DataFolder(spark, data_dir).read(EVENT_PAGES)
 
 
-def _land_pages(store: Store, data_dir: str, batches: int) -> Landing:
-    landing, recorded = Landing.of_pages(store.spark, f"{store.root}/landing"), _pages(store.spark, data_dir)
-    landing.deliver(recorded, turns_in_order(recorded, "page_id", batches))
-    return landing
+def _staged_events(batch: Batch, data_dir: str) -> loader.Events:
+    return loader.Events.of(*batch.scratch.keep_counted(pages.sound_events(_pages(batch.spark, data_dir))))

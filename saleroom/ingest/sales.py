@@ -5,13 +5,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from saleroom.functions.times import days_of, on_days
 from saleroom.operators.inserts import first_per_key, requiring
-from saleroom.operators.joins import fits_broadcast, join_dimensions, narrowed
+from saleroom.operators.joins import join_dimensions
 from saleroom.schemas import SALE_KEY, SALE_ROLES, SALES, Table
-from saleroom.sources.store import Batch, Store
+from saleroom.session import broadcast_limit
+from saleroom.sources.batch import Batch
+from saleroom.sources.snapshot import Footprint
+from saleroom.sources.store import Store
 from saleroom.sources.tables import Tables
 
+# A batch's busiest days, and any others with many rows, get a folder each. Its stray late sales share one.
+MAIN_DAYS = 8
+MAIN_DAY_ROWS = 10_000
+# What one (id, time) takes in a broadcast.
+_KEY_BYTES = 24
+
 
 def first_arrivals(feed: DataFrame) -> DataFrame:
     """Per (id, time), the feed row that arrived first."""
@@ -23,24 +31,34 @@ def new_sales(feed: DataFrame, stored: DataFrame) -> DataFrame:
     return first_arrivals(feed).join(stored.select(*SALE_KEY), list(SALE_KEY), "left_anti")
 
 
-def insert_sales(batch: Batch, offered: DataFrame, table: Table = SALES) -> DataFrame:
+def insert_sales(
+    batch: Batch, offered: DataFrame, table: Table = SALES, footprint: Footprint | None = None
+) -> DataFrame:
     """Append those of the offered sales, one per (id, time), that are not stored; return them.
 
-    A large sales table is searched only on the days of the offer. Unless the offer is large too,
-    its keys go to the stored rows, which are then never shuffled.
+    Stored keys are read only from the days and lanes of the offer's `footprint`, so a late sale of any age costs
+    one lane of one day. Unless the offer is large, its keys go to those rows, which are then never shuffled.
     """
-    offered, stored = requiring(offered, SALE_KEY), batch.before.read(table)
-    if not fits_broadcast(stored.select(*SALE_KEY)):
+    key, offered = list(SALE_KEY), requiring(offered, SALE_KEY)
+    if footprint is None:
         offered = batch.scratch.keep(offered)
-        same_days = on_days(stored, days_of(offered))
-        stored = narrowed(same_days.select(*SALE_KEY), offered.select(*SALE_KEY), batch.scratch)
-    absent = offered.join(stored.select(*SALE_KEY), list(SALE_KEY), "left_anti")
-    return batch.append(table, absent.sortWithinPartitions("time"))
+        footprint = Footprint.of(offered, table)
+    stored = batch.before.read_parts(table, batch.before.parts_under(table, footprint)).select(*key)
+    if footprint.sizes.total() * _KEY_BYTES <= broadcast_limit(batch.spark):
+        stored = stored.join(F.broadcast(offered.select(*key)), key, "left_semi")
+    busiest = (day for day, _ in footprint.sizes.most_common(MAIN_DAYS))
+    large = (day for day, size in footprint.sizes.items() if size >= MAIN_DAY_ROWS)
+    return batch.append(table, offered.join(stored, key, "left_anti"), main_days={*busiest, *large})
 
 
 def merge_feed(store: Store, feed: DataFrame) -> int:
     """Insert a feed's new sales, however late they are, and say how many. First write wins."""
-    return store.commit(lambda batch: {"sales": insert_sales(batch, first_arrivals(feed)).count()})["sales"]
+
+    def work(batch: Batch) -> dict:
+        insert_sales(batch, first_arrivals(feed))
+        return {"sales": batch.appended[SALES]}
+
+    return store.commit(work)["sales"]
 
 
 def audit_feed(feed: DataFrame, tables: Tables) -> DataFrame:

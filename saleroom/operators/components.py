@@ -26,16 +26,17 @@ def connected_components(links: DataFrame, scratch: Scratch, edges_per_task: int
 
     Edges with a null end or from a node to itself are ignored.
     """
-    edges, renamings = scratch.keep(_proper_edges(links)), []
-    while True:
-        tasks = math.ceil(edges.count() / edges_per_task)
-        names = scratch.keep(_new_names(edges, max(tasks, 1), seed=len(renamings)))
-        if tasks <= 1:
-            break
-        renamings.append(names)
-        ends = {end: names.toDF(end, f"{end}_name") for end in edges.columns}
-        edges = scratch.keep(_proper_edges(join_dimensions(edges, ends, edges.columns).select("low_name", "high_name")))
-
+    renamings = []
+    edges, count = scratch.keep_counted(_proper_edges(links))
+    while count > edges_per_task:
+        # Edges are dealt out by both ends, so even those of a hub are spread evenly.
+        proposals = _proposed_names(edges.repartition(math.ceil(count / edges_per_task), "low", "high"), len(renamings))
+        renamings.append(scratch.keep(proposals.groupBy("node").agg(F.min_by("name", "rank").alias("component"))))
+        ends = {end: renamings[-1].toDF(end, f"{end}_name") for end in edges.columns}
+        renamed = join_dimensions(edges, ends, edges.columns).select("low_name", "high_name")
+        edges, count = scratch.keep_counted(_proper_edges(renamed))
+
+    names = scratch.keep(_proposed_names(edges.coalesce(1), len(renamings)).drop("rank").toDF("node", "component"))
     for earlier in reversed(renamings):
         traced = join_dimensions(earlier, {"component": names.toDF("component", "final")}, spread_by=["node"])
         names = scratch.keep(traced.select("node", F.coalesce("final", "component").alias("component")))
@@ -55,8 +56,5 @@ def _proper_edges(links: DataFrame) -> DataFrame:
     return links.where(one != other).select(*ends).distinct()
 
 
-def _new_names(edges: DataFrame, tasks: int, seed: int) -> DataFrame:
-    """Edges are dealt out by both ends, so even those of a hub are spread evenly."""
-    dealt = edges.repartition(tasks, "low", "high") if tasks > 1 else edges.coalesce(1)
-    proposals = dealt.mapInArrow(partial(propose_names, seed=seed), "node bigint, name bigint, rank bigint")
-    return proposals.groupBy("node").agg(F.min_by("name", "rank").alias("component"))
+def _proposed_names(edges: DataFrame, seed: int) -> DataFrame:
+    return edges.mapInArrow(partial(propose_names, seed=seed), "node bigint, name bigint, rank bigint")

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections import Counter
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import chain
 
@@ -28,6 +29,13 @@ class HotKeys:
     pieces: Mapping[int, int]
     rows_per_piece: float
 
+    @classmethod
+    def together(cls, of_columns: Iterable[HotKeys]) -> HotKeys:
+        """The hot keys of several columns of the same rows, once those are stacked into one."""
+        each = list(of_columns)
+        pieces = sum((Counter(hot.pieces) for hot in each), Counter())
+        return cls(pieces, max((hot.rows_per_piece for hot in each), default=1.0))
+
     def __bool__(self) -> bool:
         return bool(self.pieces)
 
@@ -41,16 +49,16 @@ class HotKeys:
         return F.when(self.holds(*key), by_hash[F.xxhash64(*key)]).otherwise(1)
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[Sequence[str]]) -> list[HotKeys]:
+def find_hot_keys(rows: DataFrame, keys: Sequence[Sequence[str]], row_count: int | None = None) -> list[HotKeys]:
     """For each of several keys, the values (null included) that exceed one task's share of the rows.
 
-    One pass over a sample serves all keys. It only steers how rows are spread: a wrong guess
-    costs balance and never changes a result.
+    One sample serves all keys, and a known `row_count` spares counting it. It only steers how rows
+    are spread: a wrong guess costs balance and never changes a result.
     """
     tasks = min(shuffle_width(rows.sparkSession), MAX_HOT_KEYS)
     hashes = F.posexplode(F.array(*(F.xxhash64(*key) for key in keys))).alias("key_no", "key_hash")
     counts = rows.sample(SAMPLE_RATE, seed=0).select(hashes).groupBy("key_no", "key_hash").count()
-    sampled = counts.agg(F.sum("count") / len(keys)).scalar()
+    sampled = counts.agg(F.sum("count") / len(keys)).scalar() if row_count is None else F.lit(row_count * SAMPLE_RATE)
     heavy = (
         counts.withColumn("fair_share", sampled / tasks)
         .where(F.col("count") > F.greatest("fair_share", F.lit(MIN_SAMPLED_ROWS)))

@@ -33,5 +33,5 @@ def with_new_ids(rows: DataFrame, key: str, stored: DataFrame, floor: int = 0) -
     lanes = shuffle_width(rows.sparkSession)
     lane = F.pmod(F.xxhash64(key), F.lit(lanes))
     turn = F.row_number().over(Window.partitionBy(lane).orderBy(key)).cast("bigint") - 1
-    highest = stored.agg(F.greatest(F.max("id"), F.lit(floor))).scalar()
+    highest = F.greatest(stored.select("id").orderBy(F.desc("id")).limit(1).scalar(), F.lit(floor))
     return rows.withColumn("id", turn * lanes + lane + 1).withColumn("id", F.col("id") + highest)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from operator import and_
 
@@ -10,25 +10,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saleroom.operators.hot_keys import HotKeys, find_hot_keys
-from saleroom.scratch import Scratch
+from saleroom.session import broadcast_limit
 
 # Up to this many wanted values become a literal filter, which reaches the Parquet scan.
 MAX_LITERAL_VALUES = 100
 
 
 def join_dimensions(
-    facts: DataFrame, dimensions: Mapping[str, DataFrame], spread_by: Sequence[str], how: str = "left"
+    facts: DataFrame,
+    dimensions: Mapping[str, DataFrame],
+    spread_by: Sequence[str],
+    how: str = "left",
+    hot: Mapping[str, HotKeys] | None = None,
 ) -> DataFrame:
     """Join each dimension on the column it is listed under, which both sides must have.
 
     Spark broadcasts the dimensions that fit under its size threshold. For the others, the facts
     of hot keys and of null are salted by the `spread_by` columns, which should tell facts apart,
-    and only the dimension rows of those keys are copied.
+    and only the dimension rows of those keys are copied. The `hot` keys are found unless they are given.
     """
-    shuffled = [column for column, dimension in dimensions.items() if not fits_broadcast(dimension)]
-    hot = {}
-    if shuffled and not fits_broadcast(facts):
-        hot = dict(zip(shuffled, find_hot_keys(facts, [[column] for column in shuffled])))
+    if hot is None:
+        hot = hot_keys_of(facts, (column for column, dimension in dimensions.items() if not fits_broadcast(dimension)))
     for column, dimension in dimensions.items():
         if hot.get(column):
             facts = _salted_join(facts, dimension, column, hot[column], spread_by, how)
@@ -37,24 +39,41 @@ def join_dimensions(
     return facts
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate for the rows is within the session's broadcast threshold."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
+def join_roles(
+    facts: DataFrame, roles: Mapping[str, str], lookup: DataFrame, key: Sequence[str], hot: Mapping[str, HotKeys]
+) -> DataFrame:
+    """Replace several columns that refer to one (key, value) table by its values, under new names.
+
+    A table too large to broadcast is joined once, to all references that are not null, and these then return
+    to their fact, whose `key` must be unique. The facts are shuffled once instead of once per role.
+    """
+    if fits_broadcast(lookup):
+        dimensions = {column: lookup.toDF(column, name) for column, name in roles.items()}
+        return join_dimensions(facts, dimensions, key, hot={}).drop(*roles)
+    references = facts.select(*key, F.posexplode(F.array(*roles)).alias("_role", "_reference")).dropna()
+    hot = {"_reference": HotKeys.together(hot[column] for column in roles if column in hot)}
+    found = join_dimensions(references, {"_reference": lookup.toDF("_reference", "_value")}, key, "inner", hot)
+    role, value = F.col("_role"), F.col("_value")
+    values = (F.max(F.when(role == place, value)).alias(name) for place, name in enumerate(roles.values()))
+    return facts.drop(*roles).join(found.groupBy(*key).agg(*values), list(key), "left")
 
 
-def narrowed(stored: DataFrame, wanted: DataFrame, scratch: Scratch) -> DataFrame:
-    """At least those stored rows that match a wanted row on all of `wanted`'s columns.
+def hot_keys_of(facts: DataFrame, columns: Iterable[str], row_count: int | None = None) -> dict[str, HotKeys]:
+    """The hot keys of each column, found in one pass. Facts that fit a broadcast have none worth the search."""
+    searched = [] if fits_broadcast(facts) else list(columns)
+    return dict(zip(searched, find_hot_keys(facts, [[column] for column in searched], row_count))) if searched else {}
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's size estimate for the rows is within the session's broadcast threshold.
 
-    A batch looks up few keys of a large table, but several times. This reads the table once and,
-    if the keys fit a broadcast, without shuffling it. A small table is returned as it is.
+    PySpark has no public accessor for the estimate, so this is the one place that asks the JVM's planner.
     """
-    if fits_broadcast(stored):
-        return stored
-    return scratch.keep(stored.join(scratch.keep(wanted.distinct()), wanted.columns, "left_semi"))
+    limit = broadcast_limit(rows.sparkSession)
+    return limit >= 0 and int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
 
 
-def restrict(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
+def restrict(rows: DataFrame, column: str, wanted: DataFrame, spread_by: Sequence[str]) -> DataFrame:
     """The rows whose column is among the values of the one-column frame `wanted`.
 
     The usual handful of values, such as the id behind a slug, spares the rows a shuffle.
@@ -62,7 +81,7 @@ def restrict(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
     values = [value for (value,) in wanted.take(MAX_LITERAL_VALUES + 1)]
     if len(values) <= MAX_LITERAL_VALUES:
         return rows.where(F.col(column).isin(values))
-    return rows.join(wanted.toDF(column), column, "left_semi")
+    return join_dimensions(rows, {column: wanted.toDF(column)}, spread_by, "left_semi")
 
 
 def join_groups(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from saleroom.functions.barrier import computed_once
 from saleroom.operators.hot_keys import HotKeys, find_hot_keys
 from saleroom.operators.joins import join_groups
-from saleroom.scratch import Scratch
+from saleroom.scratch import pinned
 
 
 def with_previous(
@@ -102,12 +102,12 @@ def _max_cuts(hot: HotKeys) -> int:
 def _cuts(rows: DataFrame, group: Sequence[str], order: Sequence[str], hot: HotKeys) -> DataFrame:
     """Sorted cut points per hot group, drawn from its rows.
 
-    Any cuts give the same result, but all readers must see the same ones, so they are written.
+    Any cuts give the same result, but all readers must see the same ones, so they are pinned.
     """
     drawn = rows.where(hot.holds(*group)).sample(1 / hot.rows_per_piece, seed=1)
     points = drawn.select(F.xxhash64(*group).alias("_hash"), F.struct(*order).alias("_cut")).limit(_max_cuts(hot))
     cuts = points.groupBy("_hash").agg(F.sort_array(F.collect_set("_cut")).alias("_cuts"))
-    return Scratch(rows.sparkSession).keep(cuts)
+    return pinned(cuts)
 
 
 def _sliced(rows: DataFrame, cuts: DataFrame, group: Sequence[str], order: Sequence[str], hot: HotKeys) -> DataFrame:

@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from saleroom.operators.joins import fits_broadcast, join_dimensions
-from saleroom.scratch import Scratch
+from saleroom.operators.joins import fits_broadcast, join_dimensions, restrict
+from saleroom.scratch import Scratch, pinned
 
 # Spark prunes a ranked window before the shuffle only for limits up to this.
 MAX_PLACES = 1000
@@ -48,26 +48,33 @@ def top_k_found(rows: DataFrame, k: int, order: Order, column: str, dimension: D
         found = rows.join(keys, column)
     else:
         shortlist = rows.dropna(subset=[column]).orderBy(*order).limit(SHORTLIST_ROWS_PER_PLACE * _checked(k))
-        found = Scratch(rows.sparkSession).keep(F.broadcast(shortlist).join(keys, column))
+        found = pinned(F.broadcast(shortlist).join(keys, column))
         if found.count() < k:
             found = top_k_per_group(rows, [column], k, order).drop("place").join(keys, column)
     return join_leaders(top_k(found, k, order), column, dimension).orderBy("place").limit(k)
 
 
-def contenders_found(rows: DataFrame, group: str, order: Order, column: str, dimension: DataFrame) -> DataFrame:
-    """Rows joined to the dimension, among them the first of each group that has a match.
+def top_k_found_per_group(
+    rows: DataFrame, group: str, k: int, order: Order, column: str, dimension: DataFrame, scratch: Scratch
+) -> DataFrame:
+    """The first k rows with a match in the dimension, with its columns, for each group that is not null.
 
-    For few groups. As in `top_k_found`, shortlists are tried first, and all rows are joined only if
-    some group has no match on its shortlist.
+    As in `top_k_found`, shortlists are tried first. Only the groups whose shortlist has too few matches have all
+    their rows joined, and only the winners get the dimension's other columns.
     """
-    if not fits_broadcast(dimension):
-        scratch = Scratch(rows.sparkSession)
-        leading = top_k_per_group(rows.dropna(subset=[column]), [group], SHORTLIST_ROWS_PER_PLACE, order)
-        shortlists = scratch.keep(leading.drop("place"))
-        found = scratch.keep(shortlists.join(dimension, column))
-        if shortlists.select(group).subtract(found.select(group)).isEmpty():
-            return found
-    return join_dimensions(rows, {column: dimension}, rows.columns, "inner")
+    rows, keys = rows.dropna(subset=[group, column]), dimension.select(column)
+    if fits_broadcast(keys):
+        found = rows.join(keys, column, "left_semi")
+    else:
+        length = min(SHORTLIST_ROWS_PER_PLACE * _checked(k), MAX_PLACES)
+        shortlists = scratch.keep(top_k_per_group(rows, [group], length, order))
+        marked = {column: keys.withColumn("is_found", F.lit(True))}
+        tried = scratch.keep(join_dimensions(shortlists, marked, spread_by=[group, "place"]))
+        is_short = (F.count("*") == length) & (F.count("is_found") < k)
+        short = tried.groupBy(group).agg(is_short.alias("is_short")).where("is_short").select(group)
+        further = join_dimensions(restrict(rows, group, short, rows.columns), {column: keys}, rows.columns, "left_semi")
+        found = tried.where("is_found").join(short, group, "left_anti").select(*rows.columns).unionByName(further)
+    return top_k_per_group(found, [group], k, order).join(dimension, column)
 
 
 def join_leaders(leaders: DataFrame, on: str | list[str], table: DataFrame) -> DataFrame:

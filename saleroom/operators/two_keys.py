@@ -7,88 +7,102 @@ hang on a chain of earlier rows of any length.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial, reduce
-from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from saleroom.operators.components import connected_components
+from saleroom.operators.hot_keys import HotKeys
 from saleroom.operators.in_task import claim_in_order
 from saleroom.operators.inserts import first_per_key
 from saleroom.operators.joins import join_dimensions
 from saleroom.scratch import Scratch
+from saleroom.session import shuffle_width
 
 WALK_ROWS = 500_000
 
 
 def accept_in_order(
-    candidates: DataFrame, keys: tuple[str, str], order: Sequence[str], scratch: Scratch, walk_rows: int = WALK_ROWS
+    candidates: DataFrame,
+    keys: tuple[str, str],
+    order: Sequence[str],
+    scratch: Scratch,
+    walk_rows: int = WALK_ROWS,
+    taken: DataFrame | None = None,
+    hot: Mapping[str, HotKeys] | None = None,
 ) -> DataFrame:
-    """The key and order columns of the candidates that no earlier accepted candidate clashes with.
+    """The candidates that clash with no `taken` row and no earlier accepted candidate, once each.
 
     The first key is never null; nulls in the second never clash. Rows equal in `order` are copies.
 
     A row that is the earliest under both of its keys gets in, and its rivals do not. That settles
-    nearly everything with aggregates and joins. What is left are the tails of chains, which tasks
-    walk in order, each about `walk_rows` rows of a chain at a time.
+    nearly everything with aggregates and joins. What is left are the tails of chains. They are dealt
+    to tasks chain by chain and walked in order, a very long one in stretches of about `walk_rows` rows.
     """
-    pending = scratch.keep(first_per_key(candidates.select(*keys, *order), keys, order))
-    leaders = scratch.keep(_leaders(pending, keys, order))
-    pending = scratch.keep(without_clashes(pending, leaders, keys, order))
-    return reduce(DataFrame.unionByName, _settle_chains(pending, keys, order, scratch, walk_rows), leaders)
 
+    def free_of(rows: DataFrame, rivals: DataFrame) -> DataFrame:
+        return join_dimensions(rows, {key: rivals.select(key).dropna() for key in keys}, order, "left_anti", hot)
 
-def without_clashes(rows: DataFrame, taken: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
-    """The rows that share none of the keys with a taken row."""
-    return join_dimensions(rows, {key: taken.select(key).dropna() for key in keys}, spread_by, "left_anti")
+    pairs = candidates.select(*keys, *order)
+    pending = scratch.keep(first_per_key(pairs if taken is None else free_of(pairs, taken), keys, order))
+    accepted = [scratch.keep(_leaders(pending, keys, order))]
+    tails, remaining = scratch.keep_counted(free_of(pending, accepted[0]))
+    if remaining:
+        chained = _with_chains(tails, keys, order, scratch, may_be_hot=hot is None or bool(hot.get(keys[0])))
+        if remaining <= walk_rows:
+            accepted.append(_walk(chained, keys, order))
+        else:
+            for stretch in _stretches(scratch.keep(chained), order, walk_rows, scratch):
+                walked = reduce(DataFrame.unionByName, accepted[1:], tails.limit(0))
+                accepted.append(scratch.keep(_walk(free_of(stretch, walked), keys, order)))
+
+    identity = F.struct(*keys, *order).alias("_identity")
+    winners = reduce(DataFrame.unionByName, accepted).select(identity)
+    copy = F.row_number().over(Window.partitionBy("_identity").orderBy("_identity"))
+    whole = candidates.select("*", identity).join(winners, "_identity", "left_semi").withColumn("_copy", copy)
+    return whole.where(F.col("_copy") == 1).select(*candidates.columns)
 
 
 def _leaders(pending: DataFrame, keys: tuple[str, str], order: Sequence[str]) -> DataFrame:
     first, second = keys
-    wins = first_per_key(pending, [first], order).unionByName(
-        first_per_key(pending.where(F.col(second).isNotNull()), [second], order)
-    )
+    # Each row bids under its first key, and under its second if it has one.
+    bids, on_first = pending.withColumn("_on_first", F.explode(F.lit([True, False]))), F.col("_on_first")
+    lots = {"_first_lot": F.when(on_first, F.col(first)), "_second_lot": F.when(~on_first, F.col(second))}
+    wins = first_per_key(bids.withColumns(lots).dropna("all", subset=list(lots)), list(lots), order)
     tally = wins.groupBy(*pending.columns).count()
     return tally.where((F.col("count") == 2) | F.col(second).isNull()).drop("count")
 
 
-def _settle_chains(
-    pending: DataFrame, keys: tuple[str, str], order: Sequence[str], scratch: Scratch, walk_rows: int
-) -> Iterator[DataFrame]:
-    """Yield the accepted rows, a stretch of every chain at a time."""
-    for attempt in count():
-        remaining = pending.count()
-        if remaining <= walk_rows:
-            if remaining:
-                yield scratch.keep(_walk(pending.withColumn("_chain", F.lit(0)), keys, order))
-            return
-        if "_chain" not in pending.columns:
-            pending = scratch.keep(_with_chains(pending, keys, order, scratch))
-        accepted = scratch.keep(_walk(_chain_heads(pending, order, walk_rows, attempt), keys, order))
-        yield accepted
-        pending = scratch.keep(without_clashes(pending, accepted, keys, order))
-
-
-def _with_chains(pending: DataFrame, keys: tuple[str, str], order: Sequence[str], scratch: Scratch) -> DataFrame:
+def _with_chains(
+    tails: DataFrame, keys: tuple[str, str], order: Sequence[str], scratch: Scratch, may_be_hot: bool
+) -> DataFrame:
     """Add `_chain`, equal for rows linked by shared keys. A hash collision only joins two chains."""
     first, second = keys
-    rows = pending.withColumn("node", F.xxhash64(F.lit(first), first))
+    rows = tails.withColumn("node", F.xxhash64(F.lit(first), first))
     links = rows.where(F.col(second).isNotNull()).select("node", F.xxhash64(F.lit(second), second).alias("other"))
-    labelled = join_dimensions(rows, {"node": connected_components(links, scratch)}, order)
-    return labelled.select(*pending.columns, F.coalesce("component", "node").alias("_chain"))
+    chains = {"node": connected_components(links, scratch)}
+    labelled = join_dimensions(rows, chains, order, hot=None if may_be_hot else {})
+    return labelled.select(*tails.columns, F.coalesce("component", "node").alias("_chain"))
 
 
-def _chain_heads(pending: DataFrame, order: Sequence[str], walk_rows: int, seed: int) -> DataFrame:
-    """Each chain up to its first stop, where one row in `walk_rows` is a stop."""
+def _stretches(chained: DataFrame, order: Sequence[str], walk_rows: int, scratch: Scratch) -> list[DataFrame]:
+    """The first stretch of every chain, then the second, and so on. One row in `walk_rows` ends a stretch.
+
+    They are written once, to a folder each, so a round reads only its own rows.
+    """
     position = F.struct(*order)
-    stops = pending.where(F.pmod(F.xxhash64(F.lit(seed), *order), F.lit(walk_rows)) == 0)
-    first_stops = stops.groupBy("_chain").agg(F.min(position).alias("_stop"))
-    marked = join_dimensions(pending, {"_chain": first_stops}, order)
-    return marked.where(F.col("_stop").isNull() | (position <= F.col("_stop"))).drop("_stop")
+    ends = chained.where(F.pmod(F.xxhash64(*order), F.lit(walk_rows)) == 0)
+    of_chain = {"_chain": ends.groupBy("_chain").agg(F.collect_set(position).alias("_ends"))}
+    passed = F.zeroifnull(F.array_size(F.filter("_ends", lambda end: end < position)))
+    numbered = join_dimensions(chained, of_chain, order).select(*chained.columns, passed.alias("stretch"))
+    numbered.write.partitionBy("stretch").parquet(path := scratch.new_path("stretches"))
+    written = scratch.spark.read.schema(numbered.schema).parquet(path)
+    (last,) = written.agg(F.max("stretch")).first()
+    return [written.where(F.col("stretch") == number).drop("stretch") for number in range(last + 1)]
 
 
 def _walk(rows: DataFrame, keys: tuple[str, str], order: Sequence[str]) -> DataFrame:
-    in_order = rows.repartition("_chain").sortWithinPartitions("_chain", *order)
+    in_order = rows.repartition(shuffle_width(rows.sparkSession), "_chain").sortWithinPartitions("_chain", *order)
     return in_order.mapInArrow(partial(claim_in_order, keys=keys), rows.schema).drop("_chain")

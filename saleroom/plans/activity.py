@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from saleroom.functions.times import DAY, Period, during, time_bucket
 from saleroom.operators.joins import join_dimensions, restrict
 from saleroom.operators.ranking import join_leaders, most_frequent, top_k, top_k_found
-from saleroom.schemas import SALES, STORED_TABLES
+from saleroom.schemas import SALE_KEY, SALES, STORED_TABLES
 from saleroom.sources.tables import Tables
 
 
@@ -71,7 +71,7 @@ def busiest_collections(tables: Tables, period: Period, limit: int) -> DataFrame
 def daily_volume_by_name(tables: Tables, name: str) -> DataFrame:
     """Daily ETH trading of the collections that bear a name, pooled, newest first."""
     ids = tables.collections.where(F.col("name") == name).select("id")
-    days = restrict(tables.eth_sales(), "collection_id", ids).groupBy(time_bucket(DAY)).agg(
+    days = restrict(tables.eth_sales(), "collection_id", ids, SALE_KEY).groupBy(time_bucket(DAY)).agg(
         F.count("*").alias("total_volume"),
         F.sum("total_price").alias("total_volume_eth"),
         F.count_distinct("asset_id").alias("count_nfts"),

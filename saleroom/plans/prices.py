@@ -11,13 +11,14 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from saleroom.functions.aggregates import dearest_sale, first_sale, last_sale
+from saleroom.functions.aggregates import first_sale, last_sale
 from saleroom.functions.json_text import text_fields
 from saleroom.functions.times import DAY, WEEK, Period, during, time_bucket
 from saleroom.operators.joins import join_dimensions, join_groups, restrict
 from saleroom.operators.ordered import exact_median, with_previous
-from saleroom.operators.ranking import contenders_found, join_leaders, most_frequent, top_k_found, top_k_per_group
+from saleroom.operators.ranking import join_leaders, most_frequent, top_k_found, top_k_found_per_group
 from saleroom.schemas import ETH, SALE_KEY, SALE_ORDER
+from saleroom.scratch import Scratch
 from saleroom.sources.tables import Tables
 
 
@@ -30,29 +31,28 @@ def dearest_sales_with_images(tables: Tables, period: Period, limit: int) -> Dat
 
 def dearest_sales_of(tables: Tables, slug: str, limit: int) -> DataFrame:
     """The dearest sales ever made in one collection."""
-    sales = restrict(tables.eth_sales(), "collection_id", tables.collection_ids(slug))
+    sales = restrict(tables.eth_sales(), "collection_id", tables.collection_ids(slug), SALE_KEY)
     dearest = _dearest_sales(sales, limit, tables.asset_columns("url", nft="name"))
     return dearest.select("place", "nft", "total_price", "time", "url")
 
 
-def dearest_sales_of_each(tables: Tables, limit: int) -> DataFrame:
+def dearest_sales_of_each(tables: Tables, limit: int, scratch: Scratch) -> DataFrame:
     """The dearest sales of every collection, among those whose asset is known."""
     sales = tables.eth_sales().select(*SALE_KEY, "asset_id", "collection_id", "total_price")
-    found = join_dimensions(sales, {"asset_id": tables.asset_columns(nft="name")}, SALE_KEY, "inner")
-    dearest = top_k_per_group(found, ["collection_id"], limit, _dearest_first())
+    assets = tables.asset_columns(nft="name")
+    dearest = top_k_found_per_group(sales, "collection_id", limit, _dearest_first(), "asset_id", assets, scratch)
     return dearest.join(tables.collection_columns("slug"), "collection_id").select(
         "collection_id", "place", "slug", F.col("id").alias("sale_id"), "time", "asset_id", "nft", "total_price"
     )
 
 
-def weekly_records(tables: Tables, period: Period) -> DataFrame:
-    """Each week's dearest sale of a known asset, newest first."""
+def weekly_records(tables: Tables, period: Period, scratch: Scratch) -> DataFrame:
+    """Each week's dearest sale of a known asset, newest first. A week without a price names no asset."""
     sales = tables.eth_sales(period).select(time_bucket(WEEK), *SALE_KEY, "asset_id", "total_price")
     order = [F.desc_nulls_last(name) for name in ("total_price", *SALE_KEY)]
-    found = contenders_found(sales, "bucket", order, "asset_id", tables.asset_columns("url"))
-    weeks = found.groupBy("bucket").agg(dearest_sale("asset_id", "url").alias("sale"))
-    records = weeks.select("bucket", F.col("sale.total_price").alias("price_paid"), "sale.asset_id", "sale.url")
-    return records.orderBy(F.desc("bucket"))
+    weeks = top_k_found_per_group(sales, "bucket", 1, order, "asset_id", tables.asset_columns("url"), scratch)
+    asset = (F.when(F.col("total_price").isNotNull(), F.col(name)).alias(name) for name in ("asset_id", "url"))
+    return weeks.select("bucket", F.col("total_price").alias("price_paid"), *asset).orderBy(F.desc("bucket"))
 
 
 def daily_close_of_busiest_asset(tables: Tables, period: Period) -> DataFrame:
@@ -83,9 +83,16 @@ def candles(sales: DataFrame, width: timedelta) -> DataFrame:
     return buckets.select("bucket", "asset_id", "open_price", "close_price", "low_price", "high_price", "volume")
 
 
-def heavy_weekly_candles(tables: Tables, more_than: int) -> DataFrame:
-    """The weekly candles of assets with more than so many sales that week, oldest first."""
-    return candles(tables.eth_sales(), WEEK).where(F.col("volume") > more_than).orderBy("bucket", "asset_id")
+def heavy_weekly_candles(tables: Tables, more_than: int, scratch: Scratch) -> DataFrame:
+    """The weekly candles of assets with more than so many sales that week, oldest first.
+
+    Picking sales takes a sort, so a plain count comes first and only the heavy weeks' sales are sorted.
+    """
+    sales = tables.eth_sales().select(*SALE_KEY, "asset_id", "total_price", time_bucket(WEEK))
+    week = F.struct("asset_id", "bucket").alias("week")
+    heavy = scratch.keep(sales.groupBy("asset_id", "bucket").count().where(F.col("count") > more_than).select(week))
+    theirs = join_dimensions(sales.select("*", week), {"week": heavy}, SALE_KEY, "left_semi")
+    return candles(theirs.drop("bucket"), WEEK).orderBy("bucket", "asset_id")
 
 
 def widest_daily_ranges(tables: Tables, period: Period, limit: int) -> DataFrame:

@@ -7,14 +7,25 @@ from datetime import date, datetime, time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saleroom.defaults import FEATURED_ADDRESS, FEATURED_DAY, FEATURED_NAME, FEATURED_SLUG, NOW
+from saleroom.defaults import (
+    FEATURED_ADDRESS,
+    FEATURED_DAY,
+    FEATURED_NAME,
+    FEATURED_SLUG,
+    FIRST_NIGHTLY_RUN,
+    LAST_NIGHTLY_RUN,
+    NOW,
+)
 from saleroom.functions.times import HALF_HOUR, QUARTER_HOUR, WEEK, Period, as_utc, months_before
 from saleroom.plans import activity, catalog, models, prices, traders
 from saleroom.plans.fair_prices import FairPrices
-from saleroom.schemas import SALE_KEY
+from saleroom.plans.leaderboards import LEADERBOARDS, publish_leaderboards
+from saleroom.rollups.lateness import replay_nights
+from saleroom.schemas import SALE_FEED, SALE_KEY
 from saleroom.scratch import Scratch
 from saleroom.sources.parquet import write_plain
-from saleroom.sources.store import open_tables
+from saleroom.sources.store import Store, open_tables
+from saleroom.sources.tables import DataFolder
 
 
 def store_counts_and_extent(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,6 +60,16 @@ def most_traded_collections(spark: SparkSession, data_dir: str, now: datetime =
     return activity.busiest_collections(open_tables(spark, data_dir), Period.past_months(1, now), limit)
 
 
+def nightly_leaderboards(
+    spark: SparkSession, data_dir: str, first_run: datetime = FIRST_NIGHTLY_RUN, last_run: datetime = LAST_NIGHTLY_RUN
+) -> DataFrame:
+    """The most traded assets and collections as published each night while a data folder's feed arrives."""
+    store, feed = Store.temporary(spark, data_dir, by_day=True), DataFolder(spark, data_dir).read(SALE_FEED)
+    for run_time in replay_nights(store, feed, first_run, last_run):
+        publish_leaderboards(store, run_time)
+    return store.snapshot().read(LEADERBOARDS).select(*LEADERBOARDS.columns)
+
+
 def named_collection_daily_volume(spark: SparkSession, data_dir: str, name: str = FEATURED_NAME) -> DataFrame:
     """The daily ETH volume and number of assets traded of a collection chosen by name."""
     return activity.daily_volume_by_name(open_tables(spark, data_dir), name)
@@ -61,7 +82,7 @@ def top_collections_daily_volume(spark: SparkSession, data_dir: str, now: dateti
 
 def dearest_asset_per_week(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """The most expensive asset sold in each week of the past month."""
-    return prices.weekly_records(open_tables(spark, data_dir), Period.past_months(1, now))
+    return prices.weekly_records(open_tables(spark, data_dir), Period.past_months(1, now), Scratch(spark))
 
 
 def dearest_sale_images(spark: SparkSession, data_dir: str, now: datetime = NOW, limit: int = 5) -> DataFrame:
@@ -78,7 +99,7 @@ def collection_dearest_sales(
 
 def dearest_sales_per_collection(spark: SparkSession, data_dir: str, limit: int = 5) -> DataFrame:
     """The most expensive ETH sales of every collection."""
-    return prices.dearest_sales_of_each(open_tables(spark, data_dir), limit)
+    return prices.dearest_sales_of_each(open_tables(spark, data_dir), limit, Scratch(spark))
 
 
 def top_asset_daily_close(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
@@ -94,7 +115,7 @@ def top_asset_half_hour_prices(spark: SparkSession, data_dir: str, day: date = F
 
 def weekly_asset_candles(spark: SparkSession, data_dir: str, more_than: int = 100) -> DataFrame:
     """Weekly open, high, low, close and volume of heavily traded assets."""
-    return prices.heavy_weekly_candles(open_tables(spark, data_dir), more_than)
+    return prices.heavy_weekly_candles(open_tables(spark, data_dir), more_than, Scratch(spark))
 
 
 def biggest_intraday_changes(spark: SparkSession, data_dir: str, now: datetime = NOW, limit: int = 5) -> DataFrame:

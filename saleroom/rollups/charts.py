@@ -9,6 +9,7 @@ from saleroom.ingest.csv_import import import_sample
 from saleroom.operators.joins import join_dimensions
 from saleroom.rollups.definitions import ASSETS_DAILY, COLLECTIONS_DAILY_ALL_CURRENCIES
 from saleroom.rollups.stored import StoredRollup
+from saleroom.schemas import ASSETS, COLLECTIONS
 from saleroom.session import side_by_side
 from saleroom.sources.store import Store
 from saleroom.sources.tables import Tables
@@ -70,15 +71,11 @@ CHARTS = {
 def publish_chart(store: Store, view: str) -> DataFrame:
     """Publish one view over its stored rollup, which is built if need be, and return it.
 
-    A view shows the rollup as it was when published, so publish it again after a refresh.
+    The view follows every later refresh or streamed batch of this application by itself.
     """
     rollup, dress = CHARTS[view]
-    stored = StoredRollup(store, rollup)
-    if not stored.is_built():
-        stored.build()
-    chart = dress(stored.read(), store.snapshot())
-    chart.createOrReplaceTempView(view)
-    return chart
+    stored = StoredRollup(store, rollup).built()
+    return store.publish_view(view, (rollup.table, ASSETS, COLLECTIONS), lambda: dress(stored.read(), store.snapshot()))
 
 
 def publish_charts(store: Store) -> list[DataFrame]:
@@ -88,6 +85,11 @@ def publish_charts(store: Store) -> list[DataFrame]:
     )
 
 
+def refresh_charts(store: Store) -> None:
+    """Replace every day whose sales have changed, in the rollups of both views."""
+    side_by_side(store.spark, *(StoredRollup(store, rollup).refresh for rollup, _ in CHARTS.values()))
+
+
 def bootstrap(store: Store, records: DataFrame, strict: bool = False) -> list[DataFrame]:
     """Set up a store for charts from nothing: import a CSV sample, roll it up, publish both views."""
     if refused := import_sample(store, records, strict):
@@ -102,6 +104,16 @@ def rows_per_bucket(spark: SparkSession) -> DataFrame:
     return collections.unionByName(assets).groupBy("dataset", "bucket").agg(F.count("*").alias("row_count"))
 
 
+def rows_of_both(spark: SparkSession) -> DataFrame:
+    """The rows of both published views, in the columns that they have in common."""
+    collections = spark.table(COLLECTION_CHART).withColumnsRenamed({"most_expensive_nft_id": "asset_id"})
+    assets = spark.table(ASSET_CHART).withColumnsRenamed({"collection_slug": "slug", "high_price": "max_price"})
+    common = ("bucket", "collection_id", "asset_id", "slug", "volume", "volume_eth", "max_price", "nft_image")
+    return collections.select(F.lit("collections").alias("dataset"), *common).unionByName(
+        assets.select(F.lit("assets").alias("dataset"), *common)
+    )
+
+
 def _pictured_assets(tables: Tables) -> DataFrame:
     # The HTML that chart tables render: a thumbnail that links to the asset. Null if a part is null.
     # The urls go in unescaped, so the tool that shows it has to sanitise it.

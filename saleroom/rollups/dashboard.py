@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,14 +15,16 @@ from saleroom.operators.joins import restrict
 from saleroom.operators.ranking import join_leaders, top_k, top_k_found
 from saleroom.plans.catalog import with_profile
 from saleroom.rollups.definitions import DASHBOARD_DAILY, DASHBOARD_FIGURES, DASHBOARD_WEEKLY, figures
-from saleroom.rollups.readers import series_by_slug
+from saleroom.rollups.readers import series_by_slug, series_of
 from saleroom.rollups.stored import StoredRollup
+from saleroom.schemas import SALE_KEY
 from saleroom.session import side_by_side
 from saleroom.sources.parquet import write_plain
 from saleroom.sources.store import Store
 from saleroom.sources.tables import Tables
 
 GRAINS = {"daily": DASHBOARD_DAILY, "weekly": DASHBOARD_WEEKLY}
+_PROFILE_COLUMNS = ("slug", "name", "url", "details")
 
 
 @dataclass(frozen=True)
@@ -34,6 +36,17 @@ class Page:
     comparison: DataFrame
     dearest_items: DataFrame
 
+    def as_one_table(self) -> DataFrame:
+        """The choices, the series and the items in common columns, each row with its `panel`."""
+        panels = {
+            "choices": self.choices,
+            "series": self.comparison.drop("place").withColumnRenamed("bucket", "time"),
+            "items": self.dearest_items.withColumnsRenamed({"sold": "time", "price": "max_price"}),
+        }
+        labelled = (rows.withColumn("panel", F.lit(name)) for name, rows in panels.items())
+        stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), labelled)
+        return stacked.select("panel", "place", "collection_id", "slug", "time", "asset_id", "name", *DASHBOARD_FIGURES)
+
 
 def popular_collections(daily: StoredRollup, start: date, end: date, limit: int = 30) -> DataFrame:
     """The collections with the most ETH sales on the days from `start` to `end`."""
@@ -43,53 +56,74 @@ def popular_collections(daily: StoredRollup, start: date, end: date, limit: int
     return top_k(named, limit, [F.desc("volume"), "collection_id"])
 
 
-def compare(store: Store, slug: str, other_slug: str, start: date, end: date, grain: str = "daily") -> DataFrame:
-    """Two collections' figures, `daily` or `weekly`, for the buckets that start within the dates."""
-    series = series_by_slug(StoredRollup(store, GRAINS[grain]), [slug, other_slug], Period.days(start, end))
+def compare(stored: StoredRollup, slug: str, other_slug: str, start: date, end: date) -> DataFrame:
+    """Two collections' figures from the daily or weekly rollup, for the buckets that start within the dates."""
+    series = series_by_slug(stored, [slug, other_slug], Period.days(start, end))
     return series.select(*figures("bucket", "slug", *DASHBOARD_FIGURES)).orderBy("bucket", "slug")
 
 
 def collection_profiles(tables: Tables, slugs: Sequence[str]) -> DataFrame:
     """The profiles of some collections, with `place` and order as they were asked for."""
-    place = F.array_position(F.lit(list(slugs)), F.col("slug")).cast("int")
-    return _profiles(tables.collections.where(F.col("slug").isin(*slugs)).withColumn("place", place))
+    return _profiles(_chosen(tables, slugs))
 
 
-def dearest_items(tables: Tables, collection_ids: DataFrame, end: date, limit: int = 5) -> DataFrame:
+def dearest_items(
+    tables: Tables, collection_ids: DataFrame, end: date, limit: int = 5, apart: Sequence[str] = ()
+) -> DataFrame:
     """A collection's dearest items up to the midnight that starts the day `end`.
 
-    Sales of one asset in one instant are one item. Items without a price come first.
+    Sales of one asset in one instant are one item, unless they differ in a column that keeps them `apart`. Items
+    without a price come first.
     """
-    sales = restrict(tables.eth_sales(Period.through(end)), "collection_id", collection_ids)
-    items = sales.groupBy("asset_id", F.col("time").alias("sold")).agg(F.max("total_price").alias("price"))
-    order = [F.desc_nulls_first("price"), "asset_id", "sold"]
+    sales = restrict(tables.eth_sales(Period.through(end)), "collection_id", collection_ids, SALE_KEY)
+    items = sales.groupBy("asset_id", F.col("time").alias("sold"), *apart).agg(F.max("total_price").alias("price"))
+    order = [F.desc_nulls_first("price"), "asset_id", "sold", *apart]
     dearest = top_k_found(items, limit, order, "asset_id", tables.asset_columns("img_url", "name"))
-    return dearest.select("place", "asset_id", "img_url", "name", "price", "sold")
+    return dearest.select("place", "asset_id", "img_url", "name", "price", "sold", *apart)
+
 
+def deliver_page(
+    store: Store,
+    folder: str,
+    start: date,
+    end: date,
+    slugs: tuple[str, str] | None = None,
+    grain: str = "daily",
+    realtime: bool = False,
+) -> Page:
+    """Write the whole page as one table per panel, for two slugs and a `daily` or `weekly` grain.
 
-def deliver_default_page(store: Store, start: date, end: date, folder: str) -> Page:
-    """Write the opening page, on the two most popular collections, as one table per panel."""
-    tables, daily = store.snapshot(), StoredRollup(store, DASHBOARD_DAILY)
+    Without slugs it is the opening page, on the two most popular collections. The items are those of the first.
+    """
+    if grain not in GRAINS:
+        raise ValueError(f"the grain is {' or '.join(GRAINS)}, not {grain}")
+    series = StoredRollup(store, GRAINS[grain], realtime).built()
+    tables, daily = store.snapshot(), StoredRollup(store, DASHBOARD_DAILY, realtime)
     choices = write_plain(popular_collections(daily, start, end), f"{folder}/choices")
-    picked = choices.orderBy("place").limit(2).select("place", "collection_id", "slug")
-    days = daily.summaries(Period.days(start, end))
+    if slugs:
+        picked = _chosen(tables, slugs)
+    else:
+        leaders = choices.where(F.col("place") <= 2).select("place", "collection_id")
+        picked = join_leaders(leaders, "collection_id", tables.collection_columns(*_PROFILE_COLUMNS))
+    named = picked.select("place", "collection_id", "slug")
+    first = named.where(F.col("place") == 1).drop("place")
+    items = dearest_items(tables, first.select("collection_id"), end, apart=["collection_id"])
     panels = {
-        "profiles": _profiles(
-            join_leaders(picked, "collection_id", tables.collection_columns("name", "url", "details"))
+        "profiles": _profiles(picked),
+        "comparison": series_of(series, named, Period.days(start, end)).select(
+            *figures("bucket", *named.columns, *DASHBOARD_FIGURES)
         ),
-        "comparison": join_leaders(picked, "collection_id", days).select(
-            *figures("bucket", "place", "slug", *DASHBOARD_FIGURES)
-        ),
-        "dearest_items": dearest_items(tables, choices.where(F.col("place") == 1).select("collection_id"), end),
+        "dearest_items": join_leaders(items, "collection_id", first),
     }
-    profiles, comparison, items = side_by_side(
-        store.spark, *(partial(write_plain, rows, f"{folder}/{name}") for name, rows in panels.items())
-    )
-    return Page(
-        choices.orderBy("place"), profiles.orderBy("place"), comparison.orderBy("bucket", "place"), items.orderBy(
-            "place"
-        )
-    )
+    writes = (partial(write_plain, rows, f"{folder}/{name}") for name, rows in panels.items())
+    profiles, comparison, items = side_by_side(store.spark, *writes)
+    by_time = comparison.orderBy("bucket", "place")
+    return Page(choices.orderBy("place"), profiles.orderBy("place"), by_time, items.orderBy("place"))
+
+
+def _chosen(tables: Tables, slugs: Sequence[str]) -> DataFrame:
+    place = F.array_position(F.lit(list(slugs)), F.col("slug")).cast("int")
+    return tables.collection_columns(*_PROFILE_COLUMNS).where(F.col("slug").isin(*slugs)).withColumn("place", place)
 
 
 def _profiles(placed: DataFrame) -> DataFrame:

@@ -7,15 +7,15 @@ therefore serves a full build, a refresh, a stream, and a coarser grain made fro
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from saleroom.functions import aggregates as agg
-from saleroom.functions.times import DAY, QUARTER_HOUR, WEEK, time_bucket
+from saleroom.functions.times import BUCKET_ORIGIN, DAY, QUARTER_HOUR, WEEK, time_bucket
 from saleroom.schemas import ETH, SALES, Table
 
 
@@ -72,7 +72,10 @@ def figures(*names: str) -> list[Column]:
 
 @dataclass(frozen=True)
 class Rollup:
-    """Measures per time bucket and keys, over the sales of one currency or, with None, of all."""
+    """Measures per time bucket and keys, over the sales of one currency or, with None, of all.
+
+    One that is `made_from` a finer rollup is stored by merging that one's summaries, never from the sales.
+    """
 
     name: str
     keys: tuple[str, ...]
@@ -81,6 +84,7 @@ class Rollup:
     width: timedelta = DAY
     symbol: str | None = ETH
     min_volume: int = 1
+    made_from: Rollup | None = None
 
     @property
     def table(self) -> Table:
@@ -95,14 +99,23 @@ class Rollup:
         measured = {column for name in self.measures for column in MEASURES[name].reads}
         return [name for name in SALES.columns if name in {"time", "payment_symbol", *self.keys, *measured}]
 
-    def keeping(self, *measures: str) -> Rollup:
-        """The same groups with only some measures, for a copy that is built to answer one report."""
-        return replace(self, measures=measures, columns=("bucket", *self.keys, *measures))
+    @property
+    def span(self) -> timedelta:
+        """The time that one stored folder covers: a bucket, or a day of shorter ones."""
+        return max(self.width, DAY)
+
+    def bucket_of(self, day: date) -> date:
+        """The first day of the span that holds a day."""
+        return day - (day - BUCKET_ORIGIN.date()) % self.span
 
-    def relevant(self, sales: DataFrame) -> DataFrame:
-        """Just the rows and columns of the sales that the rollup needs."""
+    def days_of(self, buckets: Iterable[date]) -> set[date]:
+        """All days of the spans that start on these days."""
+        return {bucket + day * DAY for bucket in buckets for day in range(self.span.days)}
+
+    def relevant(self, sales: DataFrame, *also: str) -> DataFrame:
+        """Just the rows and columns of the sales that the rollup needs, and any columns asked for besides."""
         counted = sales if self.symbol is None else sales.where(F.col("payment_symbol") == self.symbol)
-        return counted.select(*self.sale_columns)
+        return counted.select(*dict.fromkeys([*self.sale_columns, *also]))
 
     def aggregates(self) -> list[Column]:
         """The measures as aggregates over sale rows."""
@@ -171,7 +184,7 @@ DASHBOARD_DAILY = Rollup(
     columns=("bucket", "collection_id", *DASHBOARD_FIGURES),
 )
 
-DASHBOARD_WEEKLY = replace(DASHBOARD_DAILY, name="dashboard_weekly", width=WEEK)
+DASHBOARD_WEEKLY = replace(DASHBOARD_DAILY, name="dashboard_weekly", width=WEEK, made_from=DASHBOARD_DAILY)
 
 WEEKLY_TRADERS = Rollup(
     "weekly_traders",
@@ -185,7 +198,15 @@ QUARTER_HOUR_VOLUME = Rollup(
     "quarter_hour_volume", keys=(), measures=("volume",), columns=("bucket", "volume"), width=QUARTER_HOUR, symbol=None
 )
 
-# The rollups that are stored by day and refreshed on a schedule.
-STORED_ROLLUPS = (COLLECTIONS_DAILY, COLLECTIONS_DAILY_ALL_CURRENCIES, ASSETS_DAILY, DASHBOARD_DAILY, DASHBOARD_WEEKLY)
-
-ROLLUPS = {rollup.name: rollup for rollup in (*STORED_ROLLUPS, WEEKLY_TRADERS, QUARTER_HOUR_VOLUME)}
+ROLLUPS = {
+    rollup.name: rollup
+    for rollup in (
+        COLLECTIONS_DAILY,
+        COLLECTIONS_DAILY_ALL_CURRENCIES,
+        ASSETS_DAILY,
+        DASHBOARD_DAILY,
+        DASHBOARD_WEEKLY,
+        WEEKLY_TRADERS,
+        QUARTER_HOUR_VOLUME,
+    )
+}

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from saleroom.functions.times import DAY, Period, shifted, time_bucket
-from saleroom.ingest.sales import new_sales
-from saleroom.rollups.stored import NIGHTLY_END_OFFSET, NIGHTLY_START_OFFSET, StoredRollup
-from saleroom.schemas import ETH, SALES
-from saleroom.scratch import Scratch
+from saleroom.ingest.sales import merge_feed, new_sales
+from saleroom.rollups.stored import NIGHTLY_START_OFFSET
+from saleroom.schemas import ETH
+from saleroom.sources.store import Store
 
 
 def arrived_late(grace: timedelta = NIGHTLY_START_OFFSET) -> Column:
@@ -31,14 +32,10 @@ def missed_by_refresh(feed: DataFrame, stored: DataFrame, grace: timedelta = NIG
     return days.where(F.col("missed_volume") > 0)
 
 
-def replay_nights(stored: StoredRollup, feed: DataFrame, first_run: datetime, last_run: datetime) -> None:
-    """Work through a recorded feed night by night: insert what had arrived, then refresh."""
-    store = stored.store
-    with Scratch(store.spark) as scratch:
-        fresh = scratch.keep(new_sales(feed, store.snapshot().sales))
-        previous_run, run = None, first_run
-        while run <= last_run:
-            arrived = fresh.where(Period(previous_run, run).holds("arrived_at"))
-            store.append(SALES, arrived.sortWithinPartitions("time"))
-            stored.refresh(run, NIGHTLY_START_OFFSET, NIGHTLY_END_OFFSET)
-            previous_run, run = run, run + DAY
+def replay_nights(store: Store, feed: DataFrame, first_run: datetime, last_run: datetime) -> Iterator[datetime]:
+    """Work through a recorded feed night by night: insert what had arrived before each run time, then yield it."""
+    previous_run, run = None, first_run
+    while run <= last_run:
+        merge_feed(store, feed.where(Period(previous_run, run).holds("arrived_at")))
+        yield run
+        previous_run, run = run, run + DAY

@@ -1,10 +1,8 @@
 """Named queries on rollups, charts and the dashboard.
 
-Given a store, they answer from its rollups as last refreshed, and build only those that it lacks.
-
-Given a data folder, they first write the rollups into a temporary store. One that is built for a
-single report covers all groups and days, but leaves out the measures that the report does not
-read. The queries that also load raw input need a data folder.
+They answer from a store's rollups, and build those that it lacks. A data folder is taken as a new temporary store.
+With `realtime`, a report also counts the sales that are not rolled up yet. The queries that load raw input need a
+data folder.
 """
 
 from __future__ import annotations
@@ -16,6 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saleroom.defaults import (
+    CHOSEN_PAGE_END,
+    CHOSEN_PAGE_START,
+    CHOSEN_SLUG,
     DASHBOARD_END,
     DASHBOARD_START,
     FEATURED_SLUG,
@@ -25,9 +26,11 @@ from saleroom.defaults import (
     RIVAL_SLUG,
     ROLLED_UP_UNTIL,
 )
-from saleroom.functions.times import Period, on_days
+from saleroom.functions.times import DAY, Period, on_days, time_bucket
 from saleroom.ingest.pages import ingest_pages
-from saleroom.ingest.sales import merge_feed
+from saleroom.ingest.repairs import PRICE_REPAIRS, repair_prices
+from saleroom.ingest.sales import first_arrivals, merge_feed
+from saleroom.operators.joins import join_dimensions
 from saleroom.rollups import charts, dashboard, lateness, readers
 from saleroom.rollups.definitions import (
     ASSETS_DAILY,
@@ -38,128 +41,154 @@ from saleroom.rollups.definitions import (
     Rollup,
     figures,
 )
-from saleroom.rollups.stored import NIGHTLY_END_OFFSET, StoredRollup
+from saleroom.rollups.stored import NIGHTLY_END_OFFSET, NIGHTLY_START_OFFSET, StoredRollup
 from saleroom.schemas import CSV_RECORDS, EVENT_PAGES, SALE_FEED, SALES
 from saleroom.scratch import Scratch
 from saleroom.sources.store import Store, open_store, open_tables
 from saleroom.sources.tables import DataFolder
 
-_VOLUMES = ("volume", "volume_eth")
-
 
-def collections_daily_build(spark: SparkSession, data_dir: str) -> DataFrame:
+def collections_daily_build(spark: SparkSession, data_dir: str, realtime: bool = False) -> DataFrame:
     """Daily ETH figures per collection: volume, mean, median, top price and dearest asset."""
-    return _stored(spark, data_dir, COLLECTIONS_DAILY).read()
+    return _stored(spark, data_dir, COLLECTIONS_DAILY, realtime).read()
 
 
-def collections_daily_all_currencies(spark: SparkSession, data_dir: str) -> DataFrame:
+def collections_daily_all_currencies(spark: SparkSession, data_dir: str, realtime: bool = False) -> DataFrame:
     """The daily collection figures over sales in every currency, unconverted."""
-    return _stored(spark, data_dir, COLLECTIONS_DAILY_ALL_CURRENCIES).read()
+    return _stored(spark, data_dir, COLLECTIONS_DAILY_ALL_CURRENCIES, realtime).read()
 
 
-def assets_daily_build(spark: SparkSession, data_dir: str) -> DataFrame:
+def assets_daily_build(spark: SparkSession, data_dir: str, realtime: bool = False) -> DataFrame:
     """Daily ETH candles of the assets sold more than once that day."""
-    return _stored(spark, data_dir, ASSETS_DAILY).read()
+    return _stored(spark, data_dir, ASSETS_DAILY, realtime).read()
 
 
-def dashboard_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_daily_rollup(spark: SparkSession, data_dir: str, realtime: bool = False) -> DataFrame:
     """The dashboard's daily figures, with estimated medians and distinct sellers and buyers."""
-    return _stored(spark, data_dir, DASHBOARD_DAILY).read()
+    return _stored(spark, data_dir, DASHBOARD_DAILY, realtime).read()
 
 
-def dashboard_weekly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_weekly_rollup(spark: SparkSession, data_dir: str, realtime: bool = False) -> DataFrame:
     """The dashboard's weekly figures, merged from the stored daily summaries."""
-    return _stored_weekly(spark, data_dir).read()
+    return _stored(spark, data_dir, DASHBOARD_WEEKLY, realtime).read()
 
 
 def collections_daily_refresh(
     spark: SparkSession, data_dir: str, first_run: datetime = FIRST_NIGHTLY_RUN, last_run: datetime = LAST_NIGHTLY_RUN
 ) -> DataFrame:
     """The collection rollup after a series of nightly refreshes while the feed arrives."""
-    stored = _temporary(spark, data_dir, COLLECTIONS_DAILY)
-    lateness.replay_nights(stored, _feed(spark, data_dir), first_run, last_run)
+    stored = _to_refresh(spark, data_dir, COLLECTIONS_DAILY)
+    with Scratch(spark) as scratch:
+        feed = scratch.keep(first_arrivals(_feed(spark, data_dir)))
+        for run_time in lateness.replay_nights(stored.store, feed, first_run, last_run):
+            stored.refresh(run_time, NIGHTLY_START_OFFSET, NIGHTLY_END_OFFSET)
     return stored.read()
 
 
 def assets_daily_refresh(spark: SparkSession, data_dir: str, run_time: datetime = LAST_NIGHTLY_RUN) -> DataFrame:
     """The asset candles after the feed and one refresh of all days but the most recent."""
-    stored = _temporary(spark, data_dir, ASSETS_DAILY)
+    stored = _to_refresh(spark, data_dir, ASSETS_DAILY)
     merge_feed(stored.store, _feed(spark, data_dir))
     stored.refresh(run_time, end_offset=NIGHTLY_END_OFFSET)
     return stored.read()
 
 
+def dashboard_weekly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's weekly figures after the feed and one refresh of the days and weeks that gained sales."""
+    weekly = _to_refresh(spark, data_dir, DASHBOARD_WEEKLY)
+    merge_feed(weekly.store, _feed(spark, data_dir))
+    weekly.refresh()
+    return weekly.read()
+
+
 def collections_daily_realtime(spark: SparkSession, data_dir: str, until: date = ROLLED_UP_UNTIL) -> DataFrame:
     """Stored collection days, followed by fresh ones that also count the feed."""
-    stored = StoredRollup(Store.temporary(spark, data_dir), COLLECTIONS_DAILY).build(until)
+    stored = StoredRollup(Store.temporary(spark, data_dir, by_day=True), COLLECTIONS_DAILY).build(until)
     merge_feed(stored.store, _feed(spark, data_dir))
-    return stored.read_realtime()
+    return stored.realtime().read()
 
 
 def ingest_then_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the event pages and refresh the rollup; one row per collection day that gained sales."""
-    stored = _temporary(spark, data_dir, COLLECTIONS_DAILY)
+    stored = _to_refresh(spark, data_dir, COLLECTIONS_DAILY)
     stored.store.commit(partial(ingest_pages, pages=DataFolder(spark, data_dir).read(EVENT_PAGES)))
     days = stored.refresh()
     after = stored.store.snapshot()
-    gains = stored.rollup.keeping("volume").summarise(after.added(SALES)).withColumnRenamed("volume", "added")
+    gains = stored.rollup.relevant(after.added(SALES)).groupBy("collection_id", time_bucket(DAY)).count()
     refreshed = on_days(stored.summaries(), days, "bucket").unionByName(gains, allowMissingColumns=True)
     named = refreshed.join(after.collection_columns("slug").dropna(), "collection_id")
-    merged = stored.rollup.merge(named, ["slug", "bucket"], F.sum("added").alias("added_count"))
+    merged = stored.rollup.merge(named, ["slug", "bucket"], F.sum("count").alias("added_count"))
     gained = merged.where(F.col("added_count") > 0)
     return gained.select("slug", "bucket", "added_count", "volume", "volume_eth", "max_price")
 
 
+def repair_sale_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correct the prices scaled by the wrong decimals; one row per corrected sale, with its day's new totals."""
+    stored = _to_refresh(spark, data_dir, COLLECTIONS_DAILY_ALL_CURRENCIES)
+    repair_prices(stored.store, DataFolder(spark, data_dir).read(EVENT_PAGES))
+    days = stored.refresh()
+    group = F.struct("collection_id", "bucket").alias("group")
+    totals = on_days(stored.summaries(), days, "bucket").select(group, "volume_eth", "max_price")
+    repairs = stored.store.snapshot().read(PRICE_REPAIRS).select("*", time_bucket(DAY)).select("*", group)
+    with_totals = join_dimensions(repairs, {"group": totals.toDF("group", "day_total", "day_max")}, ["id", "time"])
+    return with_totals.drop("group", "bucket")
+
+
 def stale_rollup_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The collection days that the nightly refresh leaves wrong because sales came too late."""
     return lateness.missed_by_refresh(_feed(spark, data_dir), DataFolder(spark, data_dir).sales)
 
 
-def collections_by_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+def collections_by_volume(spark: SparkSession, data_dir: str, realtime: bool = False) -> DataFrame:
     """All collections by their number of ETH sales."""
-    return readers.volume_ranking(_stored(spark, data_dir, COLLECTIONS_DAILY, *_VOLUMES))
+    return readers.volume_ranking(_stored(spark, data_dir, COLLECTIONS_DAILY, realtime))
 
 
-def collection_daily_series(spark: SparkSession, data_dir: str, slug: str = FEATURED_SLUG) -> DataFrame:
+def collection_daily_series(
+    spark: SparkSession, data_dir: str, slug: str = FEATURED_SLUG, realtime: bool = False
+) -> DataFrame:
     """One collection's daily number and value of ETH sales, newest first."""
-    series = readers.series_by_slug(_stored(spark, data_dir, COLLECTIONS_DAILY, *_VOLUMES), [slug])
+    series = readers.series_by_slug(_stored(spark, data_dir, COLLECTIONS_DAILY, realtime), [slug])
     return series.select("bucket", "slug", "volume", "volume_eth").orderBy(F.desc("bucket"))
 
 
 def two_collections_daily_series(
-    spark: SparkSession, data_dir: str, slug: str = FEATURED_SLUG, other_slug: str = RIVAL_SLUG, now: datetime = NOW
+    spark: SparkSession,
+    data_dir: str,
+    slug: str = FEATURED_SLUG,
+    other_slug: str = RIVAL_SLUG,
+    now: datetime = NOW,
+    realtime: bool = False,
 ) -> DataFrame:
     """Two collections' daily number and value of ETH sales over the past three months, newest first."""
-    daily = _stored(spark, data_dir, COLLECTIONS_DAILY, *_VOLUMES)
+    daily = _stored(spark, data_dir, COLLECTIONS_DAILY, realtime)
     series = readers.series_by_slug(daily, [slug, other_slug], Period.past_months(3, now))
     return series.select("bucket", "slug", "volume", "volume_eth").orderBy(F.desc("bucket"), "slug")
 
 
-def mean_vs_median_price(spark: SparkSession, data_dir: str, slug: str = FEATURED_SLUG) -> DataFrame:
+def mean_vs_median_price(
+    spark: SparkSession, data_dir: str, slug: str = FEATURED_SLUG, realtime: bool = False
+) -> DataFrame:
     """One collection's daily mean price against its median, newest first."""
-    daily = _stored(spark, data_dir, COLLECTIONS_DAILY, *_VOLUMES, "priced_count", "prices")
-    series = readers.series_by_slug(daily, [slug])
+    series = readers.series_by_slug(_stored(spark, data_dir, COLLECTIONS_DAILY, realtime), [slug])
     return series.select(*figures("bucket", "slug", "mean_price", "median_price")).orderBy(F.desc("bucket"))
 
 
-def weekly_candles_from_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_candles_from_daily(spark: SparkSession, data_dir: str, realtime: bool = False) -> DataFrame:
     """Weekly candles for every asset, merged from its stored daily summaries."""
-    candle = ("priced_count", "min_price", "max_price", "first_sale", "last_sale")
-    return readers.weekly_candles(_stored(spark, data_dir, ASSETS_DAILY, *_VOLUMES, *candle))
+    return readers.weekly_candles(_stored(spark, data_dir, ASSETS_DAILY, realtime))
 
 
 def range_unique_traders(
-    spark: SparkSession, data_dir: str, start: date = DASHBOARD_START, end: date = DASHBOARD_END
+    spark: SparkSession, data_dir: str, start: date = DASHBOARD_START, end: date = DASHBOARD_END, realtime: bool = False
 ) -> DataFrame:
     """Each collection's estimated distinct sellers, buyers and traders over a range of days."""
-    daily = _stored(spark, data_dir, DASHBOARD_DAILY, "volume", "sellers", "winners")
-    return readers.unique_traders(daily, Period.days(start, end))
+    return readers.unique_traders(_stored(spark, data_dir, DASHBOARD_DAILY, realtime), Period.days(start, end))
 
 
-def collection_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def collection_price_quantiles(spark: SparkSession, data_dir: str, realtime: bool = False) -> DataFrame:
     """Each collection's estimated spread of ETH prices over all time."""
-    daily = _stored(spark, data_dir, DASHBOARD_DAILY, "priced_count", "min_price", "max_price", "prices")
-    return readers.price_quantiles(daily)
+    return readers.price_quantiles(_stored(spark, data_dir, DASHBOARD_DAILY, realtime))
 
 
 def collection_chart_view(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -178,30 +207,54 @@ def chart_dataset_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return charts.rows_per_bucket(spark)
 
 
+def chart_views_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish both chart views, then add the feed and refresh; the rows that the views show by then."""
+    store = Store.temporary(spark, data_dir, by_day=True)
+    charts.publish_charts(store)
+    merge_feed(store, _feed(spark, data_dir))
+    charts.refresh_charts(store)
+    return charts.rows_of_both(spark)
+
+
 def bootstrap_dashboard_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set up a store from the CSV sample alone; the rows of both chart datasets, in common columns."""
-    collections, assets = charts.bootstrap(Store.temporary(spark), DataFolder(spark, data_dir).read(CSV_RECORDS))
-    collections = collections.withColumnsRenamed({"most_expensive_nft_id": "asset_id"})
-    assets = assets.withColumnsRenamed({"collection_slug": "slug", "high_price": "max_price"})
-    common = ("bucket", "collection_id", "asset_id", "slug", "volume", "volume_eth", "max_price", "nft_image")
-    return collections.select(F.lit("collections").alias("dataset"), *common).unionByName(
-        assets.select(F.lit("assets").alias("dataset"), *common)
-    )
+    charts.bootstrap(Store.temporary(spark), DataFolder(spark, data_dir).read(CSV_RECORDS))
+    return charts.rows_of_both(spark)
 
 
 def dashboard_default_page(
-    spark: SparkSession, data_dir: str, start: date = DASHBOARD_START, end: date = DASHBOARD_END
+    spark: SparkSession, data_dir: str, start: date = DASHBOARD_START, end: date = DASHBOARD_END, realtime: bool = False
 ) -> DataFrame:
     """Deliver all panels of the opening page; the daily figures of its two collections."""
-    store = _stored(spark, data_dir, DASHBOARD_DAILY).store
-    return dashboard.deliver_default_page(store, start, end, Scratch(spark).new_path("page")).comparison
+    store, folder = open_store(spark, data_dir), Scratch(spark).new_path("page")
+    return dashboard.deliver_page(store, folder, start, end, realtime=realtime).comparison.drop("collection_id")
+
+
+def dashboard_chosen_page(
+    spark: SparkSession,
+    data_dir: str,
+    slug: str = FEATURED_SLUG,
+    other_slug: str = CHOSEN_SLUG,
+    start: date = CHOSEN_PAGE_START,
+    end: date = CHOSEN_PAGE_END,
+    grain: str = "weekly",
+    realtime: bool = False,
+) -> DataFrame:
+    """Deliver all panels for a chosen pair, range and grain; the choices, series and items in one table."""
+    store, folder = open_store(spark, data_dir), Scratch(spark).new_path("page")
+    return dashboard.deliver_page(store, folder, start, end, (slug, other_slug), grain, realtime).as_one_table()
 
 
 def dashboard_popular_collections(
-    spark: SparkSession, data_dir: str, start: date = DASHBOARD_START, end: date = DASHBOARD_END, limit: int = 30
+    spark: SparkSession,
+    data_dir: str,
+    start: date = DASHBOARD_START,
+    end: date = DASHBOARD_END,
+    limit: int = 30,
+    realtime: bool = False,
 ) -> DataFrame:
     """The dashboard's choices: the collections with the most ETH sales in a range of days."""
-    return dashboard.popular_collections(_stored(spark, data_dir, DASHBOARD_DAILY, "volume"), start, end, limit)
+    return dashboard.popular_collections(_stored(spark, data_dir, DASHBOARD_DAILY, realtime), start, end, limit)
 
 
 def dashboard_compare_daily(
@@ -211,9 +264,10 @@ def dashboard_compare_daily(
     other_slug: str = RIVAL_SLUG,
     start: date = DASHBOARD_START,
     end: date = DASHBOARD_END,
+    realtime: bool = False,
 ) -> DataFrame:
     """Two collections day by day: volume, prices and distinct sellers and buyers."""
-    return dashboard.compare(_stored(spark, data_dir, DASHBOARD_DAILY).store, slug, other_slug, start, end, "daily")
+    return dashboard.compare(_stored(spark, data_dir, DASHBOARD_DAILY, realtime), slug, other_slug, start, end)
 
 
 def dashboard_compare_weekly(
@@ -223,9 +277,10 @@ def dashboard_compare_weekly(
     other_slug: str = RIVAL_SLUG,
     start: date = DASHBOARD_START,
     end: date = DASHBOARD_END,
+    realtime: bool = False,
 ) -> DataFrame:
     """Two collections week by week: volume, prices and distinct sellers and buyers."""
-    return dashboard.compare(_stored_weekly(spark, data_dir).store, slug, other_slug, start, end, "weekly")
+    return dashboard.compare(_stored(spark, data_dir, DASHBOARD_WEEKLY, realtime), slug, other_slug, start, end)
 
 
 def dashboard_dearest_items(
@@ -243,23 +298,13 @@ def dashboard_collection_info(
     return dashboard.collection_profiles(open_tables(spark, data_dir), [slug, other_slug])
 
 
-def _stored(spark: SparkSession, path: str, rollup: Rollup, *measures: str) -> StoredRollup:
-    """A store's rollup, built if it is missing; or a temporary one, with just the named measures if any."""
-    store = Store(spark, path)
-    if not store.exists():
-        return _temporary(spark, path, rollup.keeping(*measures) if measures else rollup)
-    stored = StoredRollup(store, rollup)
-    return stored if stored.is_built() else stored.build()
-
-
-def _stored_weekly(spark: SparkSession, path: str) -> StoredRollup:
-    daily = _stored(spark, path, DASHBOARD_DAILY)
-    weekly = StoredRollup(daily.store, DASHBOARD_WEEKLY)
-    return weekly if weekly.is_built() else weekly.build_from(daily)
+def _stored(spark: SparkSession, path: str, rollup: Rollup, realtime: bool) -> StoredRollup:
+    return StoredRollup(open_store(spark, path), rollup, realtime).built()
 
 
-def _temporary(spark: SparkSession, data_dir: str, rollup: Rollup) -> StoredRollup:
-    return StoredRollup(Store.temporary(spark, data_dir), rollup).build()
+def _to_refresh(spark: SparkSession, data_dir: str, rollup: Rollup) -> StoredRollup:
+    """A new rollup in a temporary store whose sales are divided by day, so that a refresh reads only its days."""
+    return StoredRollup(Store.temporary(spark, data_dir, by_day=True), rollup).build()
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,11 +16,20 @@ from saleroom.rollups.stored import StoredRollup
 PERCENTILES = (5, 25, 50, 75, 95)
 
 
+def series_of(stored: StoredRollup, collections: DataFrame, period: Period = ALL_TIME) -> DataFrame:
+    """The summaries of some collections, each with the other columns given beside its `collection_id`."""
+    summaries = restrict(stored.summaries(period), "collection_id", collections.select("collection_id"), ["bucket"])
+    return summaries.join(collections, "collection_id")
+
+
+def with_slugs(stored: StoredRollup, slugs: Sequence[str]) -> DataFrame:
+    """The `collection_id` and `slug` of the store's collections that have one of the slugs."""
+    return stored.store.snapshot().collection_columns("slug").where(F.col("slug").isin(*slugs))
+
+
 def series_by_slug(stored: StoredRollup, slugs: Sequence[str], period: Period = ALL_TIME) -> DataFrame:
     """The summaries of some collections, one per `bucket` and `slug`."""
-    named = stored.store.snapshot().collection_columns("slug").where(F.col("slug").isin(*slugs))
-    summaries = restrict(stored.summaries(period), "collection_id", named.select("collection_id"))
-    return stored.rollup.merge(summaries.join(named, "collection_id"), ["bucket", "slug"])
+    return stored.rollup.merge(series_of(stored, with_slugs(stored, slugs), period), ["bucket", "slug"])
 
 
 def volume_ranking(daily: StoredRollup) -> DataFrame:

@@ -1,18 +1,21 @@
-"""A rollup kept as a Parquet table with one folder per bucket, and refreshed bucket by bucket."""
+"""A store's rollup: the one table that builds, refreshes and streams write, and that every report reads."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from saleroom.functions.times import ALL_TIME, BUCKET_ORIGIN, DAY, Period, as_utc, days_of, during, on_days
+from saleroom.functions.times import ALL_TIME, DAY, Period, as_utc, during
+from saleroom.rollups import upkeep
 from saleroom.rollups.definitions import Rollup
+from saleroom.rollups.upkeep import Progress
 from saleroom.schemas import SALES
-from saleroom.sources.snapshot import Part, Snapshot
-from saleroom.sources.store import Batch, Store
+from saleroom.sources.batch import Batch
+from saleroom.sources.snapshot import APPENDED, Part, Snapshot, days_in
+from saleroom.sources.store import Store
 
 # The nightly policy: each run looks at the day that ended one day earlier.
 NIGHTLY_START_OFFSET = 2 * DAY
@@ -20,73 +23,33 @@ NIGHTLY_END_OFFSET = DAY
 
 
 @dataclass(frozen=True)
-class Progress:
-    """How far a stored rollup has come.
-
-    Buckets from `complete_until` on are not stored. `stale` lists the buckets that lacked some of
-    their sales at the store's `version`. Later batches of the store have not been looked at.
-    """
-
-    version: int
-    complete_until: date
-    stale: frozenset[date] = frozenset()
-
-    def to_note(self) -> dict:
-        stale = sorted(map(str, self.stale))
-        return {"version": self.version, "complete_until": str(self.complete_until), "stale": stale}
-
-    @classmethod
-    def from_note(cls, note: dict) -> Progress:
-        stale = frozenset(map(date.fromisoformat, note["stale"]))
-        return cls(note["version"], date.fromisoformat(note["complete_until"]), stale)
-
-
 class StoredRollup:
-    """A rollup of a store's sales whose buckets are whole days.
+    """A rollup of a store's sales. Readers never see half a refresh, and one that fails is simply run again.
 
-    New buckets and the progress they stand for are committed together. Readers never see half a
-    refresh, and one that fails is simply run again.
+    With `is_realtime`, reads work out the newest buckets from the sales: those from `realtime_since` on, by
+    default from where the rollup is complete, and any that no refresh has reached. Reading writes nothing.
     """
 
-    def __init__(self, store: Store, rollup: Rollup):
-        if rollup.width % DAY:
-            raise ValueError(f"{rollup.name} has buckets that are not whole days")
-        self.store = store
-        self.rollup = rollup
-        self.buckets = Store(store.spark, f"{store.root}/rollups/{rollup.name}")
+    store: Store
+    rollup: Rollup
+    is_realtime: bool = False
+    realtime_since: date | None = None
 
     def is_built(self) -> bool:
-        return self.buckets.exists()
+        return upkeep.is_built(self.store.snapshot(), self.rollup)
 
     def progress(self) -> Progress:
-        """How far the last build or refresh got."""
-        return self._progress(self.buckets.snapshot())
+        """How far the last build, refresh or streamed batch got."""
+        return Progress.of(self.store.snapshot(), self.rollup)
 
     def build(self, until: date | None = None) -> StoredRollup:
         """Write all buckets, or those that end by the start of the day `until`."""
-
-        def work(batch: Batch) -> dict:
-            tables = self.store.snapshot()
-            edge = until and as_utc(self._bucket_of(until))
-            parts = batch.rewrite(self.rollup.table, self.rollup.summarise(during(tables.sales, Period(end=edge))))
-            if edge is None:
-                return Progress(tables.version, self._end_of(parts)).to_note()
-            return Progress(tables.version, edge.date(), self._buckets_of(during(tables.sales, Period(edge)))).to_note()
-
-        self.buckets.commit(work)
+        self.store.commit(partial(upkeep.build, rollup=self.rollup, until=until))
         return self
 
-    def build_from(self, finer: StoredRollup) -> StoredRollup:
-        """Write all buckets by merging those of a finer rollup. No sale is read."""
-
-        def work(batch: Batch) -> dict:
-            source = finer.progress()
-            parts = batch.rewrite(self.rollup.table, self.rollup.merge(finer.summaries()))
-            stale = frozenset(map(self._bucket_of, source.stale))
-            return Progress(source.version, self._end_of(parts), stale).to_note()
-
-        self.buckets.commit(work)
-        return self
+    def built(self) -> StoredRollup:
+        """The rollup, built now if the store lacks it."""
+        return self if self.is_built() else self.build()
 
     def refresh(
         self,
@@ -94,76 +57,61 @@ class StoredRollup:
         start_offset: timedelta | None = None,
         end_offset: timedelta | None = None,
     ) -> list[date]:
-        """Replace the buckets in a window that have gained sales, and return them.
+        """Replace the buckets in a window whose sales have changed, and return them.
 
-        The window runs from the bucket of `run_time - start_offset` up to, but not including, that
-        of `run_time - end_offset`; without an offset it is open on that side. Which buckets gained
-        sales is read from the batches committed since the last run, not from the whole table.
-        Those outside the window stay stale until a wider refresh reaches them.
+        The window runs from the bucket of `run_time - start_offset` up to, but not including, that of
+        `run_time - end_offset`; without an offset it is open on that side. A daily rollup and the weekly one
+        made from it are refreshed together, whichever is asked, and the window counts in days.
         """
         if run_time is None and (start_offset, end_offset) != (None, None):
             raise ValueError("offsets need a run time to count back from")
-        start = date.min if start_offset is None else self._bucket_of((as_utc(run_time) - start_offset).date())
-        end = date.max if end_offset is None else self._bucket_of((as_utc(run_time) - end_offset).date())
+        source = self.rollup.made_from or self.rollup
+        start, end = (
+            None if offset is None else source.bucket_of((as_utc(run_time) - offset).date())
+            for offset in (start_offset, end_offset)
+        )
 
         def work(batch: Batch) -> dict:
-            before, tables = self._progress(batch.before), self.store.snapshot()
-            stale = before.stale | self._buckets_of(tables.added(SALES, since=before.version))
-            due = {bucket for bucket in stale if start <= bucket < end}
-            parts = self._recompute(batch, due, tables.sales) if due else []
-            reached = max(before.complete_until, self._end_of(parts) if end_offset is None else end)
-            return Progress(tables.version, reached, stale - due).to_note() | {"refreshed": sorted(map(str, due))}
+            return {"refreshed": upkeep.refresh(batch, source, start, end)}
+
+        return sorted(set(map(self.rollup.bucket_of, self.store.commit(work)["refreshed"])))
 
-        return [date.fromisoformat(bucket) for bucket in self.buckets.commit(work)["refreshed"]]
+    def realtime(self, since: date | None = None) -> StoredRollup:
+        """The same rollup, for any report to read with the sales that are not rolled up yet."""
+        return replace(self, is_realtime=True, realtime_since=since)
 
     def summaries(self, period: Period = ALL_TIME) -> DataFrame:
-        """The stored, mergeable rows whose bucket starts in the period. No other folder is listed."""
-        return self._summaries(self.buckets.snapshot(), period)
+        """One mergeable row per group whose bucket starts in the period. No other folder is listed."""
+        snapshot = self.store.snapshot()
+        progress = Progress.of(snapshot, self.rollup)
+        if not self.is_realtime:
+            return _stored(snapshot, self.rollup, period)
+        source = self.rollup.made_from or self.rollup
+        edge = source.bucket_of(self.realtime_since or progress.complete_until)
+        covered = Period(period.start, period.end and period.end + self.rollup.width)
+        never_stored = progress.stale - days_in(snapshot.parts(source.table))
+        skipped = snapshot.read_days(SALES, source.days_of(bucket for bucket in never_stored if bucket < edge))
+        newest = [part for part in snapshot.parts(SALES) if max(part.days, default=edge) >= edge]
+        tail = during(snapshot.read_parts(SALES, newest), Period(as_utc(edge)))
+        fresh = source.summarise(source.relevant(during(tail, covered)).unionByName(source.relevant(skipped)))
+        both = during(_stored(snapshot, source, covered), Period(end=as_utc(edge)), "bucket").unionByName(fresh)
+        return during(self.rollup.merge(both) if self.rollup.made_from else both, period, "bucket")
 
     def read(self, period: Period = ALL_TIME) -> DataFrame:
-        """The figures as of the last build or refresh."""
+        """The figures of the buckets that start in the period."""
         return self.rollup.finish(self.summaries(period))
 
-    def read_realtime(self) -> DataFrame:
-        """The stored buckets, and fresh ones from the sales that come after them or that no run reached."""
-        stored, sales = self.buckets.snapshot(), self.store.snapshot().sales
-        progress = self._progress(stored)
-        never_stored = progress.stale.difference(map(_day, stored.parts(self.rollup.table)))
-        skipped = self._sales_in(sales, {bucket for bucket in never_stored if bucket < progress.complete_until})
-        tail = during(sales, Period(start=as_utc(progress.complete_until)))
-        fresh = self.rollup.summarise(tail.unionByName(skipped))
-        return self.rollup.finish(self._summaries(stored).unionByName(fresh))
-
-    def _summaries(self, stored: Snapshot, period: Period = ALL_TIME) -> DataFrame:
-        table = self.rollup.table
-        parts = [part for part in self._built(stored).parts(table) if period.contains(_day(part))]
-        return stored.read_parts(table, parts).select(*table.columns)
-
-    def _recompute(self, batch: Batch, buckets: set[date], sales: DataFrame) -> list[Part]:
-        outdated = [part for part in batch.before.parts(self.rollup.table) if _day(part) in buckets]
-        return batch.rewrite(self.rollup.table, self.rollup.summarise(self._sales_in(sales, buckets)), outdated)
-
-    def _sales_in(self, sales: DataFrame, buckets: set[date]) -> DataFrame:
-        return on_days(sales, [bucket + day * DAY for bucket in buckets for day in range(self.rollup.width.days)])
-
-    def _built(self, stored: Snapshot) -> Snapshot:
-        if not stored.version:
-            raise LookupError(f"{self.rollup.name} has not been built in {self.store.root}")
-        return stored
-
-    def _progress(self, stored: Snapshot) -> Progress:
-        return Progress.from_note(self._built(stored).commits[-1].outcome)
-
-    def _bucket_of(self, day: date) -> date:
-        return day - (day - BUCKET_ORIGIN.date()) % self.rollup.width
-
-    def _buckets_of(self, sales: DataFrame) -> frozenset[date]:
-        return frozenset(map(self._bucket_of, days_of(sales)))
 
-    def _end_of(self, parts: Iterable[Part]) -> date:
-        width = self.rollup.width
-        return max((min(_day(part), date.max - width) + width for part in parts), default=date.min)
+def _stored(snapshot: Snapshot, rollup: Rollup, period: Period) -> DataFrame:
+    """Only the days that a stream has added to since they were written need merging."""
+    table = rollup.table
 
+    def rows_of(parts: list[Part]) -> DataFrame:
+        return during(snapshot.read_parts(table, parts), period, "bucket").select(*table.columns)
 
-def _day(part: Part) -> date:
-    return date.fromisoformat(part.day)
+    wanted = [part for part in snapshot.parts(table) if any(map(period.contains, part.days))]
+    added_to = days_in(part for part in wanted if part.origin == APPENDED)
+    settled = rows_of([part for part in wanted if part.days.isdisjoint(added_to)])
+    if not added_to:
+        return settled
+    return settled.unionByName(rollup.merge(rows_of([part for part in wanted if part.days & added_to])))

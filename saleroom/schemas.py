@@ -17,6 +17,7 @@ class Table:
     """A table's name, its columns with their SQL types, and the rules its rows obey.
 
     One with a `time` column is stored by the UTC day of that column, sorted by `cluster_by`.
+    One with a `lane_key` is further divided by that column's hash, into `min_lanes` lanes or more.
     `side_columns` are stored too, but read only on request, through `plus`.
     """
 
@@ -27,6 +28,8 @@ class Table:
     foreign_keys: Mapping[str, Table] = field(default_factory=dict)
     time: str | None = None
     cluster_by: tuple[str, ...] = ()
+    lane_key: str | None = None
+    min_lanes: int = 1
     side_columns: Mapping[str, str] = field(default_factory=dict)
 
     @property
@@ -72,6 +75,8 @@ ASSETS = Table(
     required=("id",),
     unique_keys=(("id",), ("url",)),
     foreign_keys={"collection_id": COLLECTIONS, "owner_id": ACCOUNTS},
+    lane_key="id",
+    min_lanes=16,
 )
 
 SALES = Table(
@@ -101,6 +106,7 @@ SALES = Table(
     time="time",
     # Most reports pick a currency, and many a collection.
     cluster_by=("payment_symbol", "collection_id", "asset_id"),
+    lane_key="id",
     # An event's quantity as it was given, since a fractional or huge one has no typed value.
     side_columns={"quantity_text": "string"},
 )

@@ -5,7 +5,8 @@ from __future__ import annotations
 import tempfile
 from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from saleroom.files import OwnFolder
 
@@ -42,6 +43,16 @@ class Scratch:
         rows.write.parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
+    def keep_counted(self, rows: DataFrame) -> tuple[DataFrame, int]:
+        """`keep` the rows, and count them on the way."""
+        seen = Observation()
+        return self.keep(rows.observe(seen, F.count("*").alias("rows"))), seen.get["rows"]
+
+
+def pinned(rows: DataFrame) -> DataFrame:
+    """A frame of few rows, such as a top-k list, computed once and from then on part of the plan itself."""
+    return rows.sparkSession.createDataFrame(rows.toArrow(), rows.schema)
+
 
 def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()

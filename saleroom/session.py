@@ -1,11 +1,10 @@
-"""The Spark session: how to build one, adjust it for a single step and run steps side by side."""
+"""The Spark session: how to build one, and how to run steps side by side in it."""
 
 from __future__ import annotations
 
-import threading
-from collections.abc import Callable, Iterator, Mapping
+import re
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -20,16 +19,34 @@ SESSION_DEFAULTS = {
     # One ingest batch generates more classes than the default cache holds, and the next needs the same.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Stream state lives off the heap and is saved by its changes, so its size does not slow a batch down.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-_overrides_lock = threading.Lock()
-_overrides: dict[tuple[SparkSession, str], tuple[int, str | None]] = {}
-
 
 def build_session(master: str | None = None, config: Mapping[str, str] | None = None) -> SparkSession:
     """A session suited to the library. Leave `master` unset under spark-submit."""
     builder = SparkSession.builder.appName("saleroom").config(map={**SESSION_DEFAULTS, **(config or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    return prepare_for_stores((builder.master(master) if master else builder).getOrCreate())
+
+
+def prepare_for_stores(spark: SparkSession) -> SparkSession:
+    """Give a session the settings that stores rely on, once and for good. Any that its owner has set stay."""
+    needed = {
+        # Spark's default timestamp encoding has no statistics, so time filters could skip nothing.
+        "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+        # A day costs a file however few rows it has, so small days are not all handed to one task.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
+    }
+    for name, value in needed.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 def shuffle_width(spark: SparkSession) -> int:
@@ -37,29 +54,11 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
-    """Apply SQL settings inside the block and put the caller's own values back after it.
-
-    Threads may hold the same setting at once; the last one to leave restores it.
-    """
-    with _overrides_lock:
-        for name, value in values.items():
-            holders, original = _overrides.get((spark, name)) or (0, spark.conf.get(name, None))
-            _overrides[spark, name] = holders + 1, original
-            spark.conf.set(name, str(value))
-    try:
-        yield
-    finally:
-        with _overrides_lock:
-            for name in values:
-                holders, original = _overrides.pop((spark, name))
-                if holders > 1:
-                    _overrides[spark, name] = holders - 1, original
-                elif original is None:
-                    spark.conf.unset(name)
-                else:
-                    spark.conf.set(name, original)
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that the session lets a join broadcast; negative if it allows none."""
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    number, unit = re.search(r"(-?\d+)([kmgtp]?)", setting.lower()).groups()
+    return int(number) * 1024 ** ["", *"kmgtp"].index(unit)
 
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

@@ -9,6 +9,8 @@ ends its record, so it spoils no later one.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -22,19 +24,22 @@ MAX_RECORD_LINES = 1_000_000
 _SPLIT = ["file_name", "split"]
 
 
-def read_sample_files(folder: str, scratch: Scratch) -> DataFrame:
-    """The records of the sample files in a folder. Within a file, `record_id` grows with position."""
+def read_sample_files(folder: str, scratch: Scratch, max_record_lines: int | None = MAX_RECORD_LINES) -> DataFrame:
+    """The records of the sample files in a folder. Within a file, `record_id` grows with position.
+
+    A file may be a folder of parts, which follow each other in the order of their names.
+    """
     lines = scratch.keep(_with_record_starts(scratch.keep(_lines(folder, scratch))))
     last_starts = lines.groupBy(*_SPLIT).agg(F.max("start").alias("start"))
     left_open = last_starts.select(*_SPLIT, F.max("start").over(_earlier_splits()).alias("open_start"))
     placed = lines.join(left_open, _SPLIT).withColumn("first_line", F.coalesce("start", "open_start"))
 
     complaint = F.format_string("%s: the quote in line %d is not closed", "file_name", "first_line")
-    records = (
-        placed.where(F.assert_true(F.col("line_no") - F.col("first_line") < MAX_RECORD_LINES, complaint).isNull())
-        .groupBy("file_name", "first_line")
-        .agg(F.sort_array(F.collect_list(F.struct("line_no", "value"))).alias("lines"))
-    )
+    if max_record_lines:
+        is_short = F.col("line_no") - F.col("first_line") < max_record_lines
+        placed = placed.where(F.assert_true(is_short, complaint).isNull())
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "value"))).alias("lines")
+    records = placed.groupBy("file_name", "first_line").agg(in_order)
     file_no = F.array_position(F.lit(list(SAMPLE_FILES.values())), F.col("file_name"))
     record_id = (F.col("first_line") - 1) * len(SAMPLE_FILES) + file_no
     text = F.regexp_replace(F.array_join("lines.value", "\n"), r"\r\z", "")
@@ -47,10 +52,13 @@ def _lines(folder: str, scratch: Scratch) -> DataFrame:
     A line ends inside quotes if flips + base is odd. `base` is null until some line settles it.
     """
     left_open = f'(?:{ANY_FIELD},)*+"{INSIDE_QUOTES}'
-    paths = [f"{folder}/{name}" for name in SAMPLE_FILES.values()]
-    tried = scratch.spark.read.text(paths, lineSep="\n").select(
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("split"),
+    split = F.struct("_metadata.file_name", "_metadata.file_block_start").alias("split")
+    files = (
+        scratch.spark.read.text(f"{folder}/{name}", lineSep="\n").select(F.lit(name).alias("file_name"), split, "value")
+        for name in SAMPLE_FILES.values()
+    )
+    tried = reduce(DataFrame.union, files).select(
+        *_SPLIT,
         F.monotonically_increasing_id().alias("place"),
         has_form(F.col("value"), left_open).alias("opens"),
         has_form(F.col("value"), f'{INSIDE_QUOTES}(?:",{left_open})?').alias("stays_open"),

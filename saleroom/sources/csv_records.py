@@ -29,7 +29,8 @@ HEADER, MALFORMED, WELL_FORMED = "header", "malformed", "well-formed"
 
 # Possessive quantifiers keep these matches linear and off the stack for fields of any length.
 INSIDE_QUOTES = '[^"]*+(?:""[^"]*+)*+'
-_GIVEN_FIELD = rf'"{INSIDE_QUOTES}"|[^",\r\n]++'
+_PLAIN_FIELD = r'[^",\r\n]++'
+_GIVEN_FIELD = f'"{INSIDE_QUOTES}"|{_PLAIN_FIELD}'
 ANY_FIELD = f"(?:{_GIVEN_FIELD}|)"
 
 # What a field must look like, by its column's name or else its type. Any other field is free text.
@@ -53,9 +54,8 @@ def parse_records(records: DataFrame, table: Table) -> DataFrame:
     """
     text = F.col("record_text")
     in_form = forms.has_form(text, ",".join(_field_pattern(table, name) for name in table.columns))
-    fields = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(rf"\G({ANY_FIELD}),"))
     own_records = spread_over_cores(records.where(F.col("file_name") == SAMPLE_FILES[table]))
-    cut = own_records.withColumn("fields", F.when(in_form, fields))
+    cut = own_records.withColumn("fields", F.when(in_form, _fields(text)))
 
     values, is_well_formed = {}, F.col("fields").isNotNull()
     for index, (name, kind) in enumerate(table.columns.items()):
@@ -75,6 +75,37 @@ def parse_records(records: DataFrame, table: Table) -> DataFrame:
     return cut.withColumns(values).withColumn("status", status).select("record_id", "status", kept_text, *values)
 
 
+def typed_records(records: DataFrame, table: Table) -> DataFrame:
+    """The rows of a table's file, with any value that its types can hold. A record that does not fit fails the read."""
+    text = F.col("record_text")
+    own_records = records.where((F.col("file_name") == SAMPLE_FILES[table]) & (text != header_of(table)))
+    complaint = F.format_string("%s: record %d has the wrong fields", "file_name", "record_id")
+    fits = forms.has_form(text, ",".join([ANY_FIELD] * len(table.columns)))
+    cut = own_records.select(F.when(fits, _fields(text)).otherwise(F.raise_error(complaint)).alias("fields"))
+    columns = enumerate(table.columns.items())
+    return cut.select(*(_unquoted(F.get("fields", index)).cast(kind).alias(name) for index, (name, kind) in columns))
+
+
+def as_record(table: Table) -> Column:
+    """A row of the table as one record. Text is quoted where it has to be, and times are given in UTC."""
+    fields = (_as_field(F.col(name), kind) for name, kind in table.columns.items())
+    return F.array_join(F.array(*fields), ",", null_replacement="")
+
+
+def _as_field(value: Column, kind: str) -> Column:
+    if kind == "timestamp":
+        on_utc_clock = F.timestamp_add("MICROSECOND", F.unix_micros(value), F.lit("1970-01-01").cast("timestamp_ntz"))
+        return F.concat(on_utc_clock.cast("string"), F.lit("+00"))
+    if kind != "string":
+        return value.cast("string")
+    quoted = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(forms.has_form(value, _PLAIN_FIELD), value).otherwise(quoted)
+
+
+def _fields(text: Column) -> Column:
+    return F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(rf"\G({ANY_FIELD}),"))
+
+
 def _field_pattern(table: Table, name: str) -> str:
     form = _FORMS.get(name) or _FORMS.get(table.columns[name])
     given = f'(?:{form})|"(?:{form})"' if form else _GIVEN_FIELD

@@ -38,6 +38,11 @@ class Landing:
         """The names of the deliveries, oldest first."""
         return self._folder.names(f"{_PREFIX}*")
 
+    @staticmethod
+    def number_of(delivery: str) -> int:
+        """A delivery's place in the order of arrival, from 1."""
+        return int(delivery.removeprefix(_PREFIX))
+
     def read(self, *deliveries: str) -> DataFrame:
         """The named deliveries, or all of them."""
         reader = self.spark.read.format(self._format).schema(self._table.ddl).option("mode", "FAILFAST")
@@ -71,7 +76,7 @@ class Landing:
             incoming.remove()
 
     def _next_name(self) -> str:
-        last = max((int(name.removeprefix(_PREFIX)) for name in self.deliveries()), default=0)
+        last = max(map(self.number_of, self.deliveries()), default=0)
         return f"{_PREFIX}{last + 1:08d}"
 
 

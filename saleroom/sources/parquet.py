@@ -1,24 +1,27 @@
-"""Parquet tables, plain or divided by UTC day. Schemas are declared, and no write replaces a file."""
+"""Parquet tables, plain or partitioned by UTC day and by lane. Schemas are declared, and no write replaces a file.
+
+A lane is a share of a table or of one of its days, chosen by the hash of the table's `lane_key`. Their number
+grows with the rows, so that finding or replacing one row touches a bounded part of the table.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping
 from datetime import date
+from itertools import chain
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saleroom.files import Location
 from saleroom.functions.times import DAY_COLUMN, utc_day
 from saleroom.schemas import Table
-from saleroom.session import settings
-
-# Spark's default timestamp encoding has no statistics, so time filters could skip nothing.
-_PRUNABLE_TIMES = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
-# A day costs a file however few rows it has, so small days are not all handed to one task.
-_PARALLEL_DAYS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
-_DAY_FOLDERS = f"{DAY_COLUMN}=*"
+LANE_COLUMN = "lane"
+ROWS_PER_LANE = 2_000_000
+# Lane counts are powers of two, so a row's finest lane tells its lane under any count.
+MAX_LANES = 1024
 
 
 def no_rows(spark: SparkSession, table: Table) -> DataFrame:
@@ -28,8 +31,8 @@ def no_rows(spark: SparkSession, table: Table) -> DataFrame:
 
 
 def read_table(spark: SparkSession, table: Table, path: str) -> DataFrame:
-    """Read a file or folder in whichever of the two layouts it has."""
-    reader = read_by_day if Location(spark, path).holds(_DAY_FOLDERS) else read_plain
+    """Read a file or folder, whether or not it is partitioned by day."""
+    reader = read_by_day if Location(spark, path).holds(f"{DAY_COLUMN}=*") else read_plain
     return reader(spark, table, path)
 
 
@@ -37,33 +40,45 @@ def read_plain(spark: SparkSession, table: Table, *paths: str) -> DataFrame:
     return spark.read.schema(table.ddl).parquet(*paths)
 
 
-def read_by_day(spark: SparkSession, table: Table, path: str, *day_folders: str) -> DataFrame:
-    """Read all or some of the day folders below a path, with the `day` by which filters skip them."""
+def read_by_day(spark: SparkSession, table: Table, path: str, *folders: str) -> DataFrame:
+    """Read all or some of the partitions below a path, with the `day` by which filters skip them."""
     reader = spark.read.schema(table.plus(**{DAY_COLUMN: "date"}).ddl).option("basePath", path)
-    listers = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism}
-    with settings(spark, listers):
-        return reader.parquet(*day_folders or [path]).select(*table.columns, DAY_COLUMN)
+    return reader.parquet(*folders or [path]).select(*table.columns, DAY_COLUMN)
 
 
 def write_plain(rows: DataFrame, path: str) -> DataFrame:
     """Write a new table and return it as read from its files."""
-    with settings(rows.sparkSession, _PRUNABLE_TIMES):
-        rows.write.parquet(path)
+    rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def write_by_day(rows: DataFrame, path: str, time: str, cluster_by: Sequence[str]) -> dict[date, str]:
-    """Write a new table with a folder for each UTC day, and return the names of those folders.
+def day_of(table: Table) -> Column:
+    """The `day` of a table's row; null if the table has no time."""
+    return utc_day(table.time) if table.time else F.lit(None).cast("date").alias(DAY_COLUMN)
+
+
+def finest_lane(table: Table) -> Column:
+    """A row's `lane` out of MAX_LANES."""
+    return F.pmod(F.xxhash64(F.col(table.lane_key).cast("bigint")), MAX_LANES).alias(LANE_COLUMN)
+
+
+def lane_counts(rows: DataFrame, table: Table) -> dict[date | None, int]:
+    """How many lanes each day of the rows needs, or nothing if none needs several.
 
-    Rebalancing splits a heavy day over many tasks and gives a light one a single file. Within a
-    file the rows are sorted by `cluster_by`, so its statistics serve as an index on those columns.
+    It goes by the fullest of the finest lanes, so some lanes of a table give the same answer as all of it.
     """
-    laid_out = (
-        rows.withColumn(DAY_COLUMN, utc_day(time))
-        .hint("rebalance", DAY_COLUMN)
-        .sortWithinPartitions(DAY_COLUMN, *cluster_by)
-    )
-    with settings(rows.sparkSession, _PRUNABLE_TIMES | _PARALLEL_DAYS):
-        laid_out.write.partitionBy(DAY_COLUMN).parquet(path)
-    names = Location(rows.sparkSession, path).names(_DAY_FOLDERS)
-    return {date.fromisoformat(name.partition("=")[2]): name for name in names}
+    if not table.lane_key:
+        return {}
+    fullest = rows.groupBy(day_of(table), finest_lane(table)).count().groupBy(DAY_COLUMN).max("count").collect()
+    needed = {day: max(size * MAX_LANES / ROWS_PER_LANE, table.min_lanes) for day, size in fullest}
+    if max(needed.values(), default=1) <= 1:
+        return {}
+    return {day: min(2 ** math.ceil(math.log2(max(lanes, 2))), MAX_LANES) for day, lanes in needed.items()}
+
+
+def lane_of(table: Table, counts: Mapping[date | None, int]) -> Column:
+    """A row's lane under the `lane_counts` of its day."""
+    if not table.time:
+        return finest_lane(table) % counts[None]
+    by_day = F.create_map(*map(F.lit, chain.from_iterable((str(day), lanes) for day, lanes in counts.items())))
+    return finest_lane(table) % by_day[day_of(table).cast("string")]

@@ -1,115 +1,149 @@
-"""A store's tables as they stood after some batch."""
+"""A store's tables as one batch left them."""
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass, field
+import json
+from collections import Counter, defaultdict
+from collections.abc import Collection, Iterable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from saleroom.functions.times import DAY_COLUMN, utc_day
+from saleroom.functions.times import DAY_COLUMN, on_days, utc_day
 from saleroom.schemas import Table
-from saleroom.sources.parquet import no_rows, read_by_day, read_plain, read_table
+from saleroom.sources.parquet import LANE_COLUMN, day_of, finest_lane, no_rows, read_by_day, read_plain, read_table
 from saleroom.sources.tables import Tables
 
+ADOPTED, APPENDED, MERGED = "adopted", "appended", "merged"
 MAX_MERGED_PARTS = 16
 
 
 @dataclass(frozen=True)
 class Part:
-    """A folder with some of a table's rows, all of one `day` if that is given.
+    """A folder with some of a table's rows. Its path is relative to the store, unless it was adopted.
 
-    Its path is relative to the store, unless the store has adopted it from elsewhere.
+    `days` are the days it has rows of, if known. With several `lanes`, bit n of `held` says whether lane n's
+    subfolder counts. `change` numbers the last batch that changed its rows, among those that changed the table.
     """
 
-    table: str
     path: str
-    day: str | None = None
-    adopted: bool = False
+    origin: str
+    change: int = 0
+    days: frozenset[date] = frozenset()
+    lanes: int = 1
+    held: int = 1
 
+    def folders(self) -> list[str]:
+        if self.lanes == 1:
+            return [self.path]
+        return [f"{self.path}/{LANE_COLUMN}={lane}" for lane in range(self.lanes) if self.held >> lane & 1]
 
-@dataclass
-class Commit:
-    """What a batch did. `appended` parts hold new rows; `rewritten` ones stand in for `retired` ones."""
+    def is_day_folder(self) -> bool:
+        return len(self.days) == 1 and self.path.endswith(f"/{DAY_COLUMN}={min(self.days)}")
 
-    key: str | None = None
-    outcome: dict = field(default_factory=dict)
-    appended: list[Part] = field(default_factory=list)
-    rewritten: list[Part] = field(default_factory=list)
-    retired: list[Part] = field(default_factory=list)
+
+@dataclass(frozen=True)
+class Footprint:
+    """Where some rows belong in a table: for each of their days, their finest lanes and their number."""
+
+    lanes: Mapping[date | None, Collection[int]]
+    sizes: Counter[date | None]
 
     @classmethod
-    def from_note(cls, note: dict) -> Commit:
-        parts = ([Part(**part) for part in note[name]] for name in ("appended", "rewritten", "retired"))
-        return cls(note["key"], note["outcome"], *parts)
+    def of(cls, rows: DataFrame, table: Table) -> Footprint:
+        """The calendar and MAX_LANES bound what is collected."""
+        days = rows.groupBy(day_of(table)).agg(F.collect_set(finest_lane(table)), F.count("*")).collect()
+        return cls({day: lanes for day, lanes, _ in days}, Counter({day: size for day, _, size in days}))
 
+    def overlap(self, part: Part) -> Part:
+        """The part, holding only those of its lanes in which the rows could be."""
+        wanted = {lane % part.lanes for day in part.days or self.lanes for lane in self.lanes.get(day, ())}
+        return replace(part, held=part.held & sum(1 << lane for lane in wanted))
 
+
+@dataclass(frozen=True, eq=False)
 class Snapshot(Tables):
-    """The tables after `version` batches. Later batches do not disturb it."""
+    """Each table's parts after `version` batches, and the `marks` in which jobs note how far they have come."""
 
-    def __init__(self, spark: SparkSession, root: str, commits: Sequence[Commit]):
-        self.spark = spark
-        self.root = root
-        self.commits = commits
-        self.version = len(commits)
+    spark: SparkSession
+    root: str
+    version: int = 0
+    listing: Mapping[str, Sequence[Part]] = field(default_factory=dict)
+    marks: Mapping[str, dict] = field(default_factory=dict)
 
     def read(self, table: Table) -> DataFrame:
         return self.read_parts(table, self.parts(table))
 
-    def added(self, table: Table, since: int = 0) -> DataFrame:
-        """The rows that batches after version `since` inserted. No other rows are scanned."""
-        parts = (part for commit in self.commits[since:] for part in commit.appended)
-        return self.read_parts(table, [part for part in parts if part.table == table.name])
+    def read_days(self, table: Table, days: Collection[date]) -> DataFrame:
+        """The rows of some UTC days. No folder of another day is even listed."""
+        return on_days(self.read_parts(table, self.parts_on(table, days)), days, table.time)
 
-    def parts(self, table: Table) -> list[Part]:
-        """The parts that make up the table in this version."""
-        retired = self._retired()
-        parts = (part for commit in self.commits for part in commit.appended + commit.rewritten)
-        return [part for part in parts if part.table == table.name and part not in retired]
+    def added(self, table: Table) -> DataFrame:
+        """The rows that batches have inserted since the table was last compacted."""
+        return self.read_parts(table, self.parts(table, APPENDED))
 
-    def unmerged_parts(self, table: Table) -> list[Part]:
-        """The table's parts that are still as a batch appended them."""
-        appended = {part for commit in self.commits for part in commit.appended}
-        return [part for part in self.parts(table) if part in appended]
+    def parts(self, table: Table, origin: str | None = None) -> list[Part]:
+        """The parts that make up the table, or those of one origin."""
+        return [part for part in self.listing.get(table.name, ()) if origin in (None, part.origin)]
 
-    def worth_merging(self, table: Table) -> list[Part]:
-        """The unmerged parts, and merged ones where they have piled up on a day or in a table."""
-        unmerged = self.unmerged_parts(table)
-        merged = [part for part in set(self.parts(table)).difference(unmerged) if not part.adopted]
-        piles = Counter(part.day for part in merged)
-        return unmerged + [part for part in merged if piles[part.day] > MAX_MERGED_PARTS]
+    def parts_on(self, table: Table, days: Collection[date]) -> list[Part]:
+        """The parts that may have rows of the days."""
+        return [part for part in self.parts(table) if not part.days or not part.days.isdisjoint(days)]
+
+    def parts_under(self, table: Table, footprint: Footprint) -> list[Part]:
+        """The days and lanes of the table that may have the keys of some rows."""
+        return [part for part in map(footprint.overlap, self.parts(table)) if part.held]
 
-    def read_parts(self, table: Table, parts: Sequence[Part]) -> DataFrame:
+    def worth_merging(self, table: Table) -> list[Part]:
+        """The appended parts, adopted ones that should be divided by day, and merged ones that have piled up."""
+        piles = Counter()
+        for part in self.parts(table, MERGED):
+            piles[part.days] += part.held.bit_count() / part.lanes
+        piled_up = [part for part in self.parts(table, MERGED) if piles[part.days] > MAX_MERGED_PARTS]
+        return self.parts(table, APPENDED) + (self.parts(table, ADOPTED) if table.time else []) + piled_up
+
+    def last_change(self, table: Table) -> int:
+        """How many batches have changed the table's rows. Compaction changes none."""
+        return max((part.change for part in self.parts(table)), default=0)
+
+    def days_changed(self, table: Table, since: int) -> set[date]:
+        """The days that gained or changed a row after the change with that number."""
+        return days_in(part for part in self.parts(table) if part.change > since)
+
+    def read_parts(self, table: Table, parts: Iterable[Part]) -> DataFrame:
         """One scan for each layout, however many parts there are."""
-        scans = [read_table(self.spark, table, part.path) for part in parts if part.adopted]
-        if loose := self._own_paths(part for part in parts if not part.day):
+        scans, loose, by_depth = [], [], defaultdict(list)
+        for part in parts:
+            if part.origin == ADOPTED:
+                scans.append(read_table(self.spark, table, part.path))
+            else:
+                alike = by_depth[part.lanes > 1] if part.is_day_folder() else loose
+                alike += [f"{self.root}/{folder}" for folder in part.folders()]
+        scans += [read_by_day(self.spark, table, f"{self.root}/{table.name}", *each) for each in by_depth.values()]
+        if loose:
             scans.append(read_plain(self.spark, table, *loose))
-        if days := self._own_paths(part for part in parts if part.day):
-            scans.append(read_by_day(self.spark, table, f"{self.root}/{table.name}", *days))
         if any(DAY_COLUMN in scan.columns for scan in scans):
             scans = [scan if DAY_COLUMN in scan.columns else scan.select("*", utc_day(table.time)) for scan in scans]
         return reduce(DataFrame.unionByName, scans) if scans else no_rows(self.spark, table)
 
-    def last_appended(self, table: Table) -> int | None:
-        """The version that the latest insert into the table led to, or None if there was none."""
-        for version in range(self.version, 0, -1):
-            if any(part.table == table.name for part in self.commits[version - 1].appended):
-                return version
-        return None
-
-    def outcome(self, key: str) -> dict | None:
-        """What the batch with this key reported, or None if it has not been committed."""
-        return next((commit.outcome for commit in self.commits if commit.key == key), None)
-
-    def retired_paths(self, unless_added_since: int | None = None) -> list[str]:
-        """The store's own folders that only earlier versions use, less those that `added` still needs."""
-        recent = [] if unless_added_since is None else self.commits[unless_added_since:]
-        return sorted(self._own_paths(self._retired() - {part for commit in recent for part in commit.appended}))
+    def to_json(self) -> str:
+        listing = {name: [vars(part) for part in parts] for name, parts in self.listing.items()}
+        content = {"version": self.version, "listing": listing, "marks": self.marks}
+        return json.dumps(content, default=lambda days: sorted(map(str, days)))
 
-    def _retired(self) -> set[Part]:
-        return {part for commit in self.commits for part in commit.retired}
-
-    def _own_paths(self, parts: Iterable[Part]) -> list[str]:
-        return [f"{self.root}/{part.path}" for part in parts if not part.adopted]
+    @classmethod
+    def from_json(cls, spark: SparkSession, root: str, text: str) -> Snapshot:
+        content = json.loads(text)
+        listing = {
+            name: [Part(**part | {"days": frozenset(map(date.fromisoformat, part["days"]))}) for part in parts]
+            for name, parts in content["listing"].items()
+        }
+        return cls(spark, root, content["version"], listing, content["marks"])
+
+
+def days_in(parts: Iterable[Part]) -> set[date]:
+    """The days that the parts are known to have rows of."""
+    return {day for part in parts for day in part.days}

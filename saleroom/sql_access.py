@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 
 from saleroom.functions.times import BUCKET_ORIGIN, EPOCH, TICK
 from saleroom.ingest.csv_import import CSV_QUARANTINE
 from saleroom.ingest.owners import OWNER_CHANGES
 from saleroom.ingest.pages import EVENT_QUARANTINE
+from saleroom.ingest.repairs import PRICE_REPAIRS
+from saleroom.plans.leaderboards import LEADERBOARDS
 from saleroom.rollups.charts import CHARTS, publish_chart
-from saleroom.rollups.definitions import ROLLUPS, STORED_ROLLUPS
+from saleroom.rollups.definitions import ROLLUPS
 from saleroom.rollups.stored import StoredRollup
-from saleroom.schemas import STORED_TABLES
-from saleroom.sources.snapshot import Snapshot
-from saleroom.sources.store import Store, open_tables
-from saleroom.streaming.live import LiveRollup
+from saleroom.schemas import STORED_TABLES, Table
+from saleroom.sources.store import Store, open_store
+
+SIDE_TABLES = (EVENT_QUARANTINE, CSV_QUARANTINE, OWNER_CHANGES, PRICE_REPAIRS, LEADERBOARDS)
 
 _TIME_BUCKET = f"""
     CREATE OR REPLACE TEMPORARY FUNCTION time_bucket(width INTERVAL DAY TO SECOND, moment TIMESTAMP)
@@ -27,35 +31,24 @@ _TIME_BUCKET = f"""
 
 
 def register(spark: SparkSession, path: str) -> None:
-    """Make the four tables of a data folder or store visible to `spark.sql`.
+    """Make the tables of a data folder or store visible to `spark.sql`, as views that follow later commits.
 
-    A store also shows its quarantines, its log of owner changes, the rollups it has built with the
-    charts on them, and as `live_<name>` those that a stream keeps current.
+    They include its quarantines, logs and leaderboards, and the rollups it has built with the charts on them.
 
     `time_bucket(INTERVAL '15 minutes', time)` is defined too. Spark's own `min_by`, `max_by`,
     `percentile_approx` and `get_json_object` cover first and last values, medians and JSON fields.
     """
-    tables, store = open_tables(spark, path), Store(spark, path)
-    for table in STORED_TABLES:
-        tables.read(table).createOrReplaceTempView(table.name)
-    if store.exists():
-        _register_side_tables(store.snapshot())
-        _register_stored_rollups(store)
-    spark.sql(_TIME_BUCKET)
-
-
-def _register_side_tables(snapshot: Snapshot) -> None:
-    for table in (EVENT_QUARANTINE, CSV_QUARANTINE, OWNER_CHANGES):
-        snapshot.read(table).createOrReplaceTempView(table.name)
-    for name, rollup in ROLLUPS.items():
-        if snapshot.parts(rollup.table):
-            LiveRollup(rollup).read(snapshot).createOrReplaceTempView(f"live_{name}")
-
-
-def _register_stored_rollups(store: Store) -> None:
-    built = [rollup for rollup in STORED_ROLLUPS if StoredRollup(store, rollup).is_built()]
+    store = open_store(spark, path)
+    for table in (*STORED_TABLES, *SIDE_TABLES):
+        store.publish_view(table.name, [table], partial(_current_rows, store, table))
+    built = [rollup for rollup in ROLLUPS.values() if StoredRollup(store, rollup).is_built()]
     for rollup in built:
-        StoredRollup(store, rollup).read().createOrReplaceTempView(rollup.name)
+        store.publish_view(rollup.name, [rollup.table], StoredRollup(store, rollup).read)
     for view, (rollup, _) in CHARTS.items():
         if rollup in built:
             publish_chart(store, view)
+    spark.sql(_TIME_BUCKET)
+
+
+def _current_rows(store: Store, table: Table) -> DataFrame:
+    return store.snapshot().read(table)

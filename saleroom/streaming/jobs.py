@@ -1,8 +1,7 @@
-"""The streaming jobs.
+"""The streaming jobs that drop no sale, however late it comes.
 
-Most may drop no sale as late and must recognise a repeat after any delay. No watermark could
-bound their state, so it lives in the store's tables. Spark's own state is used where it is
-bounded: by the number of assets, or by the days that are still open.
+Most must also recognise a repeat after any delay. No watermark could bound their state, so it lives in the
+store's tables. Spark's own state is used where the number of assets bounds it.
 """
 
 from __future__ import annotations
@@ -15,52 +14,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saleroom.functions.aggregates import last_sale
-from saleroom.functions.times import DAY, time_bucket
+from saleroom.functions.times import DAY, days_of, time_bucket
 from saleroom.ingest.pages import ingest_pages
 from saleroom.ingest.sales import first_arrivals, insert_sales
+from saleroom.rollups import upkeep
 from saleroom.rollups.definitions import Rollup
 from saleroom.rollups.lateness import arrived_late
 from saleroom.schemas import ETH, SALE_FEED, SALES, Table
+from saleroom.sources.batch import Batch
 from saleroom.sources.snapshot import Snapshot
-from saleroom.sources.store import Batch
-from saleroom.streaming.live import LiveRollup, LiveTable
 from saleroom.streaming.runner import StreamJob
 
-
-def _add_up_days(rows: DataFrame) -> DataFrame:
-    totals = (F.sum(name).alias(name) for name in ("volume", "volume_eth", "late_count"))
-    return rows.groupBy("bucket", "collection_id").agg(*totals)
-
-
-def _newest_prices(rows: DataFrame) -> DataFrame:
-    newest = F.max(F.struct("sale_count", "last_time", "last_price")).alias("newest")
-    return rows.groupBy("asset_id").agg(newest).select("asset_id", "newest.*")
-
-
 LATE_SALES = Table("late_sales", SALE_FEED.columns)
 # The late-sale job's own memory of the feed, so that other writers of sales do not affect it.
 TOTALLED_SALES = replace(SALES, name="totalled_sales")
-
-ON_TIME_TOTALS = LiveTable(
-    Table(
-        "on_time_totals",
-        {
-            "bucket": "timestamp",
-            "collection_id": "bigint",
-            "volume": "bigint",
-            "volume_eth": "double",
-            "late_count": "bigint",
-        },
-    ),
-    _add_up_days,
-)
-
-LATEST_PRICES = LiveTable(
-    Table(
-        "latest_prices",
-        {"asset_id": "bigint", "last_time": "timestamp", "last_price": "double", "sale_count": "bigint"},
-    ),
-    _newest_prices,
+ON_TIME_TOTALS = Rollup("on_time_totals", ("collection_id",), ("volume", "volume_eth"), columns=())
+
+LATEST_PRICES = Table(
+    "latest_prices",
+    {"asset_id": "bigint", "last_time": "timestamp", "last_price": "double", "sale_count": "bigint"},
+    unique_keys=(("asset_id",),),
+    lane_key="asset_id",
+    min_lanes=16,
 )
 
 
@@ -69,85 +44,75 @@ def page_ingest(strict: bool = False) -> StreamJob:
     return StreamJob("page-ingest", partial(ingest_pages, strict=strict), skips_known_rows=True)
 
 
-def feed_ingest(*rollups: LiveRollup) -> StreamJob:
-    """Insert a feed's new sales, however late, and bring the rollups up to date with them."""
+def feed_ingest(*rollups: Rollup) -> StreamJob:
+    """Insert a feed's new sales, however late, and bring the store's rollups up to date in the same batch."""
+    # A rollup and one made from it take in the sales together, so only the latter is asked to.
+    families = {rollup.made_from or rollup: rollup for rollup in sorted(rollups, key=lambda rollup: rollup.width)}
 
     def step(batch: Batch, feed: DataFrame) -> None:
         inserted = insert_sales(batch, first_arrivals(feed))
-        for live in rollups:
-            live.follow_store(batch, inserted)
+        for rollup in families.values():
+            upkeep.absorb(batch, rollup, inserted)
 
     return StreamJob("feed-ingest", step, skips_known_rows=True)
 
 
-def rollup_of_sales(live: LiveRollup) -> StreamJob:
-    """Keep a rollup current from a stream that holds each sale once, in any order."""
-    return StreamJob(f"rollup-{live.rollup.name}", live.absorb, plan=live.rollup.relevant)
+def rollup_of_sales(rollup: Rollup) -> StreamJob:
+    """Keep a rollup current from a stream that holds each sale once, in any order, in a store without sales."""
+
+    def step(batch: Batch, sales: DataFrame) -> None:
+        if batch.before.parts(SALES):
+            raise ValueError("a refresh from the stored sales would lose the streamed ones; use feed_ingest")
+        upkeep.absorb(batch, rollup, sales)
+
+    return StreamJob(f"rollup-{rollup.name}", step, plan=rollup.relevant)
 
 
 def late_sale_diversion(closes_after: timedelta = DAY) -> StreamJob:
     """Total each collection day's ETH sales until `closes_after` its end, and divert later arrivals.
 
-    Lateness goes by a row's own `arrived_at`, so it does not depend on how batches fall.
+    Lateness goes by a row's own `arrived_at`, so it does not depend on how batches fall. A batch rewrites only
+    the totals of the days that are still open.
     """
 
     def step(batch: Batch, feed: DataFrame) -> None:
         sales = insert_sales(batch, first_arrivals(feed), TOTALLED_SALES).where(F.col("payment_symbol") == ETH)
-        late = arrived_late(DAY + closes_after)
+        late, table = arrived_late(DAY + closes_after), ON_TIME_TOTALS.table
         batch.append(LATE_SALES, sales.where(late))
-        totals = sales.groupBy(time_bucket(DAY), "collection_id").agg(
-            F.count_if(~late).alias("volume"),
-            F.sum(F.when(~late, F.col("total_price"))).alias("volume_eth"),
-            F.count_if(late).alias("late_count"),
-        )
-        ON_TIME_TOTALS.add(batch, totals)
+        open_days = batch.before.parts_on(table, days_of(sales.where(~late)))
+        so_far = batch.before.read_parts(table, open_days).select(*table.columns)
+        totals = ON_TIME_TOTALS.merge(so_far.unionByName(ON_TIME_TOTALS.summarise(sales.where(~late))))
+        batch.rewrite(table, open_days, totals)
 
     return StreamJob("late-sales", step, skips_known_rows=True)
 
 
+def on_time_totals(snapshot: Snapshot) -> DataFrame:
+    """The totals of `late_sale_diversion` per collection day, with the number of sales that it diverted."""
+    late = snapshot.read(LATE_SALES).select(time_bucket(DAY), "collection_id", F.lit(True).alias("is_late"))
+    both = snapshot.read(ON_TIME_TOTALS.table).unionByName(late, allowMissingColumns=True)
+    return both.groupBy("bucket", "collection_id").agg(
+        F.zeroifnull(F.sum("volume")).alias("volume"),
+        F.sum("volume_eth").alias("volume_eth"),
+        F.count("is_late").alias("late_count"),
+    )
+
+
 def latest_price_tracking() -> StreamJob:
-    """Keep each asset's last ETH sale in Spark's state and upsert the assets that a batch changes."""
+    """Keep each asset's last ETH sale in Spark's state, and upsert the assets that a batch changes."""
 
     def plan(sales: DataFrame) -> DataFrame:
         assets = sales.where((F.col("payment_symbol") == ETH) & F.col("asset_id").isNotNull()).groupBy("asset_id")
-        return assets.agg(last_sale("total_price").alias("sale"), F.count("*").alias("sale_count")).select(
-            "asset_id", F.col("sale.time").alias("last_time"), F.col("sale.total_price").alias(
-                "last_price"
-            ), "sale_count"
-        )
+        tracked = assets.agg(last_sale("total_price").alias("sale"), F.count("*").alias("sale_count"))
+        return tracked.select("asset_id", "sale.time", "sale.total_price", "sale_count").toDF(*LATEST_PRICES.columns)
+
+    def step(batch: Batch, prices: DataFrame) -> None:
+        batch.upsert(LATEST_PRICES, prices)
 
-    return StreamJob("latest-prices", LATEST_PRICES.upsert, plan, output_mode="update", stateful=True)
+    return StreamJob("latest-prices", step, plan, output_mode="update", stateful=True)
 
 
 def latest_prices(snapshot: Snapshot) -> DataFrame:
     """The tracked prices of known assets. Joined on reading, so an asset may arrive after its sales."""
-    named = LATEST_PRICES.read(snapshot).join(snapshot.asset_columns(nft="name"), "asset_id")
+    named = snapshot.read(LATEST_PRICES).join(snapshot.asset_columns(nft="name"), "asset_id")
     return named.select("asset_id", "nft", "last_time", "last_price", "sale_count")
-
-
-def closed_buckets_table(rollup: Rollup) -> Table:
-    """The table that `bucket_closing` writes."""
-    return Table(f"closed_{rollup.name}", rollup.table.columns)
-
-
-def bucket_closing(rollup: Rollup, delay: timedelta = DAY) -> StreamJob:
-    """Write each bucket once and for all, as soon as a sale `delay` past its end has been seen.
-
-    This is for sales that come roughly in time order: those behind the watermark are ignored.
-    """
-
-    def plan(sales: DataFrame) -> DataFrame:
-        watermarked = rollup.relevant(sales).withWatermark("time", _as_interval(delay))
-        # Spark's windows count from a Thursday; the offset moves weekly ones to Monday.
-        window = F.window("time", _as_interval(rollup.width), startTime=_as_interval(4 * DAY % rollup.width))
-        summaries = watermarked.groupBy(window, *rollup.keys).agg(*rollup.aggregates())
-        return summaries.withColumn("bucket", F.col("window.start")).select(*rollup.table.columns)
-
-    def step(batch: Batch, summaries: DataFrame) -> None:
-        batch.append(closed_buckets_table(rollup), summaries)
-
-    return StreamJob(f"close-{rollup.name}", step, plan, stateful=True)
-
-
-def _as_interval(length: timedelta) -> str:
-    return f"{length // timedelta(seconds=1)} seconds"

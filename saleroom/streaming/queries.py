@@ -7,17 +7,24 @@ resuming the job between them, and returns what the job has written by the end.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date, datetime
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from saleroom.defaults import FEATURED_SLUG, NOW, RIVAL_SLUG, STREAMED_UNTIL
+from saleroom.functions.times import instant
 from saleroom.ingest.audit import added_rows
+from saleroom.ingest.sales import merge_feed
+from saleroom.rollups import readers
 from saleroom.rollups.definitions import ASSETS_DAILY, COLLECTIONS_DAILY, QUARTER_HOUR_VOLUME, WEEKLY_TRADERS, Rollup
+from saleroom.rollups.stored import StoredRollup
 from saleroom.schemas import EVENT_PAGES, SALE_FEED, SALE_KEY, SALES
 from saleroom.sources.landing import Landing, turns_at_random, turns_in_order
 from saleroom.sources.store import Store
 from saleroom.sources.tables import DataFolder
-from saleroom.streaming import jobs
-from saleroom.streaming.live import LiveRollup
+from saleroom.streaming import closing, jobs
 from saleroom.streaming.runner import StreamJob
 
 BATCHES = 3
@@ -25,7 +32,7 @@ BATCHES = 3
 
 def stream_ingest_restart(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """Ingest the event pages as a stream into the four tables; one row per row added."""
-    store, pages = Store.temporary(spark, data_dir), DataFolder(spark, data_dir).read(EVENT_PAGES)
+    store, pages = Store.temporary(spark, data_dir, by_day=True), DataFolder(spark, data_dir).read(EVENT_PAGES)
     landing = Landing.of_pages(spark, f"{store.root}/landing")
     jobs.page_ingest().replay(store, landing, pages, turns_in_order(pages, "page_id", batches))
     return added_rows(store.snapshot())
@@ -33,24 +40,35 @@ def stream_ingest_restart(spark: SparkSession, data_dir: str, batches: int = BAT
 
 def stream_collections_daily(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """The daily collection rollup of the stored sales, kept current under the feed."""
-    store, live = Store.temporary(spark, data_dir), LiveRollup(COLLECTIONS_DAILY)
-    store.commit(live.follow_store)
-    _replay_feed(jobs.feed_ingest(live), store, data_dir, batches)
-    return live.read(store.snapshot())
+    daily = StoredRollup(Store.temporary(spark, data_dir, by_day=True), COLLECTIONS_DAILY).build()
+    _replay_feed(jobs.feed_ingest(daily.rollup), daily.store, _feed(spark, data_dir), batches)
+    return daily.read()
+
+
+def live_rollup_reports(
+    spark: SparkSession, data_dir: str, until: date = STREAMED_UNTIL, batches: int = BATCHES
+) -> DataFrame:
+    """The ranking and two series from a rollup that a stream keeps current, then again with later sales in realtime."""
+    daily = StoredRollup(Store.temporary(spark, data_dir, by_day=True), COLLECTIONS_DAILY).build()
+    feed, is_streamed = _feed(spark, data_dir), F.col("arrived_at") < instant(until)
+    _replay_feed(jobs.feed_ingest(daily.rollup), daily.store, feed.where(is_streamed), batches)
+    streamed = _reports(daily, "streamed")
+    merge_feed(daily.store, feed.where(~is_streamed))
+    return streamed.unionByName(_reports(daily.realtime(since=until), "realtime"))
 
 
 def stream_quarter_hour_volume(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """The feed's distinct sales per quarter hour."""
-    store, live = Store.temporary(spark), LiveRollup(QUARTER_HOUR_VOLUME)
-    _replay_feed(jobs.feed_ingest(live), store, data_dir, batches)
-    return live.read(store.snapshot())
+    volume = StoredRollup(Store.temporary(spark), QUARTER_HOUR_VOLUME).build()
+    _replay_feed(jobs.feed_ingest(volume.rollup), volume.store, _feed(spark, data_dir), batches)
+    return volume.read()
 
 
 def stream_late_sales(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """The feed's on-time ETH totals per collection day, with the number of sales diverted as late."""
     store = Store.temporary(spark)
-    _replay_feed(jobs.late_sale_diversion(), store, data_dir, batches)
-    return jobs.ON_TIME_TOTALS.read(store.snapshot())
+    _replay_feed(jobs.late_sale_diversion(), store, _feed(spark, data_dir), batches)
+    return jobs.on_time_totals(store.snapshot())
 
 
 def stream_asset_candles(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
@@ -71,18 +89,30 @@ def stream_latest_asset_price(spark: SparkSession, data_dir: str, batches: int =
     return jobs.latest_prices(store.snapshot())
 
 
-def stream_closed_days(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
+def stream_closed_days(spark: SparkSession, data_dir: str, now: datetime = NOW, batches: int = BATCHES) -> DataFrame:
     """The collection days that a one-day watermark has closed, from sales in time order."""
     store, sales = Store.temporary(spark), DataFolder(spark, data_dir).sales
     landing = Landing(spark, f"{store.root}/landing", SALES.only(*COLLECTIONS_DAILY.sale_columns))
-    jobs.bucket_closing(COLLECTIONS_DAILY).replay(store, landing, sales, turns_in_order(sales, "time", batches))
-    return COLLECTIONS_DAILY.finish(store.snapshot().read(jobs.closed_buckets_table(COLLECTIONS_DAILY)))
+    job = closing.bucket_closing(COLLECTIONS_DAILY, now=now)
+    job.replay(store, landing, sales, turns_in_order(sales, "time", batches))
+    return COLLECTIONS_DAILY.finish(store.snapshot().read(closing.closed_buckets_table(COLLECTIONS_DAILY)))
+
+
+def _reports(daily: StoredRollup, stage: str) -> DataFrame:
+    pair = readers.with_slugs(daily, [FEATURED_SLUG, RIVAL_SLUG])
+    reports = {
+        "ranking": readers.volume_ranking(daily).toDF("collection_id", "slug", "volume", "volume_eth"),
+        "series": readers.series_of(daily, pair),
+    }
+    labelled = (rows.withColumns({"stage": F.lit(stage), "report": F.lit(name)}) for name, rows in reports.items())
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), labelled)
+    return stacked.select("stage", "report", "collection_id", "bucket", "slug", "volume", "volume_eth")
 
 
 def _rollup_of_shuffled_sales(spark: SparkSession, data_dir: str, rollup: Rollup, batches: int) -> DataFrame:
-    store, live = Store.temporary(spark), LiveRollup(rollup)
-    _replay_shuffled_sales(jobs.rollup_of_sales(live), store, data_dir, rollup.sale_columns, batches)
-    return live.read(store.snapshot())
+    stored = StoredRollup(Store.temporary(spark), rollup).build()
+    _replay_shuffled_sales(jobs.rollup_of_sales(rollup), stored.store, data_dir, rollup.sale_columns, batches)
+    return stored.read()
 
 
 def _replay_shuffled_sales(job: StreamJob, store: Store, data_dir: str, columns: Sequence[str], batches: int) -> None:
@@ -90,7 +120,10 @@ def _replay_shuffled_sales(job: StreamJob, store: Store, data_dir: str, columns:
     job.replay(store, landing, DataFolder(store.spark, data_dir).sales, turns_at_random(batches, *SALE_KEY))
 
 
-def _replay_feed(job: StreamJob, store: Store, data_dir: str, batches: int) -> None:
-    feed = DataFolder(store.spark, data_dir).read(SALE_FEED)
+def _replay_feed(job: StreamJob, store: Store, feed: DataFrame, batches: int) -> None:
     landing = Landing(store.spark, f"{store.root}/landing", SALE_FEED)
     job.replay(store, landing, feed, turns_in_order(feed, "arrival_id", batches))
+
+
+def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return DataFolder(spark, data_dir).read(SALE_FEED)

@@ -9,18 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from saleroom.files import Location
-from saleroom.session import settings
+from saleroom.session import prepare_for_stores
+from saleroom.sources.batch import Batch
 from saleroom.sources.landing import Landing
-from saleroom.sources.store import Batch, Store
-
-# State lives off the heap and is saved by its changes, so its size does not slow a batch down.
-_STATE_STORE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
+from saleroom.sources.store import Store
 
 
 @dataclass(frozen=True)
@@ -30,6 +22,8 @@ class StreamJob:
     Spark repeats a micro-batch that failed before its success was noted. Each is committed under
     the id of its checkpoint and its number, so the store recognises a repeat. If the checkpoint is
     lost, the whole source is read again, which only a job that `skips_known_rows` is allowed.
+
+    A `stateful` job keeps for good as many state partitions as `spark.sql.shuffle.partitions` says at its first start.
     """
 
     name: str
@@ -42,27 +36,25 @@ class StreamJob:
     def start(self, store: Store, source: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume. With `every`, such as "1 minute", keep polling; else stop when caught up."""
         checkpoint, prefix = Location(store.spark, f"{store.root}/streams/{self.name}"), f"stream {self.name} "
-        has_run = any((commit.key or "").startswith(prefix) for commit in store.snapshot().commits)
+        has_run = any(job.startswith(prefix) for job in store.snapshot().marks)
         if has_run and not self.skips_known_rows and not (checkpoint / "metadata").exists():
             raise FileNotFoundError(f"without its checkpoint {checkpoint.path}, the job would count rows twice")
 
         def commit(rows: DataFrame, batch_id: int) -> None:
-            key = f"{prefix}{store.spark.sparkContext.getLocalProperty('sql.streaming.queryId')} {batch_id}"
-            if self.stateful and store.snapshot().outcome(key) is not None:
+            job = prefix + store.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+            if self.stateful and store.has_done(job, batch_id):
                 # The store has this batch already, but Spark's state only advances if it is computed.
                 rows.write.format("noop").mode("append").save()
-            store.commit(lambda batch: self.step(batch, rows), key)
+            store.commit(lambda batch: self.step(batch, rows), job, batch_id)
 
+        prepare_for_stores(store.spark)
         writer = (
             self.plan(source)
             .writeStream.outputMode(self.output_mode)
             .foreachBatch(commit)
             .option("checkpointLocation", checkpoint.path)
         )
-        writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        one_store_per_core = {"spark.sql.shuffle.partitions": store.spark.sparkContext.defaultParallelism}
-        with settings(store.spark, _STATE_STORE | one_store_per_core if self.stateful else {}):
-            return writer.start()
+        return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
     def replay(self, store: Store, landing: Landing, recorded: DataFrame, turn: Column) -> None:
         """Land recorded rows turn by turn. After each turn the job resumes, catches up and stops."""

@@ -1,10 +1,12 @@
 import os
+from collections import defaultdict
 from pathlib import Path
 
 import pytest
 
 from saleroom.scratch import Scratch
 from saleroom.session import build_session
+from saleroom.sources.snapshot import Snapshot
 from saleroom.sources.store import Store
 from tests.support import made_up
 from tests.support.dataset import Dataset
@@ -87,3 +89,16 @@ def scratch(spark):
 @pytest.fixture
 def store(spark, tmp_path):
     return Store(spark, str(tmp_path / "store"))
+
+
+@pytest.fixture
+def folders_read(monkeypatch):
+    """For each table, the partitions of every folder that is opened, such as `day=2021-10-02/lane=3`."""
+    opened, read_parts = defaultdict(list), Snapshot.read_parts
+
+    def watched(snapshot, table, parts):
+        opened[table.name] += ["/".join(folder.split("/")[2:]) for part in parts for folder in part.folders()]
+        return read_parts(snapshot, table, parts)
+
+    monkeypatch.setattr(Snapshot, "read_parts", watched)
+    return opened

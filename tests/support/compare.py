@@ -32,7 +32,7 @@ def assert_same(frame, expected, key=None, ordered=False, estimated=(), as_json=
     for got, wanted in zip(actual, expected):
         assert list(got) == list(wanted), f"columns {list(got)} instead of {list(wanted)}"
         for name in got:
-            if name in estimated:
+            if name in estimated and wanted[name] is not None:
                 agrees = abs(got[name] - wanted[name]) <= (max(2, 0.05 * wanted[name]) if wanted[name] else 0)
             elif name in as_json:
                 agrees = (got[name] and json.loads(got[name])) == wanted[name]

@@ -54,16 +54,26 @@ def test_from_a_csv_sample_to_sql_on_the_charts(spark, tmp_path, capsys):
     run("query", store, "store_key_violations", "--output", str(tmp_path / "keys"))
     assert spark.read.parquet(str(tmp_path / "keys")).where("violations > 0").isEmpty()
 
-    for path in run("retired", store).splitlines():
-        assert path.startswith(f"file:{store}/")
-
-
-def test_a_landed_feed_reaches_a_live_rollup(spark, tmp_path):
+    run("query", store, "most_sold_assets", "--output", str(tmp_path / "top today"))
+    assert spark.read.parquet(str(tmp_path / "top today")).isEmpty()
+    assert json.loads(run("leaderboards", store))["run_time"] > "2024"
+    choice = "--slugs", "shells", "other", "--grain", "weekly"
+    run("page", store, str(tmp_path / "page"), "2021-09-27", "2021-10-10", *choice)
+    in_eth = rows_of(spark.read.parquet(str(tmp_path / "page" / "comparison")))
+    assert {week["bucket"]: week["volume"] for week in in_eth} == {utc(2021, 9, 27): 1, utc(2021, 10, 4): 1}
+    assert json.loads(run("repair-prices", store, landing)) == {"corrected": 0}
+    run("export-csv", store, str(tmp_path / "exports"))
+    run("restore-csv", str(tmp_path / "restored"), str(tmp_path / "exports"))
+    assert "|3 " in run("sql", str(tmp_path / "restored"), "SELECT count(*) FROM nft_sales")
+    assert run("retired", store) == ""
+
+
+def test_a_landed_feed_reaches_its_rollup(spark, tmp_path):
     store, landing, result = (str(tmp_path / name) for name in ("store", "landing", "result"))
     feed = [{"arrival_id": at, "arrived_at": utc(2021, 10, 5), **sale(at % 2, utc(2021, 10, 4))} for at in range(3)]
     main(["land-feed", write_folder(tmp_path, {SALE_FEED: feed}) + "/sale_feed.parquet", landing])
     main(["ingest-feed", store, landing, "--rollup", "quarter_hour_volume", "--rollup", "quarter_hour_volume"])
-    main(["sql", store, "SELECT * FROM live_quarter_hour_volume", "--output", result])
+    main(["sql", store, "SELECT * FROM quarter_hour_volume", "--output", result])
     assert rows_of(spark.read.parquet(result)) == [{"bucket": utc(2021, 10, 4), "volume": 2}]
     assert spark.table("event_quarantine").isEmpty()
 

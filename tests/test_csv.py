@@ -1,16 +1,23 @@
 """CSV files and their import. The records are made up, some corrupted on purpose."""
 
+import csv
+import math
 import random
+from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
+from saleroom.functions.times import utc
+from saleroom.ingest.csv_export import export_sample, restore_sample
 from saleroom.ingest.csv_import import CSV_QUARANTINE, import_sample
-from saleroom.schemas import ACCOUNTS, COLLECTIONS, CSV_RECORDS, SALES
-from saleroom.session import settings
+from saleroom.schemas import ACCOUNTS, ASSETS, COLLECTIONS, CSV_RECORDS, SALES
 from saleroom.sources.csv_files import read_sample_files
 from saleroom.sources.csv_records import SAMPLE_FILES, header_of
+from saleroom.sources.store import Store
 from tests.support import made_up, one_by_one
-from tests.support.compare import assert_same
+from tests.support.compare import assert_same, rows_of
+from tests.support.settings import settings
 
 # Wrongly quoted records, and right ones with lines that read differently inside and outside quotes.
 TRICKY_RECORDS = ['2,12" fan', '3,"a"b,4', "", "5,plain", '"\n"', '6,"a\n,"', '7,"a\n""\nb","\n\nc",8', '"",""']
@@ -36,12 +43,11 @@ def test_records_come_back_whole_from_files_read_in_many_splits(spark, scratch,
     assert len({record.record_id for record in records}) == len(records)
 
 
-def test_a_quote_that_is_never_closed_fails_the_read(scratch, tmp_path, monkeypatch):
-    monkeypatch.setattr("saleroom.sources.csv_files.MAX_RECORD_LINES", 10)
+def test_a_quote_that_is_never_closed_fails_the_read(scratch, tmp_path):
     for file_name in SAMPLE_FILES.values():
         (tmp_path / file_name).write_text('1,a\n2,"b\n' + "3,c\n" * 20)
     with pytest.raises(Exception, match="the quote in line 2 is not closed"):
-        read_sample_files(str(tmp_path), scratch).collect()
+        read_sample_files(str(tmp_path), scratch, max_record_lines=10).collect()
 
 
 def test_import_writes_the_loaded_rows_and_quarantines_the_refused_ones(spark, store, tables):
@@ -51,7 +57,7 @@ def test_import_writes_the_loaded_rows_and_quarantines_the_refused_ones(spark, s
         loaded = [
             record["row"] for record in checked if (record["file_name"], record["status"]) == (file_name, "loaded")
         ]
-        assert_same(imported.read(table), loaded)
+        assert_same(imported.read(table).select(*table.columns), loaded)
     assert imported.read(SALES.plus(quantity_text="string")).where("quantity_text = '1.5'").count() == 1
     refused = [record for record in checked if record["status"] not in ("loaded", "header")]
     assert {record["status"] for record in refused} == {"malformed", "duplicate", "orphan"}
@@ -82,3 +88,36 @@ def test_a_sample_needs_an_empty_store(spark, store):
     store.append(ACCOUNTS, made_up.frame(spark, ACCOUNTS, [{"id": 1, "address": "0x1"}]))
     with pytest.raises(ValueError, match="empty store"):
         import_sample(store, account_records(spark, "1,,0x2,"))
+
+
+def test_extreme_values_survive_two_exports_and_a_restore(spark, store, tmp_path):
+    texts = [*made_up.TEXTS, "\r", "ends\r", '"', "\0", "\ufeff#", f"\n{header_of(ASSETS)}\n", 'long,"\n' * 30_000]
+    assets = [{"id": at - 3, "name": text, "details": text} for at, text in enumerate(texts)]
+    times = [utc(1, 1, 1), utc(1969, 12, 31, 23, 59, 59, 999_999), utc(2021, 10, 3, 2, 15), utc(9999, 12, 31)]
+    sales = [
+        made_up.sale(2**63 - 1, time, price, quantity=Decimal(1 - 10**38), auction_type="sealed, twice")
+        for time, price in zip(times, [5e-324, 0.1 + 0.2, -math.inf, 1.7976931348623157e308])
+    ]
+    store.append(ASSETS, made_up.frame(spark, ASSETS, assets))
+    store.append(SALES, made_up.frame(spark, SALES, sales))
+    exports = [export_sample(store, str(tmp_path / "sample")) for _ in range(2)]
+    restored = Store(spark, str(tmp_path / "restored"))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 50_000}):
+        for _ in range(2):
+            restore_sample(restored, str(tmp_path / "sample"))
+
+    for table, file_name in SAMPLE_FILES.items():
+        assert_same(restored.snapshot().read(table), rows_of(store.snapshot().read(table)))
+        parts = list(Path(exports[1], file_name).glob("part-*"))
+        assert parts and all(next(csv.reader(part.open())) == list(table.columns) for part in parts)
+    assert {row.total_price for row in restored.snapshot().sales.select("total_price").collect()} == {
+        sale["total_price"] for sale in sales
+    }
+
+
+def test_a_record_that_does_not_fit_fails_the_whole_restore(store, tmp_path):
+    for table, file_name in SAMPLE_FILES.items():
+        (tmp_path / file_name).write_text(f"{header_of(table)}\n1,,0x1,\n")
+    with pytest.raises(Exception, match="has the wrong fields"):
+        restore_sample(store, str(tmp_path))
+    assert not store.exists()

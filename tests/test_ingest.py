@@ -10,7 +10,10 @@ from saleroom.ingest import loader
 from saleroom.ingest.audit import key_violations
 from saleroom.ingest.owners import update_owners
 from saleroom.ingest.pages import EVENT_QUARANTINE, FaultyPage, backfill, ingest_pages
+from saleroom.ingest.repairs import repair_prices
 from saleroom.ingest.sales import audit_feed, merge_feed
+from saleroom.rollups.definitions import COLLECTIONS_DAILY_ALL_CURRENCIES
+from saleroom.rollups.stored import StoredRollup
 from saleroom.schemas import ASSETS, EVENT_PAGES, SALE_FEED, SALES, STORED_TABLES
 from saleroom.sources.event_pages import read_reply_files
 from saleroom.sources.landing import Landing
@@ -68,6 +71,15 @@ def test_a_fractional_quantity_keeps_its_text_through_compaction(store):
     assert store.snapshot().read(SALES.plus(quantity_text="string")).first().quantity_text == "0.00025"
 
 
+def test_long_and_fractional_numbers_spoil_no_page_and_stay_as_written(store):
+    body = page(1, event(1, total_price=10**1000), event(2))["body"]
+    body = body.replace('"permalink"', '"traits":[0.1234567890123456789012,1e400],"permalink"')
+    tailed = {"page_id": 2, "body": page(2, event(3))["body"] + '],"x":[0'}
+    report = ingest(store, {"page_id": 1, "body": body}, tailed)
+    assert (report["sales"], report["quarantined"]) == (2, 1)
+    assert '"traits":[0.1234567890123456789012,1e400]' in store.snapshot().assets.first().details
+
+
 def test_pages_without_usable_events_touch_only_the_quarantine(store):
     broken = event(2, auction_type="sealed")
     ingest(store, page(1), page(2, event(1, asset=None), broken), {"page_id": 3, "body": "cut of"})
@@ -91,10 +103,10 @@ def test_a_stopped_backfill_resumes_with_the_delivery_that_failed(spark, store,
     )
     insert_sales = loader.insert_sales
 
-    def fail_in_the_second_batch(batch, offered):
+    def fail_in_the_second_batch(batch, offered, **options):
         if batch.before.version:
             raise OSError("made-up failure after three of the four tables")
-        return insert_sales(batch, offered)
+        return insert_sales(batch, offered, **options)
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(loader, "insert_sales", fail_in_the_second_batch)
@@ -103,11 +115,11 @@ def test_a_stopped_backfill_resumes_with_the_delivery_that_failed(spark, store,
     assert [len(rows) for rows in stopped] == [1, 1, 1, 1, 0]
 
     reports = backfill(store, landing, *OCTOBER)
-    assert [report["reached"] for report in reports] == ["2021-10-02T12:00:00+00:00", "2021-10-01T00:00:00+00:00"]
+    assert [report["reached"] for report in reports] == ["2021-10-01T00:00:00+00:00"]
     finished = contents(store)
     assert [len(rows) for rows in finished] == [2, 1, 2, 2, 0]
     assert all(set(earlier) <= set(later) for earlier, later in zip(stopped, finished))
-    assert store.snapshot().version == 2
+    assert backfill(store, landing, *OCTOBER) == [] and store.snapshot().version == 2
 
 
 def test_saved_replies_are_read_whole_under_their_number(spark, tmp_path):
@@ -160,3 +172,31 @@ def test_updating_owners_changes_only_owners_and_only_once(spark, store):
     assert [update_owners(store), update_owners(store)] == [1, 0]
     assets[0]["owner_id"] = 6
     assert_same(store.snapshot().assets, rows_of(frame(spark, ASSETS, assets)))
+
+
+def test_one_changed_owner_rewrites_one_lane_of_the_assets(spark, store):
+    store.append(ASSETS, frame(spark, ASSETS, [{"id": number, "owner_id": 5} for number in range(200)]))
+    files = []
+    for asset in (1, 2):
+        store.append(SALES, frame(spark, SALES, [sale(asset, utc(2021, 1, 1), asset_id=asset, winner_account=6)]))
+        assert update_owners(store) == 1
+        files.append(set(store.snapshot().assets.inputFiles()))
+    assert (len(files[0]), len(files[0] - files[1]), len(files[1] - files[0])) == (16, 1, 1)
+    assert dict(store.snapshot().assets.groupBy("owner_id").count().collect()) == {5: 198, 6: 2}
+
+
+def test_a_repair_follows_each_sales_first_event_and_changes_only_its_days(spark, store):
+    def priced(number, amount, decimals, symbol="USD"):
+        return event(number, total_price=amount, payment_token={"symbol": symbol, "decimals": decimals})
+
+    prices = {1: 2.5e-12, 2: None, 3: 2.5 + 1e-12, 4: 1.0, 5: 1.0, 6: 1.0, 7: 1.0}
+    sales = [sale(number, utc(2021, 10, 2, 12), price, payment_symbol="USD") for number, price in prices.items()]
+    store.append(SALES, frame(spark, SALES, [*sales, sale(8, utc(2021, 10, 3))]))
+    rollup = StoredRollup(store, COLLECTIONS_DAILY_ALL_CURRENCIES).build()
+    first = [priced(1, "9", 0, "EUR"), *(priced(number, "2500000", 6) for number in (1, 2, 3, 9))]
+    first += [priced(4, "7", 18), priced(5, None, 6), priced(6, "9" * 400, 6), priced(7, "7", None)]
+    pages = frame(spark, EVENT_PAGES, [page(1, *first), page(2, *(priced(number, "3", 0) for number in prices))])
+
+    assert [repair_prices(store, pages), repair_prices(store, pages)] == [2, 0]
+    assert dict(store.snapshot().sales.select("id", "total_price").collect()) == prices | {1: 2.5, 2: 2.5, 8: 1.0}
+    assert [day.day for day in rollup.refresh()] == [2]

@@ -8,14 +8,14 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from saleroom.operators import joins, ranking
+from saleroom.operators import joins, ranking, two_keys
 from saleroom.operators.components import connected_components
 from saleroom.operators.hot_keys import find_hot_keys
 from saleroom.operators.inserts import first_per_key, with_new_ids
 from saleroom.operators.ordered import exact_median, with_previous
 from saleroom.operators.two_keys import accept_in_order
-from saleroom.session import settings
 from tests.support.compare import assert_same, rows_of
+from tests.support.settings import settings
 
 
 def frame_of(spark, rows, **kinds):
@@ -64,9 +64,9 @@ def test_salted_join_gives_no_task_a_whole_hot_key(spark, skewed, no_broadcasts)
 
 
 @pytest.mark.parametrize("wanted", [0, 3, joins.MAX_LITERAL_VALUES + 50])
-def test_restrict_to_any_number_of_values(spark, skewed, skewed_rows, wanted):
+def test_restrict_to_any_number_of_values(spark, skewed, skewed_rows, no_broadcasts, wanted):
     expected = sum(key is not None and key < wanted for _, key, _ in skewed_rows)
-    assert joins.restrict(skewed, "key", spark.range(wanted)).count() == expected
+    assert joins.restrict(skewed, "key", spark.range(wanted), ["number"]).count() == expected
 
 
 @pytest.mark.parametrize("tasks", [8, 20_000])
@@ -98,11 +98,21 @@ def test_top_k_found_looks_beyond_its_shortlist(spark, no_broadcasts, first_foun
 
 
 @pytest.mark.parametrize("first_found", [0, 4, 900])
-def test_contenders_include_each_groups_first_match(spark, no_broadcasts, first_found):
+def test_top_k_found_per_group_looks_beyond_short_shortlists(spark, scratch, no_broadcasts, first_found):
     rows = spark.range(1000).withColumn("group", F.col("id") % 3)
-    found = ranking.contenders_found(rows, "group", ["id"], "id", spark.range(first_found, 2000))
-    firsts = found.groupBy("group").agg(F.min("id").alias("id"))
-    assert sorted(row.id for row in firsts.collect()) == [first_found, first_found + 1, first_found + 2]
+    known = spark.range(2000).where((F.col("id") >= first_found) | (F.col("id") % 3 == 0))
+    found = ranking.top_k_found_per_group(rows, "group", 2, ["id"], "id", known, scratch)
+    expected = [0, 3, *(number for number in range(first_found, first_found + 6) if number % 3)]
+    assert sorted(row.id for row in found.collect()) == sorted(expected)
+
+
+def test_one_join_serves_several_roles(spark, skewed, no_broadcasts):
+    facts = skewed.select("number", "key", (F.col("number") % 700).alias("other"))
+    names, roles = spark.range(1, 400, 2).select("id", F.hex("id")), {"key": "name", "other": "other_name"}
+    joined = joins.join_roles(facts, roles, names, ["number"], joins.hot_keys_of(facts, roles))
+    for role in roles.items():
+        facts = facts.join(names.toDF(*role), role[0], "left")
+    assert_same(joined, rows_of(facts.drop(*roles)))
 
 
 def test_top_k_refuses_a_list_too_long_to_broadcast(skewed):
@@ -169,3 +179,18 @@ def test_two_key_insertion_equals_inserting_one_by_one(spark, scratch, pairs, wa
     candidates = frame_of(spark, rows + rows[:3], id="int64", url="string", position="int64")
     accepted = accept_in_order(candidates, ("id", "url"), ["position"], scratch, walk_rows)
     assert sorted(map(tuple, accepted.select("id", "url", "position").collect())) == inserted_one_by_one(rows)
+
+
+def test_unrelated_chains_are_walked_in_different_tasks(spark, scratch, monkeypatch):
+    pairs = [(10 * chain + (step + 1) // 2, f"{chain}-{step // 2}") for step in range(5) for chain in range(60)]
+    rows = [(*pair, position) for position, pair in enumerate(pairs)]
+    walk, tasks = two_keys._walk, set()
+
+    def watched_walk(*arguments):
+        tasks.update(task for (task,) in walk(*arguments).select(F.spark_partition_id()).collect())
+        return walk(*arguments)
+
+    monkeypatch.setattr(two_keys, "_walk", watched_walk)
+    candidates = frame_of(spark, rows, id="int64", url="string", position="int64")
+    accepted = accept_in_order(candidates, ("id", "url"), ["position"], scratch)
+    assert sorted(map(tuple, accepted.collect())) == inserted_one_by_one(rows) and len(tasks) == 8

@@ -42,10 +42,27 @@ def test_a_rollup_report_reads_its_days_and_measures_but_no_sales(spark, folder)
     assert "nft_sales" not in plan_of(report) and "prices" not in plan_of(report)
 
 
-def test_top_k_per_group_is_pruned_before_the_shuffle(spark, folder, no_broadcasts):
+def test_top_k_per_group_is_pruned_before_the_shuffle(spark, folder):
     assert re.search(r"row_number\(\), 5, Partial", plan_of(reports.dearest_sales_per_collection(spark, folder)))
 
 
+def test_only_shortlisted_sales_meet_an_assets_table_too_large_to_broadcast(spark, folder, no_broadcasts):
+    assert not any("nft_sales" in path for path in reports.dearest_sales_per_collection(spark, folder).inputFiles())
+
+
+def test_only_the_sales_of_heavy_weeks_are_sorted_into_candles(spark, folder, no_broadcasts):
+    tree = plan_of(reports.weekly_asset_candles(spark, folder)).partition("\n\n")[0]
+    assert tree.rindex("SortAggregate") < tree.index("LeftSemi")
+
+
+@pytest.mark.parametrize("market", ["sf0.01"], indirect=True)
+def test_a_large_ingest_batch_takes_few_passes(spark, market, no_broadcasts):
+    spark.sparkContext.setJobGroup("counted", "one ingest batch")
+    ingest.load_sales(spark, market.path).collect()
+    spark.sparkContext.setJobGroup("others", "")
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("counted")) < 70
+
+
 def test_a_top_k_list_shuffles_neither_sales_nor_assets(spark, folder, no_broadcasts):
     assert "hashpartitioning" not in plan_of(reports.dearest_sale_images(spark, folder))
 
