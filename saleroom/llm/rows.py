@@ -43,12 +43,15 @@ def unpacked(rows: DataFrame, *added: str) -> DataFrame:
 def documents_of(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     """For each row of `decisions`, the document that its `key` stands for, with the decision's other columns.
 
-    Repeated rows are thinned out before the shuffle, and the join reuses that shuffle, so texts move once.
+    Of rows with one key, the same one is always chosen. They are thinned out before the shuffle, and the join
+    reuses that shuffle, so texts move once. Both go by the key as text: a cast between two struct types would
+    make Spark shuffle again.
     """
-    repeats = Window.partitionBy("key").orderBy("key")
-    distinct = docs.select(document_key(), packed()).withColumn("repeat", F.row_number().over(repeats))
-    decided = distinct.where(F.col("repeat") == 1).join(decisions, "key")
-    return unpacked(decided, *(name for name in decisions.columns if name != "key"))
+    key_text, others = F.to_json("key").alias("key"), F.to_json(F.col("document").dropFields("text"))
+    repeat = F.row_number().over(Window.partitionBy("key").orderBy(F.xxhash64(others)))
+    keyed = docs.select(document_key(), packed()).select(key_text, "document").withColumn("repeat", repeat)
+    added = [name for name in decisions.columns if name != "key"]
+    return unpacked(keyed.where(F.col("repeat") == 1).join(decisions.select(key_text, *added), "key"), *added)
 
 
 def numbered(rows: DataFrame, group: str, identity: str, seed: int = 0) -> DataFrame:
