@@ -58,12 +58,13 @@ def scan_licenses(
     similarity = F.col("match.similarity")
     stated = F.struct((-similarity).alias("rank"), "path", "match.license", similarity)
     own = F.when(F.col("match.license").isNotNull(), stated)
-    declared = scanned.where("is_license_file").groupBy("directory").agg(F.min(own).alias("inherited"))
-    governed = scratch.keep(_nearest_declarations(scanned.select("directory"), scratch.keep(declared), scratch))
+    placed = scanned.withColumn("place", _digest(F.col("directory")))
+    declared = placed.where("is_license_file").groupBy("place").agg(F.min(own).alias("inherited"))
+    governed = _nearest_declarations(scanned.select("directory"), scratch.keep(declared), scratch)
 
     origin = F.when(own.isNotNull(), "own").when(F.col("inherited").isNotNull(), "inherited").otherwise("none")
     governing = F.coalesce(own, "inherited")
-    return join_dimensions(scanned, {"directory": governed}, spread_by=["doc_id", "path"]).select(
+    return join_dimensions(placed, {"place": governed}, spread_by=["doc_id", "path"]).select(
         "doc_id",
         "repo",
         "path",
@@ -91,11 +92,17 @@ def license_match(
 def _nearest_declarations(directories: DataFrame, declared: DataFrame, scratch: Scratch) -> DataFrame:
     """Join each distinct directory's ancestors, itself included, to the declarations, and keep the deepest."""
     depth = F.explode(F.sequence(F.lit(1), F.size("directory"))).alias("depth")
-    climbing = scratch.keep(directories.dropna().distinct()).select("directory", depth)
-    ancestors = climbing.withColumn("ancestor", F.slice("directory", 1, F.col("depth")))
-    declaring = {"ancestor": declared.withColumnRenamed("directory", "ancestor")}
-    found = join_dimensions(ancestors, declaring, spread_by=["directory"], how="inner")
-    return found.groupBy("directory").agg(F.max_by("inherited", "depth").alias("inherited"))
+    distinct = scratch.keep(directories.dropna().distinct().withColumn("place", _digest(F.col("directory"))))
+    ancestor = _digest(F.slice("directory", 1, F.col("depth"))).alias("ancestor")
+    ancestors = distinct.select("*", depth).select("place", "depth", ancestor)
+    found = join_dimensions(ancestors, {"ancestor": declared.toDF("ancestor", "inherited")}, spread_by=["place"])
+    deepest = F.max_by("inherited", F.when(F.col("inherited").isNotNull(), F.col("depth"))).alias("inherited")
+    return found.groupBy("place").agg(deepest)
+
+
+def _digest(directory: Column) -> Column:
+    """A short join key. Paths themselves compress so well that Spark would take a large table of them for small."""
+    return F.unhex(F.sha2(F.to_json(directory), 256))
 
 
 class TemplateMatcher:
