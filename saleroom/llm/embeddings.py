@@ -7,6 +7,9 @@ within r / 2 of that border, and it is enough that each vector visits the cells
 
 Cells then join independently, residents against residents and visitors. No pair is missed or counted twice, and
 pairs never leave a task: it returns each vector's number of links and one edge of a spanning forest.
+
+The vectors within r / 2 of a pivot are its *core*. The triangle inequality links them all, so they are counted
+rather than compared. Large groups of near copies get a pivot at their centre, which puts most of them in a core.
 """
 
 from __future__ import annotations
@@ -30,7 +33,9 @@ from saleroom.scratch import Scratch
 CELL = ("label", "dimensions", "cell")
 MIN_PIVOTS = 4
 CANDIDATES_PER_PIVOT = 4
-# Widens each border by far more than any rounding error.
+# A crowd is this many near copies among the first so many candidates.
+CROWD_SIZE, CROWD_CANDIDATES = 8, 1024
+# Widens each border, and narrows each core, by far more than any rounding error.
 SLACK = 1e-6
 # Matrix products take this many rows at a time, which bounds a worker's memory.
 STRIP_ROWS = 256
@@ -51,8 +56,8 @@ def embedding_groups(
     hold a null or non-finite number link with nothing, nor do vectors of different lengths. Repeated rows
     link with each other. A null id is kept only if it reaches no other. No input gives no rows.
 
-    A label gets a pivot per `cell_rows` distinct vectors, up to `max_pivots`, chosen from a sample four times
-    as large. Cells beyond `block_rows` are split into tiles. These three settings never change the result.
+    A label gets a pivot per `cell_rows` distinct vectors, up to `max_pivots`, chosen from a sample of 1,024
+    vectors plus four per pivot. Cells beyond `block_rows` are split into tiles. None of this changes the result.
     """
     rows = vectors.select("vec_id", "label", "embedding", _identity().alias("identity"))
     copies = rows.where(F.col("identity").isNotNull()).groupBy("identity", "label", "embedding")
@@ -61,9 +66,10 @@ def embedding_groups(
     points = scratch.keep(named)
 
     placed = scratch.keep(_placed(points, math.sqrt(2 - 2 * min_cosine), cell_rows, max_pivots, scratch))
-    tiles = tiled(placed.withColumn("cell", F.explode("cells")), CELL, block_rows, scratch)
+    in_own_core = F.col("is_core") & (F.col("cell") == F.col("home"))
+    tiles = tiled(placed.withColumn("cell", F.explode("cells")), CELL, block_rows, scratch, is_settled=in_own_core)
     joined = tiles.mapInArrow(partial(_join_tiles, min_cosine=min_cosine), "node bigint, root bigint, links bigint")
-    found = scratch.keep(joined)
+    found = scratch.keep(joined.unionByName(_links_within_cores(placed, scratch)))
 
     degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
     reached = least_in_component(points.select("node", "first_id"), found.select("node", "root"), scratch)
@@ -83,10 +89,10 @@ def embedding_groups(
 
 
 def _identity() -> Column:
-    """A digest that identical vectors of one label share; null for a vector that cannot link."""
+    """128 bits that identical vectors of one label share; null for a vector that cannot link."""
     is_finite = F.forall("embedding", lambda number: F.abs(number) < math.inf)
     can_link = F.col("label").isNotNull() & is_finite & F.exists("embedding", lambda number: number != 0)
-    return F.when(can_link, F.unhex(F.sha2(F.to_json(F.struct("label", "embedding")), 256)))
+    return F.when(can_link, F.array(*(F.xxhash64(F.lit(half), "label", "embedding") for half in range(2))))
 
 
 def _placed(points: DataFrame, radius: float, cell_rows: int, max_pivots: int, scratch: Scratch) -> DataFrame:
@@ -95,20 +101,28 @@ def _placed(points: DataFrame, radius: float, cell_rows: int, max_pivots: int, s
     wanted = F.least(F.greatest(F.ceil(F.count("*") / cell_rows), F.lit(MIN_PIVOTS)), F.lit(max_pivots))
     spaces = scratch.keep(spaced.groupBy("space").agg(wanted.alias("pivots")))
     count = spaces.agg(F.max("pivots")).first()[0] or 0
-    sample = points.orderBy("identity").limit(CANDIDATES_PER_PIVOT * count).select("embedding").toArrow()["embedding"]
-    pivots = points.sparkSession.sparkContext.broadcast(_farthest_first(sample.combine_chunks(), count, 2 * radius))
+    sample = points.orderBy("identity").limit(CROWD_CANDIDATES + CANDIDATES_PER_PIVOT * count).select("embedding")
+    chosen = _choose_pivots(sample.toArrow()["embedding"].combine_chunks(), count, radius)
+    pivots = points.sparkSession.sparkContext.broadcast(chosen)
 
-    @F.arrow_udf("array<int>")
-    def cells_of(embeddings: pa.Array, pivot_counts: pa.Array) -> pa.Array:
-        cells, counts = [None] * len(embeddings), pivot_counts.to_numpy()
+    @F.arrow_udf("home int, cells array<int>, is_core boolean")
+    def place_of(embeddings: pa.Array, pivot_counts: pa.Array) -> pa.Array:
+        places, counts = [None] * len(embeddings), pivot_counts.to_numpy()
         for rows, units in _strips(embeddings):
-            for row, near in zip(rows, _near_cells(units, pivots.value, counts[rows], radius)):
-                cells[row] = near
-        return pa.array(cells, pa.list_(pa.int32()))
+            for row, place in zip(rows, _places(units, pivots.value, counts[rows], radius)):
+                places[row] = place
+        return pa.array(places, pa.struct({"home": pa.int32(), "cells": pa.list_(pa.int32()), "is_core": pa.bool_()}))
 
     sized = join_dimensions(spaced, {"space": spaces}, spread_by=["node"])
-    placed = sized.withColumn("cells", cells_of("embedding", "pivots")).withColumn("home", F.col("cells")[0])
-    return placed.select("node", "copies", "label", "dimensions", "embedding", "cells", "home")
+    placed = sized.withColumn("place", place_of("embedding", "pivots"))
+    return placed.select("node", "copies", "label", "dimensions", "embedding", "place.*")
+
+
+def _links_within_cores(placed: DataFrame, scratch: Scratch) -> DataFrame:
+    members = placed.where("is_core").select("node", "copies", F.struct("label", "dimensions", "home").alias("core"))
+    cores = scratch.keep(members.groupBy("core").agg(F.min("node").alias("root"), F.sum("copies").alias("size")))
+    linked = join_dimensions(members, {"core": cores}, spread_by=["node"])
+    return linked.select("node", "root", (F.col("size") - F.col("copies")).alias("links")).where("links > 0")
 
 
 def _unit_rows(embeddings: pa.Array) -> np.ndarray:
@@ -127,57 +141,77 @@ def _strips(embeddings: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             yield rows, _unit_rows(embeddings.take(rows))
 
 
-def _farthest_first(sample: pa.Array, count: int, spacing: float) -> np.ndarray:
-    """Up to `count` pivots, each as far as can be from those before. A tight cluster gets only one."""
+def _choose_pivots(sample: pa.Array, count: int, radius: float) -> np.ndarray:
+    """The centres of the sample's crowds, then the candidates farthest from all pivots so far.
+
+    Pivots stay two radii apart, so that few borders run through a crowd.
+    """
     candidates = np.zeros((max(len(sample), 1), max(sample.value_lengths().to_pylist(), default=1)))
     for rows, units in _strips(sample):
         candidates[rows, : units.shape[1]] = units
-    chosen, closeness = [0], candidates @ candidates[0]
-    while len(chosen) < count and closeness.min() < 1 - spacing**2 / 2:
-        chosen.append(closeness.argmin())
-        closeness = np.maximum(closeness, candidates @ candidates[chosen[-1]])
-    return candidates[chosen]
-
-
-def _near_cells(units: np.ndarray, pivots: np.ndarray, counts: np.ndarray, radius: float) -> Iterator[list[int]]:
-    """Each row's own cell among its first `counts` pivots, then those whose border is within half the radius."""
+    first = candidates[:CROWD_CANDIDATES]
+    are_near, too_close = first @ first.T >= 1 - radius**2 / 2, 1 - 2 * radius**2
+    neighbours, closeness, pivots = are_near.sum(axis=1), np.full(len(candidates), -np.inf), []
+    while len(pivots) < count and closeness.min() < too_close:
+        crowds = neighbours * (closeness[: len(first)] < too_close)
+        if crowds.max() >= CROWD_SIZE:
+            pivots.append(first[are_near[crowds.argmax()]].mean(axis=0))
+            neighbours[are_near[crowds.argmax()]] = 0
+        else:
+            pivots.append(candidates[closeness.argmin()])
+        closeness = np.maximum(closeness, candidates @ pivots[-1])
+    return np.array(pivots)
+
+
+def _places(units: np.ndarray, pivots: np.ndarray, counts: np.ndarray, radius: float) -> Iterator[tuple]:
+    """Among each row's first `counts` pivots: its home, the cells within half the radius, and whether it is core."""
     pivots = pivots[: counts.max(), : units.shape[1]]
     squares = (pivots**2).sum(axis=1)
-    # Half the squared distance to each pivot, less a constant.
+    # For each pivot, (squared distance - 1) / 2.
     costs = squares / 2 - units[:, : pivots.shape[1]] @ pivots.T
     costs[np.arange(len(pivots)) >= counts[:, None]] = np.inf
-    homes = costs.argmin(axis=1)
+    homes, least = costs.argmin(axis=1), costs.min(axis=1)
     apart = np.sqrt(np.maximum(squares[homes, None] + squares - 2 * pivots[homes] @ pivots.T, 0))
-    visits = costs - costs.min(axis=1, keepdims=True) <= radius / 2 * apart + SLACK
-    visits[np.arange(len(homes)), homes] = False
-    return ([home, *np.flatnonzero(visited).tolist()] for home, visited in zip(homes.tolist(), visits))
+    cells = (np.flatnonzero(near).tolist() for near in costs - least[:, None] <= radius / 2 * apart + SLACK)
+    return zip(homes.tolist(), cells, (1 + 2 * least <= (radius / 2) ** 2 - SLACK).tolist())
 
 
 def _join_tiles(batches: Iterator[pa.RecordBatch], min_cosine: float) -> Iterator[pa.RecordBatch]:
     for rows, bounds in whole_tiles(batches, CELL):
-        nodes, copies = rows["node"].to_numpy(), rows["copies"].to_numpy()
-        root, links = np.arange(len(rows)), np.zeros(len(rows), np.int64)
-        for start, end in pairwise(bounds):
-            for pairs in _pairs_of_tile(rows[start:end], min_cosine):
-                ends = pairs + start
-                np.add.at(links, ends.ravel(), copies[ends[::-1].ravel()])
-                root = merge_roots(root, ends)
-        yield pa.record_batch({"node": nodes, "root": nodes[root], "links": links}).filter(links > 0)
-
-
-def _pairs_of_tile(tile: pa.RecordBatch, min_cosine: float) -> Iterator[np.ndarray]:
-    """The linked positions that this tile answers for, as two rows of ends for each strip of residents."""
+        results = [_join_tile(rows[start:end], min_cosine) for start, end in pairwise(bounds)]
+        roots, links = map(np.concatenate, zip(*results))
+        yield pa.record_batch({"node": rows["node"], "root": roots, "links": links}).filter(links > 0)
+
+
+def _join_tile(tile: pa.RecordBatch, min_cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's root in a spanning forest of the tile's links, and its number of linked rows."""
+    copies = tile["copies"].to_numpy().astype(float)
+    root, links = np.arange(len(tile)), np.zeros(len(tile))
+    for strip, others, linked in _links_by_strip(tile, min_cosine):
+        links[strip] += linked @ copies[others]
+        links[others] += copies[strip] @ linked
+        while (unmerged := linked & (root[strip, None] != root[others])).any():
+            down, across = unmerged.any(axis=1), unmerged.any(axis=0)
+            root = merge_roots(root, np.stack([strip[down], others[unmerged.argmax(axis=1)[down]]]))
+            root = merge_roots(root, np.stack([others[across], strip[unmerged.argmax(axis=0)[across]]]))
+    return tile["node"].to_numpy()[root], links.astype(np.int64)
+
+
+def _links_by_strip(tile: pa.RecordBatch, min_cosine: float) -> Iterator[tuple[np.ndarray, ...]]:
+    """Some residents' positions, those of the rows they face, and which of these pairs the tile counts as links."""
     units, cell = _unit_rows(tile["embedding"]), tile["cell"][0].as_py()
-    homes, blocks = tile["home"].to_numpy(), tile["block"].to_numpy()
-    is_one_block = tile["low_block"][0] == tile["high_block"][0]
-    visits = tile["cells"].flatten().to_numpy().astype(np.int64) * len(tile) + tile["cells"].value_parent_indices()
-    residents = np.flatnonzero(homes == cell)
-    for start in range(0, len(residents), STRIP_ROWS):
-        strip = residents[start : start + STRIP_ROWS]
-        meets_here = is_one_block | (blocks[strip, None] != blocks)
-        in_strip, other = np.nonzero(meets_here & (units[strip] @ units.T >= min_cosine))
-        resident, other_home = strip[in_strip], homes[other].astype(np.int64)
-        # Two vectors that visit each other's cells meet twice. The cell with the lower number counts them.
-        counted_there = (other_home < cell) & np.isin(other_home * len(tile) + resident, visits)
-        counts = np.where(other_home == cell, resident < other, ~counted_there)
-        yield np.stack([resident[counts], other[counts]])
+    homes, blocks, cells = tile["home"].to_numpy(), tile["block"].to_numpy(), tile["cells"].flatten().to_numpy()
+    is_resident = homes == cell
+    in_core = is_resident & np.asarray(tile["is_core"])
+    visits = np.zeros((len(tile), cells.max() + 1), bool)
+    visits[tile["cells"].value_parent_indices(), cells] = True
+    ends = tile["low_block"][0].as_py(), tile["high_block"][0].as_py()
+    for own_block, facing_block in {ends, ends[::-1]}:
+        residents, others = np.flatnonzero(is_resident & (blocks == own_block)), np.flatnonzero(blocks == facing_block)
+        for start in range(0, len(residents), STRIP_ROWS):
+            strip = residents[start : start + STRIP_ROWS]
+            with_resident = (strip[:, None] < others) & ~(in_core[strip, None] & in_core[others])
+            # Two vectors that visit each other's cells meet twice. The cell with the lower number counts them.
+            with_visitor = ~(visits[strip][:, homes[others]] & (homes[others] < cell))
+            counts = np.where(is_resident[others], with_resident, with_visitor)
+            yield strip, others, counts & (units[strip] @ units[others].T >= min_cosine)

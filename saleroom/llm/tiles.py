@@ -2,7 +2,8 @@
 
 An ordinary group is one tile. A crowded group is hashed into blocks, and each pair of blocks, a block
 with itself included, is a tile that any task may take. So every two members meet, and no task holds
-more than two blocks of a group at a time.
+more than two blocks of a group at a time. Members already known to match each other get blocks of
+their own, which are not paired among themselves.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from saleroom.operators.joins import join_dimensions
@@ -23,21 +24,33 @@ TILE = ("low_block", "high_block")
 COUNTED_PER_BLOCK = 64
 
 
-def tiled(members: DataFrame, group: Sequence[str], block_rows: int, scratch: Scratch) -> DataFrame:
+def tiled(
+    members: DataFrame, group: Sequence[str], block_rows: int, scratch: Scratch, is_settled: Column | None = None
+) -> DataFrame:
     """The members, told apart by `node`, once per tile of theirs and sorted by tile within partitions.
 
-    Adds the member's own `block` and the tile's `low_block` and `high_block`.
+    Adds the member's own `block` and the tile's `low_block` and `high_block`. Two members that are both
+    settled need not meet.
     """
+    is_settled = F.lit(False) if is_settled is None else is_settled
     keyed = members.withColumn("group_hash", F.xxhash64(*group))
     one_in = max(block_rows // COUNTED_PER_BLOCK, 1)
-    counted = keyed.where(F.pmod(F.hash("node"), one_in) == 0).groupBy("group_hash")
-    crowded = counted.agg(F.ceil(F.count("*") * one_in / block_rows).cast("int").alias("blocks")).where("blocks > 1")
-    sized = join_dimensions(keyed, {"group_hash": scratch.keep(crowded)}, spread_by=["node"]).fillna({"blocks": 1})
-    paired = sized.select(
-        *members.columns,
-        F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int").alias("block"),
-        F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("partner"),
-    )
+
+    def blocks_for(which: Column) -> Column:
+        return F.ceil(F.count_if(which) * one_in / block_rows).cast("int")
+
+    estimates = F.greatest(blocks_for(~is_settled), F.lit(1)).alias("open"), blocks_for(is_settled).alias("settled")
+    sample = keyed.where(F.pmod(F.hash("node"), one_in) == 0)
+    counted = sample.groupBy("group_hash").agg(F.count("*").alias("size"), *estimates)
+    crowded = scratch.keep(counted.where(F.col("size") * one_in > block_rows).drop("size"))
+    sized = join_dimensions(keyed, {"group_hash": crowded}, spread_by=["node"]).fillna({"open": 1, "settled": 0})
+
+    # The open blocks come first, and are the only partners of the settled ones.
+    draw, open_blocks, settled_blocks = F.xxhash64("node"), F.col("open"), F.col("settled")
+    stands_apart = is_settled & (settled_blocks > 0)
+    block = F.when(stands_apart, open_blocks + F.pmod(draw, settled_blocks)).otherwise(F.pmod(draw, open_blocks))
+    partners = F.sequence(F.lit(0), open_blocks + F.when(stands_apart, 0).otherwise(settled_blocks) - 1)
+    paired = sized.select(*members.columns, block.cast("int").alias("block"), F.explode(partners).alias("partner"))
     ends = {"low_block": F.least("block", "partner"), "high_block": F.greatest("block", "partner")}
     return paired.withColumns(ends).drop("partner").repartition(*group, *TILE).sortWithinPartitions(*group, *TILE)
 

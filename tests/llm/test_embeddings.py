@@ -3,8 +3,10 @@ import math
 import numpy as np
 import pytest
 
+from saleroom.llm import embeddings
 from saleroom.llm.embeddings import embedding_groups
 from saleroom.llm.queries import embedding_near_copies
+from saleroom.llm.tiles import tiled
 from tests.llm.made_up import by_plain_sql, smallest_reachable, tuples, with_clashing_columns
 from tests.support.compare import assert_same
 
@@ -24,13 +26,14 @@ def by_brute_force(matrix, labels, min_cosine):
         (4, 0.98, {"cell_rows": 10}),
         (3, 0.995, {"cell_rows": 5, "block_rows": 16}),
         (64, 0.98, {"block_rows": 40}),
+        (8, 0.5, {"cell_rows": 50, "block_rows": 100}),
     ],
 )
-def test_every_link_is_found_once_across_borders_and_tiles(spark, scratch, no_broadcasts, dimensions, min_cosine, tuning):
+def test_every_link_is_counted_exactly_once(spark, scratch, no_broadcasts, dimensions, min_cosine, tuning):
     draw = np.random.default_rng(dimensions)
     scattered = draw.normal(size=(300, dimensions))
     near_the_limit = scattered + 0.2 * draw.normal(size=scattered.shape)
-    crowd = scattered[0] + 0.13 * draw.normal(size=(300, dimensions))
+    crowd = scattered[0] + draw.uniform(0.02, 0.18, (300, 1)) * draw.normal(size=(300, dimensions))
     matrix = np.vstack([scattered, 7 * near_the_limit, crowd, crowd[:30]]).astype(np.float32)
     labels = np.arange(len(matrix)) % 2
     vectors = spark.createDataFrame(zip(range(len(matrix)), matrix.tolist(), labels.tolist()), SCHEMA)
@@ -38,6 +41,21 @@ def test_every_link_is_found_once_across_borders_and_tiles(spark, scratch, no_br
     assert tuples(groups, "vec_id", "n_links", "component_id") == by_brute_force(matrix, labels, min_cosine)
 
 
+def test_a_crowd_of_near_copies_is_counted_without_being_paired(spark, scratch, monkeypatch):
+    draw, sent = np.random.default_rng(0), []
+    matrix = np.vstack([1 + 0.05 * draw.normal(size=(2000, 32)), draw.normal(size=(20, 32))])
+
+    def watched(*arguments, **options):
+        sent.append((tiles := tiled(*arguments, **options)).count())
+        return tiles
+
+    monkeypatch.setattr(embeddings, "tiled", watched)
+    vectors = spark.createDataFrame([(vec_id, row, 1) for vec_id, row in enumerate(matrix.tolist())], SCHEMA)
+    groups = embedding_groups(vectors, scratch, block_rows=50)
+    assert dict(groups.groupBy("n_links").count().collect()) == {1999: 2000, 0: 20}
+    assert sent[0] < 1.5 * len(matrix)
+
+
 def test_odd_vectors_agree_with_plain_sql(spark, tmp_path):
     def at(angle):
         return [math.cos(angle), math.sin(angle)]
@@ -53,7 +71,8 @@ def test_odd_vectors_agree_with_plain_sql(spark, tmp_path):
 
 
 def test_the_query_agrees_with_plain_sql(spark, corpus_dir):
-    assert_same(embedding_near_copies(spark, corpus_dir), by_plain_sql(corpus_dir, "embeddings", "embedding_near_copies"))
+    expected = by_plain_sql(corpus_dir, "embeddings", "embedding_near_copies")
+    assert_same(embedding_near_copies(spark, corpus_dir), expected)
 
 
 def test_repeated_rows_link_and_null_ids_come_last(spark, scratch):
