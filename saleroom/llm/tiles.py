@@ -52,7 +52,9 @@ def tiled(
     partners = F.sequence(F.lit(0), open_blocks + F.when(stands_apart, 0).otherwise(settled_blocks) - 1)
     paired = sized.select(*members.columns, block.cast("int").alias("block"), F.explode(partners).alias("partner"))
     ends = {"low_block": F.least("block", "partner"), "high_block": F.greatest("block", "partner")}
-    return paired.withColumns(ends).drop("partner").repartition(*group, *TILE).sortWithinPartitions(*group, *TILE)
+    # Left in order of arrival, each tile's first members would all come from one hash partition of the nodes.
+    dealt = paired.withColumns(ends).drop("partner").repartition(*group, *TILE)
+    return dealt.sortWithinPartitions(*group, *TILE, "node")
 
 
 def whole_tiles(batches: Iterator[pa.RecordBatch], group: Sequence[str]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
