@@ -15,7 +15,7 @@ from __future__ import annotations
 import json
 import re
 import struct
-from collections.abc import Callable, Hashable, Iterator
+from collections.abc import Callable, Hashable, Iterator, Sequence
 from pathlib import Path
 from typing import Any
 
@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from saleroom.llm.workers import per_worker, portions, utf8_values
+from saleroom.llm.workers import chunks, per_worker, portions, utf8_values
 
 ID_BYTES = 4
 # Words are matched as strings of one character per byte. A word's last byte is moved up by this much.
@@ -44,8 +44,10 @@ DEFAULT_WORD = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s
 LAST_LATIN = "\u024f"
 
 
-def encode_documents(docs: DataFrame, tokenizer_path: str, with_decoded: bool = False) -> DataFrame:
-    """`doc_id` and `token_ids` for each input row, and on request the text `decoded` from those ids again.
+def encode_documents(
+    docs: DataFrame, tokenizer_path: str, with_decoded: bool = False, carried: Sequence[str] = ("doc_id",)
+) -> DataFrame:
+    """The carried columns and `token_ids` of each input row, and on request the text `decoded` from those ids again.
 
     Texts are encoded whole, with nothing added, cut or padded; special tokens in a text become their ids. Null
     and empty texts have no tokens. Repeated rows and null ids pass through. Nothing is shuffled.
@@ -59,29 +61,30 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, with_decoded: bool =
         decoded = {"decoded": decoder().decode_all(encoded)} if with_decoded else {}
         return {"token_ids": pa.array(encoded, pa.binary()), **decoded}
 
-    return _converted(docs, "text", encode, "token_ids binary" + ", decoded string" * with_decoded)
+    added = "token_ids binary, decoded string" if with_decoded else "token_ids binary"
+    return _converted(docs.select(*carried, "text"), encode, added)
 
 
 def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     """`doc_id` and the text `decoded` from `token_ids`, special tokens included. Null ids give the empty text."""
     decoder = per_worker(encoded.sparkSession, Decoder, Path(tokenizer_path).read_text(encoding="utf-8"))
-    return _converted(encoded, "token_ids", lambda ids: {"decoded": decoder().decode_all(ids)}, "decoded string")
+    rows = encoded.select("doc_id", "token_ids")
+    return _converted(rows, lambda ids: {"decoded": decoder().decode_all(ids)}, "decoded string")
 
 
-def _converted(
-    rows: DataFrame, column: str, convert: Callable[[list[bytes]], dict[str, pa.Array]], added: str
-) -> DataFrame:
-    """Convert a column in small portions, since the output is several times the size of the input."""
+def _converted(rows: DataFrame, convert: Callable[[list[bytes]], dict[str, pa.Array]], added: str) -> DataFrame:
+    """Replace the last column by the added ones, in small portions, since they are several times its size."""
+    *carried, source = rows.schema
 
     def in_portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             done = 0
-            for values in portions(utf8_values(batch[column]), PORTION_BYTES, PORTION_ROWS):
-                yield pa.record_batch({"doc_id": batch["doc_id"].slice(done, len(values)), **convert(values)})
+            for values in portions(utf8_values(batch[source.name]), PORTION_BYTES, PORTION_ROWS):
+                kept = {field.name: batch[field.name].slice(done, len(values)) for field in carried}
+                yield pa.record_batch(kept | convert(values))
                 done += len(values)
 
-    narrow = rows.select("doc_id", column)
-    return narrow.mapInArrow(in_portions, StructType([narrow.schema["doc_id"], *StructType.fromDDL(added)]))
+    return rows.mapInArrow(in_portions, StructType([*carried, *StructType.fromDDL(added)]))
 
 
 class Memo(dict):
@@ -192,7 +195,7 @@ class Encoder:
 
     def encode(self, text: bytes) -> bytes:
         """The packed ids of a text in UTF-8."""
-        return b"".join(map(self._pieces.__getitem__, self._cut_pieces(text)))
+        return b"".join(b"".join(map(self._pieces.__getitem__, self._cut_pieces(chunk))) for chunk in chunks(text))
 
     def _encode_piece(self, piece: bytes) -> bytes:
         encoded = []

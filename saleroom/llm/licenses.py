@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saleroom.llm.license_templates import RIGHTS_RESERVED, TEMPLATES
-from saleroom.llm.workers import per_worker, utf8_values
+from saleroom.llm.workers import chunks, per_worker, utf8_values
 from saleroom.operators.joins import join_dimensions
 from saleroom.scratch import Scratch
 
@@ -132,8 +132,8 @@ class TemplateMatcher:
         "All rights reserved" counts only if nothing else matches.
         """
         found = []
-        if not self._anchors.isdisjoint(whole := _words(text)):
-            for passage in chain(self._passages(text), [whole] * is_license_file):
+        if any(not self._anchors.isdisjoint(_words(chunk)) for chunk in chunks(text)):
+            for passage in chain(self._passages(text), [_words(text)] if is_license_file else []):
                 if not self._anchors.isdisjoint(passage):
                     name, similarity = self._closest(passage)
                     if similarity >= self._min_similarity:
@@ -145,15 +145,14 @@ class TemplateMatcher:
 
     def _passages(self, text: bytes) -> Iterator[list[bytes]]:
         """Each sentence or line, each header (a run of those that mostly use template words) and its paragraphs."""
-        sentences = [_words(sentence) for sentence in SENTENCE_END.split(text)]
-        yield from sentences
-        for is_header, run in groupby(sentences, lambda words: 2 * sum(map(self._knows, words)) >= len(words)):
-            if is_header and len(header := list(run)) > 1:
-                yield list(chain(*header))
-                yield from (list(chain(*paragraph)) for _, paragraph in groupby(header, bool))
+        for is_header, sentences in groupby(map(_words, _sentences(text)), self._is_familiar):
+            if is_header and len(sentences := list(sentences)) > 1:
+                yield list(chain(*sentences))
+                yield from (list(chain(*paragraph)) for _, paragraph in groupby(sentences, bool))
+            yield from sentences
 
-    def _knows(self, word: bytes) -> bool:
-        return word in self._vocabulary
+    def _is_familiar(self, words: list[bytes]) -> bool:
+        return 2 * sum(map(self._vocabulary.__contains__, words)) >= len(words)
 
     def _unit_vector(self, words: list[bytes]) -> dict[Term, float]:
         counts = Counter(_terms(words)).items()
@@ -188,6 +187,11 @@ class TemplateMatcher:
         return self._vocabulary - aside
 
 
+def _sentences(text: bytes) -> Iterator[bytes]:
+    ends = (found.end() for found in SENTENCE_END.finditer(text))
+    return (text[start:end] for start, end in pairwise(chain([0], ends, [len(text)])))
+
+
 def _words(text: bytes) -> list[bytes]:
     return text.translate(WORD_BYTES).replace(b"licenc", b"licens").split()
 

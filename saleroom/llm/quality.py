@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from saleroom.llm.workers import utf8_values
+from saleroom.llm.workers import chunks, utf8_values
 from saleroom.operators.joins import join_dimensions
 from saleroom.scratch import Scratch
 
@@ -181,9 +181,13 @@ def estimate_prior(paths: DataFrame) -> SitePrior:
 
 def text_features(text: bytes) -> np.ndarray:
     """How often each kind of character follows each other, then measures of length and repetition."""
-    kinds = np.frombuffer((b"\n" + text + b"\n").translate(KIND_OF_BYTE), np.uint8)
-    pairs = np.bincount(kinds[:-1] * KIND_COUNT + kinds[1:], minlength=KIND_COUNT**2)
-    words, lines = Counter(text.lower().split() or [b""]), text.splitlines() or [b""]
+    pairs, words, previous = np.zeros(KIND_COUNT**2), Counter(), b"\n"
+    for chunk in chunks(text + b"\n"):
+        kinds = np.frombuffer((previous[-1:] + chunk).translate(KIND_OF_BYTE), np.uint8)
+        pairs += np.bincount(kinds[:-1] * KIND_COUNT + kinds[1:], minlength=KIND_COUNT**2)
+        words.update(chunk.lower().split())
+        previous = chunk
+    words, lines = words or Counter([b""]), text.splitlines() or [b""]
     length, variety = math.log(words.total()), len(words) / words.total()
     measures = [
         length,

@@ -10,7 +10,7 @@ documents, where five disjoint 13-bit blocks would put millions in every bucket.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 from itertools import islice, repeat
 
@@ -22,7 +22,7 @@ from xxhash import xxh64_intdigest
 
 from saleroom.llm.rows import document_key, documents_of
 from saleroom.llm.tiles import tiled, whole_tiles
-from saleroom.llm.workers import utf8_values
+from saleroom.llm.workers import chunks, utf8_values
 from saleroom.operators.components import least_in_component
 from saleroom.operators.in_task import merge_roots
 from saleroom.operators.joins import join_dimensions
@@ -100,11 +100,22 @@ def hamming_links(nodes: DataFrame, radius: int, scratch: Scratch, block_rows: i
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:
-    words = text.lower().split()
-    shingles = zip(*(islice(words, start, None) for start in range(min(shingle_words, len(words)))))
-    hashes = np.fromiter(map(xxh64_intdigest, map(b" ".join, shingles), repeat(HASH_SEED)), "<u8")
-    bits = np.unpackbits(hashes.view(np.uint8), bitorder="little").reshape(-1, BITS)
-    return _as_bigint(bits.sum(axis=0, dtype=np.uint32) > len(hashes) // 2)
+    votes, count = np.zeros(BITS, np.int64), 0
+    for shingles in _shingles_by_chunk(text, shingle_words):
+        hashes = np.fromiter(map(xxh64_intdigest, map(b" ".join, shingles), repeat(HASH_SEED)), "<u8")
+        votes += np.unpackbits(hashes.view(np.uint8), bitorder="little").reshape(-1, BITS).sum(axis=0, dtype=np.uint32)
+        count += len(hashes)
+    return _as_bigint(2 * votes > count)
+
+
+def _shingles_by_chunk(text: bytes, length: int) -> Iterator[Iterable[Sequence[bytes]]]:
+    words, is_short = [], True
+    for chunk in chunks(text):
+        words = words[max(len(words) - length + 1, 0) :] + chunk.lower().split()
+        is_short &= len(words) < length
+        yield zip(*(islice(words, start, None) for start in range(length)))
+    if is_short and words:
+        yield [words]
 
 
 def _as_bigint(bits: np.ndarray | list[int]) -> int:

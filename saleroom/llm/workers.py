@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterable, Iterator, Sized
 from typing import Any, TypeVar
 
 import pyarrow as pa
 from pyspark.sql import SparkSession
 
+CHUNK_BYTES = 1 << 20
+_WORD_END = re.compile(rb"[!-~](?=\s)")
+
 Built = TypeVar("Built")
 Item = TypeVar("Item", bound=Sized)
 
@@ -17,6 +21,15 @@ def utf8_values(texts: pa.Array) -> Iterator[bytes]:
     return (text.as_py() or b"" for text in texts.cast(pa.large_binary()))
 
 
+def chunks(text: bytes) -> Iterator[bytes]:
+    """A whole text in stretches that end where a word ends, since its words take many times its own memory."""
+    start = 0
+    while end := _WORD_END.search(text, start + CHUNK_BYTES):
+        yield text[start : end.end()]
+        start = end.end()
+    yield text[start:]
+
+
 def portions(items: Iterable[Item], max_length: int, max_items: int) -> Iterator[list[Item]]:
     """Consecutive items in lists that end once they reach either limit, which bounds a worker's memory."""
     portion, length = [], 0
