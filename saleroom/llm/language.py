@@ -30,7 +30,7 @@ LETTER = r"\p{L}"
 SHARPNESS = 8.0
 # The output of "none of the languages". A text that resembles no landmark then scores below MIN_SCORE.
 NO_LANGUAGE_OUTPUT = 0.125
-MIN_SCORE = 0.3
+MIN_SCORE = 0.5
 GRAM_MULTIPLIER = np.uint32(0x9E3779B1)
 WINDOW_CHARS = 1 << 20
 PORTION_GRAMS = 1 << 20
@@ -103,7 +103,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_known_languages(docs: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE) -> DataFrame:
-    """The rows, unchanged, whose text is in a learned language with a score above `min_score`. Nothing is shuffled."""
+    """The rows, unchanged, whose text is in a learned language with a score above `min_score`. Nothing is shuffled.
+
+    A model that has learned nothing has no grounds to reject a text, unless it is null or has no letter.
+    """
+    if not model.languages:
+        return docs.where(F.col("text").rlike(LETTER))
     return docs.where(model.predict(F.col("text"))["score"] > min_score)
 
 
@@ -112,10 +117,11 @@ def spectrum(text: str, longest_gram: int) -> np.ndarray:
     distinct = np.empty(0, np.uint32)
     if not regex.search(LETTER, text):
         return distinct
-    points = np.frombuffer(f" {text.lower()} ".encode("utf-32-le"), np.uint32)
-    for start in range(0, len(points), WINDOW_CHARS):
+    padded = f" {text.lower()} "
+    for start in range(0, len(padded), WINDOW_CHARS):
+        points = np.frombuffer(padded[start : start + WINDOW_CHARS + longest_gram - 1].encode("utf-32-le"), np.uint32)
         # Line breaks and other control characters count as spaces.
-        window = np.maximum(points[start : start + WINDOW_CHARS + longest_gram - 1], ord(" "))
+        window = np.maximum(points, ord(" "))
         by_length = [window]
         for shift in range(1, longest_gram):
             by_length.append(by_length[-1][:-1] * GRAM_MULTIPLIER + window[shift:])
