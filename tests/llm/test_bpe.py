@@ -16,7 +16,8 @@ from saleroom.llm.queries import token_digests
 from tests.llm.made_up import ODD_ROWS, documents, in_order, odd_documents, prose, tuples, with_clashing_columns
 
 WITH_WORD_ENDS, BYTE_LEVEL = "word_bpe_49k.json", "byte_bpe_50k.json"
-AWKWARD = ["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "</w>", "'s", "'LL", "ΟΔΟΣ", "İ", "e\u0301", "\x1c", "\x85"]
+AWKWARD = ["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "</w>", "'s", "'LL"]
+AWKWARD += ["ΟΔΟΣ", "İ", "e\u0301", "\x1c", "\x85"]
 TEXTS = st.lists(st.text(max_size=8) | st.text("abeht !.\n\t", max_size=12) | st.sampled_from(AWKWARD)).map("".join)
 
 
@@ -35,8 +36,8 @@ def packed(ids):
 
 
 def merge_by_rank(word, merges):
-    tokens = list(word)
-    while ranked := [(merges.index(list(pair)), at) for at, pair in enumerate(pairwise(tokens)) if list(pair) in merges]:
+    tokens, ranks = list(word), {tuple(pair): rank for rank, pair in enumerate(merges)}
+    while ranked := [(ranks[pair], at) for at, pair in enumerate(pairwise(tokens)) if pair in ranks]:
         _, at = min(ranked)
         tokens[at : at + 2] = [tokens[at] + tokens[at + 1]]
     return tokens

@@ -28,9 +28,8 @@ def inserted_one_by_one(hashes, capacity):
             for prefix in (2 * overfull[1], 2 * overfull[1] + 1):
                 buckets[depth, prefix] = [each for each in held if each >> HASH_BITS - depth == prefix]
     deepest = max(depth for depth, _ in buckets)
-    return [
-        (slot, depth, prefix) for slot in range(2**deepest) for depth, prefix in buckets if slot >> deepest - depth == prefix
-    ]
+    slots = range(2**deepest)
+    return [(slot, depth, prefix) for slot in slots for depth, prefix in buckets if slot >> deepest - depth == prefix]
 
 
 def test_the_query_agrees_with_plain_sql_and_runs_no_python(spark, corpus_dir):
@@ -51,7 +50,8 @@ def test_the_directory_is_that_of_inserting_one_by_one_and_owners_hold_key_range
 
 
 def test_colliding_texts_are_chained_and_told_apart_by_their_bytes(spark, tmp_path, no_broadcasts):
-    texts = ["É", "é", "Ab É", "aB É", "ab é", "ab ", "İ", "i", "K", "k", *(f"text {number % 40}" for number in range(120))]
+    texts = ["É", "é", "Ab É", "aB É", "ab é", "ab ", "İ", "i", "K", "k"]
+    texts += [f"text {number % 40}" for number in range(120)]
     rows = list(enumerate(texts + ["Hot", "hOT"] * 100))
     index = TextIndex.build(documents(spark, rows), str(tmp_path / "index"), bucket_capacity=1, hash_bits=2)
     assert tuples(index.groups(), "doc_id", "keep_id", "group_size") == plain_groups(rows)

@@ -74,7 +74,7 @@ def test_the_end_of_a_long_text_counts(spark, model):
 
 def test_odd_rows(spark, model):
     predicted = tuples(identify_languages(odd_documents(spark), model), "doc_id", "lang_pred", "score")
-    assert [(doc_id, score) for doc_id, lang, score in predicted if lang == "und"] == [(n, 0) for n in (None, 1, 2, 3, 4)]
+    assert [row for row in predicted if "und" in row] == [(doc_id, "und", 0) for doc_id in (None, 1, 2, 3, 4)]
     assert [doc_id for doc_id, lang, score in predicted if lang == "aa" and score > 0.9] == [None, None, 5, 6, 6, 7, 8]
 
 

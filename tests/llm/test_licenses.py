@@ -75,7 +75,8 @@ def test_the_sparse_search_with_its_shortcut_finds_what_dense_cosines_find(match
 
 
 def test_every_notice_of_the_corpus_is_found_and_nothing_else(matcher, corpus):
-    names = {"MIT Lic": "MIT", "Apache": "Apache-2.0", "GNU": "GPL-3.0", "BY-NC": "CC-BY-NC-4.0", "rights": RIGHTS_RESERVED}
+    names = {"MIT Lic": "MIT", "Apache": "Apache-2.0", "GNU": "GPL-3.0", "BY-NC": "CC-BY-NC-4.0"}
+    names["rights"] = RIGHTS_RESERVED
     expected = [next((name for mark, name in names.items() if mark in row["text"]), None) for row in corpus.values()]
     assert [matcher.match(row["text"].encode(), False)[0] for row in corpus.values()] == expected
     assert set(expected) == {None, *names.values()}

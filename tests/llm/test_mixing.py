@@ -91,7 +91,8 @@ def test_the_query_keeps_its_weights_and_runs_no_python(spark, corpus_dir, corpu
     result = source_mix(spark, corpus_dir)
     rows = result.orderBy("position").collect()
     assert sorted(row.doc_id for row in rows) == sorted(corpus)
-    assert largest_lag([row.source for row in rows if row.selected], {row.source: row.target_weight for row in rows}) < 1
+    weights = {row.source: row.target_weight for row in rows}
+    assert largest_lag([row.source for row in rows if row.selected], weights) < 1
     assert not re.search("Python|Arrow|Pandas|SinglePartition", plan_of(result))
 
 

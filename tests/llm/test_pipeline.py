@@ -17,7 +17,7 @@ def ids(frame):
 
 def test_each_stage_acts_on_what_the_one_before_it_kept(spark, scratch):
     sources = ["hot"] * 64 + ["a", "b", "c"] * 12
-    clean = [(at, prose(at, 600, ["aa", "bb"][at % 2]), ["aa", "bb"][at % 2], source) for at, source in enumerate(sources)]
+    clean = [(at, prose(at, 600, lang), lang, sources[at]) for at, lang in enumerate(["aa", "bb"] * 50)]
     no_language = [(200, "12 34", None), (201, "これは知らない文字です", None)]
     copies = [(300, clean[0][1].upper(), "aa", "hot"), (301, clean[2][1] + " th", "aa", "hot")]
     docs, kept = documents(spark, clean + no_language + copies), {}
@@ -28,7 +28,8 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, scratch):
     assert ids(kept["exact_dedup"]) == [*range(1, 100), 300, 301]
     assert ids(kept["simhash_near_dedup"]) == [*range(1, 100), 300]
     mixed = kept["source_mixing"].collect()
-    assert Counter(row.source for row in mixed) == {"hot": 40, "a": 12, "b": 12, "c": 12}
+    # Four periods of 10 : 3 : 3 : 3, and the hot source's two slots before the first that cannot be filled.
+    assert Counter(row.source for row in mixed) == {"hot": 42, "a": 12, "b": 12, "c": 12}
     assert Counter(row.source for row in mixed[:19]) == {"hot": 10, "a": 3, "b": 3, "c": 3}
     library = Tokenizer.from_file(default_tokenizer())
     expected = [(row.doc_id, len(library.encode(row.text, add_special_tokens=False))) for row in mixed]
@@ -59,6 +60,10 @@ def test_a_stage_takes_odd_rows_and_clashing_columns(spark, name, expected):
         assert result.dtypes == docs.dtypes and set(rows) <= set(docs.collect())
 
 
+def test_without_any_language_label_texts_with_letters_stay(spark):
+    assert ids(STAGES["language_id"](spark, documents(spark, [(1, "word", None), (2, "12", None)]), "")) == [1]
+
+
 @pytest.mark.parametrize("name", STAGES)
 def test_a_stage_takes_an_empty_table(spark, scratch, name):
     assert scratch.keep(STAGES[name](spark, scratch.keep(documents(spark, [])), "")).isEmpty()

@@ -13,7 +13,8 @@ from tests.llm.made_up import ODD_ROWS, documents, in_order, odd_documents, tupl
 def uneven_texts(count):
     """Sizes with a long tail, and word lengths that keep tokens from following bytes."""
     draw = random.Random(count)
-    return [f"{at} " + ("x" * draw.choice([1, 4, 15]) + " ") * int(draw.lognormvariate(2.5, 1.1)) for at in range(count)]
+    words = ["x" * length + " " for length in (1, 4, 15)]
+    return [f"{at} " + draw.choice(words) * int(draw.lognormvariate(2.5, 1.1)) for at in range(count)]
 
 
 def spreads(assigned):

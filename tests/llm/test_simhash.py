@@ -45,7 +45,8 @@ def test_links_give_the_components_of_all_close_pairs(spark, scratch, no_broadca
     draw, nodes = random.Random(block_rows), set()
     for size, spread in [(150, 4), (60, 6), *[(3, 5)] * 40]:
         centre = draw.getrandbits(64)
-        nodes |= {centre ^ sum(1 << bit for bit in draw.sample(range(64), draw.randint(0, spread))) for _ in range(size)}
+        flips = (draw.sample(range(64), draw.randint(0, spread)) for _ in range(size))
+        nodes |= {centre ^ sum(1 << bit for bit in bits) for bits in flips}
     nodes = [node - 2**63 for node in nodes]
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 50}):
         links = hamming_links(spark.createDataFrame(zip(nodes), "node bigint"), 4, scratch, block_rows)

@@ -29,14 +29,16 @@ def test_viterbi_finds_the_best_of_all_splits():
         cuts = (inner for count in range(len(name)) for inner in combinations(range(1, len(name)), count))
         splits = ([name[start:end] for start, end in pairwise([0, *inner, len(name)])] for inner in cuts)
         spans = combinations(range(len(name) + 1), 2)
-        words = viterbi(name, [(start, end, model[name[start:end]]) for start, end in spans if name[start:end] in model])
+        known = [(start, end, model[name[start:end]]) for start, end in spans if name[start:end] in model]
+        words = viterbi(name, known)
         assert "".join(words) == name and likelihood(words) == pytest.approx(max(map(likelihood, splits)))
 
 
 def test_run_together_hosts_are_split_and_judged_by_the_company_their_words_keep(spark, scratch, no_broadcasts):
     usual = ["freecasinobonus", "luckyspinpoker", "luckybonusslots", "gardennews", "localroads", "dailygardenclub"]
     hosts = usual * 20 + ["luckyspinbonus", "bestlocalnews", "qqzzy"]
-    pages = spark.createDataFrame([(at, f"https://{host}.test/home", VOCABULARY) for at, host in enumerate(hosts)], SCHEMA)
+    rows = [(at, f"https://{host}.test/home", VOCABULARY) for at, host in enumerate(hosts)]
+    pages = spark.createDataFrame(rows, SCHEMA)
     judged = filter_urls(pages, [], scratch).select(F.array_join("host_words", " "), "verdict").distinct()
     assert dict(judged.collect()) == {
         "free casino bonus test": "block",
@@ -55,7 +57,7 @@ def test_scores_are_those_of_multinomial_naive_bayes_on_given_labels(spark, scra
     labelled = {"free.test/spin/spin": True, "club.test/free": True, "news.test/free": False, "garden.test/": False}
     labelled |= {"local.news.test/home": False, "spin.club/garden": None, "daily.best/": None}
     words = {url: re.findall("[a-z]+", url) for url in labelled}
-    counts = [Counter(word for url in labelled if labelled[url] is label for word in words[url]) for label in (True, False)]
+    counts = [Counter(w for url in labelled if labelled[url] is label for w in words[url]) for label in (True, False)]
     sizes, vocabulary = [count.total() + 1 for count in counts], len(counts[0] | counts[1])
 
     def joint(url, label, prior):
@@ -88,7 +90,8 @@ def test_rules_and_odd_rows(spark, scratch):
         "": ("", "", None, "allow"),
         None: ("", "", None, "allow"),
     }
-    rows = [(at, url, [None, "", "<" * 50_000, LONG_TEXT][at] if at < 4 else VOCABULARY) for at, url in enumerate(cases)]
+    htmls = [None, "", "<" * 50_000, LONG_TEXT, *[VOCABULARY] * len(cases)]
+    rows = [(at, url, htmls[at]) for at, url in enumerate(cases)]
     pages = with_clashing_columns(spark.createDataFrame([(None, None, None), *rows, rows[-1]], SCHEMA))
     judged = tuples(filter_urls(pages, URL_RULES, scratch), "page_id", "host", "path", "rule", "verdict")
     assert [row[1:] for row in judged] == [cases[None], *cases.values(), cases[None]]
@@ -98,7 +101,8 @@ def test_without_a_rule_the_query_blocks_just_the_shady_hosts(spark, corpus_dir)
     rows = url_verdicts(spark, corpus_dir).collect()
     assert len(rows) == spark.read.parquet(f"{corpus_dir}/pages.parquet").count()
     shady = re.compile("casino|bets|pills|adult|spam|ads")
-    assert {(bool(shady.search(row.host)), row.verdict) for row in rows if not row.rule} == {(True, "block"), (False, "allow")}
+    verdicts = {(bool(shady.search(row.host)), row.verdict) for row in rows if not row.rule}
+    assert verdicts == {(True, "block"), (False, "allow")}
 
 
 def test_no_pages(spark, scratch):
