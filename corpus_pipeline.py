@@ -6,6 +6,8 @@ their input's columns unchanged, whatever those are called. An empty table passe
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from saleroom.llm.bpe import encode_documents
@@ -15,13 +17,14 @@ from saleroom.llm.mixing import mix_sources, tempered_shares
 from saleroom.llm.queries import default_tokenizer, read_table, with_token_digests
 from saleroom.llm.simhash import drop_near_copies
 from saleroom.scratch import Scratch
+from saleroom.session import build_session
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are clearly in one of the languages learned from the rows with a `lang`.
 
     Null texts and those without a letter go. A row's own `lang` and id may be null, and repeated rows
-    share their fate. If no row has a language, none is known and all go.
+    share their fate. If no row has a language, all texts with a letter stay.
     """
     return keep_known_languages(docs, fit_language_model(docs))
 
@@ -51,11 +54,12 @@ def source_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def bpe_encoding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's `token_ids`, their number, and digests of the ids and of the text decoded from them.
+    """Each row's id, source and `token_ids`, their number, and digests of them and of the text decoded from them.
 
     Texts are encoded whole. Null and empty ones have no tokens; repeated rows and null ids pass through.
     """
-    return with_token_digests(encode_documents(docs, default_tokenizer(), with_decoded=True))
+    encoded = encode_documents(docs, default_tokenizer(), with_decoded=True, carried=("doc_id", "source"))
+    return with_token_digests(encoded)
 
 
 STAGES = [
@@ -74,3 +78,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = results.keep(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into a tokenised training corpus.")
+    parser.add_argument("data", help="a folder that holds documents.parquet")
+    parser.add_argument("output", help="a new Parquet folder")
+    args = parser.parse_args()
+    run(build_session(), args.data).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
