@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from saleroom.llm.rows import bounded_sample
 from saleroom.llm.tiles import tiled, whole_tiles
 from saleroom.operators.components import least_in_component
 from saleroom.operators.in_task import merge_roots
@@ -99,10 +100,10 @@ def _placed(points: DataFrame, radius: float, cell_rows: int, max_pivots: int, s
     """Give each point its `home` and all its `cells`. Labels share one list of pivots, and small ones use its start."""
     spaced = points.withColumn("space", F.struct("label", "dimensions"))
     wanted = F.least(F.greatest(F.ceil(F.count("*") / cell_rows), F.lit(MIN_PIVOTS)), F.lit(max_pivots))
-    spaces = scratch.keep(spaced.groupBy("space").agg(wanted.alias("pivots")))
-    count = spaces.agg(F.max("pivots")).first()[0] or 0
-    sample = points.orderBy("identity").limit(CROWD_CANDIDATES + CANDIDATES_PER_PIVOT * count).select("embedding")
-    chosen = _choose_pivots(sample.toArrow()["embedding"].combine_chunks(), count, radius)
+    spaces = scratch.keep(spaced.groupBy("space").agg(wanted.alias("pivots"), F.count("*").alias("size")))
+    count, distinct = (total or 0 for total in spaces.agg(F.max("pivots"), F.sum("size")).first())
+    sample = bounded_sample(points, distinct, CROWD_CANDIDATES + CANDIDATES_PER_PIVOT * count, "identity")
+    chosen = _choose_pivots(sample.select("embedding").toArrow()["embedding"].combine_chunks(), count, radius)
     pivots = points.sparkSession.sparkContext.broadcast(chosen)
 
     @F.arrow_udf("home int, cells array<int>, is_core boolean")

@@ -21,6 +21,7 @@ import regex
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from saleroom.llm.rows import uniform_draw
 from saleroom.llm.workers import portions, utf8_values
 from saleroom.scratch import Scratch
 
@@ -36,7 +37,6 @@ WINDOW_CHARS = 1 << 20
 PORTION_GRAMS = 1 << 20
 PORTION_TEXTS = 128
 FIT_TASKS = 16
-DRAWS = 1 << 40
 
 
 @dataclass(frozen=True)
@@ -152,8 +152,7 @@ def _training_sample(docs: DataFrame, rows_per_language: int, max_languages: int
     if len(sizes) > max_languages:
         raise ValueError(f"{max_languages} landmarks are too few: each language needs at least one")
     rates = F.create_map(*map(F.lit, chain.from_iterable((lang, rows_per_language / size) for lang, size in sizes)))
-    draw = F.pmod(F.xxhash64("doc_id", "text"), DRAWS) / DRAWS
-    drawn = labelled.where(draw < rates.cast("map<string, double>")[F.col("lang")])
+    drawn = labelled.where(uniform_draw("doc_id", "text") < rates.cast("map<string, double>")[F.col("lang")])
     return drawn.where(F.col("text").rlike(LETTER)).select("lang", "text").distinct()
 
 

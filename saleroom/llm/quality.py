@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from saleroom.llm.rows import bounded_sample
 from saleroom.llm.workers import chunks, utf8_values
 from saleroom.operators.joins import join_dimensions
 from saleroom.scratch import Scratch
@@ -91,18 +92,19 @@ def fit_text_classifier(
     Null labels, labels without a document and blank texts are ignored, and an id's conflicting labels are
     averaged. With nothing to learn from, every text has even odds.
     """
-    known = labels.where(F.col("quality").isNotNull()).groupBy("doc_id").agg(F.avg("quality").alias("target"))
-    draw = F.xxhash64("doc_id")
-    sample = known.join(docs.select("doc_id"), "doc_id", "left_semi").orderBy(draw).limit(training_rows)
 
     @F.arrow_udf("array<float>")
     def features(texts: pa.Array) -> pa.Array:
         return pa.array(map(text_features, utf8_values(texts)), pa.list_(pa.float32()))
 
-    examples = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").where(F.col("text").rlike(r"\S"))
-    described = examples.select(draw.alias("draw"), features("text").alias("features"), "target")
+    targets = labels.where(F.col("quality").isNotNull()).groupBy("doc_id").agg(F.avg("quality").alias("target"))
     with Scratch(docs.sparkSession) as scratch:
-        table = scratch.keep(described).orderBy("draw").limit(training_rows).toArrow()
+        labelled = scratch.keep_counted(targets.join(docs.select("doc_id"), "doc_id", "left_semi"))
+        chosen = F.broadcast(bounded_sample(*labelled, training_rows, "doc_id"))
+        examples = docs.select("doc_id", "text").join(chosen, "doc_id").where(F.col("text").rlike(r"\S"))
+        described = scratch.keep_counted(examples.select("doc_id", features("text").alias("features"), "target"))
+        # Repeated ids could have made more examples than were chosen.
+        table = bounded_sample(*described, training_rows, "features").toArrow()
     inputs = table["features"].combine_chunks().flatten().to_numpy().reshape(-1, FEATURE_COUNT)
     return _logistic_regression(inputs.astype(float), table["target"].to_numpy(), ridge)
 

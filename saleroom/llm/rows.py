@@ -1,4 +1,4 @@
-"""Telling documents apart, numbering them and carrying their columns through an operator."""
+"""Telling documents apart, sampling and numbering them, and carrying their columns through an operator."""
 
 from __future__ import annotations
 
@@ -11,6 +11,7 @@ from saleroom.session import shuffle_width
 
 # Slices land on tasks by hash, so each task needs several to even out.
 SLICES_PER_TASK = 4
+DRAWS = 1 << 52
 
 
 def text_or_empty() -> Column:
@@ -54,6 +55,20 @@ def documents_of(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     return unpacked(keyed.where(F.col("repeat") == 1).join(decisions.select(key_text, *added), "key"), *added)
 
 
+def uniform_draw(*identity: str) -> Column:
+    """A number from 0 up to 1 that looks random, but is the same for the same values in every run and task."""
+    return F.pmod(F.xxhash64(*identity), DRAWS) / DRAWS
+
+
+def bounded_sample(rows: DataFrame, row_count: int, size: int, identity: str) -> DataFrame:
+    """The `size` rows with the lowest draws, in that order.
+
+    They are thinned to about twice that first. Otherwise every task would send `size` rows to the one that picks.
+    """
+    draw = uniform_draw(identity)
+    return rows.where(draw * row_count < 2 * size + 100).orderBy(draw).limit(size)
+
+
 def numbered(rows: DataFrame, group: str, identity: str, seed: int = 0) -> DataFrame:
     """Add `number`, gapless from 0 in each non-null group, in a random order fixed by `identity` and the seed.
 
