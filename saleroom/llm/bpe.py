@@ -42,6 +42,10 @@ OTHER_BYTES = dict(enumerate(sorted(set(range(0x100)).difference(PRINTABLE_BYTES
 DEFAULT_WORD = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # Up to here, all regular expression engines and Unicode versions agree on letters, digits and white space.
 LAST_LATIN = "\u024f"
+UNSUPPORTED_SETTINGS = (
+    *("dropout", "ignore_merges", "continuing_subword_prefix"),
+    *("add_prefix_space", "single_word", "lstrip", "rstrip"),
+)
 
 
 def encode_documents(
@@ -52,7 +56,7 @@ def encode_documents(
     Texts are encoded whole, with nothing added, cut or padded; special tokens in a text become their ids. Null
     and empty texts have no tokens. Repeated rows and null ids pass through. Nothing is shuffled.
     """
-    description = Path(tokenizer_path).read_text(encoding="utf-8")
+    description = read_description(tokenizer_path)
     encoder = per_worker(docs.sparkSession, Encoder, description)
     decoder = per_worker(docs.sparkSession, Decoder, description)
 
@@ -67,11 +71,28 @@ def encode_documents(
 
 def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     """`doc_id` and the text `decoded` from `token_ids`, special tokens included. Null ids give the empty text."""
-    decoder = per_worker(encoded.sparkSession, Decoder, Path(tokenizer_path).read_text(encoding="utf-8"))
+    decoder = per_worker(encoded.sparkSession, Decoder, read_description(tokenizer_path))
     rows = encoded.select("doc_id", "token_ids")
     return _converted(rows, lambda ids: {"decoded": decoder().decode_all(ids)}, "decoded string")
 
 
+def read_description(tokenizer_path: str) -> str:
+    """The text of a local vocabulary file. One with settings that the encoder would get wrong is refused."""
+    description = Path(tokenizer_path).read_text(encoding="utf-8")
+    parsed = json.loads(description)
+    steps, settings = _cutting_steps(parsed), (parsed["model"], *_cutting_steps(parsed), *parsed["added_tokens"])
+    is_byte_level = [step["type"] for step in steps] in (["ByteLevel"], ["Split", "ByteLevel"])
+    if parsed["model"]["type"] != "BPE" or not is_byte_level:
+        raise ValueError(f"{tokenizer_path} is no byte-level BPE vocabulary")
+    if unsupported := [name for name in UNSUPPORTED_SETTINGS if any(each.get(name) for each in settings)]:
+        raise ValueError(f"{tokenizer_path} uses {', '.join(unsupported)}, which is not supported")
+    return description
+
+
+def _cutting_steps(parsed: dict) -> list[dict]:
+    return parsed["pre_tokenizer"].get("pretokenizers", [parsed["pre_tokenizer"]]) if parsed["pre_tokenizer"] else []
+
+
 def _converted(rows: DataFrame, convert: Callable[[list[bytes]], dict[str, pa.Array]], added: str) -> DataFrame:
     """Replace the last column by the added ones, in small portions, since they are several times its size."""
     *carried, source = rows.schema
@@ -176,14 +197,11 @@ class Encoder:
     def __init__(self, description: str):
         parsed = json.loads(description)
         model = parsed["model"]
-        if model["type"] != "BPE" or model.get("continuing_subword_prefix") or model.get("ignore_merges"):
-            raise ValueError("only plain byte-level BPE vocabularies are supported")
         word_end = model.get("end_of_word_suffix") or ""
         front = Tokenizer.from_str(json.dumps({**parsed, "model": {**model, "vocab": {}, "merges": []}}))
         self._normalise = front.normalizer.normalize_str if front.normalizer else str
         self._pre_tokenize = front.pre_tokenizer.pre_tokenize_str
-        steps = parsed["pre_tokenizer"].get("pretokenizers", [])
-        pattern = next((step["pattern"]["Regex"] for step in steps if step["type"] == "Split"), DEFAULT_WORD)
+        pattern = next((step["pattern"]["Regex"] for step in _cutting_steps(parsed)[:-1]), DEFAULT_WORD)
         self._find_words = regex.compile(pattern).findall
         # Vocabularies that mark word ends drop white space. In the others, a space belongs to the next word.
         self._cut_pieces = bytes.split if word_end else re.compile(rb"(?<=[!-~])(?= )").split

@@ -1,8 +1,8 @@
 import hashlib
+import json
 import os
 from functools import cache
 from itertools import pairwise
-from pathlib import Path
 
 import numpy as np
 import pytest
@@ -27,7 +27,7 @@ def path_of(name):
 
 @cache
 def loaded(name):
-    description = Path(path_of(name)).read_text(encoding="utf-8")
+    description = bpe.read_description(path_of(name))
     return Tokenizer.from_str(description), Encoder(description), Decoder(description)
 
 
@@ -89,5 +89,13 @@ def test_odd_rows_make_an_exact_round_trip(spark):
     assert tuples(decoded, "doc_id", "decoded") == in_order((doc_id, text or "") for doc_id, text, *_ in ODD_ROWS)
 
 
+def test_a_vocabulary_that_would_be_encoded_wrongly_is_refused(tmp_path):
+    description = json.loads(bpe.read_description(path_of(BYTE_LEVEL)))
+    description["pre_tokenizer"]["add_prefix_space"] = True
+    (tmp_path / "spaced.json").write_text(json.dumps(description))
+    with pytest.raises(ValueError, match="add_prefix_space"):
+        bpe.read_description(str(tmp_path / "spaced.json"))
+
+
 def test_no_documents(spark):
     assert encode_documents(documents(spark, []), path_of(WITH_WORD_ENDS), with_decoded=True).isEmpty()
