@@ -39,8 +39,9 @@ def scan_licenses(
 ) -> DataFrame:
     """For each row of (`doc_id`, `repo`, `path`, `text`), the first three and the licence that governs it.
 
-    Adds `license`, its `similarity`, the `license_path` of the file that states it, and its `origin`: `own`,
-    `inherited` from the nearest directory of the same repo with a LICENSE or COPYING file, or `none`.
+    Adds the `own_license` that the text itself states, if any, then the governing `license`, its `similarity`,
+    the `license_path` of the file that states it, and its `origin`: `own`, `inherited` from the nearest directory
+    of the same repo with a LICENSE or COPYING file, or `none`.
 
     Whole texts are searched. A licence file that matches no template gives NOASSERTION rather than let a
     licence from further up through. Of several in one directory the best match wins, then the first path.
@@ -68,6 +69,7 @@ def scan_licenses(
         "doc_id",
         "repo",
         "path",
+        F.col("match.license").alias("own_license"),
         governing["license"].alias("license"),
         governing["similarity"].alias("similarity"),
         governing["path"].alias("license_path"),
