@@ -154,7 +154,7 @@ def refresh(spark: SparkSession, args: Arguments) -> None:
 def compact(spark: SparkSession, args: Arguments) -> None:
     """Merge the small files that batches left, and divide their sales by day."""
     store = _existing_store(spark, args)
-    for table in STORED_TABLES:
+    for table in (*STORED_TABLES, *sql_access.SIDE_TABLES, jobs.TOTALLED_SALES):
         store.compact(table, args.whole)
 
 

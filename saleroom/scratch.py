@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 from itertools import count
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -20,19 +21,24 @@ class Scratch:
 
     def __init__(self, spark: SparkSession):
         self.spark = spark
-        self._folder = OwnFolder(spark, _shared_folder(spark), "saleroom-")
-        self._folder.remove_at_exit()
+        self._folder: OwnFolder | None = None
         self._numbers = count()
+        self._lock = threading.Lock()
 
     def __enter__(self) -> Scratch:
         return self
 
     def __exit__(self, *error: object) -> None:
-        self._folder.remove()
+        if self._folder:
+            self._folder.remove()
 
     def new_path(self, label: str) -> str:
-        """A path inside the folder that has not been used yet."""
-        return f"{self._folder.path}/{label}-{next(self._numbers)}"
+        """A path inside the folder that has not been used yet. The folder is made on first use."""
+        with self._lock:
+            if not self._folder:
+                self._folder = OwnFolder(self.spark, _shared_folder(self.spark), "saleroom-")
+                self._folder.remove_at_exit()
+            return f"{self._folder.path}/{label}-{next(self._numbers)}"
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """Write the rows and read them back.

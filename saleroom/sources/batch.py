@@ -47,6 +47,7 @@ class Batch:
         A table with a time gets a folder per day. If `main_days` are named, all other days share one folder,
         so that a handful of late rows does not leave a tiny file on each of their days.
         """
+        rows = rows.drop(DAY_COLUMN)
         parts, count = self._write(table, rows, APPENDED, main_days, lanes={})
         self._changed.append(table)
         self.written[table.name] += parts

@@ -17,8 +17,9 @@ from saleroom.rollups.definitions import ROLLUPS
 from saleroom.rollups.stored import StoredRollup
 from saleroom.schemas import STORED_TABLES, Table
 from saleroom.sources.store import Store, open_store
+from saleroom.streaming.jobs import LATE_SALES
 
-SIDE_TABLES = (EVENT_QUARANTINE, CSV_QUARANTINE, OWNER_CHANGES, PRICE_REPAIRS, LEADERBOARDS)
+SIDE_TABLES = (EVENT_QUARANTINE, CSV_QUARANTINE, OWNER_CHANGES, PRICE_REPAIRS, LEADERBOARDS, LATE_SALES)
 
 _TIME_BUCKET = f"""
     CREATE OR REPLACE TEMPORARY FUNCTION time_bucket(width INTERVAL DAY TO SECOND, moment TIMESTAMP)
