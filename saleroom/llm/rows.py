@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from string import ascii_lowercase, ascii_uppercase
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from saleroom.scratch import Scratch
 from saleroom.session import shuffle_width
 
 # Slices land on tasks by hash, so each task needs several to even out.
@@ -83,3 +85,20 @@ def numbered(rows: DataFrame, group: str, identity: str, seed: int = 0) -> DataF
     in_slice = Window.partitionBy(group, "slice").orderBy("draw", identity)
     ranked = sliced.withColumn("rank", F.row_number().over(in_slice)).join(offsets, [group, "slice"])
     return ranked.select(*rows.columns, (F.col("offset") + F.col("rank") - 1).alias("number"))
+
+
+def with_stored_position(docs: DataFrame, scratch: Scratch) -> DataFrame:
+    """Add each row's `position` in the order in which its Parquet table was written; other frames are written first.
+
+    Spark reads files largest first, so a table's order is lost unless it is recovered like this. Only one row
+    per file is sorted.
+    """
+    try:
+        stored = docs.metadataColumn("_metadata")
+    except AnalysisException:
+        return with_stored_position(scratch.keep(docs), scratch)
+    located = docs.select(packed(), stored["file_path"].alias("file"), stored["row_index"].alias("row"))
+    files = located.groupBy("file").agg((F.max("row") + 1).alias("rows"))
+    offsets = files.select("file", (F.sum("rows").over(Window.orderBy("file")) - F.col("rows")).alias("offset"))
+    placed = located.join(scratch.keep(offsets), "file", "left")
+    return unpacked(placed.withColumn("position", F.col("offset") + F.col("row")), "position")

@@ -27,13 +27,13 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, scratch):
     assert ids(kept["language_id"]) == [*range(100), 300, 301]
     assert ids(kept["exact_dedup"]) == [*range(1, 100), 300, 301]
     assert ids(kept["simhash_near_dedup"]) == [*range(1, 100), 300]
-    mixed = kept["source_mixing"].collect()
+    mixed = STAGES["source_mixing"](spark, kept["simhash_near_dedup"], "").collect()
     # Four periods of 10 : 3 : 3 : 3, and the hot source's two slots before the first that cannot be filled.
     assert Counter(row.source for row in mixed) == {"hot": 42, "a": 12, "b": 12, "c": 12}
     assert Counter(row.source for row in mixed[:19]) == {"hot": 10, "a": 3, "b": 3, "c": 3}
     library = Tokenizer.from_file(default_tokenizer())
-    expected = [(row.doc_id, len(library.encode(row.text, add_special_tokens=False))) for row in mixed]
-    assert [(row.doc_id, row.n_tokens) for row in kept["bpe_encoding"].collect()] == expected
+    expected = [(position, row.doc_id, len(library.encode(row.text))) for position, row in enumerate(mixed)]
+    assert tuples(kept["bpe_encoding"], "position", "doc_id", "n_tokens") == expected
 
 
 def test_a_whole_run_leaves_no_copies_and_keeps_most_of_the_corpus(spark, corpus_dir, corpus):
