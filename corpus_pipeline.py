@@ -15,6 +15,7 @@ from saleroom.llm.exact_dedup import drop_exact_copies
 from saleroom.llm.language import fit_language_model, keep_known_languages
 from saleroom.llm.mixing import mix_sources, tempered_shares
 from saleroom.llm.queries import default_tokenizer, read_table, with_token_digests
+from saleroom.llm.rows import with_stored_position
 from saleroom.llm.simhash import drop_near_copies
 from saleroom.scratch import Scratch
 from saleroom.session import build_session
@@ -54,12 +55,12 @@ def source_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def bpe_encoding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's id, source and `token_ids`, their number, and digests of them and of the text decoded from them.
+    """Each row's id, source, `position` in the mix and `token_ids`, with digests of those and of their decoding.
 
     Texts are encoded whole. Null and empty ones have no tokens; repeated rows and null ids pass through.
     """
-    encoded = encode_documents(docs, default_tokenizer(), with_decoded=True, carried=("doc_id", "source"))
-    return with_token_digests(encoded)
+    placed, carried = with_stored_position(docs, Scratch(spark)), ("doc_id", "source", "position")
+    return with_token_digests(encode_documents(placed, default_tokenizer(), with_decoded=True, carried=carried))
 
 
 STAGES = [
