@@ -36,8 +36,10 @@ def assign_shards(docs: DataFrame, shards: int, scratch: Scratch, groups_per_lan
 
     Size is the text's UTF-8 bytes plus 16, and tokens are its words. Slots are gapless from 0, in a fixed random
     order. Equal texts share a shard, unless they exceed a shard's fair share by more than the largest document:
-    equal sizes come first, so such a group is spread. Null is the empty text. Repeated rows and null ids each get
-    a slot, ties go round the shards in a fixed order, and no input gives no rows.
+    equal sizes come first, so such a group is spread.
+
+    Null is the empty text, and long texts count whole. Repeated rows and null ids each get a slot, and ties go to
+    the shards in a fixed order. Other columns are ignored, whatever their names, and no input gives no rows.
     """
     text = text_or_empty()
     rows = scratch.keep(
@@ -52,16 +54,19 @@ def assign_shards(docs: DataFrame, shards: int, scratch: Scratch, groups_per_lan
     row_count, largest, *totals = rows.agg(F.count("*"), F.max("size"), *_load_sums()).first()
     fair_share = [max(total or 0, 1) / shards for total in totals]
     rows = _without_oversized_groups(rows, fair_share[0] + (largest or 0), PIECES_PER_SHARD * shards)
-    loads = [(total / share).alias(name) for total, share, name in zip(_load_sums(), fair_share, LOADS)]
+    groups = scratch.keep(rows.groupBy("group").agg(*_load_sums()))
     lanes = max(min(math.ceil(row_count / groups_per_lane), MAX_BINS // shards), 1)
-    placement = scratch.keep(_pack(scratch.keep(rows.groupBy("group").agg(*loads)), shards, lanes))
+    placement = scratch.keep(_pack(groups, fair_share, shards, lanes))
     placed = scratch.keep(join_dimensions(rows, {"group": placement}, spread_by=["key"]).drop("group"))
     slot = F.col("number").alias("slot")
     return numbered(placed, "shard", "key").select("key.doc_id", "size", "tokens", "text_crc32", "shard", slot, "key")
 
 
 def write_shards(docs: DataFrame, assignment: DataFrame, path: str) -> None:
-    """Write the documents to a new folder, with one subfolder per shard whose files are in slot order."""
+    """Write the documents to a new folder, with one subfolder per shard whose files are in slot order.
+
+    `shard` and `slot` replace any columns of those names.
+    """
     placed = documents_of(docs, assignment.select("key", "shard", "slot"))
     placed.orderBy("shard", "slot").write.partitionBy("shard").parquet(path)
 
@@ -80,7 +85,7 @@ def place(load: np.ndarray, residual: np.ndarray) -> int:
 
 
 def _load_sums() -> list[Column]:
-    return [F.sum("size"), F.sum("tokens"), F.count("*")]
+    return [F.sum("size").alias("size"), F.sum("tokens").alias("tokens"), F.count("*").alias("rows")]
 
 
 def _without_oversized_groups(rows: DataFrame, max_size: float, pieces: int) -> DataFrame:
@@ -91,20 +96,28 @@ def _without_oversized_groups(rows: DataFrame, max_size: float, pieces: int) ->
     return rows.withColumn("group", F.when(F.col("group").isin(oversized), piece).otherwise(F.col("group")))
 
 
-def _pack(groups: DataFrame, shards: int, lanes: int) -> DataFrame:
-    """A group is heavy if it would fill half of a lane's part of a shard; at most 6 * lanes * shards are."""
+def _pack(groups: DataFrame, fair_share: list[float], shards: int, lanes: int) -> DataFrame:
+    """A group is heavy if it would fill half of a lane's part of a shard; at most 6 * lanes * shards are.
+
+    Loads are summed as whole numbers, so that every run makes the same choices.
+    """
+
+    def loads_of(some: pa.Table | pa.RecordBatch) -> np.ndarray:
+        return np.column_stack([some[name].to_numpy() for name in LOADS]) / fair_share
+
+    weight = F.greatest(*(F.col(name) / share for name, share in zip(LOADS, fair_share)))
     # Short texts all weigh one row. Left in hash order, their mixed sizes let all three loads even out together.
-    largest_first = [F.greatest(*LOADS).desc(), "group"]
-    is_heavy = F.greatest(*LOADS) > 1 / (2 * lanes)
+    largest_first = [weight.desc(), "group"]
+    is_heavy = weight > 1 / (2 * lanes)
     heavy = groups.where(is_heavy).orderBy(*largest_first).toArrow()
     residual = np.ones((shards, len(LOADS)))
-    chosen = pa.array([place(load, residual) for load in _loads(heavy)], pa.int32())
+    chosen = pa.array([place(load, residual) for load in loads_of(heavy)], pa.int32())
     placed_first = groups.sparkSession.createDataFrame(pa.table({"group": heavy["group"], "shard": chosen}), PLACEMENT)
 
     light = groups.where(~is_heavy).withColumn("lane", F.pmod(F.xxhash64("group"), lanes).cast("int"))
     left = np.maximum(residual, 1e-12)
     demands = light.groupBy("lane").sum(*LOADS).collect()
-    capacities = {lane: left / left.sum(axis=0) * demand for lane, *demand in demands}
+    capacities = {lane: left / left.sum(axis=0) * demand / fair_share for lane, *demand in demands}
     shared = groups.sparkSession.sparkContext.broadcast(capacities)
 
     def pack_lanes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -112,7 +125,7 @@ def _pack(groups: DataFrame, shards: int, lanes: int) -> DataFrame:
         residuals: dict[int, np.ndarray] = {}
         for batch in batches:
             choices = []
-            for lane, load in zip(batch["lane"].to_pylist(), _loads(batch)):
+            for lane, load in zip(batch["lane"].to_pylist(), loads_of(batch)):
                 if lane not in residuals:
                     residuals[lane] = np.roll(shared.value[lane], -lane, axis=0)
                 choices.append((place(load, residuals[lane]) + lane) % shards)
@@ -120,7 +133,3 @@ def _pack(groups: DataFrame, shards: int, lanes: int) -> DataFrame:
 
     in_lanes = light.repartitionById(lanes, "lane").sortWithinPartitions(*largest_first)
     return in_lanes.mapInArrow(pack_lanes, PLACEMENT).unionByName(placed_first)
-
-
-def _loads(groups: pa.Table | pa.RecordBatch) -> np.ndarray:
-    return np.column_stack([groups[name].to_numpy() for name in LOADS])
