@@ -1,7 +1,7 @@
 """Byte-pair encoding in linear time by backtracking, and decoding through an offset table.
 
 A sequence of tokens is the byte-pair encoding of its text exactly if each two neighbours are *compatible*:
-encoding their text alone gives the two back (Berglund and van der Merwe, "Formalizing BPE tokenization", 2023).
+encoding their text alone gives the two back (van Antwerpen and Neubeck, "So many tokens, so little time", 2024).
 So no merges need to be replayed. The encoder takes the longest token that an Aho-Corasick automaton finds at
 the current position, tries shorter ones until one is compatible with the token before, and steps back if none
 is. Each prefix of a word has just one encoding, so no position is entered twice.
@@ -55,6 +55,7 @@ def encode_documents(
 
     Texts are encoded whole, with nothing added, cut or padded; special tokens in a text become their ids. Null
     and empty texts have no tokens. Repeated rows and null ids pass through. Nothing is shuffled.
+    Of equal merges the leftmost wins. Other columns are ignored, whatever their names, and no input gives no rows.
     """
     description = read_description(tokenizer_path)
     encoder = per_worker(docs.sparkSession, Encoder, description)

@@ -55,7 +55,8 @@ def embedding_groups(
     One row per input row: `vec_id`, `n_links` (other rows linked directly), `component_id` (the smallest id
     that links reach) and `kept` (whether that is its own). Vectors that are null, empty, zero, unlabelled or
     hold a null or non-finite number link with nothing, nor do vectors of different lengths. Repeated rows
-    link with each other. A null id is kept only if it reaches no other. No input gives no rows.
+    link with each other. A null id is kept only if it reaches no other.
+    Other columns are ignored, whatever their names, and no input gives no rows.
 
     A label gets a pivot per `cell_rows` distinct vectors, up to `max_pivots`, chosen from a sample of 1,024
     vectors plus four per pivot. Cells beyond `block_rows` are split into tiles. None of this changes the result.

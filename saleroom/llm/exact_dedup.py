@@ -115,7 +115,11 @@ class TextIndex:
 
 
 def exact_groups(docs: DataFrame, scratch: Scratch) -> DataFrame:
-    """`TextIndex.groups` of the documents, from an index that lasts as long as the scratch folder."""
+    """`TextIndex.groups` of the documents, from an index that lasts as long as the scratch folder.
+
+    Whole texts of any length are compared, and null is the empty text. The largest id stays, a null id is the
+    smallest, and repeated rows each count. Other columns are ignored, whatever their names, and no input gives no rows.
+    """
     return TextIndex.build(docs, scratch.new_path("text-index")).groups()
 
 

@@ -98,7 +98,11 @@ def fit_language_model(
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """`doc_id`, `lang_pred` and `score` for each input row, repeated rows and null ids included."""
+    """`doc_id`, `lang_pred` and `score` for each input row, repeated rows and null ids included.
+
+    Null and empty texts are `und`, long ones count whole, and a tie goes to the language that sorts first.
+    Other columns are ignored, whatever their names, and no input gives no rows.
+    """
     return docs.select("doc_id", model.predict(F.col("text")).alias("language")).select("doc_id", "language.*")
 
 

@@ -46,7 +46,8 @@ def scan_licenses(
     Whole texts are searched. A licence file that matches no template gives NOASSERTION rather than let a
     licence from further up through. Of several in one directory the best match wins, then the first path.
     Null and empty texts state nothing, a null repo is the empty name, and a null path inherits nothing.
-    Repeated rows and null ids pass through, and no input gives no rows. Texts are never shuffled.
+    Repeated rows and null ids pass through, and texts are never shuffled.
+    Other columns are ignored, whatever their names, and no input gives no rows.
     """
     steps = F.array_remove(F.split("path", "/"), "")
     is_license_file = F.coalesce(F.try_element_at(steps, F.lit(-1)).rlike(LICENSE_FILE), F.lit(False))

@@ -39,8 +39,8 @@ def schedule_mix(docs: DataFrame, shares: Shares, scratch: Scratch, block_rows:
     - `target_weight`, `block`, `release` and `deadline`, all null if the source has no share;
     - `selected`, and for selected rows the block's `slot` and the row's `position`, gapless from 0.
 
-    Texts play no part. Repeated rows and null ids are documents like any other, and rows with one id are
-    neighbours in their source. Equal deadlines go to the source listed first. No input gives no rows.
+    Texts of any length pass through. Repeated rows and null ids are documents like any other, and rows with one
+    id are neighbours in their source. Equal deadlines go to the source listed first. No input gives no rows.
     """
     sources, parts = _lowest_terms(shares)
     period = sum(parts)

@@ -116,7 +116,8 @@ def score_quality(
 
     `path` should name a section of the host, such as `urls.section_of` gives. A null host or path is the empty
     name. A null or blank text scores 0 and does not count for its site. Repeated rows and null ids are
-    documents like any other, and no input gives no rows. Texts are read whole, once, and never shuffled.
+    documents like any other. Texts of any length are read whole, once, and never shuffled.
+    Other columns are ignored, whatever their names, and no input gives no rows.
     """
     site = F.struct(F.coalesce(host, F.lit("")).alias("host"), F.coalesce(path, F.lit("")).alias("path"))
     evidence = docs.select("doc_id", site.alias("site"), classifier.log_odds(F.col("text")).alias("log_odds"))

@@ -44,7 +44,8 @@ def simhash_groups(
     (whether this is that document) and the document's `key`.
 
     Null, empty and blank texts have fingerprint zero and link like any other. Long texts count whole.
-    Repeated rows get the same answer. A null id is kept only if its group has no other. No input gives no rows.
+    Repeated rows get the same answer. A null id is kept only if its group has no other.
+    Other columns are ignored, whatever their names, and no input gives no rows.
     """
     prints = scratch.keep(docs.select(document_key(), fingerprint(F.col("text"), shingle_words).alias("node")))
     precedence = F.struct(F.col("key.doc_id").isNull().alias("has_no_id"), "key")

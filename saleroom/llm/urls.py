@@ -81,7 +81,7 @@ def filter_urls(
 
     A null or malformed url has an empty host and path and is judged by the prior alone. Even odds allow, and of
     equally long rules the first wins. Null html adds no words. Long urls and pages count whole. Repeated rows
-    and null ids each get a row, and no input gives no rows.
+    and null ids each get a row. Other columns are ignored, whatever their names, and no input gives no rows.
     """
     url, seeds = F.col("url"), F.lit(list(seed_words)).cast("array<string>")
     label = (F.lit(None) if is_bad is None else is_bad).cast("boolean").alias("is_bad")
