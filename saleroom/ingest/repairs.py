@@ -47,7 +47,7 @@ def repair_prices(store: Store, pages: DataFrame) -> int:
 
     def work(batch: Batch) -> dict:
         sources = batch.scratch.keep(true_prices(pages))
-        stored = batch.before.read_parts(SALES, batch.before.parts_under(SALES, Footprint.of(sources, SALES)))
+        stored = batch.before.read_under(SALES, Footprint.of(sources, SALES))
         compared = stored.withColumnRenamed("total_price", "old_price").join(sources, _SOURCE_KEY)
         is_right = F.abs(F.col("old_price") - F.col("new_price")) <= RELATIVE_TOLERANCE * F.col("new_price")
         wrong = compared.where(F.col("old_price").isNull() | ~is_right).select(*PRICE_REPAIRS.columns)

@@ -43,7 +43,7 @@ def insert_sales(
     if footprint is None:
         offered = batch.scratch.keep(offered)
         footprint = Footprint.of(offered, table)
-    stored = batch.before.read_parts(table, batch.before.parts_under(table, footprint)).select(*key)
+    stored = batch.before.read_under(table, footprint).select(*key)
     if footprint.sizes.total() * _KEY_BYTES <= broadcast_limit(batch.spark):
         stored = stored.join(F.broadcast(offered.select(*key)), key, "left_semi")
     busiest = (day for day, _ in footprint.sizes.most_common(MAIN_DAYS))

@@ -90,7 +90,7 @@ def _with_chains(
 def _stretches(chained: DataFrame, order: Sequence[str], walk_rows: int, scratch: Scratch) -> list[DataFrame]:
     """The first stretch of every chain, then the second, and so on. One row in `walk_rows` ends a stretch.
 
-    They are written once, to a folder each, so a round reads only its own rows.
+    They are written once, to a folder each, so a pass reads only its own rows.
     """
     position = F.struct(*order)
     ends = chained.where(F.pmod(F.xxhash64(*order), F.lit(walk_rows)) == 0)

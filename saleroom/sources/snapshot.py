@@ -81,6 +81,10 @@ class Snapshot(Tables):
         """The rows of some UTC days. No folder of another day is even listed."""
         return on_days(self.read_parts(table, self.parts_on(table, days)), days, table.time)
 
+    def read_under(self, table: Table, footprint: Footprint) -> DataFrame:
+        """At least the rows of a table with a time that share their key with some other rows."""
+        return on_days(self.read_parts(table, self.parts_under(table, footprint)), footprint.lanes, table.time)
+
     def added(self, table: Table) -> DataFrame:
         """The rows that batches have inserted since the table was last compacted."""
         return self.read_parts(table, self.parts(table, APPENDED))
