@@ -46,7 +46,7 @@ def embedding_groups(
     vectors: DataFrame,
     scratch: Scratch,
     min_cosine: float = 0.98,
-    cell_rows: int = 256,
+    cell_rows: int = 1024,
     max_pivots: int = 4096,
     block_rows: int = 2048,
 ) -> DataFrame:
@@ -67,9 +67,11 @@ def embedding_groups(
     named = counted.withColumns({"node": F.monotonically_increasing_id(), "dimensions": F.size("embedding")})
     points = scratch.keep(named)
 
-    placed = scratch.keep(_placed(points, math.sqrt(2 - 2 * min_cosine), cell_rows, max_pivots, scratch))
-    in_own_core = F.col("is_core") & (F.col("cell") == F.col("home"))
-    tiles = tiled(placed.withColumn("cell", F.explode("cells")), CELL, block_rows, scratch, is_settled=in_own_core)
+    placed, crowds = _placed(points, math.sqrt(2 - 2 * min_cosine), cell_rows, max_pivots, scratch)
+    # Neither two of a core nor two visitors need to meet. A crowd's cell is mostly core, any other mostly visitors.
+    is_visitor = F.col("cell") != F.col("home")
+    is_settled = F.when(F.col("cell") < crowds, F.col("is_core") & ~is_visitor).otherwise(is_visitor)
+    tiles = tiled(placed.withColumn("cell", F.explode("cells")), CELL, block_rows, scratch, is_settled)
     joined = tiles.mapInArrow(partial(_join_tiles, min_cosine=min_cosine), "node bigint, root bigint, links bigint")
     found = scratch.keep(joined.unionByName(_links_within_cores(placed, scratch)))
 
@@ -97,14 +99,19 @@ def _identity() -> Column:
     return F.when(can_link, F.array(*(F.xxhash64(F.lit(half), "label", "embedding") for half in range(2))))
 
 
-def _placed(points: DataFrame, radius: float, cell_rows: int, max_pivots: int, scratch: Scratch) -> DataFrame:
-    """Give each point its `home` and all its `cells`. Labels share one list of pivots, and small ones use its start."""
+def _placed(
+    points: DataFrame, radius: float, cell_rows: int, max_pivots: int, scratch: Scratch
+) -> tuple[DataFrame, int]:
+    """The points with their `home`, all their `cells` and `is_core`, and how many of the first cells hold crowds.
+
+    Labels share one list of pivots, and small ones use only its start.
+    """
     spaced = points.withColumn("space", F.struct("label", "dimensions"))
     wanted = F.least(F.greatest(F.ceil(F.count("*") / cell_rows), F.lit(MIN_PIVOTS)), F.lit(max_pivots))
     spaces = scratch.keep(spaced.groupBy("space").agg(wanted.alias("pivots"), F.count("*").alias("size")))
     count, distinct = (total or 0 for total in spaces.agg(F.max("pivots"), F.sum("size")).first())
     sample = bounded_sample(points, distinct, CROWD_CANDIDATES + CANDIDATES_PER_PIVOT * count, "identity")
-    chosen = _choose_pivots(sample.select("embedding").toArrow()["embedding"].combine_chunks(), count, radius)
+    chosen, crowds = _choose_pivots(sample.select("embedding").toArrow()["embedding"].combine_chunks(), count, radius)
     pivots = points.sparkSession.sparkContext.broadcast(chosen)
 
     @F.arrow_udf("home int, cells array<int>, is_core boolean")
@@ -117,7 +124,7 @@ def _placed(points: DataFrame, radius: float, cell_rows: int, max_pivots: int, s
 
     sized = join_dimensions(spaced, {"space": spaces}, spread_by=["node"])
     placed = sized.withColumn("place", place_of("embedding", "pivots"))
-    return placed.select("node", "copies", "label", "dimensions", "embedding", "place.*")
+    return scratch.keep(placed.select("node", "copies", "label", "dimensions", "embedding", "place.*")), crowds
 
 
 def _links_within_cores(placed: DataFrame, scratch: Scratch) -> DataFrame:
@@ -143,8 +150,8 @@ def _strips(embeddings: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             yield rows, _unit_rows(embeddings.take(rows))
 
 
-def _choose_pivots(sample: pa.Array, count: int, radius: float) -> np.ndarray:
-    """The centres of the sample's crowds, then the candidates farthest from all pivots so far.
+def _choose_pivots(sample: pa.Array, count: int, radius: float) -> tuple[np.ndarray, int]:
+    """The centres of the sample's crowds, then the candidates farthest from all so far; and the number of crowds.
 
     Pivots stay two radii apart, so that few borders run through a crowd.
     """
@@ -153,16 +160,20 @@ def _choose_pivots(sample: pa.Array, count: int, radius: float) -> np.ndarray:
         candidates[rows, : units.shape[1]] = units
     first = candidates[:CROWD_CANDIDATES]
     are_near, too_close = first @ first.T >= 1 - radius**2 / 2, 1 - 2 * radius**2
-    neighbours, closeness, pivots = are_near.sum(axis=1), np.full(len(candidates), -np.inf), []
+    neighbours, pivots, closeness = are_near.sum(axis=1), [], np.full(len(candidates), -np.inf)
+
+    def add(pivot: np.ndarray) -> None:
+        pivots.append(pivot)
+        np.maximum(closeness, candidates @ pivot, out=closeness)
+
+    while len(pivots) < count and neighbours.max() >= CROWD_SIZE:
+        crowd = are_near[neighbours.argmax()]
+        add(first[crowd].mean(axis=0))
+        neighbours[crowd | (closeness[: len(first)] >= too_close)] = 0
+    crowds = len(pivots)
     while len(pivots) < count and closeness.min() < too_close:
-        crowds = neighbours * (closeness[: len(first)] < too_close)
-        if crowds.max() >= CROWD_SIZE:
-            pivots.append(first[are_near[crowds.argmax()]].mean(axis=0))
-            neighbours[are_near[crowds.argmax()]] = 0
-        else:
-            pivots.append(candidates[closeness.argmin()])
-        closeness = np.maximum(closeness, candidates @ pivots[-1])
-    return np.array(pivots)
+        add(candidates[closeness.argmin()])
+    return np.array(pivots), crowds
 
 
 def _places(units: np.ndarray, pivots: np.ndarray, counts: np.ndarray, radius: float) -> Iterator[tuple]:

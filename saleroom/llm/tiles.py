@@ -2,8 +2,8 @@
 
 An ordinary group is one tile. A crowded group is hashed into blocks, and each pair of blocks, a block
 with itself included, is a tile that any task may take. So every two members meet, and no task holds
-more than two blocks of a group at a time. Members already known to match each other get blocks of
-their own, which are not paired among themselves.
+more than two blocks of a group at a time. Members that need not meet each other get blocks of their
+own, which are not paired among themselves.
 """
 
 from __future__ import annotations
@@ -40,7 +40,7 @@ def tiled(
         return F.ceil(F.count_if(which) * one_in / block_rows).cast("int")
 
     estimates = F.greatest(blocks_for(~is_settled), F.lit(1)).alias("open"), blocks_for(is_settled).alias("settled")
-    sample = keyed.where(F.pmod(F.hash("node"), one_in) == 0)
+    sample = keyed.where(F.pmod(F.xxhash64(F.lit("sample"), "node"), one_in) == 0)
     counted = sample.groupBy("group_hash").agg(F.count("*").alias("size"), *estimates)
     crowded = scratch.keep(counted.where(F.col("size") * one_in > block_rows).drop("size"))
     sized = join_dimensions(keyed, {"group_hash": crowded}, spread_by=["node"]).fillna({"open": 1, "settled": 0})
