@@ -35,8 +35,8 @@ def assign_shards(docs: DataFrame, shards: int, scratch: Scratch, groups_per_lan
     """One row per input row: `doc_id`, `size`, `tokens`, `text_crc32`, `shard`, `slot` and the document's `key`.
 
     Size is the text's UTF-8 bytes plus 16, and tokens are its words. Slots are gapless from 0, in a fixed random
-    order. Equal texts share a shard, unless they exceed a shard's fair share by more than the largest document:
-    equal sizes come first, so such a group is spread.
+    order. Equal texts share a shard. Only a hot group is spread, for the sake of equal sizes: one with more rows
+    than there are shards, whose bytes exceed a shard's fair share by more than the largest document.
 
     Null is the empty text, and long texts count whole. Repeated rows and null ids each get a slot, and ties go to
     the shards in a fixed order. Other columns are ignored, whatever their names, and no input gives no rows.
@@ -53,7 +53,7 @@ def assign_shards(docs: DataFrame, shards: int, scratch: Scratch, groups_per_lan
     )
     row_count, largest, *totals = rows.agg(F.count("*"), F.max("size"), *_load_sums()).first()
     fair_share = [max(total or 0, 1) / shards for total in totals]
-    rows = _without_oversized_groups(rows, fair_share[0] + (largest or 0), PIECES_PER_SHARD * shards)
+    rows = _without_oversized_groups(rows, fair_share[0] + (largest or 0), shards)
     groups = scratch.keep(rows.groupBy("group").agg(*_load_sums()))
     lanes = max(min(math.ceil(row_count / groups_per_lane), MAX_BINS // shards), 1)
     placement = scratch.keep(_pack(groups, fair_share, shards, lanes))
@@ -88,11 +88,11 @@ def _load_sums() -> list[Column]:
     return [F.sum("size").alias("size"), F.sum("tokens").alias("tokens"), F.count("*").alias("rows")]
 
 
-def _without_oversized_groups(rows: DataFrame, max_size: float, pieces: int) -> DataFrame:
+def _without_oversized_groups(rows: DataFrame, max_size: float, shards: int) -> DataFrame:
     """Cut the oversized groups, of which there are fewer than shards, into pieces that count as groups."""
-    sizes = rows.groupBy("group").agg(F.sum("size").alias("size"))
-    oversized = [bytes(row.group) for row in sizes.where(F.col("size") > max_size).collect()]
-    piece = F.concat("group", F.pmod(F.xxhash64("key"), pieces).cast("string").cast("binary"))
+    is_oversized = (F.col("size") > max_size) & (F.col("rows") > shards)
+    oversized = [bytes(row.group) for row in rows.groupBy("group").agg(*_load_sums()).where(is_oversized).collect()]
+    piece = F.concat("group", F.pmod(F.xxhash64("key"), PIECES_PER_SHARD * shards).cast("string").cast("binary"))
     return rows.withColumn("group", F.when(F.col("group").isin(oversized), piece).otherwise(F.col("group")))
 
 

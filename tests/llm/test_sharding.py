@@ -50,6 +50,11 @@ def test_a_group_that_no_shard_could_hold_is_spread(spark, scratch):
     assert assigned["shard"].nunique() == 10 and spreads(assigned)["size"] < 0.02
 
 
+def test_a_few_copies_stay_together_even_if_shards_are_left_empty(spark, scratch):
+    assigned = assign_shards(documents(spark, enumerate(["same"] * 5 + ["Same", "other"])), 40, scratch)
+    assert sorted(size for _, size in assigned.groupBy("shard").count().collect()) == [1, 1, 5]
+
+
 def test_the_query_gives_near_equal_bytes(spark, corpus_dir, corpus):
     assigned = balanced_shards(spark, corpus_dir).toPandas().sort_values("doc_id")
     texts = [corpus[doc_id]["text"].encode() for doc_id in sorted(corpus)]
