@@ -34,7 +34,7 @@ def connected_components(links: DataFrame, scratch: Scratch, edges_per_task: int
         renamings.append(scratch.keep(proposals.groupBy("node").agg(F.min_by("name", "rank").alias("component"))))
         ends = {end: renamings[-1].toDF(end, f"{end}_name") for end in edges.columns}
         renamed = join_dimensions(edges, ends, edges.columns).select("low_name", "high_name")
-        edges, count = scratch.keep_counted(_proper_edges(renamed))
+        edges, count = scratch.keep_counted(_proper_edges(renamed).distinct())
 
     names = scratch.keep(_proposed_names(edges.coalesce(1), len(renamings)).drop("rank").toDF("node", "component"))
     for earlier in reversed(renamings):
@@ -53,7 +53,7 @@ def least_in_component(values: DataFrame, links: DataFrame, scratch: Scratch) ->
 def _proper_edges(links: DataFrame) -> DataFrame:
     one, other = map(F.col, links.columns)
     ends = F.least(one, other).alias("low"), F.greatest(one, other).alias("high")
-    return links.where(one != other).select(*ends).distinct()
+    return links.where(one != other).select(*ends)
 
 
 def _proposed_names(edges: DataFrame, seed: int) -> DataFrame:
