@@ -48,7 +48,7 @@ def embedding_groups(
     min_cosine: float = 0.98,
     cell_rows: int = 1024,
     max_pivots: int = 4096,
-    block_rows: int = 2048,
+    block_rows: int = 4096,
 ) -> DataFrame:
     """Link every two rows of equal `label` whose `embedding`s have a cosine of `min_cosine` or more, as doubles.
 
