@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saleroom.functions.times import DAY_COLUMN, on_days, utc_day
+from saleroom.functions.times import ALL_TIME, DAY_COLUMN, Period, during, on_days, utc_day
 from saleroom.schemas import Table
 from saleroom.sources.parquet import LANE_COLUMN, day_of, finest_lane, no_rows, read_by_day, read_plain, read_table
 from saleroom.sources.tables import Tables
@@ -83,7 +83,8 @@ class Snapshot(Tables):
 
     def read_under(self, table: Table, footprint: Footprint) -> DataFrame:
         """At least the rows of a table with a time that share their key with some other rows."""
-        return on_days(self.read_parts(table, self.parts_under(table, footprint)), footprint.lanes, table.time)
+        span = Period.days(min(footprint.lanes), max(footprint.lanes)) if footprint.lanes else ALL_TIME
+        return during(self.read_parts(table, self.parts_under(table, footprint)), span, table.time)
 
     def added(self, table: Table) -> DataFrame:
         """The rows that batches have inserted since the table was last compacted."""
