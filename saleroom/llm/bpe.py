@@ -40,8 +40,12 @@ PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 OTHER_BYTES = dict(enumerate(sorted(set(range(0x100)).difference(PRINTABLE_BYTES)), start=0x100))
 # How byte-level vocabularies cut words if their file gives no pattern.
 DEFAULT_WORD = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-# Up to here, all regular expression engines and Unicode versions agree on letters, digits and white space.
-LAST_LATIN = "\u024f"
+# The Latin script, dashes and quotes. None combines with a neighbour, and all regular expression engines and
+# Unicode versions agree on which of them are letters, digits and white space.
+LATIN = frozenset(map(chr, (*range(0x250), *range(0x2010, 0x2028))))
+# Normalising steps that treat each Latin character by itself, and the one that only tidies white space.
+BY_CHARACTER = ("NFC", "Lowercase")
+SINGLE_SPACES = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
 UNSUPPORTED_SETTINGS = (
     *("dropout", "ignore_merges", "continuing_subword_prefix"),
     *("add_prefix_space", "single_word", "lstrip", "rstrip"),
@@ -94,6 +98,10 @@ def _cutting_steps(parsed: dict) -> list[dict]:
     return parsed["pre_tokenizer"].get("pretokenizers", [parsed["pre_tokenizer"]]) if parsed["pre_tokenizer"] else []
 
 
+def _normalising_steps(parsed: dict) -> list[dict]:
+    return parsed["normalizer"].get("normalizers", [parsed["normalizer"]]) if parsed["normalizer"] else []
+
+
 def _converted(rows: DataFrame, convert: Callable[[list[bytes]], dict[str, pa.Array]], added: str) -> DataFrame:
     """Replace the last column by the added ones, in small portions, since they are several times its size."""
     *carried, source = rows.schema
@@ -150,7 +158,7 @@ class WordEncoder:
         self._lengths = [len(spelling) for spelling in spellings]
         self._next_shorter = [self._longest_proper_prefix(spelling) for spelling in spellings]
         self._packed_ids = [struct.pack("<I", vocabulary[name]) for name in names]
-        self._compatible = Memo(self._is_compatible)
+        self._compatible = Memo(lambda cell: self._is_compatible(divmod(cell, len(self._lengths))))
 
     def encode(self, word: str) -> bytes:
         """The packed ids of a non-empty word."""
@@ -160,10 +168,10 @@ class WordEncoder:
         for last, token in self._automaton.iter(_with_end(word) if self._marks_ends else word):
             longest_at[last + 1 - lengths[token]] = token
 
-        tokens, position = [], 0
+        tokens, position, row_width = [], 0, len(lengths)
         while position < len(word):
             token = longest_at[position]
-            while tokens and not compatible[tokens[-1], token]:
+            while tokens and not compatible[tokens[-1] * row_width + token]:
                 while next_shorter[token] is None:
                     token = tokens.pop()
                     position -= lengths[token]
@@ -193,7 +201,12 @@ class WordEncoder:
 
 
 class Encoder:
-    """Encodes whole texts. They are cut at spaces, which no word spans, and each distinct piece is encoded once."""
+    """Encodes whole texts, and each distinct word in them once.
+
+    Latin text is normalised by a table and cut into words in one go. Any other needs the file's own, slower steps,
+    with the Unicode tables they expect. It is first cut at spaces, which no word spans, so that they see each
+    distinct piece once.
+    """
 
     def __init__(self, description: str):
         parsed = json.loads(description)
@@ -202,6 +215,12 @@ class Encoder:
         front = Tokenizer.from_str(json.dumps({**parsed, "model": {**model, "vocab": {}, "merges": []}}))
         self._normalise = front.normalizer.normalize_str if front.normalizer else str
         self._pre_tokenize = front.pre_tokenizer.pre_tokenize_str
+        steps = _normalising_steps(parsed)
+        is_by_character = all(step["type"] in BY_CHARACTER or (word_end and step == SINGLE_SPACES) for step in steps)
+        forms = {character: self._normalise(character) for character in LATIN} if is_by_character else {}
+        tabled = {character: form for character, form in forms.items() if form in LATIN}
+        self._normal_forms = str.maketrans("".join(tabled), "".join(tabled.values()))
+        self._is_latin = re.compile(f"[{re.escape(''.join(tabled))}]*+" if tabled else "").fullmatch
         pattern = next((step["pattern"]["Regex"] for step in _cutting_steps(parsed)[:-1]), DEFAULT_WORD)
         self._find_words = regex.compile(pattern).findall
         # Vocabularies that mark word ends drop white space. In the others, a space belongs to the next word.
@@ -214,7 +233,12 @@ class Encoder:
 
     def encode(self, text: bytes) -> bytes:
         """The packed ids of a text in UTF-8."""
-        return b"".join(b"".join(map(self._pieces.__getitem__, self._cut_pieces(chunk))) for chunk in chunks(text))
+        return b"".join(map(self._encode_chunk, chunks(text)))
+
+    def _encode_chunk(self, chunk: bytes) -> bytes:
+        if self._is_latin(chunk.decode(errors="replace")):
+            return self._encode_piece(chunk)
+        return b"".join(map(self._pieces.__getitem__, self._cut_pieces(chunk)))
 
     def _encode_piece(self, piece: bytes) -> bytes:
         encoded = []
@@ -222,14 +246,13 @@ class Encoder:
             if part in self._special:
                 encoded.append(self._special[part])
             else:
-                encoded += map(self._words.__getitem__, self._cut_words(self._normalise(part)))
+                encoded += map(self._words.__getitem__, self._normal_words(part))
         return b"".join(encoded)
 
-    def _cut_words(self, text: str) -> list[str]:
-        """Beyond the Latin script the file's own, slower pre-tokenizer decides, with the Unicode tables it expects."""
-        if text.isascii() or max(text) <= LAST_LATIN:
-            return self._find_words(text)
-        return [_bytes_of(word).decode() for word, _ in self._pre_tokenize(text)]
+    def _normal_words(self, text: str) -> list[str]:
+        if self._is_latin(text):
+            return self._find_words(text.translate(self._normal_forms))
+        return [_bytes_of(word).decode() for word, _ in self._pre_tokenize(self._normalise(text))]
 
 
 class Decoder:

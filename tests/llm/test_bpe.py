@@ -53,6 +53,23 @@ def test_any_text_is_encoded_and_decoded_as_the_tokenizers_library_does(name, te
     assert decoder.decode(packed(ids)) == library.decode(ids, skip_special_tokens=False)
 
 
+@pytest.mark.parametrize("name", [WITH_WORD_ENDS, BYTE_LEVEL])
+def test_every_two_latin_characters_are_encoded_side_by_side_as_the_library_does(name):
+    library, encoder, _ = loaded(name)
+    lowered_within = [character for character in sorted(bpe.LATIN) if character.lower() in bpe.LATIN]
+    texts = [character.join(lowered_within) for character in sorted(bpe.LATIN)]
+    for text, expected in zip(texts, library.encode_batch(texts, add_special_tokens=False)):
+        assert encoder.encode(text.encode()) == packed(expected.ids)
+
+
+def test_a_normaliser_that_looks_at_several_characters_is_followed():
+    description = json.loads(bpe.read_description(path_of(WITH_WORD_ENDS)))
+    description["normalizer"]["normalizers"].append({"type": "Replace", "pattern": {"String": "ph"}, "content": "f"})
+    library, text = Tokenizer.from_str(json.dumps(description)), "A Photograph of a dolphin."
+    expected = library.encode(text, add_special_tokens=False).ids
+    assert Encoder(json.dumps(description)).encode(text.encode()) == packed(expected)
+
+
 @settings(max_examples=300, deadline=None, database=None)
 @given(choices=st.lists(st.tuples(st.integers(0, 30), st.integers(0, 30)), max_size=14), word=st.text("ab", min_size=1))
 def test_backtracking_equals_merging_by_rank_under_any_merges(choices, word):
