@@ -11,30 +11,38 @@ PHRASINGS = (
     "This file is distributed under the terms of {}",
 )
 
+# The conditions that Creative Commons licences combine, and the reach that each version's title names.
+COMMONS_CONDITIONS = {
+    "BY": "Attribution",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-SA": "Attribution-ShareAlike",
+}
+COMMONS_VERSIONS = {"3.0": "Unported", "4.0": "International"}
+
 NAMES = {
+    f"CC-{code}-{version}": (f"CC {code} {version}", f"a Creative Commons {conditions} {version} {reach} License")
+    for code, conditions in COMMONS_CONDITIONS.items()
+    for version, reach in COMMONS_VERSIONS.items()
+} | {
     "AGPL-3.0": ("the GNU Affero General Public License, version 3", "the GNU AGPL v3", "the AGPLv3"),
     "Apache-2.0": ("the Apache License, Version 2.0", "the Apache 2.0 License"),
     "BSD-2-Clause": ("the BSD 2-Clause License",),
     "BSD-3-Clause": ("the BSD 3-Clause License",),
-    "CC-BY-4.0": ("CC BY 4.0", "a Creative Commons Attribution 4.0 International License"),
-    "CC-BY-NC-4.0": ("CC BY-NC 4.0", "a Creative Commons Attribution-NonCommercial 4.0 International License"),
-    "CC-BY-NC-ND-4.0": (
-        "CC BY-NC-ND 4.0",
-        "a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License",
-    ),
-    "CC-BY-NC-SA-4.0": (
-        "CC BY-NC-SA 4.0",
-        "a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License",
-    ),
-    "CC-BY-ND-4.0": ("CC BY-ND 4.0", "a Creative Commons Attribution-NoDerivatives 4.0 International License"),
-    "CC-BY-SA-4.0": ("CC BY-SA 4.0", "a Creative Commons Attribution-ShareAlike 4.0 International License"),
+    "BSL-1.0": ("the Boost Software License, Version 1.0",),
     "CC0-1.0": ("CC0 1.0 Universal",),
+    "EPL-2.0": ("the Eclipse Public License 2.0",),
+    "GFDL-1.3": ("the GNU Free Documentation License, Version 1.3",),
     "GPL-2.0": ("the GNU General Public License, version 2", "the GNU GPL v2", "the GPLv2"),
     "GPL-3.0": ("the GNU General Public License, version 3", "the GNU GPL v3", "the GPLv3"),
     "ISC": ("the ISC License",),
+    "LGPL-2.0": ("the GNU Library General Public License, version 2",),
     "LGPL-2.1": ("the GNU Lesser General Public License, version 2.1",),
     "LGPL-3.0": ("the GNU Lesser General Public License, version 3", "the LGPLv3"),
     "MIT": ("the MIT License",),
+    "MPL-1.1": ("the Mozilla Public License, Version 1.1",),
     "MPL-2.0": ("the Mozilla Public License, Version 2.0",),
 }
 
@@ -85,6 +93,8 @@ WORDINGS = {
     "Apache-2.0": (APACHE_HEADER, "Apache License, Version 2.0, January 2004, http://www.apache.org/licenses/"),
     "BSD-2-Clause": (f"{BSD_TWO_CLAUSES} {BSD_DISCLAIMER}",),
     "BSD-3-Clause": (f"{BSD_TWO_CLAUSES} {BSD_THIRD_CLAUSE} {BSD_DISCLAIMER}",),
+    "CC0-1.0": ("Creative Commons Legal Code, CC0 1.0 Universal",),
+    "GFDL-1.3": ("GNU Free Documentation License, Version 1.3, 3 November 2008",),
     "GPL-2.0": (
         GNU_HEADER.format("GNU General Public License", "2"),
         "GNU General Public License, Version 2, June 1991",
@@ -94,6 +104,10 @@ WORDINGS = {
         "GNU General Public License, Version 3, 29 June 2007",
     ),
     "ISC": (ISC_GRANT,),
+    "LGPL-2.0": (
+        GNU_HEADER.format("GNU Library General Public License", "2"),
+        "GNU Library General Public License, Version 2, June 1991",
+    ),
     "LGPL-2.1": (
         GNU_HEADER.format("GNU Lesser General Public License", "2.1"),
         "GNU Lesser General Public License, Version 2.1, February 1999",

@@ -3,6 +3,9 @@
 Passages of a text and licence templates are sparse TF-IDF vectors of words and word pairs, compared by cosine.
 A term's IDF counts the licences that use it, so what they all say weighs little and what tells them apart weighs
 much. Terms of no template weigh the most, which keeps prose that merely mentions a licence from matching.
+
+Two versions of a licence may differ in one digit of their notice, which a cosine barely sees. So a passage whose
+version contradicts that of its closest template is reported as unrecognised, not as that relative.
 """
 
 from __future__ import annotations
@@ -26,6 +29,8 @@ from saleroom.scratch import Scratch
 UNRECOGNISED = "NOASSERTION"
 MIN_SIMILARITY = 0.75
 LICENSE_FILE = r"(?i)^((un)?licen[sc]e|copying)([-_][\w-]+)?(\.(txt|md|rst|html|lesser|lib|\d+))*$"
+# In a passage's words, a version of one or two lone digits, such as `2 1`, `v3` or `gplv3`. A minor 0 is left out.
+VERSION = re.compile(rb"(?:\b|v)(\d)\b(?: 0\b| ([1-9])\b)?")
 SENTENCE_END = re.compile(rb"\n|[.!?] +(?=\S)")
 # Lower-cases letters and turns all other ASCII but digits, comment marks included, into spaces.
 WORD_BYTES = bytes(byte if byte > 0x7F or chr(byte).isalnum() else ord(" ") for byte in range(0x100)).lower()
@@ -43,8 +48,9 @@ def scan_licenses(
     the `license_path` of the file that states it, and its `origin`: `own`, `inherited` from the nearest directory
     of the same repo with a LICENSE or COPYING file, or `none`.
 
-    Whole texts are searched. A licence file that matches no template gives NOASSERTION rather than let a
-    licence from further up through. Of several in one directory the best match wins, then the first path.
+    Whole texts are searched. A licence file that matches no template, and a notice of a version without one, give
+    NOASSERTION rather than let a licence from further up through. Of several licence files in one directory the
+    best match wins, then the first path.
     Null and empty texts state nothing, a null repo is the empty name, and a null path inherits nothing.
     Repeated rows and null ids pass through, and texts are never shuffled.
     Other columns are ignored, whatever their names, and no input gives no rows.
@@ -115,6 +121,7 @@ class TemplateMatcher:
         self._min_similarity = min_similarity
         self._licenses = [name for name, texts in templates.items() for _ in texts]
         wordings = [_words(text.encode()) for text in chain(*templates.values())]
+        self._versions = [_versions(words) for words in wordings]
         users = defaultdict(set)
         for name, words in zip(self._licenses, wordings):
             for term in _terms(words):
@@ -169,7 +176,10 @@ class TemplateMatcher:
             if term in self._postings:
                 numbers, weights = self._postings[term]
                 cosines[numbers] += weight * weights
-        return self._licenses[cosines.argmax()], min(float(cosines.max()), 1.0)
+        best = cosines.argmax()
+        stated, expected = _versions(passage), self._versions[best]
+        is_relative = stated and expected and stated.isdisjoint(expected)
+        return UNRECOGNISED if is_relative else self._licenses[best], min(float(cosines[best]), 1.0)
 
     def _find_anchors(self) -> set[bytes]:
         """Words of which every matching passage must have one, so that most texts are passed over at a glance.
@@ -199,5 +209,9 @@ def _words(text: bytes) -> list[bytes]:
     return text.translate(WORD_BYTES).replace(b"licenc", b"licens").split()
 
 
+def _versions(words: list[bytes]) -> set[tuple[bytes, bytes]]:
+    return set(VERSION.findall(b" ".join(words)))
+
+
 def _terms(words: list[bytes]) -> Iterator[Term]:
     return chain(zip(words), pairwise(words))

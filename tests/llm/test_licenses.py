@@ -44,6 +44,14 @@ def terms(text):
         ("// SPDX-License-Identifier: MPL-2.0\nint main() {}", "MPL-2.0"),
         (f"{prose(1)} Released under the MIT licence. {prose(2)}", "MIT"),
         (f"{LONG_TEXT}\nLicensed under CC BY-NC-SA 4.0.", "CC-BY-NC-SA-4.0"),
+        ("This work is licensed under a Creative Commons Attribution-ShareAlike 3.0 License.", "CC-BY-SA-3.0"),
+        ("Licensed under CC BY 3.0.", "CC-BY-3.0"),
+        ("Licensed under the Apache License, Version 2.", "Apache-2.0"),
+        ("Released under the GNU General Public License, version 3.0.", "GPL-3.0"),
+        (as_header(COPYRIGHT, wordings.GNU_HEADER.format("GNU General Public License", 1)), UNRECOGNISED),
+        ("This file is distributed under the terms of the Mozilla Public License, Version 1.1.", "MPL-1.1"),
+        ("This file is distributed under the terms of the GNU Free Documentation License, Version 1.2.", UNRECOGNISED),
+        (as_header(wordings.GNU_HEADER.format("GNU Library General Public License", 2)), "LGPL-2.0"),
         (COPYRIGHT, RIGHTS_RESERVED),
         ("Mit. Komm mit. By nd sa.", None),
         ("We wondered for a while whether the MIT License would suit a bakery.", None),
@@ -55,6 +63,11 @@ def test_notices_are_recognised_wherever_they_stand_and_mentions_are_not(matcher
     assert matcher.match(text.encode(), False)[0] == expected
 
 
+def test_every_template_is_told_from_all_other_licences(matcher):
+    for name, texts in TEMPLATES.items():
+        assert {matcher.match(text.encode(), True)[0] for text in texts} == {name}
+
+
 def test_the_sparse_search_with_its_shortcut_finds_what_dense_cosines_find(matcher):
     users = Counter(term for texts in TEMPLATES.values() for term in set().union(*map(terms, texts)))
 
