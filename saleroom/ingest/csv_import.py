@@ -13,7 +13,7 @@ from saleroom.operators.joins import join_dimensions
 from saleroom.schemas import STORED_TABLES, Table
 from saleroom.session import side_by_side
 from saleroom.sources.batch import Batch
-from saleroom.sources.csv_records import HEADER, MALFORMED, SAMPLE_FILES, WELL_FORMED, header_of, parse_records
+from saleroom.sources.csv_records import HEADER, MALFORMED, SAMPLE_FILES, WELL_FORMED, header_of, parse_sample
 from saleroom.sources.snapshot import Snapshot
 from saleroom.sources.store import Store
 
@@ -56,13 +56,9 @@ def _import(batch: Batch, records: DataFrame, strict: bool) -> dict:
     if any(batch.before.parts(table) for table in STORED_TABLES):
         raise ValueError("a CSV sample brings its own ids and can only be imported into an empty store")
 
-    def parse(table: Table) -> DataFrame:
-        return batch.scratch.keep(parse_records(records, table))
-
-    parsed = dict(zip(STORED_TABLES, side_by_side(batch.spark, *(partial(parse, table) for table in STORED_TABLES))))
     sound: dict[Table, DataFrame] = {}
     refusals, refused_files = [], []
-    for table, rows in parsed.items():
+    for table, rows in parse_sample(records, batch.scratch).items():
         refused = batch.scratch.keep(_refused(rows, table, sound))
         refusals.append(refused)
         sound[table] = rows.where(F.col("status") == WELL_FORMED).join(refused, "record_id", "left_anti")

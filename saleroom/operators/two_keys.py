@@ -97,8 +97,7 @@ def _stretches(chained: DataFrame, order: Sequence[str], walk_rows: int, scratch
     of_chain = {"_chain": ends.groupBy("_chain").agg(F.collect_set(position).alias("_ends"))}
     passed = F.zeroifnull(F.array_size(F.filter("_ends", lambda end: end < position)))
     numbered = join_dimensions(chained, of_chain, order).select(*chained.columns, passed.alias("stretch"))
-    numbered.write.partitionBy("stretch").parquet(path := scratch.new_path("stretches"))
-    written = scratch.spark.read.schema(numbered.schema).parquet(path)
+    written = scratch.keep(numbered, "stretch")
     (last,) = written.agg(F.max("stretch")).first()
     return [written.where(F.col("stretch") == number).drop("stretch") for number in range(last + 1)]
 

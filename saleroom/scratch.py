@@ -40,13 +40,13 @@ class Scratch:
                 self._folder.remove_at_exit()
             return f"{self._folder.path}/{label}-{next(self._numbers)}"
 
-    def keep(self, rows: DataFrame) -> DataFrame:
-        """Write the rows and read them back.
+    def keep(self, rows: DataFrame, *folders_by: str) -> DataFrame:
+        """Write the rows, in a folder for each value of any columns named, and read them back.
 
         That cuts their lineage, outlives any executor and tells the optimizer their true size.
         """
         path = self.new_path("table")
-        rows.write.parquet(path)
+        rows.write.parquet(path, partitionBy=list(folders_by) or None)
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def keep_counted(self, rows: DataFrame) -> tuple[DataFrame, int]:

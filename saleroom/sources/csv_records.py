@@ -8,6 +8,8 @@ records are cut and checked here with expressions.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from saleroom.functions.json_text import is_json
 from saleroom.functions.times import on_calendar
 from saleroom.operators.spread import spread_over_cores
 from saleroom.schemas import ACCOUNTS, ASSETS, AUCTION_TYPES, COLLECTIONS, SALES, Table
+from saleroom.scratch import Scratch
 
 # The file of a sample that holds each table.
 SAMPLE_FILES = {
@@ -52,27 +55,13 @@ def parse_records(records: DataFrame, table: Table) -> DataFrame:
 
     A malformed record keeps its `record_text`.
     """
-    text = F.col("record_text")
-    in_form = forms.has_form(text, ",".join(_field_pattern(table, name) for name in table.columns))
-    own_records = spread_over_cores(records.where(F.col("file_name") == SAMPLE_FILES[table]))
-    cut = own_records.withColumn("fields", F.when(in_form, _fields(text)))
+    return _of_file(_parsed(records, [table]), table)
 
-    values, is_well_formed = {}, F.col("fields").isNotNull()
-    for index, (name, kind) in enumerate(table.columns.items()):
-        field = F.get("fields", index)
-        content = _unquoted(field)
-        values[name] = content.try_cast(kind)
-        if name == "quantity":
-            values |= {name: forms.to_whole_quantity(content), "quantity_text": content}
-        # A pattern cannot tell whether a date is real or a text is JSON.
-        elif kind == "timestamp":
-            is_well_formed &= (field == "") | on_calendar(F.col(name))
-        elif name == "details":
-            is_well_formed &= (field == "") | is_json(F.col(name))
 
-    status = F.when(text == header_of(table), HEADER).when(is_well_formed, WELL_FORMED).otherwise(MALFORMED)
-    kept_text = F.when(F.col("status") == MALFORMED, text).alias("record_text")
-    return cut.withColumns(values).withColumn("status", status).select("record_id", "status", kept_text, *values)
+def parse_sample(records: DataFrame, scratch: Scratch) -> dict[Table, DataFrame]:
+    """`parse_records` for each table, from one scan. Each file's rows are written to a folder of their own."""
+    parsed = scratch.keep(_parsed(records, SAMPLE_FILES), "file_name")
+    return {table: _of_file(parsed, table) for table in SAMPLE_FILES}
 
 
 def typed_records(records: DataFrame, table: Table) -> DataFrame:
@@ -92,6 +81,56 @@ def as_record(table: Table) -> Column:
     return F.array_join(F.array(*fields), ",", null_replacement="")
 
 
+def _parsed(records: DataFrame, tables: Collection[Table]) -> DataFrame:
+    """The records of the tables' files with their `status`, and their values in a struct named after their table."""
+    text, file_name = F.col("record_text"), F.col("file_name")
+
+    def in_file(table: Table, value: Column) -> Column:
+        return F.when(file_name == SAMPLE_FILES[table], value)
+
+    def by_file(value_for: Callable[[Table], Column]) -> Column:
+        return F.coalesce(*(in_file(table, value_for(table)) for table in tables))
+
+    def in_form(table: Table) -> Column:
+        return forms.has_form(text, ",".join(_field_pattern(table, name) for name in table.columns))
+
+    return (
+        spread_over_cores(records.where(file_name.isin([SAMPLE_FILES[table] for table in tables])))
+        .select("record_id", "file_name", "record_text", F.when(by_file(in_form), _fields(text)).alias("fields"))
+        .withColumns({table.name: in_file(table, _values(table)) for table in tables})
+        .withColumn("status", by_file(_status))
+        .withColumn("record_text", F.when(F.col("status") == MALFORMED, text))
+        .drop("fields")
+    )
+
+
+def _of_file(parsed: DataFrame, table: Table) -> DataFrame:
+    own = parsed.where(F.col("file_name") == SAMPLE_FILES[table])
+    return own.select("record_id", "status", "record_text", f"{table.name}.*")
+
+
+def _values(table: Table) -> Column:
+    values = []
+    for index, (name, kind) in enumerate(table.columns.items()):
+        content = _unquoted(F.get("fields", index))
+        if name == "quantity":
+            values += [forms.to_whole_quantity(content).alias(name), content.alias("quantity_text")]
+        else:
+            values.append(content.try_cast(kind).alias(name))
+    return F.struct(*values)
+
+
+def _status(table: Table) -> Column:
+    """A pattern cannot tell whether a date is real or a text is JSON, so those are checked on the values."""
+    is_well_formed = F.col("fields").isNotNull()
+    for index, (name, kind) in enumerate(table.columns.items()):
+        if kind == "timestamp" or name == "details":
+            is_valid = on_calendar if kind == "timestamp" else is_json
+            is_well_formed &= (F.get("fields", index) == "") | is_valid(F.col(table.name)[name])
+    is_header = F.col("record_text") == header_of(table)
+    return F.when(is_header, HEADER).when(is_well_formed, WELL_FORMED).otherwise(MALFORMED)
+
+
 def _as_field(value: Column, kind: str) -> Column:
     if kind == "timestamp":
         on_utc_clock = F.timestamp_add("MICROSECOND", F.unix_micros(value), F.lit("1970-01-01").cast("timestamp_ntz"))

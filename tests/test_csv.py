@@ -7,16 +7,18 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from saleroom.functions.times import utc
 from saleroom.ingest.csv_export import export_sample, restore_sample
 from saleroom.ingest.csv_import import CSV_QUARANTINE, import_sample
 from saleroom.schemas import ACCOUNTS, ASSETS, COLLECTIONS, CSV_RECORDS, SALES
 from saleroom.sources.csv_files import read_sample_files
-from saleroom.sources.csv_records import SAMPLE_FILES, header_of
+from saleroom.sources.csv_records import SAMPLE_FILES, header_of, parse_sample
 from saleroom.sources.store import Store
 from tests.support import made_up, one_by_one
 from tests.support.compare import assert_same, rows_of
+from tests.support.plans import plan_of
 from tests.support.settings import settings
 
 # Wrongly quoted records, and right ones with lines that read differently inside and outside quotes.
@@ -66,6 +68,22 @@ def test_import_writes_the_loaded_rows_and_quarantines_the_refused_ones(spark, s
     )
 
 
+def test_one_scan_parses_all_files_and_a_key_check_reads_one_column_of_one_file(spark, scratch, tables):
+    scanned = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(file_name):
+        scanned.add(1)
+        return file_name
+
+    records = made_up.frame(spark, CSV_RECORDS, tables[CSV_RECORDS])
+    parsed = parse_sample(records.withColumn("file_name", counted.asNondeterministic()("file_name")), scratch)
+    assert all(rows.count() for rows in parsed.values())
+    assert scanned.value == len(tables[CSV_RECORDS])
+    plan = plan_of(parsed[ASSETS].select("url"))
+    assert "(file_name = 003_assets.csv)]" in plan and "ReadSchema: struct<assets:struct<url:string>>" in plan
+
+
 def account_records(spark, *texts):
     rows = [
         {"record_id": at, "file_name": SAMPLE_FILES[ACCOUNTS], "record_text": text} for at, text in enumerate(texts)
