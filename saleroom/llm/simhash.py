@@ -6,13 +6,17 @@ and it keeps the positions whose vector has an odd product with v. The vectors o
 the space, so some v is orthogonal to them all: that mask hides every differing bit, and the two
 fingerprints share a bucket. A mask keeps about 33 bits, so chance collisions stay rare up to billions of
 documents, where five disjoint 13-bit blocks would put millions in every bucket.
+
+Near copies of one text can still crowd a bucket. Its members differ only in the bits that its mask hides, so a
+second family of masks over just those bits covers it again. At radius 4 that leaves at most 16 bits hidden: a
+bucket then holds at most 65,536 distinct fingerprints, and the comparisons grow linearly with the corpus.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
-from itertools import islice, repeat
+from itertools import cycle, islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +25,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from saleroom.llm.rows import document_key, documents_of
-from saleroom.llm.tiles import tiled, whole_tiles
+from saleroom.llm.tiles import COUNTED_PER_BLOCK, counted_sample, tiled, whole_tiles
 from saleroom.llm.workers import chunks, utf8_values
 from saleroom.operators.components import least_in_component
 from saleroom.operators.in_task import merge_roots
@@ -85,18 +89,38 @@ def fingerprint(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
     return simhash(text)
 
 
-def covering_masks(radius: int) -> list[int]:
-    """Signed 64-bit masks, of which at least one hides any given set of up to `radius` bit positions."""
+def covering_masks(radius: int, shared: int = 0) -> list[int]:
+    """Signed 64-bit masks that keep the `shared` bits. At least one hides any given set of up to `radius` others."""
     vectors = range(1, 2 ** (radius + 1))
-    of_position = [vectors[position % len(vectors)] for position in range(BITS)]
-    return [_as_bigint([(own & vector).bit_count() % 2 for own in of_position]) for vector in vectors]
+    dealt = cycle(vectors)
+    of_position = [0 if shared >> position & 1 else next(dealt) for position in range(BITS)]
+    return [shared | _as_bigint([(own & vector).bit_count() % 2 for own in of_position]) for vector in vectors]
+
+
+def covering_buckets(nodes: DataFrame, radius: int, scratch: Scratch, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Each distinct fingerprint (`node`) in each `bucket` of its own. Any two within the radius share a bucket.
+
+    A bucket is covered again once that copies its members less often than pairing its blocks would. Its size is
+    estimated from a sample, and a wrong estimate loses no link.
+    """
+    masks, node = covering_masks(radius), F.col("node")
+    buckets = F.array(*(F.xxhash64(F.lit(mask), node.bitwiseAND(mask)) for mask in masks))
+    members = nodes.select("node", F.posexplode(buckets).alias("mask_no", "bucket"))
+    sizes = counted_sample(members, len(masks) * block_rows).groupBy("mask_no", "bucket").count()
+    crowded, crowded_count = scratch.keep_counted(sizes.where(F.col("count") > COUNTED_PER_BLOCK))
+    if not crowded_count:
+        return members.drop("mask_no")
+
+    families = list(enumerate(covering_masks(radius, shared=mask) for mask in masks))
+    finer = F.broadcast(nodes.sparkSession.createDataFrame(families, "mask_no int, masks array<bigint>"))
+    covered_again = {"bucket": crowded.join(finer, "mask_no").select("bucket", "masks")}
+    masked = join_dimensions(members, covered_again, spread_by=["node"]).withColumn("mask", F.explode_outer("masks"))
+    return masked.select("node", F.xxhash64("bucket", "mask", node.bitwiseAND(F.col("mask"))).alias("bucket"))
 
 
 def hamming_links(nodes: DataFrame, radius: int, scratch: Scratch, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Edges between distinct fingerprints (`node`) with the same components as all pairs within the radius."""
-    buckets = [F.xxhash64(F.lit(mask), F.col("node").bitwiseAND(mask)) for mask in covering_masks(radius)]
-    members = nodes.select("node", F.explode(F.array(*buckets)).alias("bucket"))
-    tiles = tiled(members, ["bucket"], block_rows, scratch)
+    tiles = tiled(covering_buckets(nodes, radius, scratch, block_rows), ["bucket"], block_rows, scratch)
     return tiles.mapInArrow(partial(_spanning_edges, radius=radius), "node bigint, root bigint")
 
 

@@ -34,14 +34,13 @@ def tiled(
     """
     is_settled = F.lit(False) if is_settled is None else is_settled
     keyed = members.withColumn("group_hash", F.xxhash64(*group))
-    one_in = max(block_rows // COUNTED_PER_BLOCK, 1)
+    one_in = _one_in(block_rows)
 
     def blocks_for(which: Column) -> Column:
         return F.ceil(F.count_if(which) * one_in / block_rows).cast("int")
 
     estimates = F.greatest(blocks_for(~is_settled), F.lit(1)).alias("open"), blocks_for(is_settled).alias("settled")
-    sample = keyed.where(F.pmod(F.xxhash64(F.lit("sample"), "node"), one_in) == 0)
-    counted = sample.groupBy("group_hash").agg(F.count("*").alias("size"), *estimates)
+    counted = counted_sample(keyed, block_rows).groupBy("group_hash").agg(F.count("*").alias("size"), *estimates)
     crowded = scratch.keep(counted.where(F.col("size") * one_in > block_rows).drop("size"))
     sized = join_dimensions(keyed, {"group_hash": crowded}, spread_by=["node"]).fillna({"open": 1, "settled": 0})
 
@@ -57,6 +56,11 @@ def tiled(
     return dealt.sortWithinPartitions(*group, *TILE, "node")
 
 
+def counted_sample(members: DataFrame, block_rows: int) -> DataFrame:
+    """About COUNTED_PER_BLOCK of every `block_rows` members, chosen by their `node`."""
+    return members.where(F.pmod(F.xxhash64(F.lit("sample"), "node"), _one_in(block_rows)) == 0)
+
+
 def whole_tiles(batches: Iterator[pa.RecordBatch], group: Sequence[str]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     """Recut the batches of `tiled` so that no tile is split. Each comes with the offsets that bound its tiles."""
     unfinished = None
@@ -69,3 +73,7 @@ def whole_tiles(batches: Iterator[pa.RecordBatch], group: Sequence[str]) -> Iter
         unfinished = rows[bounds[-1] :]
     if unfinished:
         yield unfinished, np.array([0, len(unfinished)])
+
+
+def _one_in(block_rows: int) -> int:
+    return max(block_rows // COUNTED_PER_BLOCK, 1)

@@ -1,5 +1,6 @@
 import random
 import re
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
@@ -8,7 +9,14 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from saleroom.llm.queries import simhash_near_copies
-from saleroom.llm.simhash import covering_masks, drop_near_copies, fingerprint, hamming_links, simhash_groups
+from saleroom.llm.simhash import (
+    covering_buckets,
+    covering_masks,
+    drop_near_copies,
+    fingerprint,
+    hamming_links,
+    simhash_groups,
+)
 from saleroom.llm.tiles import TILE, tiled
 from tests.llm.made_up import LONG_TEXT, documents, odd_documents, prose, smallest_reachable, tuples
 from tests.support.settings import settings
@@ -87,3 +95,26 @@ def test_one_row_of_a_large_group_of_near_copies_stays(spark, scratch, no_broadc
 
 def test_no_documents(spark, scratch):
     assert simhash_groups(documents(spark, []), scratch).isEmpty()
+
+
+def test_masks_over_a_buckets_hidden_bits_cover_them_and_hide_at_most_sixteen():
+    draw = random.Random(0)
+    for mask in covering_masks(4):
+        finer, hidden = covering_masks(4, shared=mask), [bit for bit in range(64) if not mask >> bit & 1]
+        assert all(each & mask == mask and (~each % 2**64).bit_count() <= 16 for each in finer)
+        for _ in range(500):
+            differing = sum(1 << bit for bit in draw.sample(hidden, 4))
+            assert any(not each & differing for each in finer)
+
+
+def test_a_crowded_bucket_is_covered_again_and_parts_no_close_pair(spark, scratch, no_broadcasts):
+    hidden, draw = ~covering_masks(4)[0] % 2**40, random.Random(1)
+    crowd = {draw.getrandbits(40) & hidden for _ in range(1500)}
+    nodes = sorted(crowd | {node ^ 1 << draw.randrange(63) for node in sorted(crowd)[:200]})
+    members = covering_buckets(spark.createDataFrame(zip(nodes), "node bigint"), 4, scratch, block_rows=16).collect()
+    buckets_of = defaultdict(set)
+    for node, bucket in members:
+        buckets_of[node].add(bucket)
+    close = [(one, other) for one, other in combinations(nodes, 2) if (one ^ other).bit_count() <= 4]
+    assert len(close) > 1000 and not any(buckets_of[one].isdisjoint(buckets_of[other]) for one, other in close)
+    assert max(Counter(bucket for _, bucket in members).values()) < len(crowd) / 10
