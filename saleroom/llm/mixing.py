@@ -5,33 +5,37 @@ weight w is released at slot floor(k / w) and due before slot ceil((k + 1) / w).
 block with the earliest deadline. After any t slots, every source is then less than one block away from w * t.
 
 With whole-number shares, all sources are exactly on target after as many slots as the shares add up to, and
-the schedule repeats. So only one period is worked out slot by slot, and each document finds its slot by
-arithmetic and a lookup in that period. Only built-in functions are used.
+the schedule repeats. So only one period, which may be as long as the mix, is worked out slot by slot, and each
+document finds its slot by arithmetic and a join to that period. Only built-in functions are used.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
+from itertools import groupby
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from saleroom.llm.pfair import Pfair, quotient
 from saleroom.llm.rows import numbered, packed, unpacked
+from saleroom.operators.joins import join_dimensions
 from saleroom.scratch import Scratch
 
-# The key under which all sources without a share of their own, and the null source, are pooled.
+# In a mapping, the key under which all sources without a share of their own, and the null source, are pooled.
 OTHER_SOURCES = None
-# Bounds the number of sources and the broadcast period.
-MAX_PERIOD = 10_000
+# Bounds a mapping of shares, whose sources are written into the plan. A table of shares has no bound.
+MAX_LISTED_SHARES = 10_000
 SCHEDULE = ("target_weight", "block", "release", "deadline", "selected", "slot", "position")
 
-Shares = Mapping[str | None, int]
+Shares = Mapping[str | None, int] | DataFrame
 
 
 def schedule_mix(docs: DataFrame, shares: Shares, scratch: Scratch, block_rows: int = 1, seed: int = 0) -> DataFrame:
     """Every input row with its place in a mix in which each `source` has its share, such as 5 : 3 : 2.
 
+    The shares are a mapping, or a table of `source` and `share` of any size, in which null is one more source.
     A source's documents are shuffled by id and seed, and cut into blocks of `block_rows`. The mix ends at the
     first slot whose source has no full block left, so nothing repeats and the weights hold to the end.
     These columns are added, replacing any of the same name:
@@ -40,31 +44,18 @@ def schedule_mix(docs: DataFrame, shares: Shares, scratch: Scratch, block_rows:
     - `selected`, and for selected rows the block's `slot` and the row's `position`, gapless from 0.
 
     Texts of any length pass through. Repeated rows and null ids are documents like any other, and rows with one
-    id are neighbours in their source. Equal deadlines go to the source listed first. No input gives no rows.
+    id are neighbours in their source. Equal deadlines go to the source that a mapping lists first; with a table,
+    to the smaller share and then by a hash of the name. No input gives no rows.
     """
-    sources, parts = _lowest_terms(shares)
-    period = sum(parts)
-    laned = docs.select(packed(), "doc_id", _lane(F.col("source"), sources).alias("lane"))
-    turns = F.broadcast(scratch.keep(_one_period(docs.sparkSession, parts)))
-
-    sizes = laned.groupBy("lane").agg(_quotient(F.count("*"), block_rows).alias("block"))
-    first_missing = turns.select("lane").distinct().join(sizes, "lane", "left").fillna({"block": 0})
-    end = _slotted(first_missing, parts, turns).agg(F.min("slot")).first()[0] or 0
-
-    blocks = numbered(laned, "lane", "doc_id", seed).withColumn("block", _quotient(F.col("number"), block_rows))
-    block, share, slot = F.col("block"), F.col("share"), F.when(F.col("slot") < end, F.col("slot"))
-    scheduled = _slotted(blocks, parts, turns).withColumns(
-        {
-            "target_weight": share / period,
-            "block": F.when(share.isNotNull(), block),
-            "release": _release(block, share, period),
-            "deadline": _deadline(block, share, period),
-            "selected": slot.isNotNull(),
-            "slot": slot,
-            "position": slot * block_rows + F.col("number") % block_rows,
-        }
-    )
-    return unpacked(scheduled, *SCHEDULE)
+    source = F.col("source").cast("string")
+    if isinstance(shares, DataFrame):
+        lanes = scratch.keep(_table_lanes(shares))
+    else:
+        lanes = scratch.keep(_listed_lanes(docs.sparkSession, shares))
+        source = F.when(source.isin([name for name, share in shares.items() if share]), source)
+    laned = docs.select(packed(), "doc_id", _lane(source))
+    places = _places(laned.drop("document"), lanes, scratch, block_rows, seed)
+    return unpacked(_paired(laned, places).select("document", "place.*"), *SCHEDULE)
 
 
 def mix_sources(docs: DataFrame, shares: Shares, scratch: Scratch, block_rows: int = 1, seed: int = 0) -> DataFrame:
@@ -73,82 +64,82 @@ def mix_sources(docs: DataFrame, shares: Shares, scratch: Scratch, block_rows: i
     return unpacked(scheduled.where("selected").orderBy("position"))
 
 
-def tempered_shares(docs: DataFrame, exponent: float = 0.5, resolution: int = 4096) -> dict[str | None, int]:
-    """Shares, adding up to at most `resolution`, that damp the sources of more than the mean size.
+def tempered_shares(docs: DataFrame, exponent: float = 0.5) -> DataFrame:
+    """Each `source`, null included, with its quota of documents as its `share`. Those above the mean are damped.
 
-    A source of x times the mean size counts as x ** `exponent` times the mean. Smaller sources count in full, so
-    a tiny one cannot end the mix early. Those too small for a share are pooled with the null source.
+    A source of x times the mean size counts as x ** `exponent` times the mean, and smaller sources count in full.
+    No quota exceeds its source, so a mix of single documents does not end before every quota is met.
     """
     sizes = docs.groupBy("source").count()
-    size, mean = F.col("count"), sizes.agg(F.avg("count")).first()[0]
-    if mean is None:
-        return {}
-    quotas = sizes.select("source", F.least(size, F.round(mean * (size / mean) ** exponent)).alias("quota"))
-    unit = max(quotas.agg(F.sum("quota")).first()[0] / resolution, 1)
-    pooled = quotas.groupBy(F.when(F.col("quota") >= unit, F.col("source")).alias("source"))
-    shares = pooled.agg(F.floor(F.sum("quota") / unit).alias("share"))
-    return dict(shares.orderBy("source").take(resolution + 1))
-
-
-def _lowest_terms(shares: Shares) -> tuple[list[str | None], list[int]]:
-    if any(share < 0 for share in shares.values()):
-        raise ValueError("shares cannot be negative")
-    sources = [source for source, share in shares.items() if share]
-    divisor = math.gcd(*shares.values())
-    parts = [shares[source] // divisor for source in sources]
-    if sum(parts) > MAX_PERIOD:
-        raise ValueError(f"in lowest terms, shares may add up to at most {MAX_PERIOD}")
-    return sources, parts
-
-
-def _lane(source: Column, sources: Sequence[str | None]) -> Column:
-    """The source's place in the list; one past its end for a source without a share."""
-    fallback = sources.index(OTHER_SOURCES) if OTHER_SOURCES in sources else len(sources)
-    place = F.array_position(F.lit(list(sources)).cast("array<string>"), source.cast("string"))
-    return F.when(place > 0, place - 1).otherwise(fallback).cast("int")
-
+    size, mean = F.col("count"), sizes.agg(F.avg("count")).first()[0] or 1
+    quota = F.least(size, F.round(mean * (size / mean) ** exponent).cast("bigint"))
+    return sizes.select("source", quota.alias("share"))
 
-def _quotient(dividend: Column, divisor: Column | int) -> Column:
-    return F.call_function("div", dividend, F.lit(divisor))
 
+def _lane(source: Column) -> Column:
+    """The source as a key that is never null."""
+    return F.coalesce(F.concat(F.lit(":"), source), F.lit("")).alias("lane")
 
-def _release(block: Column, share: Column, period: int) -> Column:
-    return _quotient(block * period, share)
 
+def _table_lanes(shares: DataFrame) -> DataFrame:
+    """Each `lane` with its `share`, as a `member` of the `team` of all that have this share."""
+    share = F.when(F.col("share") < 0, F.raise_error("shares cannot be negative")).otherwise(F.col("share"))
+    lanes = shares.groupBy(_lane(F.col("source").cast("string"))).agg(F.sum(share).alias("share"))
+    teamed = lanes.where(F.col("share") > 0).withColumn("team", F.col("share"))
+    return numbered(teamed, "team", "lane").withColumnRenamed("number", "member")
 
-def _deadline(block: Column, share: Column, period: int) -> Column:
-    return _quotient((block + 1) * period + share - 1, share)
 
-
-def _one_period(spark: SparkSession, parts: Sequence[int]) -> DataFrame:
-    """Earliest deadline first over one period: the `offset` at which each `lane` has each `turn`."""
-    period, shares = sum(parts), F.lit(list(parts)).cast("array<bigint>")
-
-    def fill_slot(state: Column, _: Column) -> Column:
-        def bid(turn: Column, lane: Column) -> Column:
-            is_released = _release(turn, shares[lane], period) <= F.size(state["served"])
-            deadline = _deadline(turn, shares[lane], period)
-            return F.when(is_released, F.struct(deadline.alias("deadline"), lane.alias("lane"), turn.alias("turn")))
-
-        def serve(before: Column, winner: Column) -> Column:
-            turns = F.transform(before["turns"], lambda turn, lane: turn + (lane == winner["lane"]).cast("bigint"))
-            return F.struct(turns.alias("turns"), F.concat(before["served"], F.array(winner)).alias("served"))
-
-        # Folding over the one winner names it, so that it is found once rather than once per lane.
-        return F.aggregate(F.array(F.array_min(F.transform(state["turns"], bid))), state, serve)
-
-    start = F.struct(
-        F.transform(shares, lambda share: share * 0).alias("turns"),
-        F.array().cast("array<struct<deadline: bigint, lane: int, turn: bigint>>").alias("served"),
+def _listed_lanes(spark: SparkSession, shares: Mapping[str | None, int]) -> DataFrame:
+    """The same for a mapping, where only neighbours form a team, so that the listed order holds."""
+    if any(share < 0 for share in shares.values()):
+        raise ValueError("shares cannot be negative")
+    if sum(shares.values()) > MAX_LISTED_SHARES * math.gcd(*shares.values()):
+        raise ValueError(f"give shares that add up to more than {MAX_LISTED_SHARES} in lowest terms as a table")
+    teams = enumerate(groupby(filter(shares.get, shares), shares.get))
+    rows = [(name, share, team, member) for team, (share, names) in teams for member, name in enumerate(names)]
+    listed = spark.createDataFrame(rows, "source string, share bigint, team bigint, member bigint")
+    return listed.select(_lane(F.col("source")), "share", "team", "member")
+
+
+def _places(ids: DataFrame, lanes: DataFrame, scratch: Scratch, block_rows: int, seed: int) -> DataFrame:
+    """For each row of `doc_id` and `lane`, those two and its `place`, a struct of the schedule's columns."""
+    # Shares that add up to n have fewer than sqrt(2 n) distinct values, however many sources there are.
+    teams = sorted(lanes.groupBy("team", "share").agg(F.count("*").alias("members")).collect())
+    divisor = math.gcd(*(each.share for each in teams)) or 1
+    pfair = Pfair([each.share // divisor for each in teams], [each.members for each in teams])
+    offsets = scratch.keep(pfair.offsets(ids.sparkSession))
+    block, share, number = F.col("block"), F.col("share"), F.col("number")
+    team = F.array_position(F.lit([each.team for each in teams]).cast("array<bigint>"), F.col("team")) - 1
+    lanes = lanes.withColumns({"team": team.cast("int"), "share": quotient(share, divisor)})
+
+    def slotted(blocks: DataFrame) -> DataFrame:
+        ticketed = blocks.withColumn("ticket", pfair.ticket(F.col("team"), F.col("member"), block % share))
+        found = join_dimensions(scratch.keep(ticketed), {"ticket": offsets}, spread_by=["lane", "block"])
+        return found.withColumn("slot", quotient(block, share) * pfair.period + F.col("offset"))
+
+    sizes = ids.groupBy("lane").agg(quotient(F.count("*"), block_rows).alias("block"))
+    first_missing = lanes.join(sizes, "lane", "left").fillna({"block": 0})
+    end = slotted(first_missing).agg(F.min("slot")).first()[0] or 0
+
+    shared = join_dimensions(ids, {"lane": lanes}, spread_by=["doc_id"])
+    blocks = numbered(shared, "lane", "doc_id", seed).withColumn("block", quotient(number, block_rows))
+    slot = F.when(F.col("slot") < end, F.col("slot"))
+    place = F.struct(
+        (share / pfair.period).alias("target_weight"),
+        F.when(share.isNotNull(), block).alias("block"),
+        pfair.release(block, share).alias("release"),
+        pfair.deadline(block, share).alias("deadline"),
+        slot.isNotNull().alias("selected"),
+        slot.alias("slot"),
+        (slot * block_rows + number % block_rows).alias("position"),
     )
-    served = F.aggregate(F.array_repeat(F.lit(0), period), start, fill_slot)["served"]
-    slots = spark.range(1, numPartitions=1).select(F.posexplode(served).alias("offset", "block"))
-    return slots.select("block.lane", "block.turn", "offset")
+    return slotted(blocks).select("doc_id", "lane", place.alias("place"))
 
 
-def _slotted(blocks: DataFrame, parts: Sequence[int], turns: DataFrame) -> DataFrame:
-    """Add the lane's `share` and the `slot` of each `block`."""
-    share = F.get(F.lit(list(parts)).cast("array<bigint>"), "lane")
-    in_period = blocks.withColumns({"share": share, "turn": F.col("block") % share})
-    slot = _quotient(F.col("block"), F.col("share")) * sum(parts) + F.col("offset")
-    return in_period.join(turns, ["lane", "turn"], "left").withColumn("slot", slot)
+def _paired(docs: DataFrame, places: DataFrame) -> DataFrame:
+    """Give the nth `document` of a lane and id the nth `place` of the two. Unlike a join, this moves texts once."""
+    alike, is_document = Window.partitionBy("lane", "doc_id"), F.col("place").isNull()
+    so_far = alike.orderBy("place.block", "place.position").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    nth = F.when(is_document, F.count_if(is_document).over(so_far)).otherwise(F.count("place").over(so_far))
+    both = docs.unionByName(places, allowMissingColumns=True).withColumns({"nth": nth, "is_document": is_document})
+    return both.withColumn("place", F.lag("place").over(alike.orderBy("nth", "is_document"))).where("is_document")

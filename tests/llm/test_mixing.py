@@ -1,10 +1,12 @@
 import math
+import random
 import re
 from collections import Counter
 from fractions import Fraction
 
 import pytest
 
+from saleroom.llm import pfair
 from saleroom.llm.mixing import OTHER_SOURCES, mix_sources, schedule_mix, tempered_shares
 from saleroom.llm.queries import source_mix
 from tests.llm.made_up import ODD_ROWS, documents, odd_documents, tuples
@@ -81,10 +83,34 @@ def test_unlisted_sources_are_pooled_or_left_out(spark, scratch):
 
 def test_tempering_damps_the_hot_source_and_a_tiny_one_does_not_end_the_mix(spark, scratch):
     docs = from_sources(spark, {"hot": 1600, "a": 200, "b": 199, "tiny": 1})
-    assert tempered_shares(docs) == {"a": 200, "b": 199, "hot": 894, "tiny": 1}
-    coarse = tempered_shares(docs, resolution=100)
-    assert coarse == {OTHER_SOURCES: 0, "a": 15, "b": 15, "hot": 69}
-    assert Counter(row.source for row in mix_sources(docs, coarse, scratch).collect())["b"] == 199
+    shares = tempered_shares(docs)
+    assert dict(shares.collect()) == {"a": 200, "b": 199, "hot": 894, "tiny": 1}
+    mixed = Counter(row.source for row in mix_sources(docs, shares, scratch).collect())
+    assert (mixed["a"], mixed["b"], mixed["tiny"]) == (200, 199, 1)
+
+
+def test_a_tiny_and_the_null_source_survive_in_a_large_table(spark, scratch):
+    docs = from_sources(spark, {"a": 20_000, "b": 20_000, "tiny": 2, "": 1, None: 2})
+    scheduled = scratch.keep(schedule_mix(docs, tempered_shares(docs), scratch))
+    selected = dict(scheduled.where("selected").groupBy("source").count().collect())
+    assert [selected.get(source) for source in ("tiny", "", None)] == [2, 1, 2]
+    quotas = {"a": 12_650, "b": 12_650, "tiny": 2, "": 1, None: 2}
+    assert all(selected[source] >= quota for source, quota in quotas.items())
+    weights = dict(scheduled.select("source", "target_weight").distinct().collect())
+    assert weights == {source: quota / sum(quotas.values()) for source, quota in quotas.items()}
+
+
+@pytest.mark.parametrize("seed, wide_period", [(0, pfair.WIDE_PERIOD), (1, pfair.WIDE_PERIOD), (2, 0)])
+def test_slot_ranges_give_the_same_schedule_as_one_run(spark, monkeypatch, seed, wide_period):
+    monkeypatch.setattr(pfair, "STRIDE", 4)
+    monkeypatch.setattr(pfair, "WIDE_PERIOD", wide_period)
+    draw = random.Random(seed)
+    parts, members = [draw.randint(1, 2**bits) for bits in range(9)], draw.choices([1, 1, 2, 7], k=9)
+    shares = {(team, member): parts[team] for team in range(9) for member in range(members[team])}
+    with settings(spark, {"spark.sql.shuffle.partitions": 61}):
+        offsets = tuples(pfair.Pfair(parts, members).offsets(spark), "offset", "ticket")
+    expected = slot_by_slot(shares, shares)
+    assert offsets == [(at, (turn * members[team] + member) * 9 + team) for at, (team, member), turn, *_ in expected]
 
 
 def test_the_query_keeps_its_weights_and_runs_no_python(spark, corpus_dir, corpus):
