@@ -100,6 +100,21 @@ def test_a_tiny_and_the_null_source_survive_in_a_large_table(spark, scratch):
     assert weights == {source: quota / sum(quotas.values()) for source, quota in quotas.items()}
 
 
+def test_each_of_many_sources_gets_its_whole_quota_on_time(spark, scratch, no_broadcasts):
+    sizes = {f"site{number}": 2 + number % 3 for number in range(6000)}
+    docs = from_sources(spark, sizes | {"hot": 6004})
+    quotas = sizes | {"hot": 155}
+    total = sum(quotas.values())
+    mixed = schedule_mix(docs, tempered_shares(docs), scratch).where("selected").orderBy("position").collect()
+    assert Counter(row.source for row in mixed[:total]) == quotas
+    done = Counter()
+    for slot, row in enumerate(mixed):
+        weight = Fraction(quotas[row.source], total)
+        assert (row.position, row.block, row.target_weight) == (slot, done[row.source], float(weight))
+        assert math.floor(row.block / weight) <= slot < math.ceil((row.block + 1) / weight)
+        done[row.source] += 1
+
+
 @pytest.mark.parametrize("seed, wide_period", [(0, pfair.WIDE_PERIOD), (1, pfair.WIDE_PERIOD), (2, 0)])
 def test_slot_ranges_give_the_same_schedule_as_one_run(spark, monkeypatch, seed, wide_period):
     monkeypatch.setattr(pfair, "STRIDE", 4)
