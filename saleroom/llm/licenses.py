@@ -6,6 +6,9 @@ much. Terms of no template weigh the most, which keeps prose that merely mention
 
 Two versions of a licence may differ in one digit of their notice, which a cosine barely sees. So a passage whose
 version contradicts that of its closest template is reported as unrecognised, not as that relative.
+
+A few extra words sink the cosine of a short notice. So where no passage matches, windows as long as the short
+templates are scored around the telling words. An SPDX tag is an expression with a grammar, and is read as one.
 """
 
 from __future__ import annotations
@@ -32,6 +35,16 @@ LICENSE_FILE = r"(?i)^((un)?licen[sc]e|copying)([-_][\w-]+)?(\.(txt|md|rst|html|
 # In a passage's words, a version of one or two lone digits, such as `2 1`, `v3` or `gplv3`. A minor 0 is left out.
 VERSION = re.compile(rb"(?:\b|v)(\d)\b(?: 0\b| ([1-9])\b)?")
 SENTENCE_END = re.compile(rb"\n|[.!?] +(?=\S)")
+WRAPPED_SENTENCE_END = re.compile(rb"\n[^\w\n]*\n|[.!?]\s+(?=[^\s\d])")
+# Templates of up to this many words are one-line notices. Longer ones bear some extra words as they are.
+NOTICE_WORDS = 24
+# So many words before a window may negate it, and so many after it may give its version.
+NEARBY = 3
+NEGATIONS = {b"not", b"never", b"longer", b"formerly", b"previously", b"isn", b"aren"}
+SPDX_OPERAND = rb"[( \t]*\w[\w+]*(?:[.:/-][\w+]+)*(?:[ \t]*\))*"
+SPDX_TAG = re.compile(rb"(?i)SPDX-Licen[sc]e-Identifier:(%b(?:[ \t]+(?:AND|OR|WITH)\b%b)*)" % ((SPDX_OPERAND,) * 2))
+SPDX_REACH = re.compile(r"(\+|-ONLY|-OR-LATER)$")
+SPDX_SYNTAX = ("AND", "OR", "WITH", "(", ")")
 # Lower-cases letters and turns all other ASCII but digits, comment marks included, into spaces.
 WORD_BYTES = bytes(byte if byte > 0x7F or chr(byte).isalnum() else ord(" ") for byte in range(0x100)).lower()
 
@@ -50,7 +63,8 @@ def scan_licenses(
 
     Whole texts are searched. A licence file that matches no template, and a notice of a version without one, give
     NOASSERTION rather than let a licence from further up through. Of several licence files in one directory the
-    best match wins, then the first path.
+    best match wins, then the first path. An SPDX tag may give an expression, such as `MIT OR Apache-2.0`. As with
+    headers, a licence is named by its version alone, without `-only` or `-or-later`.
     Null and empty texts state nothing, a null repo is the empty name, and a null path inherits nothing.
     Repeated rows and null ids pass through, and texts are never shuffled.
     Other columns are ignored, whatever their names, and no input gives no rows.
@@ -135,24 +149,93 @@ class TemplateMatcher:
                 entries[term].append((number, weight))
         self._postings = {term: tuple(map(np.array, zip(*listed))) for term, listed in entries.items()}
         self._anchors = self._find_anchors()
+        self._identifiers = {name.upper(): name for name in templates}
+        self._notice_places = defaultdict(set)
+        for words in wordings:
+            for place, pair in enumerate(pairwise(words)):
+                if len(words) <= NOTICE_WORDS and not self._anchors.isdisjoint(pair):
+                    self._notice_places[pair].add((place, len(words)))
+        self._anchors.add(b"spdx")
 
     def match(self, text: bytes, is_license_file: bool) -> tuple[str | None, float | None]:
         """The licence of the most telling passage: a whole header outweighs a closer match of one line in it.
 
-        "All rights reserved" counts only if nothing else matches.
+        SPDX tags go before any wording, and "All rights reserved" counts only if nothing else matches.
+        A doubtful notice within a sentence matches no template, so it has no similarity, or 0 in a licence file.
         """
         found = []
         if any(not self._anchors.isdisjoint(_words(chunk)) for chunk in chunks(text)):
+            if tagged := self._tagged(text):
+                return tagged, 0.0 if tagged == UNRECOGNISED else 1.0
             for passage in chain(self._passages(text), [_words(text)] if is_license_file else []):
                 if not self._anchors.isdisjoint(passage):
                     name, similarity = self._closest(passage)
                     if similarity >= self._min_similarity:
                         found.append((name != RIGHTS_RESERVED, len(passage) * similarity**4, similarity, name))
+            if all(name == RIGHTS_RESERVED for *_, name in found):
+                name, similarity = self._embedded_notice(text)
+                if name:
+                    return name, 0.0 if is_license_file and similarity is None else similarity
         if not found:
             return (UNRECOGNISED, 0.0) if is_license_file else (None, None)
         *_, similarity, name = max(found)
         return name, similarity
 
+    def _tagged(self, text: bytes) -> str | None:
+        """What the text's SPDX tags state together. One licence without a template leaves it all unrecognised."""
+        stated = list(dict.fromkeys(self._expression(tag.decode()) for tag in SPDX_TAG.findall(text)))
+        if UNRECOGNISED in stated:
+            return UNRECOGNISED
+        return " AND ".join(f"({each})" if len(stated) > 1 and " OR " in each else each for each in stated) or None
+
+    def _expression(self, tag: str) -> str:
+        """The tag with its licences under their templates' names. The exception after a WITH stays as written."""
+        parts, depth = [], 0
+        for before, token in pairwise(["", *re.findall(r"[()]|[^\s()]+", tag)]):
+            if (depth := depth + (token == "(") - (token == ")")) < 0:
+                break
+            if (upper := token.upper()) in SPDX_SYNTAX:
+                parts.append(upper)
+            elif before.upper() == "WITH":
+                parts.append(token)
+            else:
+                parts.append(self._identifiers.get(upper) or self._identifiers.get(SPDX_REACH.sub("", upper)))
+        if None in parts or depth > 0:
+            return UNRECOGNISED
+        if len(names := [part for part in parts if part not in SPDX_SYNTAX]) < 2:
+            return names[0] if names else UNRECOGNISED
+        return " ".join(parts).replace("( ", "(").replace(" )", ")")
+
+    def _embedded_notice(self, text: bytes) -> tuple[str | None, float | None]:
+        """The licence of the notices within longer sentences; unrecognised if one is in doubt or they disagree."""
+        sentences = map(_words, _sentences(text, WRAPPED_SENTENCE_END))
+        notices = set(chain.from_iterable(map(self._notices_in, sentences)))
+        notices = {notice for notice in notices if notice[0] != RIGHTS_RESERVED} or notices
+        names = {name for name, _ in notices}
+        return (UNRECOGNISED, None) if len(names) > 1 or UNRECOGNISED in names else max(notices, default=(None, None))
+
+    def _notices_in(self, words: list[bytes]) -> Iterator[tuple[str, float]]:
+        """Lay each short template over the words where it shares a telling pair. Of overlaps, the closest counts.
+
+        A window hides the words that speak against it. So one that is no template word for word, and puts nothing
+        "under" the licence, is a mere mention. One that is negated, or nearer to the least similarity than to a
+        perfect match, is unrecognised.
+        """
+        spans = {
+            (at - place, at - place + length)
+            for at, pair in enumerate(pairwise(words))
+            for place, length in self._notice_places.get(pair, ())
+            if 0 <= at - place <= len(words) - length
+        }
+        scored = [(*self._closest(words[start:end], words[end : end + NEARBY]), start, end) for start, end in spans]
+        taken, first_under = set(), words.index(b"under") if b"under" in words else len(words)
+        for name, similarity, start, end in sorted(scored, key=lambda window: window[1:], reverse=True):
+            is_notice = similarity >= self._min_similarity and (first_under < end or math.isclose(similarity, 1))
+            if is_notice and taken.isdisjoint(range(start, end)):
+                taken.update(range(start, end))
+                is_negated = not NEGATIONS.isdisjoint(words[max(start - NEARBY, 0) : end])
+                yield UNRECOGNISED if is_negated or 2 * similarity < 1 + self._min_similarity else name, similarity
+
     def _passages(self, text: bytes) -> Iterator[list[bytes]]:
         """Each sentence or line, each header (a run of those that mostly use template words) and its paragraphs."""
         for is_header, sentences in groupby(map(_words, _sentences(text)), self._is_familiar):
@@ -170,14 +253,14 @@ class TemplateMatcher:
         length = math.hypot(*weights.values())
         return {term: weight / length for term, weight in weights.items()}
 
-    def _closest(self, passage: list[bytes]) -> tuple[str, float]:
+    def _closest(self, passage: list[bytes], following: Sequence[bytes] = ()) -> tuple[str, float]:
         cosines = np.zeros(len(self._licenses))
         for term, weight in self._unit_vector(passage).items():
             if term in self._postings:
                 numbers, weights = self._postings[term]
                 cosines[numbers] += weight * weights
         best = cosines.argmax()
-        stated, expected = _versions(passage), self._versions[best]
+        stated, expected = _versions([*passage, *following]), self._versions[best]
         is_relative = stated and expected and stated.isdisjoint(expected)
         return UNRECOGNISED if is_relative else self._licenses[best], min(float(cosines[best]), 1.0)
 
@@ -200,8 +283,8 @@ class TemplateMatcher:
         return self._vocabulary - aside
 
 
-def _sentences(text: bytes) -> Iterator[bytes]:
-    ends = (found.end() for found in SENTENCE_END.finditer(text))
+def _sentences(text: bytes, ending: re.Pattern[bytes] = SENTENCE_END) -> Iterator[bytes]:
+    ends = (found.end() for found in ending.finditer(text))
     return (text[start:end] for start, end in pairwise(chain([0], ends, [len(text)])))
 
 

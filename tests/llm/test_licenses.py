@@ -63,6 +63,39 @@ def test_notices_are_recognised_wherever_they_stand_and_mentions_are_not(matcher
     assert matcher.match(text.encode(), False)[0] == expected
 
 
+@pytest.mark.parametrize(
+    "text, expected",
+    # Notices made up for the test.
+    [
+        ("This library is licensed under the MIT License.", "MIT"),
+        (f"{COPYRIGHT} This library is distributed under the MIT License.", "MIT"),
+        ("# Our little parser is proudly released\n# under the Apache License, Version 2.0 by us all.", "Apache-2.0"),
+        ("These holiday photos are licensed under CC BY-NC-SA 4.0 by their makers.", "CC-BY-NC-SA-4.0"),
+        ("These holiday photos are licensed under CC BY-NC-SA 2.5 by their makers.", UNRECOGNISED),
+        ("Our parser is licensed under the MIT License or the Apache License, Version 2.0, as you like.", UNRECOGNISED),
+        ("This library is not licensed under the MIT License.", UNRECOGNISED),
+        ("I read a copy of the MIT License yesterday on the train.", None),
+        ("# SPDX-License-Identifier: GPL-3.0-or-later", "GPL-3.0"),
+        ("/* SPDX-License-Identifier: MIT OR Apache-2.0 */", "MIT OR Apache-2.0"),
+        ("(SPDX-License-Identifier: (GPL-2.0+ WITH Font-exception) or mit)", "(GPL-2.0 WITH Font-exception) OR MIT"),
+        ("SPDX-License-Identifier: MIT OR ISC\nSPDX-License-Identifier: MPL-2.0", "(MIT OR ISC) AND MPL-2.0"),
+        ("SPDX-License-Identifier: MIT-0", UNRECOGNISED),
+        ("SPDX-License-Identifier: Zlib", UNRECOGNISED),
+    ],
+)
+def test_extra_words_do_not_hide_a_notice(matcher, text, expected):
+    assert matcher.match(text.encode(), False)[0] == expected
+
+
+def test_a_file_with_a_wordy_or_doubtful_notice_does_not_inherit(spark, scratch):
+    texts = [APACHE, "This library is licensed under the MIT License.", f"This library is not {APACHE}", "print()"]
+    rows = [(at, "repo", f"{at}.py" if at else "LICENSE", text) for at, text in enumerate(texts)]
+    assert tuples(scan_licenses(spark.createDataFrame(rows, SCHEMA), scratch), "doc_id", "license", "origin") == [
+        *[(0, "Apache-2.0", "own"), (1, "MIT", "own")],
+        *[(2, UNRECOGNISED, "own"), (3, "Apache-2.0", "inherited")],
+    ]
+
+
 def test_every_template_is_told_from_all_other_licences(matcher):
     for name, texts in TEMPLATES.items():
         assert {matcher.match(text.encode(), True)[0] for text in texts} == {name}
