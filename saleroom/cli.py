@@ -97,7 +97,7 @@ def adopt(spark: SparkSession, args: Arguments) -> None:
 def import_csv(spark: SparkSession, args: Arguments) -> None:
     """Import a four-file CSV sample into an empty store."""
     with Scratch(spark) as scratch:
-        records = read_sample_files(args.sample, scratch)
+        records = scratch.keep(read_sample_files(args.sample, scratch))
         if refused := csv_import.import_sample(Store(spark, args.store), records, args.strict):
             raise SystemExit(f"refused {', '.join(refused)}; see the table {csv_import.CSV_QUARANTINE.name}")
 
@@ -115,7 +115,8 @@ def restore_csv(spark: SparkSession, args: Arguments) -> None:
 def bootstrap(spark: SparkSession, args: Arguments) -> None:
     """Import a CSV sample and build the rollups behind both chart views."""
     with Scratch(spark) as scratch:
-        charts.bootstrap(Store(spark, args.store), read_sample_files(args.sample, scratch), args.strict)
+        records = scratch.keep(read_sample_files(args.sample, scratch))
+        charts.bootstrap(Store(spark, args.store), records, args.strict)
 
 
 def merge_feed(spark: SparkSession, args: Arguments) -> None:

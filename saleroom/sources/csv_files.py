@@ -2,99 +2,97 @@
 
 A line continues the record before it if it starts inside a quoted field. Each line is tried both
 ways. Most end up the same either way and so settle the matter; the others keep the state or flip
-it. The state at any line therefore follows from the last settling line and the flips since, which
-are running totals within a file split plus one row for each earlier split. A wrongly quoted line
-ends its record, so it spoils no later one.
+it. The same holds for a whole file split, so a first pass that leaves one row per split tells how
+each split starts. Its lines are then joined in the task that reads them, and only the records
+that cross from one split to the next are shuffled. A wrongly quoted line ends its record, so it
+spoils no later one.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from saleroom.functions.text_forms import has_form
 from saleroom.scratch import Scratch
+from saleroom.session import side_by_side
 from saleroom.sources.csv_records import ANY_FIELD, INSIDE_QUOTES, SAMPLE_FILES
+from saleroom.sources.csv_splits import PIECE, SPLIT, SUMMARY, join_lines, summarise
 
 # A quote that is never closed would make the rest of a file one record. That fails the read.
 MAX_RECORD_LINES = 1_000_000
 
-_SPLIT = ["file_name", "split"]
+_FEWEST_SPLITS = "spark.sql.files.minPartitionNum"
 
 
 def read_sample_files(folder: str, scratch: Scratch, max_record_lines: int | None = MAX_RECORD_LINES) -> DataFrame:
     """The records of the sample files in a folder. Within a file, `record_id` grows with position.
 
-    A file may be a folder of parts, which follow each other in the order of their names.
+    A file may be a folder of parts, which follow each other in the order of their names. The records are not
+    copied anywhere: each use reads the files, and a filter on `file_name` spares it the other three.
     """
-    lines = scratch.keep(_with_record_starts(scratch.keep(_lines(folder, scratch))))
-    last_starts = lines.groupBy(*_SPLIT).agg(F.max("start").alias("start"))
-    left_open = last_starts.select(*_SPLIT, F.max("start").over(_earlier_splits()).alias("open_start"))
-    placed = lines.join(left_open, _SPLIT).withColumn("first_line", F.coalesce("start", "open_start"))
-
-    complaint = F.format_string("%s: the quote in line %d is not closed", "file_name", "first_line")
-    if max_record_lines:
-        is_short = F.col("line_no") - F.col("first_line") < max_record_lines
-        placed = placed.where(F.assert_true(is_short, complaint).isNull())
-    in_order = F.sort_array(F.collect_list(F.struct("line_no", "value"))).alias("lines")
-    records = placed.groupBy("file_name", "first_line").agg(in_order)
-    file_no = F.array_position(F.lit(list(SAMPLE_FILES.values())), F.col("file_name"))
-    record_id = (F.col("first_line") - 1) * len(SAMPLE_FILES) + file_no
-    text = F.regexp_replace(F.array_join("lines.value", "\n"), r"\r\z", "")
-    return scratch.keep(records.select(record_id.alias("record_id"), "file_name", text.alias("record_text")))
-
-
-def _lines(folder: str, scratch: Scratch) -> DataFrame:
-    """Each line with its `place` in its split, and the split's running `flips` and `base`.
-
-    A line ends inside quotes if flips + base is odd. `base` is null until some line settles it.
-    """
-    left_open = f'(?:{ANY_FIELD},)*+"{INSIDE_QUOTES}'
-    split = F.struct("_metadata.file_name", "_metadata.file_block_start").alias("split")
-    files = (
-        scratch.spark.read.text(f"{folder}/{name}", lineSep="\n").select(F.lit(name).alias("file_name"), split, "value")
-        for name in SAMPLE_FILES.values()
-    )
-    tried = reduce(DataFrame.union, files).select(
-        *_SPLIT,
-        F.monotonically_increasing_id().alias("place"),
-        has_form(F.col("value"), left_open).alias("opens"),
-        has_form(F.col("value"), f'{INSIDE_QUOTES}(?:",{left_open})?').alias("stays_open"),
-        "value",
+    spark = scratch.spark
+    # Both passes need the same splits, whose size would otherwise change as executors come and go.
+    if spark.conf.get(_FEWEST_SPLITS, None) is None:
+        spark.conf.set(_FEWEST_SPLITS, spark.sparkContext.defaultParallelism)
+    files = (partial(_records, folder, name, scratch, max_record_lines) for name in SAMPLE_FILES.values())
+    return reduce(DataFrame.union, side_by_side(spark, *files))
+
+
+def _records(folder: str, name: str, scratch: Scratch, max_record_lines: int | None) -> DataFrame:
+    lines = _lines(scratch.spark, f"{folder}/{name}")
+    starts = scratch.keep(_split_starts(lines))
+
+    def pieces(splits: DataFrame, how: str) -> DataFrame:
+        earlier = F.coalesce("earlier_lines", F.raise_error(f"{name}: its splits changed while it was read"))
+        placed = lines.join(F.broadcast(splits), list(SPLIT), how).withColumn("earlier_lines", earlier)
+        joined = placed.drop(*SPLIT, "cuts_record").mapInArrow(join_lines, PIECE)
+        if not max_record_lines:
+            return joined
+        complaint = F.format_string("%s: the quote in line %d is not closed", F.lit(name), "first_line")
+        is_short = F.col("last_line") - F.col("first_line") < max_record_lines
+        return joined.where(F.assert_true(is_short, complaint).isNull())
+
+    whole = pieces(starts, "left").where("is_whole").select("first_line", "text")
+    in_order = F.array_join(F.sort_array(F.collect_list(F.struct("last_line", "text")))["text"], "\n")
+    crossing = pieces(starts.where("cuts_record"), "inner").where(~F.col("is_whole"))
+    file_no = list(SAMPLE_FILES.values()).index(name) + 1
+    return whole.union(crossing.groupBy("first_line").agg(in_order)).select(
+        ((F.col("first_line") - 1) * len(SAMPLE_FILES) + file_no).alias("record_id"),
+        F.lit(name).alias("file_name"),
+        F.regexp_replace("text", r"\r\z", "").alias("record_text"),
     )
-    opens, stays_open, so_far = F.col("opens"), F.col("stays_open"), _lines_so_far()
-    counted = tried.withColumn("flips", F.count_if(opens & ~stays_open).over(so_far))
-    base = F.last(F.when(opens == stays_open, opens.cast("int") + F.col("flips")), ignorenulls=True).over(so_far)
-    return counted.select(*_SPLIT, F.row_number().over(so_far).alias("place"), "flips", base.alias("base"), "value")
 
 
-def _with_record_starts(lines: DataFrame) -> DataFrame:
-    """Add `line_no`, and as `start` that of the record's first line if it lies in the same split."""
-    splits = lines.groupBy(*_SPLIT).agg(
-        F.count("*").alias("lines"), F.max("flips").alias("flips"), F.max_by("base", "place").alias("base")
-    )
-    splits = splits.withColumns(
-        {f"earlier_{name}": F.zeroifnull(F.sum(name).over(_earlier_splits())) for name in ("lines", "flips")}
-    )
-    last_base = F.last(F.col("base") + F.col("earlier_flips"), ignorenulls=True).over(_earlier_splits())
-    entries = splits.select(*_SPLIT, "earlier_lines", (F.zeroifnull(last_base) + F.col("earlier_flips")).alias("entry"))
-
-    state_after = F.col("flips") + F.coalesce("base", "entry")
-    numbered = lines.join(entries, _SPLIT).withColumns(
-        {
-            "line_no": F.col("earlier_lines") + F.col("place"),
-            "is_first": F.coalesce(F.lag(state_after).over(_lines_so_far()), "entry") % 2 == 0,
-        }
+def _lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each line with its split, and whether it ends inside quotes if it starts outside and if it starts inside."""
+    line, left_open = F.col("value"), f'(?:{ANY_FIELD},)*+"{INSIDE_QUOTES}'
+    split = zip(("file_name", "file_block_start", "file_block_length"), SPLIT)
+    return spark.read.text(path, lineSep="\n").select(
+        *(F.col(f"_metadata.{field}").alias(name) for field, name in split),
+        (line.contains('"') & has_form(line, left_open)).alias("opens"),
+        (~line.contains('"') | has_form(line, f'{INSIDE_QUOTES}(?:",{left_open})?')).alias("stays_open"),
+        line,
     )
-    start = F.max(F.when(F.col("is_first"), F.col("line_no"))).over(_lines_so_far())
-    return numbered.select(*_SPLIT, "line_no", start.alias("start"), "value")
 
 
-def _lines_so_far() -> WindowSpec:
-    return Window.partitionBy(*_SPLIT).orderBy("place")
-
-
-def _earlier_splits() -> WindowSpec:
-    return Window.partitionBy("file_name").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+def _split_starts(lines: DataFrame) -> DataFrame:
+    """Per split: its number of `earlier_lines`, the `first_line` of its first record, and if it `cuts_record`."""
+    earlier = Window.orderBy(*SPLIT).rowsBetween(Window.unboundedPreceding, -1)
+    opens, stays_open = (F.col("last_ends")[entry] < F.col("lines") for entry in (0, 1))
+    splits = lines.drop("value").mapInArrow(summarise, SUMMARY)
+    counted = splits.withColumn("earlier_lines", F.zeroifnull(F.sum("lines").over(earlier)))
+    counted = counted.withColumn("flips", F.count_if(opens & ~stays_open).over(earlier))
+    base = F.last(F.when(opens == stays_open, opens.cast("int") + F.col("flips")), ignorenulls=True).over(earlier)
+    entered = counted.withColumn("entry", ((F.zeroifnull(base) + F.col("flips")) % 2).cast("int"))
+
+    last_end = F.get("last_ends", "entry")
+    ended = F.max(F.when(last_end > 0, F.col("earlier_lines") + last_end)).over(earlier)
+    return entered.select(
+        *SPLIT,
+        "earlier_lines",
+        (F.zeroifnull(ended) + 1).alias("first_line"),
+        ((F.col("entry") == 1) | (last_end < F.col("lines"))).alias("cuts_record"),
+    )

@@ -45,6 +45,34 @@ def test_records_come_back_whole_from_files_read_in_many_splits(spark, scratch,
     assert len({record.record_id for record in records}) == len(records)
 
 
+def test_records_come_back_whole_from_parts_read_in_small_batches(spark, scratch, tmp_path):
+    draw, expected, line_no = random.Random(5), [], 0
+    for file_name in SAMPLE_FILES.values():
+        (tmp_path / file_name).mkdir()
+        (tmp_path / file_name / "empty").touch()
+    for part in range(20):
+        texts = draw.choices([*TRICKY_RECORDS, '8,"' + "line\n" * 30 + '"'], k=20)
+        (tmp_path / SAMPLE_FILES[ACCOUNTS] / f"part-{part:02d}").write_text("".join(text + "\n" for text in texts))
+        for text in texts:
+            expected.append((line_no * len(SAMPLE_FILES) + 1, text))
+            line_no += text.count("\n") + 1
+    small = {"spark.sql.execution.arrow.maxRecordsPerBatch": 3, "spark.sql.files.openCostInBytes": 0}
+    with settings(spark, small | {"spark.sql.files.maxPartitionBytes": 300}):
+        records = read_sample_files(str(tmp_path), scratch).collect()
+    assert sorted((record.record_id, record.record_text) for record in records) == expected
+
+
+def test_a_file_is_read_where_it_lies_and_only_in_the_splits_that_were_summed_up(spark, scratch, tmp_path):
+    for file_name in SAMPLE_FILES.values():
+        (tmp_path / file_name).write_text('1,a\n2,"b\nc"\n' * 500)
+    assets = read_sample_files(str(tmp_path), scratch).where(F.col("file_name") == SAMPLE_FILES[ASSETS])
+    assert [Path(path).name for path in assets.inputFiles() if path.endswith(".csv")] == [SAMPLE_FILES[ASSETS]]
+    assert spark.read.parquet(*(path for path in assets.inputFiles() if path.endswith(".parquet"))).count() <= 2
+    assert assets.count() == 1000
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 1000}), pytest.raises(Exception, match="splits changed"):
+        assets.count()
+
+
 def test_a_quote_that_is_never_closed_fails_the_read(scratch, tmp_path):
     for file_name in SAMPLE_FILES.values():
         (tmp_path / file_name).write_text('1,a\n2,"b\n' + "3,c\n" * 20)
