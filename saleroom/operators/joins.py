@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
-from operator import and_
+from operator import and_, or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,6 +39,15 @@ def join_dimensions(
     return facts
 
 
+def join_sparse(facts: DataFrame, dimensions: Mapping[str, DataFrame], spread_by: Sequence[str]) -> DataFrame:
+    """A left `join_dimensions` for optional references. Facts that have none of them are not shuffled."""
+    if not dimensions:
+        return facts
+    refers = reduce(or_, (F.col(column).isNotNull() for column in dimensions))
+    joined = join_dimensions(facts.where(refers), dimensions, spread_by)
+    return joined.unionByName(facts.where(~refers), allowMissingColumns=True)
+
+
 def join_roles(
     facts: DataFrame, roles: Mapping[str, str], lookup: DataFrame, key: Sequence[str], hot: Mapping[str, HotKeys]
 ) -> DataFrame:

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from saleroom.functions.addresses import packed, unpacked
 from saleroom.functions.json_text import text_fields
-from saleroom.operators.joins import join_dimensions
+from saleroom.operators.joins import fits_broadcast, hot_keys_of, join_dimensions, join_sparse
 from saleroom.schemas import ETH, SALE_KEY
+from saleroom.scratch import Scratch
 from saleroom.sources.tables import Tables
 
 # Each profile column and the key of a collection's details that it comes from.
@@ -19,6 +23,10 @@ PROFILE_KEYS = {
     "twitter_user": "twitter_username",
 }
 
+# The references that only a sale with a recorded transfer has, and those that say what was sold.
+_TRANSFER = ("from_account", "to_account")
+_ITEM = ("collection_id", "asset_id")
+
 
 def with_profile(collections: DataFrame) -> DataFrame:
     """Replace `details` by the profile columns, null where it does not have them."""
@@ -46,7 +54,7 @@ def catalog_of_collections(tables: Tables) -> DataFrame:
 
 def readable_sales(tables: Tables) -> DataFrame:
     """Every sale with its asset, collection and four accounts spelled out; unknown ones are null."""
-    # What a join adds rides through all later shuffles, so the seldom filled roles go first.
+    # What a join adds rides through all later shuffles, so the seldom filled roles go first and broadcasts last.
     dimensions = {
         "from_account": tables.account_columns("from_account", from_address="address"),
         "to_account": tables.account_columns("to_account", to_address="address"),
@@ -55,7 +63,9 @@ def readable_sales(tables: Tables) -> DataFrame:
         "seller_account": tables.account_columns("seller_account", seller_address="address", seller_name="user_name"),
         "winner_account": tables.account_columns("winner_account", winner_address="address", winner_name="user_name"),
     }
-    return join_dimensions(tables.sales, dimensions, SALE_KEY).select(
+    small = {column: dimension for column, dimension in dimensions.items() if fits_broadcast(dimension)}
+    large = {column: dimension for column, dimension in dimensions.items() if column not in small}
+    return join_dimensions(_join_large(tables.sales, large), small, SALE_KEY, hot={}).select(
         *SALE_KEY,
         "payment_symbol",
         "total_price",
@@ -68,3 +78,21 @@ def readable_sales(tables: Tables) -> DataFrame:
         "winner_address",
         "winner_name",
     )
+
+
+def _join_large(sales: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
+    """Join dimensions that need a shuffle. A sale without a transfer is shuffled three times at most."""
+    dimensions = {column: _with_addresses(dimension, packed) for column, dimension in dimensions.items()}
+    transfers = {column: dimension for column, dimension in dimensions.items() if column in _TRANSFER}
+    others = {column: dimension for column, dimension in dimensions.items() if column not in _TRANSFER}
+    if others.keys() >= set(_ITEM):
+        # Each distinct pair of collection and asset is named first, so that the sales take one join for both.
+        item, pairs = F.struct(*_ITEM), Scratch(sales.sparkSession).keep(sales.select(*_ITEM).distinct())
+        named = join_dimensions(pairs, {column: others.pop(column) for column in _ITEM}, _ITEM)
+        sales, others = sales.withColumn("item", item), {"item": named.withColumn("item", item).drop(*_ITEM), **others}
+    joined = join_dimensions(join_sparse(sales, transfers, SALE_KEY), others, SALE_KEY, hot=hot_keys_of(sales, others))
+    return _with_addresses(joined, unpacked)
+
+
+def _with_addresses(rows: DataFrame, convert: Callable[[Column], Column]) -> DataFrame:
+    return rows.withColumns({name: convert(F.col(name)) for name in rows.columns if name.endswith("_address")})

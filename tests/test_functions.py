@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from saleroom.functions import aggregates, text_forms
+from saleroom.functions.addresses import packed, unpacked
 from saleroom.functions.amounts import loader_price, true_price
 from saleroom.functions.json_text import is_json, text_fields
 from saleroom.functions.times import (
@@ -91,6 +92,13 @@ def test_token_prices(spark, amount, decimals, true, stored):
     assert tuple(spark.range(1).select(true_price(*given), loader_price(*given)).first()) == (true, stored)
 
 
+def test_hex_addresses_are_packed_to_half_and_any_address_comes_back(spark):
+    # The addresses are made up for the test.
+    addresses = ["0x" + "0a" * 20, "0x" + "0A" * 20, "0xabc", "0x", "0x00", "0xab\n", "0Xab", "x", "t\0é", "", None]
+    assert values(spark, addresses, "string", lambda address: unpacked(packed(address))) == addresses
+    assert values(spark, addresses[:1], "string", lambda address: F.length(packed(address))) == [21]
+
+
 def test_ids_are_plain_digits(spark):
     texts = ["007", "9" * 18, "9" * 19, " 1", "1\n", "+1", "1.0", "١", ""]
     assert values(spark, texts, "string", text_forms.to_id) == [7, 10**18 - 1] + [None] * 7

@@ -8,6 +8,7 @@ import pytest
 from saleroom.functions.times import Period
 from saleroom.ingest import queries as ingest
 from saleroom.plans import queries as reports
+from saleroom.plans.catalog import readable_sales
 from saleroom.rollups.definitions import DASHBOARD_DAILY
 from saleroom.rollups.readers import unique_traders
 from saleroom.rollups.stored import StoredRollup
@@ -67,6 +68,13 @@ def test_a_top_k_list_shuffles_neither_sales_nor_assets(spark, folder, no_broadc
     assert "hashpartitioning" not in plan_of(reports.dearest_sale_images(spark, folder))
 
 
+def test_a_sale_is_shuffled_three_times_to_be_spelled_out_and_twice_more_for_a_transfer(spark, folder, no_broadcasts):
+    plan = plan_of(readable_sales(open_tables(spark, folder)))
+    keys = re.findall(r"Exchange\nInput .*total_price.*\nArguments: hashpartitioning\((\w+)", plan)
+    assert keys == ["from_account", "to_account", "item", "seller_account", "winner_account"]
+    assert "PushedFilters: [IsNull(from_account), IsNull(to_account)]" in plan
+
+
 def test_a_table_without_parts_falls_out_of_the_plan(spark, folder, store):
     assert "Join" not in plan_of(open_tables(spark, folder).accounts.subtract(store.snapshot().accounts))
 
