@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from saleroom.functions.times import Period
 from saleroom.operators.components import connected_components
+from saleroom.operators.grouping import ROWS_PER_TASK, distinct_in_shares
 from saleroom.operators.joins import join_dimensions
 from saleroom.scratch import Scratch
 from saleroom.sources.tables import Tables
 
 _COUNTS = ["trade_count", "nft_count", "collection_count", "sale_count", "buy_count"]
+_DISTINCT = {"nft_count": "asset_id", "collection_count": "collection_id"}
 
 
 def profile_of(tables: Tables, address: str, period: Period) -> DataFrame:
@@ -21,13 +23,22 @@ def profile_of(tables: Tables, address: str, period: Period) -> DataFrame:
     return trades.agg(*_profile(account))
 
 
-def profiles_of_all(tables: Tables, period: Period) -> DataFrame:
-    """The ETH trading of every account. A sale to itself is one trade, as both seller and buyer."""
-    parties = F.array_distinct(F.array("seller_account", "winner_account"))
-    trades = tables.eth_sales(period).withColumn("account_id", F.explode(parties))
-    profiles = trades.groupBy("account_id").agg(*_profile(F.col("account_id")))
+def profiles_of_all(tables: Tables, period: Period, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """The ETH trading of every account. A sale to itself is one trade, as both seller and buyer.
+
+    Assets and collections are counted apart from the totals. In one aggregate with them, every pair of account and
+    asset or collection would take the memory of a whole profile.
+    """
+    account, parties = F.col("account_id"), F.array_distinct(F.array("seller_account", "winner_account"))
+    trades = tables.eth_sales(period).withColumn("account_id", F.explode(parties)).where(account.isNotNull())
+    totals = trades.groupBy(account).agg(F.count("*").alias("trade_count"), *_sides_and_prices(account))
+    traded = trades.select(account, F.posexplode(F.array(*_DISTINCT.values())).alias("kind", "id")).dropna()
+    variety = distinct_in_shares(traded, rows_per_task).groupBy(account).agg(
+        *(F.count_if(F.col("kind") == kind).alias(name) for kind, name in enumerate(_DISTINCT))
+    )
     accounts = tables.accounts.select(F.col("id").alias("account_id"), "address")
-    return accounts.join(profiles, "account_id", "left").fillna(0, _COUNTS)
+    profiles = accounts.join(totals, "account_id", "left").join(variety, "account_id", "left")
+    return profiles.select(*dict.fromkeys([*accounts.columns, *_COUNTS, *totals.columns])).fillna(0, _COUNTS)
 
 
 def mutual_links(sales: DataFrame) -> DataFrame:
@@ -52,10 +63,12 @@ def mutual_groups(tables: Tables) -> DataFrame:
 
 
 def _profile(account: Column) -> list[Column]:
+    variety = (F.count_distinct(column).alias(name) for name, column in _DISTINCT.items())
+    return [F.count("*").alias("trade_count"), *variety, *_sides_and_prices(account)]
+
+
+def _sides_and_prices(account: Column) -> list[Column]:
     return [
-        F.count("*").alias("trade_count"),
-        F.count_distinct("asset_id").alias("nft_count"),
-        F.count_distinct("collection_id").alias("collection_count"),
         F.count_if(F.col("seller_account") == account).alias("sale_count"),
         F.count_if(F.col("winner_account") == account).alias("buy_count"),
         F.sum("total_price").alias("total_volume_eth"),

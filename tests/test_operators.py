@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from saleroom.operators import joins, ranking, two_keys
 from saleroom.operators.components import connected_components
+from saleroom.operators.grouping import distinct_in_shares
 from saleroom.operators.hot_keys import find_hot_keys
 from saleroom.operators.inserts import first_per_key, with_new_ids
 from saleroom.operators.ordered import exact_median, with_previous
@@ -115,6 +116,15 @@ def test_one_join_serves_several_roles(spark, skewed, no_broadcasts):
     assert_same(joined, rows_of(facts.drop(*roles)))
 
 
+@pytest.mark.parametrize("count", [15_000, 45_000])
+def test_a_task_holds_no_more_distinct_rows_as_the_input_grows(spark, count):
+    number = F.col("id")
+    rows = spark.range(count).select(F.when(number % 3 > 0, number).alias("key"), (number % 3).alias("kind"))
+    distinct = distinct_in_shares(rows, rows_per_task=1000)
+    assert_same(distinct, rows_of(rows.distinct()))
+    assert max(size for _, size in distinct.groupBy(F.spark_partition_id()).count().collect()) < 1000
+
+
 def test_top_k_refuses_a_list_too_long_to_broadcast(skewed):
     with pytest.raises(ValueError):
         ranking.top_k(skewed, ranking.MAX_PLACES + 1, ["number"])
