@@ -17,9 +17,12 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "col
 
 # From the end of the last match: skip strings, short integers and all else, up to a number that Spark would rewrite.
 # Possessive quantifiers keep the match linear and off the stack for texts of any length.
-_HARMLESS = r'[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+"|(?:0|-?[1-9][0-9]{0,17}+)(?![0-9.eE])'
+_SHORT_INTEGER = r"(?:0|-?[1-9][0-9]{0,17}+)(?![0-9.eE])"
+_HARMLESS = rf'[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+"|{_SHORT_INTEGER}'
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
 _NEXT_FRAGILE_NUMBER = rf"\G((?:{_HARMLESS})*+)({_NUMBER})(?=\s*+(?:[,\]}}]|\z))"
+# Such a number in the place of a value. This search does not follow strings, so it is quicker but may find too much.
+_MAYBE_FRAGILE = rf"[:,\[]\s*+(?=[0-9-])(?!{_SHORT_INTEGER}){_NUMBER}\s*+[,\]}}]"
 
 
 def parse_object(text: Column, fields: str) -> Column:
@@ -45,12 +48,12 @@ def text_fields(text: Column, *keys: str) -> Column:
 
 def numbers_as_text(guarded: Column) -> Column:
     """JSON from `parse_object` in which each guarded number is a string of its own digits."""
-    return F.regexp_replace(guarded, _MARK, "")
+    return F.replace(guarded, F.lit(_MARK))
 
 
 def numbers_restored(guarded: Column) -> Column:
     """Text from `parse_object` with each guarded number exactly as it was written."""
-    return F.when(guarded.rlike(_MARK), F.regexp_replace(guarded, f'"?{_MARK}"?', "")).otherwise(guarded)
+    return F.when(guarded.contains(_MARK), F.regexp_replace(guarded, f'"?{_MARK}"?', "")).otherwise(guarded)
 
 
 def _whole_values(text: Column, kind: str) -> Column:
@@ -59,7 +62,8 @@ def _whole_values(text: Column, kind: str) -> Column:
     The text is put between two marked objects in a list. Only one whole value can leave the parser with a list of
     three that starts and ends with them.
     """
-    guarded = F.regexp_replace(text, _NEXT_FRAGILE_NUMBER, f'$1"{_MARK}$2{_MARK}"')
+    rewritten = F.regexp_replace(text, _NEXT_FRAGILE_NUMBER, f'$1"{_MARK}$2{_MARK}"')
+    guarded = F.when(F.concat(F.lit("["), text, F.lit("]")).rlike(_MAYBE_FRAGILE), rewritten).otherwise(text)
     post = f'{{"{_MARK}":true}}'
     envelope = F.concat(F.lit(f'{{"values":[{post},'), guarded, F.lit(f",{post}]}}"))
 

@@ -93,7 +93,8 @@ def ingest_pages(batch: Batch, pages: DataFrame, period: Period = ALL_TIME, stri
     oldest_micros = F.min(F.when(is_sound, F.unix_micros("event_time"))).alias("oldest")
     watched = wanted.observe(seen, F.count("fault").alias("faults"), F.count_if(is_sound).alias("sound"), oldest_micros)
     # The pages are parsed once, into a table from which each load reads just the columns it needs.
-    staged = batch.scratch.keep(watched.withColumn("raw_text", F.when(is_faulty, F.col("raw_text"))))
+    texts = [name for name in watched.columns if name.endswith(("_details", "_description"))]
+    staged = batch.scratch.keep(watched.withColumn("raw_text", F.when(is_faulty, F.col("raw_text"))), long_texts=texts)
     faults, sound, oldest = (seen.get[name] for name in ("faults", "sound", "oldest"))
     if strict and faults:
         _fail_on_first_fault(staged)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import threading
+from collections.abc import Iterable
 from itertools import count
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -40,13 +41,15 @@ class Scratch:
                 self._folder.remove_at_exit()
             return f"{self._folder.path}/{label}-{next(self._numbers)}"
 
-    def keep(self, rows: DataFrame, *folders_by: str) -> DataFrame:
+    def keep(self, rows: DataFrame, *folders_by: str, long_texts: Iterable[str] = ()) -> DataFrame:
         """Write the rows, in a folder for each value of any columns named, and read them back.
 
         That cuts their lineage, outlives any executor and tells the optimizer their true size.
+        No time is spent on a dictionary for the columns named as `long_texts`.
         """
         path = self.new_path("table")
-        rows.write.parquet(path, partitionBy=list(folders_by) or None)
+        plain = {f"parquet.enable.dictionary#{name}": False for name in long_texts}
+        rows.write.options(**plain).parquet(path, partitionBy=list(folders_by) or None)
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def keep_counted(self, rows: DataFrame) -> tuple[DataFrame, int]:

@@ -106,11 +106,15 @@ def parse_pages(pages: DataFrame, drop_copies: bool = False) -> DataFrame:
 
 def flatten(parsed: DataFrame) -> DataFrame:
     """Replace the nested `event` of parsed rows by the flat, typed columns of a staging row."""
+    columns = _staging_columns()
+    # All columns in one step would become one generated method, too long for the JVM to compile.
+    details = {name: column for name, column in columns.items() if name.endswith("_details")}
+    fields = {name: column for name, column in columns.items() if name not in details}
     return (
-        parsed.withColumn("objects", F.from_json("guarded", _ddl(_EVENT_OBJECTS)))
+        parsed.withColumns({"objects": F.from_json("guarded", _ddl(_EVENT_OBJECTS)), **fields})
         .withColumn("asset_objects", F.from_json("objects.asset", _ddl(_ASSET_OBJECTS)))
-        .withColumns(_staging_columns())
-        .drop("event", "guarded", "objects", "asset_objects")
+        .withColumns(details)
+        .select(*parsed.drop("event", "guarded").columns, *columns)
     )
 
 

@@ -145,6 +145,12 @@ def test_numbers_keep_their_own_text(spark):
     assert values(spark, texts, "string", lambda text: text_fields(text, "k")["k"]) == numbers
 
 
+def test_a_number_keeps_its_text_wherever_it_stands(spark):
+    numbers = ["1.10", "-0", "1E5", "9" * 2000, "[1.10]", "[7,1.10,7]", '{"n":-1.10}']
+    texts = [f'{{"k":{space}{number}{space}}}' for space in ("", " \t\r\n") for number in numbers]
+    assert values(spark, texts, "string", lambda text: text_fields(text, "k")["k"]) == numbers * 2
+
+
 def test_text_fields_reads_top_level_keys_of_objects_only(spark):
     texts = [
         '{"k": "a\\"\\u00e9"}', '{"k": ""}', '{"k": null}', '{"in": {"k": "x"}}', '[{"k": "x"}]', '{"k": "x"} y', None

@@ -15,6 +15,7 @@ from saleroom.rollups.stored import StoredRollup
 from saleroom.sources.store import Store, open_tables
 from tests.support import made_up
 from tests.support.plans import plan_of
+from tests.support.settings import settings
 
 
 @pytest.fixture(scope="module")
@@ -83,6 +84,12 @@ def test_an_event_is_parsed_once_however_many_fields_are_checked(spark, folder):
     assert plan_of(ingest.token_amount_prices(spark, folder)).count("from_json(StructField(id,") == 1
 
 
+def test_events_are_flattened_in_methods_short_enough_for_the_jvm_to_compile(spark, folder, capsys):
+    with settings(spark, {"spark.sql.adaptive.enabled": False}):
+        ingest.flatten_event_pages(spark, folder).explain("codegen")
+    assert 0 < max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) <= 8000
+
+
 @pytest.mark.parametrize(
     "query",
     [
