export_restore_csv: read each table and CSV file once

Symptom: The restore read every CSV file twice, and the export scanned each table a second time to see whether it was empty.
Evidence: At ten times sf0.1, 9,774,792 rows were read to return 2,360,000; 2,482,320 of them in the pass that only finds where each split's first record starts, and 90,112 in the emptiness probes.
Fix: The export sizes its parts to fit a file split and always starts with a header-only part, so it needs no probe; the restore skips the first pass when no part is cut, and still makes it for larger parts and for files from elsewhere.
Effect: at 1 GB of input CPU 1994 -> 1212 s, shuffle 1.07 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 14.25 -> 8.18 GB, longest task 21 -> 21 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 9404 -> 4825 s, shuffle 6.41 -> 6.41 GB, spill 0.00 -> 0.00 GB, read 103.46 -> 49.92 GB, longest task 25 -> 41 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 1869 -> 1087 s, shuffle 1.06 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 16.86 -> 8.15 GB, longest task 21 -> 11 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -41,6 +41,12 @@ class Location:
         children = self._files.globStatus((self / pattern)._path) or []
         return sorted(child.getPath().getName() for child in children)
 
+    def file_sizes(self) -> dict[str, int]:
+        """The bytes of each file here that Spark would read, under its name as a URI spells it."""
+        files = self._files.listStatus(self._path)
+        sizes = {file.getPath().toUri().getRawPath().rpartition("/")[2]: file.getLen() for file in files}
+        return {name: size for name, size in sorted(sizes.items()) if size and not name.startswith(("_", "."))}
+
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from saleroom.files import Location, OwnFolder
 from saleroom.schemas import STORED_TABLES, Table
-from saleroom.session import side_by_side
+from saleroom.session import side_by_side, split_limit
 from saleroom.sources.batch import Batch
 from saleroom.sources.csv_files import read_sample_files
 from saleroom.sources.csv_records import SAMPLE_FILES, as_record, header_of, typed_records
@@ -18,13 +18,16 @@ from saleroom.sources.store import Store
 _PREFIX = "export-"
 # Row ids count from 0 within each partition, in this many low bits.
 _ROW_ID_BITS = 33
+# The room that a part allows for each field. Parts that turn out larger only cost the restore a second pass.
+_FIELD_BYTES = 32
+_LONG_FIELD_BYTES = {"description": 1024, "details": 1024}
 
 
 def export_sample(store: Store, folder: str) -> str:
     """Write the four tables as of one moment to the folder's next numbered export, and return its path.
 
-    Each file is a folder of parts that start with the header, so all tasks write at once. An export appears whole
-    or not at all, and earlier ones stay as they are.
+    Each file is a folder of parts that start with the header, so all tasks write at once. Parts are sized for one
+    task to read each whole. An export appears whole or not at all, and earlier ones stay as they are.
     """
     spark, tables = store.spark, store.snapshot()
     draft = OwnFolder(spark, folder, "_draft-")
@@ -52,7 +55,7 @@ def restore_sample(store: Store, folder: str) -> None:
     def work(batch: Batch) -> None:
         if any(batch.before.parts(table) for table in STORED_TABLES):
             raise ValueError("a sample can only be restored into an empty store")
-        records = read_sample_files(sample, batch.scratch, max_record_lines=None)
+        records = read_sample_files(sample, batch.scratch, max_record_lines=None, parts_stand_alone=bool(exports))
         appends = (partial(batch.append, table, typed_records(records, table)) for table in STORED_TABLES)
         side_by_side(batch.spark, *appends)
 
@@ -64,8 +67,11 @@ def _exports(folder: Location) -> list[str]:
 
 
 def _write_file(rows: DataFrame, table: Table, path: str) -> None:
-    header = F.lit(header_of(table))
-    starts_part = F.monotonically_increasing_id() % 2**_ROW_ID_BITS == 0
+    spark, header = rows.sparkSession, F.lit(header_of(table))
+    record_bytes = sum(_LONG_FIELD_BYTES.get(name, _FIELD_BYTES) for name in table.columns)
+    part_rows = max(split_limit(spark) // record_bytes, 1)
+    starts_part = F.monotonically_increasing_id() % 2**_ROW_ID_BITS % part_rows == 0
     lines = rows.select(F.concat_ws("\n", F.when(starts_part, header), as_record(table)))
-    whole = rows.sparkSession.range(1, numPartitions=1).select(header) if rows.isEmpty() else lines
-    whole.write.options(maxRecordsPerFile=0, lineSep="\n").text(path)
+    # The first part holds only the header, so that a table without rows has one too.
+    whole = spark.range(1, numPartitions=1).select(header).union(lines)
+    whole.write.options(maxRecordsPerFile=part_rows, lineSep="\n").text(path)

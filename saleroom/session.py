@@ -56,8 +56,17 @@ def shuffle_width(spark: SparkSession) -> int:
 
 def broadcast_limit(spark: SparkSession) -> int:
     """The most bytes that the session lets a join broadcast; negative if it allows none."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    number, unit = re.search(r"(-?\d+)([kmgtp]?)", setting.lower()).groups()
+    return size_setting(spark, "spark.sql.autoBroadcastJoinThreshold")
+
+
+def split_limit(spark: SparkSession) -> int:
+    """The most bytes of a file that the session gives to one task."""
+    return size_setting(spark, "spark.sql.files.maxPartitionBytes")
+
+
+def size_setting(spark: SparkSession, name: str) -> int:
+    """A setting such as "16m", in bytes."""
+    number, unit = re.search(r"(-?\d+)([kmgtp]?)", spark.conf.get(name).lower()).groups()
     return int(number) * 1024 ** ["", *"kmgtp"].index(unit)
 
 

@@ -6,18 +6,25 @@ it. The same holds for a whole file split, so a first pass that leaves one row p
 each split starts. Its lines are then joined in the task that reads them, and only the records
 that cross from one split to the next are shuffled. A wrongly quoted line ends its record, so it
 spoils no later one.
+
+The first pass has nothing to find out where every split is a whole part that is known to start a
+record. Such a file is read once.
 """
 
 from __future__ import annotations
 
+from collections.abc import Collection, Mapping
 from functools import partial, reduce
+from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from saleroom.files import Location
 from saleroom.functions.text_forms import has_form
 from saleroom.scratch import Scratch
-from saleroom.session import side_by_side
+from saleroom.session import side_by_side, size_setting, split_limit
 from saleroom.sources.csv_records import ANY_FIELD, INSIDE_QUOTES, SAMPLE_FILES
 from saleroom.sources.csv_splits import PIECE, SPLIT, SUMMARY, join_lines, summarise
 
@@ -27,23 +34,34 @@ MAX_RECORD_LINES = 1_000_000
 _FEWEST_SPLITS = "spark.sql.files.minPartitionNum"
 
 
-def read_sample_files(folder: str, scratch: Scratch, max_record_lines: int | None = MAX_RECORD_LINES) -> DataFrame:
+def read_sample_files(
+    folder: str, scratch: Scratch, max_record_lines: int | None = MAX_RECORD_LINES, parts_stand_alone: bool = False
+) -> DataFrame:
     """The records of the sample files in a folder. Within a file, `record_id` grows with position.
 
     A file may be a folder of parts, which follow each other in the order of their names. The records are not
     copied anywhere: each use reads the files, and a filter on `file_name` spares it the other three.
+
+    Say that `parts_stand_alone` if no record runs on from one part into the next.
     """
     spark = scratch.spark
     # Both passes need the same splits, whose size would otherwise change as executors come and go.
     if spark.conf.get(_FEWEST_SPLITS, None) is None:
         spark.conf.set(_FEWEST_SPLITS, spark.sparkContext.defaultParallelism)
-    files = (partial(_records, folder, name, scratch, max_record_lines) for name in SAMPLE_FILES.values())
+    files = (
+        partial(_records, folder, name, scratch, max_record_lines, parts_stand_alone) for name in SAMPLE_FILES.values()
+    )
     return reduce(DataFrame.union, side_by_side(spark, *files))
 
 
-def _records(folder: str, name: str, scratch: Scratch, max_record_lines: int | None) -> DataFrame:
-    lines = _lines(scratch.spark, f"{folder}/{name}")
-    starts = scratch.keep(_split_starts(lines))
+def _records(
+    folder: str, name: str, scratch: Scratch, max_record_lines: int | None, parts_stand_alone: bool
+) -> DataFrame:
+    spark, path = scratch.spark, f"{folder}/{name}"
+    lines = _lines(spark, path)
+    parts = Location(spark, path).file_sizes() if parts_stand_alone else {}
+    are_uncut = bool(parts) and max(parts.values()) <= _split_size(spark, parts.values())
+    starts = _part_starts(spark, parts) if are_uncut else scratch.keep(_split_starts(lines))
 
     def pieces(splits: DataFrame, how: str) -> DataFrame:
         earlier = F.coalesce("earlier_lines", F.raise_error(f"{name}: its splits changed while it was read"))
@@ -55,11 +73,14 @@ def _records(folder: str, name: str, scratch: Scratch, max_record_lines: int | N
         is_short = F.col("last_line") - F.col("first_line") < max_record_lines
         return joined.where(F.assert_true(is_short, complaint).isNull())
 
-    whole = pieces(starts, "left").where("is_whole").select("first_line", "text")
-    in_order = F.array_join(F.sort_array(F.collect_list(F.struct("last_line", "text")))["text"], "\n")
-    crossing = pieces(starts.where("cuts_record"), "inner").where(~F.col("is_whole"))
+    records = pieces(starts, "left")
+    if not are_uncut:
+        whole = records.where("is_whole").select("first_line", "text")
+        in_order = F.array_join(F.sort_array(F.collect_list(F.struct("last_line", "text")))["text"], "\n")
+        crossing = pieces(starts.where("cuts_record"), "inner").where(~F.col("is_whole"))
+        records = whole.union(crossing.groupBy("first_line").agg(in_order))
     file_no = list(SAMPLE_FILES.values()).index(name) + 1
-    return whole.union(crossing.groupBy("first_line").agg(in_order)).select(
+    return records.select(
         ((F.col("first_line") - 1) * len(SAMPLE_FILES) + file_no).alias("record_id"),
         F.lit(name).alias("file_name"),
         F.regexp_replace("text", r"\r\z", "").alias("record_text"),
@@ -78,6 +99,22 @@ def _lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def _split_size(spark: SparkSession, file_sizes: Collection[int]) -> int:
+    """The bytes after which Spark cuts any of these files. It cuts a small input finer, to keep all cores busy."""
+    opening = size_setting(spark, "spark.sql.files.openCostInBytes")
+    share = sum(size + opening for size in file_sizes) // int(spark.conf.get(_FEWEST_SPLITS))
+    return min(split_limit(spark), max(opening, share))
+
+
+def _part_starts(spark: SparkSession, sizes: Mapping[str, int]) -> DataFrame:
+    """`_split_starts` for uncut parts that stand alone. Each is allowed a line per byte, so line numbers leave gaps."""
+    starts = [
+        dict(zip(SPLIT, (part, 0, size)), earlier_lines=earlier, first_line=earlier + 1, cuts_record=False)
+        for (part, size), earlier in zip(sizes.items(), accumulate(sizes.values(), initial=0))
+    ]
+    return spark.createDataFrame(pa.Table.from_pylist(starts)).coalesce(1)
+
+
 def _split_starts(lines: DataFrame) -> DataFrame:
     """Per split: its number of `earlier_lines`, the `first_line` of its first record, and if it `cuts_record`."""
     earlier = Window.orderBy(*SPLIT).rowsBetween(Window.unboundedPreceding, -1)

@@ -20,6 +20,7 @@ from tests.support import made_up, one_by_one
 from tests.support.compare import assert_same, rows_of
 from tests.support.plans import plan_of
 from tests.support.settings import settings
+from tests.support.work import bytes_read_by, jobs_run_by
 
 # Wrongly quoted records, and right ones with lines that read differently inside and outside quotes.
 TRICKY_RECORDS = ['2,12" fan', '3,"a"b,4', "", "5,plain", '"\n"', '6,"a\n,"', '7,"a\n""\nb","\n\nc",8', '"",""']
@@ -161,6 +162,44 @@ def test_extreme_values_survive_two_exports_and_a_restore(spark, store, tmp_path
     }
 
 
+def test_an_export_and_its_restore_each_read_the_rows_once(spark, store, tmp_path):
+    sales = [made_up.sale(number, utc(2021, 10, 2), payment_symbol="two\nlines") for number in range(3000)]
+    store.append(SALES, made_up.frame(spark, SALES, sales))
+    folder, restored = str(tmp_path / "sample"), Store(spark, str(tmp_path / "restored"))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 100_000}):
+        jobs = jobs_run_by(spark, lambda: export_sample(store, folder))
+        read = bytes_read_by(spark, lambda: restore_sample(restored, folder))
+    assert_same(restored.snapshot().sales, rows_of(store.snapshot().sales))
+    parts = [part.read_text() for part in Path(folder).glob(f"*/{SAMPLE_FILES[SALES]}/part-*")]
+    assert all(part.startswith(header_of(SALES)) and part.count(header_of(SALES)) == 1 for part in parts)
+    assert (jobs, round(read / sum(map(len, parts)))) == (len(SAMPLE_FILES), 1)
+
+
+@pytest.mark.parametrize("repeats", [1, 20_000], ids=["parts fit a split", "a record spans splits"])
+def test_null_empty_and_repeated_rows_survive_an_export_in_many_parts(spark, store, tmp_path, repeats):
+    odd = [{"id": None}, {"id": 1, "name": ""}, {"id": 1, "name": None}, {"id": 2, "details": '"\n\r\n,'}]
+    store.append(ASSETS, made_up.frame(spark, ASSETS, [*odd * 50, {"id": 3, "description": 'a,"\n' * repeats}]))
+    folder, restored = str(tmp_path / "sample"), Store(spark, str(tmp_path / "restored"))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 30_000}):
+        export_sample(store, folder)
+        restore_sample(restored, folder)
+    for table in SAMPLE_FILES:
+        assert_same(restored.snapshot().read(table), rows_of(store.snapshot().read(table)))
+
+
+def test_a_record_may_span_the_parts_of_a_sample_but_not_those_of_an_export(store, tmp_path):
+    sample = tmp_path / "export-000001"
+    for table, file_name in SAMPLE_FILES.items():
+        (sample / file_name).mkdir(parents=True)
+        (sample / file_name / "part 0").write_text(f"{header_of(table)}\n")
+    (sample / SAMPLE_FILES[ACCOUNTS] / "part 1").write_text('1,"two\n')
+    (sample / SAMPLE_FILES[ACCOUNTS] / "part 2").write_text('lines",0x1,\n')
+    with pytest.raises(Exception, match="has the wrong fields"):
+        restore_sample(store, str(tmp_path))
+    restore_sample(store, str(sample))
+    assert [account.user_name for account in store.snapshot().accounts.collect()] == ["two\nlines"]
+
+
 def test_a_record_that_does_not_fit_fails_the_whole_restore(store, tmp_path):
     for table, file_name in SAMPLE_FILES.items():
         (tmp_path / file_name).write_text(f"{header_of(table)}\n1,,0x1,\n")
