@@ -124,17 +124,22 @@ def _stored_and_new_assets(batch: Batch, events: Events) -> tuple[DataFrame, Dat
     """The stored assets that the events name, and the events whose asset gets in under both its id and its url.
 
     One scan finds the stored assets under either key, by its hash. A collision only brings along a row too many.
+    A stored url is kept only if an event offers it under another id, since the id refuses all other events.
     """
     hashes = (F.when(F.col(key).isNotNull(), F.xxhash64(F.lit(key), key)) for key in _ASSET_KEYS)
-    probes = F.posexplode(F.array(*hashes)).alias("key_no", "probe")
+    probes, by_id = F.posexplode(F.array(*hashes)).alias("key_no", "probe"), F.col("key_no") == 0
     stored = batch.before.asset_columns("collection_id", asset_url="url").select("*", probes)
-    wanted = events.rows.select(probes).select("probe")
-    wanted = F.broadcast(wanted) if events.is_small else wanted.distinct()
-    related = batch.scratch.keep(stored.join(wanted, "probe", "left_semi"))
+    stored = stored.withColumn("asset_url", F.when(~by_id, F.col("asset_url")))
+    wanted = events.rows.select(probes, "asset_id").drop("key_no").toDF("wanted_probe", "wanted_id")
+    sole_id = F.when(F.min("wanted_id") == F.max("wanted_id"), F.min("wanted_id")).alias("wanted_id")
+    wanted = F.broadcast(wanted) if events.is_small else wanted.groupBy("wanted_probe").agg(sole_id)
+    under_other_id = F.coalesce(F.col("asset_id") != F.col("wanted_id"), F.lit(True))
+    is_wanted = (F.col("probe") == F.col("wanted_probe")) & (by_id | under_other_id)
+    related = batch.scratch.keep(stored.join(wanted, is_wanted, "left_semi"))
 
     candidates = events.rows.where(F.col("account_owner_address").isNotNull())
     accepted = accept_in_order(candidates, _ASSET_KEYS, EVENT_ORDER, batch.scratch, taken=related, hot=events.hot)
-    return related.where(F.col("key_no") == 0).select("asset_id", "collection_id"), accepted
+    return related.where(by_id).select("asset_id", "collection_id"), accepted
 
 
 def _located_sales(events: Events, assets: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ from saleroom.sources.event_pages import read_reply_files
 from saleroom.sources.landing import Landing
 from tests.support.compare import assert_same, rows_of
 from tests.support.made_up import event, frame, page, sale
+from tests.support.settings import settings
 
 OCTOBER = utc(2021, 10, 1), utc(2021, 10, 31)
 
@@ -65,6 +66,38 @@ def test_different_pages_under_one_number_break_no_key_and_lose_no_fault(store):
     assert sorted(row.id for row in store.snapshot().assets.collect()) == [5, 10]
 
 
+@pytest.fixture(params=["10m", -1], ids=["small batch", "large batch"])
+def either_batch_size(request, spark):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": request.param}):
+        yield
+
+
+def test_a_stored_asset_is_carried_once_unless_its_url_is_contested(spark, store, monkeypatch, either_batch_size):
+    store.append(ASSETS, frame(spark, ASSETS, [{"id": number, "url": f"u{number}"} for number in range(9)]))
+    accept_in_order, carried = loader.accept_in_order, []
+
+    def watched(*arguments, taken, **options):
+        carried.extend(taken.select("asset_id", "asset_url").orderBy("asset_id", "asset_url").collect())
+        return accept_in_order(*arguments, taken=taken, **options)
+
+    monkeypatch.setattr(loader, "accept_in_order", watched)
+    ingest(store, page(1, event(1, 1, "u1"), event(2, 1, "u1"), event(3, 2, "u2"), event(4, 20, "u2")))
+    assert carried == [(1, None), (2, None), (2, "u2")]
+
+
+def test_null_empty_and_repeated_stored_keys_refuse_the_right_assets(spark, store, either_batch_size):
+    stored = [(1, "a"), (1, "b"), (2, "shared"), (3, "shared"), (4, None), (5, ""), (None, "c"), (None, "d"), (6, "e")]
+    store.append(ASSETS, frame(spark, ASSETS, [{"id": number, "url": url} for number, url in stored]))
+    known = [(1, "a"), (2, "shared"), (4, "free"), (5, ""), (6, "e")]
+    refused = [(10, "b"), (11, "shared"), (12, ""), (13, "c"), (14, "d"), (15, "d"), (0, "e"), (16, "e")]
+    accepted = [(20, None), (21, None), (22, "free")]
+    offers = page(1, *(event(number, *keys) for number, keys in enumerate(known + refused + accepted)))
+    report = ingest(store, offers, offers)
+    added = store.snapshot().read(ASSETS.plus(page_id="bigint")).where("page_id = 1")
+    assert sorted(map(tuple, added.select("id", "url").collect())) == accepted
+    assert (report["sales"], report["dropped"]) == (len(known + accepted), len(refused))
+
+
 def test_a_fractional_quantity_keeps_its_text_through_compaction(store):
     ingest(store, page(1, event(1, quantity=0.00025)))
     store.compact(SALES)
