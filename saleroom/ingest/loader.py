@@ -112,11 +112,18 @@ def insert_collections(batch: Batch, events: Events) -> DataFrame:
 def _insert_under_new_ids(
     batch: Batch, table: Table, key: str, mentions: DataFrame, order: Sequence[str], are_few: bool
 ) -> DataFrame:
-    stored = batch.before.read(table)
-    known = stored.join(F.broadcast(mentions.select(key)), key, "left_semi") if are_few else stored
-    matched = batch.scratch.keep(first_per_key(mentions, [key], order).join(known.select(key, "id"), key, "left"))
+    """One scan of the stored table both looks up the keys and notes the highest id, above which new ids start.
+
+    Only if no key is found are the ids read again: Spark drops an empty side of a join along with what it noted.
+    """
+    stored, scanned, joined = batch.before.read(table).select(key, "id"), Observation(), Observation()
+    watched = stored.observe(scanned, F.greatest(F.max("id"), F.lit(NEW_ID_FLOOR)).alias("floor"))
+    known = watched.join(F.broadcast(mentions.select(key)), key, "left_semi") if are_few else watched
+    looked_up = first_per_key(mentions, [key], order).join(known, key, "left")
+    matched = batch.scratch.keep(looked_up.observe(joined, F.count("id").alias("found")))
+    unread, floor = (stored.limit(0), scanned.get["floor"]) if joined.get["found"] else (stored, NEW_ID_FLOOR)
     unseen = matched.where(F.col("id").isNull())
-    added = batch.append(table, with_new_ids(unseen, key, stored, NEW_ID_FLOOR).select(*table.columns, "page_id"))
+    added = batch.append(table, with_new_ids(unseen, key, unread, floor).select(*table.columns, "page_id"))
     return matched.select(key, "id").dropna().unionByName(added.select(key, "id"))
 
 

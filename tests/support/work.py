@@ -2,6 +2,8 @@
 
 from uuid import uuid4
 
+from tests.support.settings import settings
+
 
 def jobs_run_by(spark, action):
     """The number of Spark jobs that the action starts."""
@@ -20,3 +22,20 @@ def bytes_read_by(spark, action):
     before = files.getLong("bytesRead")
     action()
     return files.getLong("bytesRead") - before
+
+
+def scans_by(spark, action, *paths):
+    """The number of scans of each path in the plans that the action runs."""
+    events, history = spark._jsc.sc().listenerBus(), spark._jsparkSession.sharedState().statusStore()
+
+    def executions():
+        events.waitUntilEmpty()
+        listed = history.executionsList()
+        return {listed.apply(place).executionId() for place in range(listed.size())}
+
+    before = executions()
+    with settings(spark, {"spark.sql.maxMetadataStringLength": 10_000}):
+        action()
+    plans = (history.planGraph(execution).allNodes() for execution in executions() - before)
+    steps = [plan.apply(place).desc() for plan in plans for place in range(plan.size())]
+    return [sum(step.startswith("FileScan") and path in step for step in steps) for path in paths]

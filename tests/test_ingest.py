@@ -9,17 +9,20 @@ from saleroom.functions.times import utc
 from saleroom.ingest import loader
 from saleroom.ingest.audit import key_violations
 from saleroom.ingest.owners import update_owners
-from saleroom.ingest.pages import EVENT_QUARANTINE, FaultyPage, backfill, ingest_pages
+from saleroom.ingest.pages import EVENT_QUARANTINE, FaultyPage, backfill, ingest_pages, sound_events
 from saleroom.ingest.repairs import repair_prices
 from saleroom.ingest.sales import audit_feed, merge_feed
 from saleroom.rollups.definitions import COLLECTIONS_DAILY_ALL_CURRENCIES
 from saleroom.rollups.stored import StoredRollup
-from saleroom.schemas import ASSETS, EVENT_PAGES, SALE_FEED, SALES, STORED_TABLES
+from saleroom.schemas import ACCOUNTS, ASSETS, COLLECTIONS, EVENT_PAGES, SALE_FEED, SALES, STORED_TABLES
 from saleroom.sources.event_pages import read_reply_files
 from saleroom.sources.landing import Landing
+from saleroom.sources.tables import DataFolder
+from saleroom.streaming.jobs import page_ingest
 from tests.support.compare import assert_same, rows_of
-from tests.support.made_up import event, frame, page, sale
+from tests.support.made_up import event, frame, page, sale, write_folder
 from tests.support.settings import settings
+from tests.support.work import scans_by
 
 OCTOBER = utc(2021, 10, 1), utc(2021, 10, 31)
 
@@ -98,6 +101,51 @@ def test_null_empty_and_repeated_stored_keys_refuse_the_right_assets(spark, stor
     assert (report["sales"], report["dropped"]) == (len(known + accepted), len(refused))
 
 
+def test_a_streamed_batch_scans_the_stored_accounts_and_collections_once(spark, store, tmp_path, either_batch_size):
+    tables = {ACCOUNTS: [{"id": 1, "address": "0xowner"}], COLLECTIONS: [{"id": 1, "slug": "shells"}]}
+    folder = DataFolder(spark, write_folder(tmp_path / "data", tables))
+    store.adopt(folder)
+    landing = Landing.of_pages(spark, str(tmp_path / "landing"))
+    landing.deliver(frame(spark, EVENT_PAGES, [page(1, event(1), event(2, 2, slug="kites", owner="0xnew"))]))
+
+    def run():
+        page_ingest().start(store, landing.stream()).awaitTermination()
+
+    assert scans_by(spark, run, *map(folder.path_of, tables)) == [1, 1]
+    assert [store.snapshot().added(table).count() for table in tables] == [1, 1]
+
+
+@pytest.mark.parametrize(
+    "stored, highest",
+    [
+        pytest.param([(1, "shells"), (2**60, "other")], 2**60, id="highest id under a key not mentioned"),
+        pytest.param([(1, "shells"), (1, "shells"), (2**60, None), (None, None)], 2**60, id="nulls and repeats"),
+        pytest.param([(1, "shells")], loader.NEW_ID_FLOOR, id="only low ids"),
+        pytest.param([(2**60, "other")], 2**60, id="no key found"),
+        pytest.param([(2**60, None)], 2**60, id="only null keys"),
+        pytest.param([], loader.NEW_ID_FLOOR, id="no rows"),
+    ],
+)
+def test_new_ids_follow_the_highest_stored_one(spark, store, either_batch_size, stored, highest):
+    store.append(COLLECTIONS, frame(spark, COLLECTIONS, [{"id": number, "slug": slug} for number, slug in stored]))
+    events = sound_events(frame(spark, EVENT_PAGES, [page(1, event(1), event(2, slug=""))]))
+
+    def work(batch):
+        loader.insert_collections(batch, loader.Events.of(*batch.scratch.keep_counted(events)))
+
+    with settings(spark, {"spark.sql.shuffle.partitions": 1}):
+        store.commit(work)
+    unseen = sorted({"shells", ""}.difference(slug for _, slug in stored))
+    added = store.snapshot().read(COLLECTIONS.plus(page_id="bigint")).where("page_id = 1")
+    assert sorted(map(tuple, added.select("id", "slug").collect())) == list(enumerate(unseen, highest + 1))
+
+
+def test_events_that_mention_no_account_add_none(spark, store, either_batch_size):
+    store.append(ACCOUNTS, frame(spark, ACCOUNTS, [{"id": 1, "address": "0xowner"}]))
+    assert ingest(store, page(1, event(1, owner=None)))["dropped"] == 1
+    assert store.snapshot().accounts.count() == 1
+
+
 def test_a_fractional_quantity_keeps_its_text_through_compaction(store):
     ingest(store, page(1, event(1, quantity=0.00025)))
     store.compact(SALES)
