@@ -23,16 +23,19 @@ _LISTED = {
 
 
 def added_rows(snapshot: Snapshot) -> DataFrame:
-    """One row for each row inserted into the four tables, with the page that brought it."""
-    listings = (
+    """One row for each row inserted into the four tables, with the page that brought it.
+
+    Only assets and sales belong to a collection, so only they are searched for hot keys and joined to the slugs.
+    """
+    accounts, collections, assets, sales = (
         snapshot.added(table.plus(page_id="bigint")).select(
             F.lit(table.name).alias("table_name"), F.col(key).cast("string").alias("row_key"), "page_id", *others
         )
         for table, (key, *others) in _LISTED.items()
     )
     slugs = {"collection_id": snapshot.collection_columns("slug")}
-    named = join_dimensions(_stacked(listings), slugs, spread_by=["row_key", "time"])
-    return named.select("table_name", "row_key", "time", "slug", "page_id")
+    named = join_dimensions(_stacked([assets, sales]), slugs, spread_by=["row_key", "time"])
+    return _stacked([accounts, collections, named]).select("table_name", "row_key", "time", "slug", "page_id")
 
 
 def key_violations(tables: Tables) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 
 from saleroom.functions.times import utc
 from saleroom.ingest import loader
-from saleroom.ingest.audit import key_violations
+from saleroom.ingest.audit import added_rows, key_violations
 from saleroom.ingest.owners import update_owners
 from saleroom.ingest.pages import EVENT_QUARANTINE, FaultyPage, backfill, ingest_pages, sound_events
 from saleroom.ingest.repairs import repair_prices
@@ -203,6 +203,34 @@ def test_a_stopped_backfill_resumes_with_the_delivery_that_failed(spark, store,
     assert backfill(store, landing, *OCTOBER) == [] and store.snapshot().version == 2
 
 
+def test_listing_the_added_rows_scans_the_accounts_once(spark, store, no_broadcasts):
+    ingest(store, page(1, event(1)))
+    assert scans_by(spark, lambda: added_rows(store.snapshot()).collect(), f"{store.root}/{ACCOUNTS.name}") == [1]
+
+
+def test_added_rows_are_listed_with_null_unknown_and_repeated_collections(spark, store, either_batch_size):
+    assert added_rows(store.snapshot()).isEmpty()
+    noon, slugs = utc(2021, 10, 2, 12), [(1, "shells"), (1, "shells"), (2, None), (3, ""), (None, "no id")]
+    tables = {
+        ACCOUNTS: [{"id": 1, "address": "0xowner"}] * 2,
+        COLLECTIONS: [{"id": number, "slug": slug} for number, slug in slugs],
+        ASSETS: [{"id": number, "collection_id": collection} for number, collection in enumerate([1, 2, 9, None])],
+        SALES: [sale(1, noon, collection_id=3), sale(2, noon, collection_id=None)],
+    }
+    for table, rows in tables.items():
+        store.append(table, frame(spark, table, rows).selectExpr("*", "7L AS page_id"))
+    expected = [
+        *[("accounts", "0xowner", None, None)] * 2,
+        *(("collections", slug, None, None) for _, slug in slugs),
+        *[("assets", "0", None, "shells")] * 2,
+        *(("assets", key, None, None) for key in "123"),
+        ("nft_sales", "1", noon, ""),
+        ("nft_sales", "2", noon, None),
+    ]
+    columns = ("table_name", "row_key", "time", "slug")
+    assert_same(added_rows(store.snapshot()), [dict(zip(columns, row), page_id=7) for row in expected])
+
+
 def test_saved_replies_are_read_whole_under_their_number(spark, tmp_path):
     body = json.dumps({"asset_events": [event(1)]}, indent=2)
     (tmp_path / "reply-0017.json").write_text(body)
